@@ -1,0 +1,62 @@
+"""The starting points that the ready-made jobs share."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tripdepot.periods import Month
+from tripdepot.plans.crm_sync import CrmSync
+from tripdepot.schema import SOURCE_FILE
+from tripdepot.scratch import new_folder
+from tripdepot.sources.inputs import read_input
+from tripdepot.sources.month_files import LandingTables
+from tripdepot.sources.warehouse import Warehouse
+
+# The first and last year that jobs cover unless they are told otherwise.
+YEARS = (2022, 2023)
+
+
+def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The trip table as earlier runs left it."""
+    return read_input(spark, data_dir, "loaded_trips")
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> LandingTables:
+    """The monthly files as they are published now."""
+    return LandingTables(
+        read_input(spark, data_dir, "month_files"), read_input(spark, data_dir, "monthly_trips")
+    )
+
+
+def month_rows(spark: SparkSession, data_dir: str, month: Month) -> DataFrame:
+    """The rows of one month's file."""
+    return read_input(spark, data_dir, "monthly_trips").where(F.col(SOURCE_FILE) == month.file_name)
+
+
+def empty_warehouse(spark: SparkSession) -> Warehouse:
+    return Warehouse(spark, new_folder(spark))
+
+
+def stocked_warehouse(spark: SparkSession, data_dir: str, with_rollup: bool = False) -> Warehouse:
+    """A new warehouse whose trip table holds :func:`loaded_trips`."""
+    warehouse = empty_warehouse(spark)
+    warehouse.trips.create().append(loaded_trips(spark, data_dir))
+    if with_rollup:
+        warehouse.rollup.refresh(warehouse.trips)
+    return warehouse
+
+
+def trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every version of the trips bound for the CRM."""
+    return read_input(spark, data_dir, "trip_feed")
+
+
+def crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the CRM holds."""
+    return read_input(spark, data_dir, "crm_trips")
+
+
+def stocked_crm(spark: SparkSession, data_dir: str) -> CrmSync:
+    """A new CRM table that holds :func:`crm_records`."""
+    crm = CrmSync(spark, new_folder(spark))
+    crm.table.start_from(crm_records(spark, data_dir))
+    return crm

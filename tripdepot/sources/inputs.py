@@ -1,0 +1,14 @@
+"""A folder of input tables, each in a Parquet file or folder named after it."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tripdepot.sources import files
+from tripdepot.sources.table import TableNotFound
+
+
+def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """The table ``name`` in ``data_dir``."""
+    path = f"{data_dir}/{name}.parquet"
+    if not files.exists(spark, path):
+        raise TableNotFound(path)
+    return spark.read.parquet(path)
