@@ -36,6 +36,8 @@ def converted(column: str, source: DataType, target: DataType) -> str:
     if isinstance(source, NumericType) and isinstance(target, NumericType):
         if isinstance(target, IntegralType) and not isinstance(source, IntegralType):
             return f"IF({column} % 1 = 0, {cast}, NULL)"
+        if isinstance(source, DoubleType) and target == NUMBER:
+            return f"IF({_is_whole_cents(column)}, {_from_whole_cents(column)}, {cast})"
         return cast
     if isinstance(source, TimestampType) and target == TIME:
         # Older writers mark wall-clock times as UTC instants.
@@ -54,3 +56,15 @@ def is_lost(column: str, source: DataType, target: DataType) -> str:
         return f"coalesce(abs({column}) >= {_NUMBER_LIMIT}, false)"
     value = f"nullif({column}, '')" if isinstance(source, StringType) else column
     return f"({value} IS NOT NULL AND {converted(column, source, target)} IS NULL)"
+
+
+def _is_whole_cents(double: str) -> str:
+    return f"abs({double}) < 1e9 AND rint({double} * 100) / 100 = {double}"
+
+
+def _from_whole_cents(double: str) -> str:
+    """Spark casts a double to a decimal by printing it, which took most of a load's scan time.
+
+    An interval is a count of millionths, so the detour through one is all integer arithmetic.
+    """
+    return f"CAST(INTERVAL '1' SECOND * {double} AS {NUMBER.simpleString()})"

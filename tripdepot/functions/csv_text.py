@@ -5,16 +5,9 @@ broke a line. A bulk load must be strict and say where, so lines are taken apart
 expressions instead.
 """
 
-from pyspark.sql.types import DataType, DecimalType, IntegralType, StringType
-
 # Possessive quantifiers keep matching linear, however long a field is.
 _FIELD = '(?:"[^"]*+(?:""[^"]*+)*+"|[^",]*+)'
 
-# The accepted forms of typed fields.
-_INTEGER = "-?[0-9]++"
-_DECIMAL = r"-?[0-9]++(?:\.[0-9]++)?"
-_TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?"
-
 
 def split_fields(line: str, count: int) -> str:
     """The unquoted fields of ``line``. The array has ``count`` entries only if the line has."""
@@ -27,17 +20,6 @@ def split_fields(line: str, count: int) -> str:
         ELSE array() END"""
 
 
-def parse_field(field: str, kind: DataType) -> str:
-    """``field`` as ``kind``; null if it is empty, breaks the type's form or overflows it."""
-    if isinstance(kind, StringType):
-        return f"nullif({field}, '')"
-    if isinstance(kind, IntegralType):
-        form = _INTEGER
-    else:
-        form = _DECIMAL if isinstance(kind, DecimalType) else _TIME
-    return rf"IF({field} RLIKE r'\A{form}\z', try_cast({field} AS {kind.simpleString()}), NULL)"
-
-
 def quote_field(text: str) -> str:
     """``text`` as it stands in a record: in quotes only if it holds a comma, quote or break."""
     return rf"""IF({text} RLIKE r'[",\r\n]', '"' || replace({text}, '"', '""') || '"', {text})"""

@@ -34,13 +34,12 @@ def bucket_start(time: str, width: str = "day") -> Column:
 
 def microseconds_between(start: str, end: str) -> Column:
     """The wall-clock time from one timestamp column to another."""
-    seconds = (F.col(end) - F.col(start)).cast("decimal(19,6)")
-    return (seconds * 1_000_000).cast("long")
+    return F.expr(f"({end} - {start}) DIV INTERVAL '0.000001' SECOND")
 
 
 def as_instant(time: str) -> Column:
     """A wall-clock time read as UTC. Watermarks accept only instants."""
-    return F.timestamp_seconds(F.expr(f"CAST({time} - {EPOCH} AS DECIMAL(19, 6))"))
+    return F.timestamp_micros(microseconds_between(EPOCH, time))
 
 
 def as_wall_clock(instant: str) -> Column:

@@ -1,34 +1,78 @@
-"""Reading CSV lines strictly against the trip table's schema."""
+"""Reading CSV lines, given in a column ``line_text``, strictly against the trip table's schema."""
+
+from collections import defaultdict
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType, StructField
+
+from tripdepot.functions.csv_text import split_fields
+from tripdepot.schema import NUMBER, PICKUP, TAGGED_TRIP, TEXT_WIDTHS, TIME
+
+_FIELDS = split_fields("line_text", len(TAGGED_TRIP))
 
-from tripdepot.functions.csv_text import parse_field, split_fields
-from tripdepot.schema import PICKUP, TAGGED_TRIP, TEXT_WIDTHS
+_CLOCK = r"[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9](?:\.[0-9]{1,6}+)?+"
 
+# The form that a field of each type must have. Its value must also fit the type.
+_FORMS = {
+    IntegerType(): "-?[0-9]++",
+    LongType(): "-?[0-9]++",
+    NUMBER: r"-?[0-9]++(?:\.[0-9]++)?",
+    TIME: "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}" + _CLOCK,
+}
 
-def parse_trip_lines(lines: DataFrame, text: str = "line_text") -> DataFrame:
-    """Replace the column ``text`` by the 20 typed columns in it and by ``bad_field``.
+# Narrower forms whose values always fit: short numbers, and days that every year has.
+_SAFE_DAY = "(?:(?:0[1-9]|1[0-2])-(?:0[1-9]|[12][0-9]|30)(?<!02-29|02-30)|(?:0[13578]|1[02])-31)"
+_SAFE_FORMS = {
+    IntegerType(): "-?+[0-9]{1,9}+",
+    LongType(): "-?+[0-9]{1,18}+",
+    NUMBER: r"-?+[0-9]{1,15}+(?:\.[0-9]++)?+",
+    TIME: "[12][0-9]{3}-" + _SAFE_DAY + _CLOCK,
+}
 
-    ``bad_field`` is null for a good line, 0 for one that does not split into 20 fields, and
-    otherwise the position, from 1, of the first field that the table would refuse.
+
+def bad_lines(lines: DataFrame) -> DataFrame:
+    """The lines that the table would refuse, each with its ``bad_field``.
+
+    That is 0 if the line does not split into 20 fields, else the position, from 1, of the first
+    unfit one. A single pattern clears nearly all lines, and only the others are taken apart.
     """
-    others = [f"`{name}`" for name in lines.columns if name != text]
-    width = len(TAGGED_TRIP)
-    values, refusals = [], []
-    for index, column in enumerate(TAGGED_TRIP):
-        field = f"get(fields, {index})"
-        values.append(f"{parse_field(field, column.dataType)} AS {column.name}")
-        refusals.append(f"WHEN {_is_refused(column.name, field)} THEN {index + 1}")
-    bad_field = f"CASE WHEN size(fields) <> {width} THEN 0 {' '.join(refusals)} END AS bad_field"
-
-    # Each step is a one-row generator. As plain columns, the optimizer would copy the split and
-    # the casts into every filter that uses them.
-    split = lines.selectExpr(*others, f"explode(array({split_fields(text, width)})) AS fields")
-    typed = split.selectExpr("*", f"inline(array(struct({', '.join(values)})))")
-    return typed.selectExpr(*others, *TAGGED_TRIP.names, bad_field)
-
-
-def _is_refused(name: str, field: str) -> str:
-    if name in TEXT_WIDTHS:
-        return f"length({field}) > {TEXT_WIDTHS[name]}"
-    return f"{name} IS NULL" if name == PICKUP else f"{name} IS NULL AND {field} <> ''"
+    is_plainly_good = rf"\A{','.join(map(_safe_field, TAGGED_TRIP))}\z"
+    places = defaultdict(list)
+    for place, column in enumerate(TAGGED_TRIP):
+        places[_is_unfit(column)].append(str(place))
+    cases = " ".join(f"WHEN place IN ({', '.join(at)}) THEN {test}" for test, at in places.items())
+    first_unfit = f"array_position(transform(fields, (field, place) -> CASE {cases} END), true)"
+    bad_field = f"IF(size(fields) = {len(TAGGED_TRIP)}, int(nullif({first_unfit}, 0)), 0)"
+    return (
+        lines.where(~F.col("line_text").rlike(is_plainly_good))
+        .withColumn("fields", F.expr(_FIELDS))
+        .select(*lines.columns, F.expr(bad_field).alias("bad_field"))
+        .where("bad_field IS NOT NULL")
+    )
+
+
+def parse_good_lines(lines: DataFrame) -> DataFrame:
+    """The tagged trips in lines among which :func:`bad_lines` finds none."""
+    values = [
+        f"CAST(nullif(get(fields, {place}), '') AS {column.dataType.simpleString()}) {column.name}"
+        for place, column in enumerate(TAGGED_TRIP)
+    ]
+    return lines.selectExpr(f"{_FIELDS} AS fields").selectExpr(*values)
+
+
+def _safe_field(column: StructField) -> str:
+    if column.name in TEXT_WIDTHS:
+        form = f'[^",]{{1,{TEXT_WIDTHS[column.name]}}}+'
+    else:
+        form = _SAFE_FORMS[column.dataType]
+    return f'(?:{form}|"{form}")' if column.name == PICKUP else f'(?:{form}|"(?:{form})?+")?+'
+
+
+def _is_unfit(column: StructField) -> str:
+    if column.name in TEXT_WIDTHS:
+        return f"length(field) > {TEXT_WIDTHS[column.name]}"
+    kind = column.dataType
+    breaks = rf"field NOT RLIKE r'\A{_FORMS[kind]}\z'"
+    unfit = f"({breaks} OR try_cast(field AS {kind.simpleString()}) IS NULL)"
+    return unfit if column.name == PICKUP else f"field <> '' AND {unfit}"

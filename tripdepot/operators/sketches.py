@@ -67,8 +67,10 @@ def monthly_distance_estimates(sketches: DataFrame, fraction: Fraction) -> DataF
 
 def estimate_distinct_trips(trips: DataFrame) -> DataFrame:
     """Rows and estimated distinct trips per tag, and for the whole table under a null tag."""
-    per_tag = trips.groupBy(TAG).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg(trip_hash(), _HLL_BITS).alias("sketch")
+    # The one-row generator keeps the hash in compiled code. Sketches interpret their arguments.
+    hashed = trips.select(TAG, F.explode(F.array(trip_hash())).alias("trip"))
+    per_tag = hashed.groupBy(TAG).agg(
+        F.count("*").alias("row_count"), F.hll_sketch_agg("trip", _HLL_BITS).alias("sketch")
     )
     overall = per_tag.agg(
         F.expr("coalesce(sum(row_count), 0) AS row_count"), F.hll_union_agg("sketch").alias("sketch")

@@ -15,9 +15,9 @@ ROLLUP_VIEW = "yellow_taxi_trips_pickup_loc"
 _TIME_BUCKET = """
 CREATE OR REPLACE TEMPORARY FUNCTION time_bucket(width INTERVAL DAY TO SECOND, moment TIMESTAMP_NTZ)
 RETURNS TIMESTAMP_NTZ
-RETURN moment - CAST(
-    pmod(CAST(moment - TIMESTAMP_NTZ '2000-01-03' AS DECIMAL(19, 6)), CAST(width AS DECIMAL(19, 6)))
-    AS INTERVAL SECOND
+RETURN moment - INTERVAL '0.000001' SECOND * pmod(
+    (moment - TIMESTAMP_NTZ '2000-01-03') DIV INTERVAL '0.000001' SECOND,
+    width DIV INTERVAL '0.000001' SECOND
 )"""
 
 

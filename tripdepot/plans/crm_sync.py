@@ -20,6 +20,7 @@ from tripdepot.scratch import checkpoint
 from tripdepot.sources.crm_table import CrmTable
 from tripdepot.sources.run_log import RUN, RunLog
 from tripdepot.sources.table import Layout, Table
+from tripdepot.threads import side_by_side
 
 DAILY_RUN = struct(
     run_day=DateType(), inserted=LongType(), updated=LongType(), crm_records=LongType(), sum_fare=TOTAL
@@ -36,6 +37,7 @@ class CrmSync:
     """The CRM table under ``root``, with the extracts and records of the runs that fed it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
         self.table = CrmTable(spark, f"{root}/crm_trips")
         self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED)
         self.without_id = RunLog(spark, f"{root}/crm_rows_without_id", FEED)
@@ -43,8 +45,11 @@ class CrmSync:
 
     def sync_all(self, feed: DataFrame, run: str = "whole-feed") -> DataFrame:
         """Upsert every trip's current version. Returns the records with their ``sync_action``."""
-        self.without_id.record(run, without_id(feed))
-        self.extracts.record(run, current_versions(feed))
+        side_by_side(
+            self.spark,
+            lambda: self.without_id.record(run, without_id(feed)),
+            lambda: self.extracts.record(run, current_versions(feed)),
+        )
         return self._upsert(run)
 
     def sync_day(self, feed: DataFrame, day: date) -> DataFrame:
@@ -86,8 +91,11 @@ class CrmSync:
         runs = [day.isoformat() for day in days]
         day = day_of("changed_at")
         changes = feed.where(day.isin(days)).withColumn(RUN, day.cast("string"))
-        self.without_id.create().replace(runs, without_id(changes))
-        self.extracts.create().replace(runs, current_versions(changes, RUN))
+        side_by_side(
+            self.spark,
+            lambda: self.without_id.create().replace(runs, without_id(changes)),
+            lambda: self.extracts.create().replace(runs, current_versions(changes, RUN)),
+        )
 
     def _upsert(self, run: str) -> DataFrame:
         self.table.create().upsert(self.extracts.rows([run]), run)

@@ -18,6 +18,7 @@ from tripdepot.schema import TAG, struct
 from tripdepot.sources.month_files import MonthSource
 from tripdepot.sources.run_log import RUN
 from tripdepot.sources.warehouse import AUDIT, Warehouse
+from tripdepot.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +43,12 @@ def run_etl(
     """
     months = months_of(first_year, last_year)
     outcomes = load_months(warehouse.trips, source, months, mode, run, months_per_write)
-    record_audit(warehouse, outcomes, run)
-    warehouse.long_trips.create().overwrite(any_long_trips(warehouse.trips.read()))
-    warehouse.rollup.refresh(warehouse.trips)
+    side_by_side(
+        warehouse.spark,
+        lambda: record_audit(warehouse, outcomes, run),
+        lambda: warehouse.long_trips.create().overwrite(any_long_trips(warehouse.trips.read())),
+        lambda: warehouse.rollup.refresh(warehouse.trips),
+    )
     return outcomes
 
 

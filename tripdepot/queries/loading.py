@@ -32,6 +32,7 @@ from tripdepot.scratch import new_folder
 from tripdepot.sources.inputs import read_input
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.trip_table import TripTable
+from tripdepot.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -45,8 +46,12 @@ def batch_etl_run(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS, mode: Mode = Mode.SKIP
 ) -> DataFrame:
     """Run the whole job on a folder of monthly files, and return the stored daily rollup."""
-    warehouse = stocked_warehouse(spark, data_dir)
-    run_etl(warehouse, _month_folder(spark, data_dir, years), *years, mode)
+    warehouse, folder = side_by_side(
+        spark,
+        lambda: stocked_warehouse(spark, data_dir),
+        lambda: _month_folder(spark, data_dir, years),
+    )
+    run_etl(warehouse, folder, *years, mode)
     return warehouse.rollup.read()
 
 

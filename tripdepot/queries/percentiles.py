@@ -76,8 +76,9 @@ def percentile_profile(
 def speed_percentile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median and upper percentiles of speed in miles per hour, over trips that took time."""
     timed = loaded_trips(spark, data_dir).where(F.col(DROPOFF) > F.col(PICKUP))
-    # Scaling the decimal first leaves a single rounding, so equal speeds are equal doubles.
-    speed = (F.col(DISTANCE) * 3_600_000_000).cast("double") / microseconds_between(PICKUP, DROPOFF)
+    # Dividing whole numbers leaves a single rounding, so equal speeds are equal doubles.
+    hundredths = F.rint(F.col(DISTANCE).cast("double") * 100)
+    speed = hundredths * (3600e6 / 100) / microseconds_between(PICKUP, DROPOFF)
     return percentiles(timed, speed, UPPER_FRACTIONS).selectExpr(_FRACTION, "value_count", _THRESHOLD)
 
 

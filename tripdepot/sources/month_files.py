@@ -3,12 +3,10 @@
 import logging
 from collections import defaultdict
 from collections.abc import Collection, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
-from functools import reduce
+from functools import partial, reduce
 from typing import Protocol
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
@@ -18,11 +16,10 @@ from tripdepot.frames import from_rows
 from tripdepot.operators.conform import column_drift, conform_checked
 from tripdepot.schema import SOURCE_FILE, TRIP, struct
 from tripdepot.sources import files
+from tripdepot.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
-_FOOTER_READERS = 8
-
 
 @dataclass(frozen=True)
 class SourceRows:
@@ -47,8 +44,10 @@ class MonthSource(Protocol):
 
 def entry_name(spark: SparkSession, folder: str) -> Column:
     """For rows read from below ``folder``: the file or folder directly in it that holds the row."""
-    depth = len([segment for segment in files.full_uri(spark, folder).split("/") if segment])
-    return F.regexp_extract("_metadata.file_path", f"^(?:[^/]++/++){{{depth}}}([^/]++)", 1)
+    # A URI without a host may be written with one slash or with three.
+    depth = files.full_uri(spark, folder).replace(":///", ":/").rstrip("/").count("/") + 2
+    path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
+    return F.substring_index(F.substring_index(path, "/", depth), "/", -1)
 
 
 class MonthFolder:
@@ -63,21 +62,23 @@ class MonthFolder:
 
     def read(self, names: Collection[str]) -> SourceRows:
         """Names, order and types of columns drift over the years, so each layout gets a scan."""
-        schema_of = inheritable_thread_target(self.spark)(self._schema_of)
-        with ThreadPoolExecutor(_FOOTER_READERS) as pool:
-            schemas = {name: pool.submit(schema_of, name) for name in sorted(names)}
+        names = sorted(names)
+        schemas = side_by_side(self.spark, *(partial(self._schema_of, name) for name in names))
         layouts, unreadable = defaultdict(list), {}
-        for name, schema in schemas.items():
-            try:
-                layouts[schema.result()].append(name)
-            except SPARK_ERRORS as error:
-                unreadable[name] = summary_of(error)
+        for name, schema in zip(names, schemas):
+            if isinstance(schema, Exception):
+                unreadable[name] = summary_of(schema)
+            else:
+                layouts[schema].append(name)
         scans = [self._scan(schema, members) for schema, members in layouts.items()]
         scans = scans or [from_rows(self.spark, [], struct(*TRIP, source_file=StringType()))]
         return SourceRows(reduce(DataFrame.unionByName, map(conform_checked, scans)), unreadable)
 
-    def _schema_of(self, name: str) -> StructType:
-        return self.spark.read.parquet(f"{self.path}/{name}").schema
+    def _schema_of(self, name: str) -> StructType | Exception:
+        try:
+            return self.spark.read.parquet(f"{self.path}/{name}").schema
+        except SPARK_ERRORS as error:
+            return error
 
     def _scan(self, schema: StructType, names: list[str]) -> DataFrame:
         if drift := column_drift(schema):

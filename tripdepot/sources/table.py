@@ -243,9 +243,13 @@ class Table:
         rows = rows.withColumns(keys)
         if layout.rebalance:
             rows = rows.hint("rebalance", *keys)
+        # As columns, sort keys are worked out once per row instead of once per comparison.
+        order = {f"order_{place}": F.expr(key) for place, key in enumerate(layout.order)}
         write = f"write={uuid.uuid4().hex}"
         (
-            rows.sortWithinPartitions(*keys, *map(F.expr, layout.order))
+            rows.withColumns(order)
+            .sortWithinPartitions(*keys, *order)
+            .drop(*order)
             .write.format(layout.format)
             .options(**layout.options)
             .partitionBy(*keys)
