@@ -9,8 +9,8 @@ from pathlib import Path
 
 from pyspark.sql.types import StructType
 
-from tests.builders import SOURCE_ROW, month_file, record, trip, version, write_parquet
-from tripdepot.schema import CRM_RECORD, FEED, TAGGED_TRIP, TRIP
+from tests.builders import month_file, record, trip, version, write_parquet
+from tripdepot.schema import CRM_RECORD, FEED, SOURCE_ROW, TAGGED_TRIP, TRIP
 
 LARGEST = "9999999999999999.99"
 SKIPPED_HOUR = "2022-03-13 02:30:00.000001"

@@ -9,11 +9,9 @@ import pyarrow
 import pyarrow.parquet
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DecimalType, DoubleType, StringType, StructType
+from pyspark.sql.types import DecimalType, DoubleType, StructType
 
-from tripdepot.schema import CRM_RECORD, FEED, PUBLISHED_TRIP, TAGGED_TRIP, TIME, struct
-
-SOURCE_ROW = struct(*struct(source_file=StringType()), *PUBLISHED_TRIP)
+from tripdepot.schema import CRM_RECORD, FEED, PUBLISHED_TRIP, TAGGED_TRIP, TIME
 
 
 def month_file(month: str) -> str:

@@ -13,7 +13,7 @@ from datetime import date
 
 from pyspark.sql import SparkSession
 
-from tripdepot.errors import SPARK_ERRORS, summary_of
+from tripdepot.errors import SPARK_ERRORS, TableChanged, TableNotFound, summary_of
 from tripdepot.operators.long_trips import LONG_FRACTION, longest_trips
 from tripdepot.periods import Period
 from tripdepot.plans.adhoc import run_sql
@@ -23,7 +23,6 @@ from tripdepot.plans.load import Mode, Status
 from tripdepot.plans.transfer import dump_days, export_csv
 from tripdepot.session import start_session
 from tripdepot.sources.month_files import MonthFolder
-from tripdepot.sources.table import TableChanged, TableNotFound
 from tripdepot.sources.warehouse import Warehouse
 from tripdepot.streaming.inbox import drain
 from tripdepot.streaming.ingest import ingest_files

@@ -1,4 +1,4 @@
-"""Turning the errors of Spark and the JVM into something fit for a status report."""
+"""The library's own errors, and how those of Spark and the JVM get into a status report."""
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -6,6 +6,24 @@ from pyspark.errors import PySparkException
 SPARK_ERRORS = (PySparkException, Py4JJavaError)
 
 
+class TableNotFound(LookupError):
+    """A table was read before any job created it."""
+
+    def __str__(self) -> str:
+        return f"There is no table at {self.args[0]}. Run the load first."
+
+
+class TableChanged(RuntimeError):
+    """Another writer changed a table during a write, which therefore was not published."""
+
+    def __str__(self) -> str:
+        return f"The table at {self.args[0]} changed during this write."
+
+
+class StatementError(ValueError):
+    """A caller's SQL statement could not be parsed, resolved or carried out."""
+
+
 def summary_of(error: Exception) -> str:
     """The first line of an error's message, without the plan or stack trace that follows it."""
     text = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)

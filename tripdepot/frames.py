@@ -1,12 +1,15 @@
-"""Small DataFrames made from Python values, such as a list of months or a run's outcomes."""
+"""The small lists that pass between Python and Spark, such as months, days or a run's outcomes."""
 
 from collections.abc import Iterable, Sequence
+from datetime import date
 
 import pyarrow
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tripdepot.functions.times import day_of
+
 
 def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of ``rows``.
@@ -19,3 +22,14 @@ def from_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     table = pyarrow.Table.from_pylist(records, to_arrow_schema(schema))
     return spark.createDataFrame(table, schema)
+
+
+def distinct_days(frame: DataFrame, time: str) -> set[date]:
+    """The days on which a timestamp column has rows. The calendar bounds their number."""
+    return {row[0] for row in frame.select(day_of(time)).dropna().distinct().collect()}
+
+
+def distinct_files(frame: DataFrame, column: str) -> list[str | None]:
+    """The tags or monthly file names in a column, in order. There are a dozen for each year."""
+    names = [row[0] for row in frame.select(column).distinct().collect()]
+    return sorted(names, key=lambda name: (name is not None, name))

@@ -37,7 +37,7 @@ def converted(column: str, source: DataType, target: DataType) -> str:
         if isinstance(target, IntegralType) and not isinstance(source, IntegralType):
             return f"IF({column} % 1 = 0, {cast}, NULL)"
         if isinstance(source, DoubleType) and target == NUMBER:
-            return f"IF({_is_whole_cents(column)}, {_from_whole_cents(column)}, {cast})"
+            return _with_shortcut(column, cast)
         return cast
     if isinstance(source, TimestampType) and target == TIME:
         # Older writers mark wall-clock times as UTC instants.
@@ -58,13 +58,15 @@ def is_lost(column: str, source: DataType, target: DataType) -> str:
     return f"({value} IS NOT NULL AND {converted(column, source, target)} IS NULL)"
 
 
-def _is_whole_cents(double: str) -> str:
-    return f"abs({double}) < 1e9 AND rint({double} * 100) / 100 = {double}"
+def _with_shortcut(double: str, cast: str) -> str:
+    """``cast``, at a third of the scan time.
 
-
-def _from_whole_cents(double: str) -> str:
-    """Spark casts a double to a decimal by printing it, which took most of a load's scan time.
-
-    An interval is a count of millionths, so the detour through one is all integer arithmetic.
+    Spark casts a double to a decimal by printing it. Whole cents, which nearly all values are, go
+    through an interval instead: that is a count of millionths, so the rest is integer arithmetic.
     """
-    return f"CAST(INTERVAL '1' SECOND * {double} AS {NUMBER.simpleString()})"
+    is_whole_cents = f"abs({double}) < 1e9 AND rint({double} * 100) / 100 = {double}"
+    shortcut = f"CAST(INTERVAL '1' SECOND * {double} AS {NUMBER.simpleString()})"
+    value = f"IF({is_whole_cents}, {shortcut}, {cast})"
+    # Spark generates a separate method for a repeated expression. Inlined, a row's twelve numbers
+    # make one method so large that the JIT compiler is slow to take it on, or never does.
+    return f"least({value}, {value})"

@@ -1,7 +1,7 @@
 """Names of monthly files, and the tag that marks a row with the file it came from.
 
 ``yellow_tripdata_2022-01.parquet`` has the tag ``22-01``. The tag is the file's month, not the
-trip's: every file holds a few trips from other months.
+trip's: every file holds a few strays from other months.
 """
 
 import re
@@ -9,26 +9,27 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tripdepot.schema import PICKUP, TAG
+
 # How the publisher names a month's file.
 FILE_PREFIX = "yellow_tripdata_"
 FILE_SUFFIX = ".parquet"
 
-_MONTH_FILE = FILE_PREFIX + "[0-9]{2}([0-9]{2}-[0-9]{2})" + re.escape(FILE_SUFFIX)
 # Unlike "$", "\z" does not match before a trailing line break.
-_WHOLE_NAME = rf"\A{_MONTH_FILE}\z"
+_MONTH_FILE = rf"\A{FILE_PREFIX}[0-9]{{4}}-[0-9]{{2}}{re.escape(FILE_SUFFIX)}\z"
+
+# SQL, never null: whether a trip's tag, read as a month of this century, is its pickup month.
+IN_OWN_MONTH = f"""coalesce(
+    length({TAG}) = 5
+    AND try_cast('20' || {TAG} || '-01' AS DATE) = trunc(CAST({PICKUP} AS DATE), 'month'),
+    false)"""
 
 
 def is_month_file(file_name: Column | str) -> Column:
     """Whether a column holds exactly the name of a month's file."""
-    return F.rlike(file_name, F.lit(_WHOLE_NAME))
+    return F.rlike(file_name, F.lit(_MONTH_FILE))
 
 
 def tag_of(file_name: Column | str) -> Column:
     """The tag in a column of month file names."""
     return F.substring(file_name, len(FILE_PREFIX) + 3, 5)
-
-
-def names_month_of(tag: Column | str, day: Column | str) -> Column:
-    """Whether a tag, read as a month of this century, is the month in which a day lies."""
-    month = F.format_string("%04d-%02d", F.year(day), F.month(day))
-    return F.concat(F.lit("20"), tag) == month

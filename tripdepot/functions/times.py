@@ -4,6 +4,9 @@
 zone, which moves times that fall into a daylight saving gap. Nothing here does.
 """
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,6 +26,12 @@ def month_of(time: str) -> Column:
     return F.trunc(day_of(time), "month")
 
 
+def on_days(time: str, days: Iterable[date]) -> Column:
+    """Whether a timestamp or date column lies on one of ``days``."""
+    listed = ", ".join(f"DATE '{day}'" for day in sorted(days))
+    return F.expr(f"CAST({time} AS DATE) IN ({listed})" if listed else "false")
+
+
 def bucket_start(time: str, width: str = "day") -> Column:
     """The start of the hour, day, week (from Monday), month, quarter or year that holds a time."""
     if width not in WIDTHS:

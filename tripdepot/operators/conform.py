@@ -71,10 +71,11 @@ def conform(
     null. Rows that bring a tag column keep it; the others get ``tag``, by default the one in
     their ``source_file``.
     """
-    columns = {name: F.expr(converted(*match)) for name, match in _matches(rows.schema).items()}
+    matches = _matches(rows.schema)
+    columns = {name: F.expr(f"{converted(*match)} AS {name}") for name, match in matches.items()}
     if TAG not in map(str.lower, rows.columns):
-        columns[TAG] = tag_of(SOURCE_FILE) if tag is None else tag
-    return rows.select(*(column.alias(name) for name, column in columns.items()), *keep)
+        columns[TAG] = (tag_of(SOURCE_FILE) if tag is None else tag).alias(TAG)
+    return rows.select(*columns.values(), *keep)
 
 
 def conform_checked(rows: DataFrame, tag: Column | None = None) -> DataFrame:

@@ -15,7 +15,10 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 def count_copies(trips: DataFrame) -> DataFrame:
     """Each trip once, with the first tag it came under and its number of ``copies``."""
-    return trips.groupBy(*TRIP.names).agg(F.min(TAG).alias(TAG), F.count("*").alias("copies"))
+    # A minimum of text makes Spark sort by the keys, which is quickest with the most telling first.
+    keys = [PICKUP, *(name for name in TRIP.names if name != PICKUP)]
+    copies = trips.groupBy(*keys).agg(F.min(TAG).alias(TAG), F.count("*").alias("copies"))
+    return copies.selectExpr(*TRIP.names, TAG, "copies")
 
 
 def with_stable_ids(trips: DataFrame) -> DataFrame:
@@ -23,6 +26,19 @@ def with_stable_ids(trips: DataFrame) -> DataFrame:
     return distinct_trips(trips).select(trip_id().alias(EXTERNAL_ID), "*")
 
 
+def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The trips that only one side holds, with their stable id and 'added' or 'removed'.
+
+    A trip that merely gains or loses copies has not changed.
+    """
+    sides = before.selectExpr(*TRIP.names, "false AS is_after").union(
+        after.selectExpr(*TRIP.names, "true")
+    )
+    kind = "CASE WHEN bool_and(is_after) THEN 'added' WHEN NOT bool_or(is_after) THEN 'removed' END"
+    changes = sides.groupBy(*TRIP.names).agg(F.expr(kind).alias("change_kind"))
+    return changes.where("change_kind IS NOT NULL").select(trip_id().alias(EXTERNAL_ID), "*")
+
+
 def duplicate_records(records: DataFrame) -> DataFrame:
     """CRM records that repeat the trip of a record with a lower id, which is their ``kept_id``."""
     dated = records.where(F.col(PICKUP).isNotNull()).select(EXTERNAL_ID, *CRM_TRIP.names)

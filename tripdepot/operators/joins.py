@@ -1,4 +1,4 @@
-"""Joining rows to a fact about their group, when one group may hold a large share of the rows."""
+"""Joins that leave the large side where it is, or at least never pile it up in one task."""
 
 from collections.abc import Sequence
 
@@ -53,3 +53,14 @@ def join_groups(
             rest.join(groups.where(~is_hot).hint("merge"), same_key)
         )
     return joined.drop(*renamed.values())
+
+
+def full_join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
+    """A full outer join on a key unique to each side, where ``few`` is known to be small.
+
+    Spark can only shuffle for a full join. This is a left join that broadcasts ``few``, plus those
+    of ``few`` that found no partner.
+    """
+    matched = rows.select(key).join(F.broadcast(few.select(key)), key, "semi")
+    unmatched = few.join(F.broadcast(matched), key, "anti")
+    return rows.join(F.broadcast(few), key, "left").unionByName(unmatched, allowMissingColumns=True)

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdepot.frames import from_rows
-from tripdepot.functions.tags import names_month_of
+from tripdepot.functions.identity import trip_hash
+from tripdepot.functions.tags import IN_OWN_MONTH
 from tripdepot.functions.times import day_of, month_of
 from tripdepot.periods import Month, Period
-from tripdepot.schema import FARE, PICKUP, TAG, TOTAL
+from tripdepot.schema import FARE, FLAG, PICKUP, TAG
 
 
 def _pickup_span() -> list[Column]:
@@ -26,12 +27,18 @@ def control_totals(trips: DataFrame) -> DataFrame:
     """Per tag: figures that show whether a copy lost, doubled or altered rows."""
     return trips.groupBy(TAG).agg(
         F.count("*").alias("trip_count"),
-        F.count("store_and_fwd_flag").alias("flag_count"),
+        F.count(FLAG).alias("flag_count"),
         *_pickup_span(),
         F.sum(FARE).alias("sum_fare"),
     )
 
 
+def checksums(trips: DataFrame) -> DataFrame:
+    """Per tag: its number of rows and the sum of their hashes, which row order does not affect."""
+    checksum = F.sum(trip_hash().cast("decimal(28,0)"))
+    return trips.groupBy(TAG).agg(F.count("*").alias("trip_count"), checksum.alias("checksum"))
+
+
 def month_ledger(trips: DataFrame) -> DataFrame:
     """Per pickup month: its rows, the number of tags they came under, and their span."""
     return trips.groupBy(month_of(PICKUP).alias("pickup_month")).agg(
@@ -68,15 +75,15 @@ def load_plan(months: Sequence[Month], listing: DataFrame, trips: DataFrame) ->
 
 def stray_months(trips: DataFrame) -> DataFrame:
     """Per tag: the other months that its trips lie in, which replacing it would touch too."""
-    daily = trips.groupBy(TAG, day_of(PICKUP).alias("day")).agg(
-        F.count("*").alias("trips"), F.sum(FARE).alias("fares")
-    )
-    monthly = daily.groupBy(TAG, month_of("day").alias("pickup_month")).agg(
-        F.sum("trips").alias("trip_count"),
-        F.count("*").alias("day_count"),
-        F.sum("fares").cast(TOTAL).alias("sum_fare"),
+    return (
+        trips.where(f"NOT {IN_OWN_MONTH}")
+        .groupBy(TAG, month_of(PICKUP).alias("pickup_month"))
+        .agg(
+            F.count("*").alias("trip_count"),
+            F.count_distinct(day_of(PICKUP)).alias("day_count"),
+            F.sum(FARE).alias("sum_fare"),
+        )
     )
-    return monthly.where(~names_month_of(TAG, "pickup_month"))
 
 
 def uncovered_ranges(trips: DataFrame, period: Period) -> DataFrame:
@@ -84,11 +91,8 @@ def uncovered_ranges(trips: DataFrame, period: Period) -> DataFrame:
 
     ``end_date`` is exclusive, so a run can be handed to a backfill as it is.
     """
-    covered = (
-        trips.where(period.holds(PICKUP) & names_month_of(TAG, day_of(PICKUP)))
-        .select(day_of(PICKUP).alias("day"))
-        .distinct()
-    )
+    own = trips.where(period.holds(PICKUP)).where(IN_OWN_MONTH)
+    covered = own.select(day_of(PICKUP).alias("day")).distinct()
     # From here on there is at most one row per day of the period.
     uncovered = period.calendar(trips.sparkSession, "day").join(F.broadcast(covered), "day", "anti")
     run = F.date_sub("day", F.row_number().over(Window.orderBy("day")))

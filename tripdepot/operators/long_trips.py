@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripdepot.frames import from_rows
+from tripdepot.frames import distinct_files, from_rows
 from tripdepot.operators.percentiles import Fraction, at_or_above, percentiles, running_percentiles
 from tripdepot.schema import DISTANCE, TAG
 from tripdepot.scratch import checkpoint
+from tripdepot.threads import side_by_side
 
 LONG_FRACTION = 0.9
 REPORT_ROWS = 1000
@@ -32,13 +33,16 @@ def longest_trips(
 def thresholds_by_load(trips: DataFrame, fraction: Fraction = LONG_FRACTION) -> DataFrame:
     """Per tag: the threshold of its own trips, and of those of all tags up to it."""
     counts = checkpoint(trips.groupBy(TAG, DISTANCE).agg(F.count("*").alias("copies")))
-    # One row per monthly file, and so safe to collect and to broadcast.
-    tags = sorted(row[0] for row in counts.select(TAG).dropna().distinct().collect())
-    loads = F.broadcast(from_rows(trips.sparkSession, enumerate(tags), f"load int, {TAG} string"))
-    counts = counts.join(loads, TAG)
-
-    alone = percentiles(counts, DISTANCE, [fraction], by=["load", TAG], weight="copies")
-    so_far = running_percentiles(counts, DISTANCE, [fraction], "load", len(tags) - 1, "copies")
+    # One row per monthly file, and so safe to broadcast. The same goes for the thresholds.
+    tags = distinct_files(counts, TAG)
+    loads = from_rows(trips.sparkSession, enumerate(tags), f"load int, {TAG} string")
+    counts = counts.join(F.broadcast(loads), TAG)
+
+    alone, so_far = side_by_side(
+        trips.sparkSession,
+        lambda: percentiles(counts, DISTANCE, [fraction], by=["load", TAG], weight="copies"),
+        lambda: running_percentiles(counts, DISTANCE, [fraction], "load", len(tags) - 1, "copies"),
+    )
     return (
         alone.alias("alone")
         .join(F.broadcast(so_far.alias("so_far")), "load")

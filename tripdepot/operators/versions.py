@@ -7,6 +7,7 @@ A trip's current version is the one with the latest ``changed_at``, then the hig
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdepot.operators.joins import full_join_few
 from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, FEED
 
 _ORDER = ("changed_at", "change_id")
@@ -47,42 +48,50 @@ def version_history(feed: DataFrame) -> DataFrame:
     )
 
 
-def supersedes(new: str, old: str) -> Column:
-    """Whether the version aliased ``new`` is later than ``old``, or ``old`` holds no version."""
-    later, earlier = (F.struct(*(f"{side}.{name}" for name in _ORDER)) for side in (new, old))
-    return F.col(f"{old}.change_id").isNull() | (later > earlier)
+def packed(frame: DataFrame, name: str) -> DataFrame:
+    """``frame`` as its id and one struct of all else, which an outer join leaves null as a whole."""
+    others = [column for column in frame.columns if column != EXTERNAL_ID]
+    return frame.select(EXTERNAL_ID, F.struct(*others).alias(name))
+
+
+def supersedes(new: str, old: str) -> str:
+    """SQL: whether the version in struct ``new`` is later than ``old``, or ``old`` holds none."""
+    later, earlier = (", ".join(f"{side}.{name}" for name in _ORDER) for side in (new, old))
+    return f"({old}.change_id IS NULL OR ({later}) > ({earlier}))"
 
 
 def merge_versions(
-    records: DataFrame, versions: DataFrame, run: str, newer_only: bool = False
+    records: DataFrame,
+    versions: DataFrame,
+    run: str,
+    newer_only: bool = False,
+    are_few: bool = False,
 ) -> DataFrame:
     """Upsert one version per id into stored ``records``, marking what ``run`` wrote.
 
-    A version overwrites all trip columns, nulls too, and leaves the staff note. With
-    ``newer_only`` it gives way to a later feed version that the record already holds.
-    """
-    applies = F.col("new.change_id").isNotNull()
-    if newer_only:
-        applies &= supersedes("new", "old")
+    A version overwrites all trip columns, nulls too, and leaves the staff note.
 
-    def if_applied(value: Column, name: str) -> Column:
-        return F.when(applies, value).otherwise(F.col(f"old.{name}")).alias(name)
-
-    old = records.withColumn("is_stored", F.lit(True)).alias("old")
-    return old.join(versions.alias("new"), EXTERNAL_ID, "full").select(
+    Args:
+        newer_only: Makes a version give way to a later feed version that the record holds.
+        are_few: Says that the versions have been counted and can be broadcast.
+    """
+    old, new = packed(records, "old"), packed(versions, "new")
+    pairs = full_join_few(old, new, EXTERNAL_ID) if are_few else old.join(new, EXTERNAL_ID, "full")
+    applies = "new IS NOT NULL" + (f" AND {supersedes('new', 'old')}" if newer_only else "")
+    return pairs.withColumns({"applies": F.expr(applies), "run": F.lit(run)}).selectExpr(
         EXTERNAL_ID,
-        *(if_applied(F.col(f"new.{name}"), name) for name in _VERSION),
-        "staff_note",
-        F.when(F.col("is_stored"), F.col("inserted_by")).otherwise(run).alias("inserted_by"),
-        if_applied(F.lit(run), "synced_by"),
+        *(f"IF(applies, new.{name}, old.{name}) AS {name}" for name in _VERSION),
+        "old.staff_note",
+        "IF(old IS NULL, run, old.inserted_by) AS inserted_by",
+        "IF(applies, run, old.synced_by) AS synced_by",
     )
 
 
 def reconcile(feed: DataFrame, records: DataFrame) -> DataFrame:
     """The ids that are 'missing' from the CRM, 'extra' there, or 'different' from the feed."""
-    ours = current_versions(feed).select(EXTERNAL_ID, F.struct(*CRM_TRIP.names).alias("feed"))
-    theirs = records.select(EXTERNAL_ID, F.struct(*CRM_TRIP.names).alias("crm"))
-    problem = "CASE WHEN crm IS NULL THEN 'missing' WHEN feed IS NULL THEN 'extra' ELSE 'different' END"
+    ours = packed(current_versions(feed).select(EXTERNAL_ID, *CRM_TRIP.names), "feed")
+    theirs = packed(records.select(EXTERNAL_ID, *CRM_TRIP.names), "crm")
+    problem = "IF(crm IS NULL, 'missing', IF(feed IS NULL, 'extra', 'different'))"
     differing = ", ".join(f"IF(feed.{n} <=> crm.{n}, NULL, '{n}')" for n in CRM_TRIP.names)
     return (
         ours.join(theirs, EXTERNAL_ID, "full")

@@ -5,7 +5,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from tripdepot.errors import SPARK_ERRORS, summary_of
+from tripdepot.errors import SPARK_ERRORS, StatementError, summary_of
 
 # The names under which statements find the two tables.
 TRIPS_VIEW = "yellow_taxi_trips"
@@ -21,10 +21,6 @@ RETURN moment - INTERVAL '0.000001' SECOND * pmod(
 )"""
 
 
-class StatementError(ValueError):
-    """A statement could not be parsed, resolved or carried out."""
-
-
 def run_sql(
     statement: str,
     trips: DataFrame,

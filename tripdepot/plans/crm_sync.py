@@ -23,7 +23,11 @@ from tripdepot.sources.table import Layout, Table
 from tripdepot.threads import side_by_side
 
 DAILY_RUN = struct(
-    run_day=DateType(), inserted=LongType(), updated=LongType(), crm_records=LongType(), sum_fare=TOTAL
+    run_day=DateType(),
+    inserted=LongType(),
+    updated=LongType(),
+    crm_records=LongType(),
+    sum_fare=TOTAL,
 )
 REQUESTED_TRIP = struct(*FEED, backfill_id=LongType())
 BATCHED_TRIP = struct(*FEED, batch_no=LongType(), batch_position=IntegerType())
@@ -38,8 +42,9 @@ class CrmSync:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
+        self.root = root
         self.table = CrmTable(spark, f"{root}/crm_trips")
-        self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED)
+        self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED, rebalance=False)
         self.without_id = RunLog(spark, f"{root}/crm_rows_without_id", FEED)
         self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN)
 
@@ -148,8 +153,7 @@ class UploadBatches(Table):
     """Current trips in numbered batches, so that a stopped bulk upload can resume by batch."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        folder = f"batch_no DIV {_BATCHES_PER_FOLDER}"
-        layout = Layout(part=folder, order=(EXTERNAL_ID,), rebalance=False)
+        layout = Layout(part=f"batch_no DIV {_BATCHES_PER_FOLDER}", order=(EXTERNAL_ID,))
         super().__init__(spark, path, BATCHED_TRIP, layout)
 
     def fill(self, feed: DataFrame, batch_size: int = BATCH_SIZE) -> None:

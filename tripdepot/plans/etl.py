@@ -13,7 +13,7 @@ from tripdepot.frames import from_rows
 from tripdepot.operators.ledger import file_ledger
 from tripdepot.operators.long_trips import any_long_trips
 from tripdepot.periods import Month, months_of
-from tripdepot.plans.load import Mode, Outcome, load_months
+from tripdepot.plans.load import Mode, Outcome, Status, load_months
 from tripdepot.schema import TAG, struct
 from tripdepot.sources.month_files import MonthSource
 from tripdepot.sources.run_log import RUN
@@ -99,7 +99,7 @@ def serve_load_requests(
             months = requested_months(form.start_year, form.end_year, years)
         except ValueError as error:
             log.warning("%s: invalid (%s)", run, error)
-            outcomes = [Outcome(None, "invalid", reason=str(error))]
+            outcomes = [Outcome(None, Status.INVALID, reason=str(error))]
         else:
             mode = Mode.REPLACE if form.write_db_method == Mode.REPLACE else Mode.SKIP
             outcomes = load_months(warehouse.trips, source, months, mode, run)

@@ -1,7 +1,7 @@
 """Loading monthly files into the trip table, each whole or not at all.
 
 However many months are wanted, a load is two Spark jobs: one scan that checks all files, and one
-write of those that passed.
+write of those that passed. Neither shuffles any trips.
 """
 
 import logging
@@ -11,7 +11,6 @@ from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from enum import StrEnum
 from itertools import batched
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,7 +19,7 @@ from tripdepot.operators.conform import FAULT
 from tripdepot.periods import Month
 from tripdepot.schema import SOURCE_FILE
 from tripdepot.sources.month_files import MonthSource
-from tripdepot.sources.table import Table
+from tripdepot.sources.table import Notes, Table
 from tripdepot.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
@@ -36,11 +35,14 @@ class Mode(StrEnum):
 
 
 class Status(StrEnum):
+    """What became of a month, or of a request that names no valid months."""
+
     SKIPPED = "skipped"
     MISSING = "missing"
     REJECTED = "rejected"
     REPLACED = "replaced"
     LOADED = "loaded"
+    INVALID = "invalid"
 
 
 @dataclass
@@ -67,7 +69,7 @@ class FileCheck:
 class Outcome:
     """What a load did with one month. Months handled together share their durations."""
 
-    filename: str
+    filename: str | None
     status: str
     file_rows: int | None = None
     bad_rows: int | None = None
@@ -89,16 +91,20 @@ def rows_of(checked: DataFrame, names: Collection[str]) -> DataFrame | None:
     return checked.where(F.col(SOURCE_FILE).isin(sorted(names))) if names else None
 
 
+def passed_files(checks: Mapping[str, FileCheck]) -> list[str]:
+    """The names of the files without a bad row. The others are reported as rejected."""
+    for name, check in sorted(checks.items()):
+        if check.bad_rows:
+            log.warning("%s: rejected (%s)", name, check.reason)
+    return [name for name, check in checks.items() if not check.bad_rows]
+
+
 def append_files(
-    table: Table, checked: DataFrame, notes: Mapping[str, Any] | None = None
+    table: Table, checked: DataFrame, notes: Notes | None = None
 ) -> dict[str, FileCheck]:
     """Append each file in ``checked`` that has no bad row, whether or not its tag is loaded."""
     checks = dict(check_files(checked))
-    for name, check in sorted(checks.items()):
-        if check.bad_rows:
-            log.warning("%s: rejected (%s)", name, check.reason)
-    passed = [name for name, check in checks.items() if not check.bad_rows]
-    table.create().replace([], rows_of(checked, passed), notes)
+    table.create().append(rows_of(checked, passed_files(checks)), notes)
     return checks
 
 

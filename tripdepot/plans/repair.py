@@ -7,15 +7,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdepot.frames import distinct_days, distinct_files
 from tripdepot.functions.tags import is_month_file
 from tripdepot.operators.conform import FAULT, conform, conform_checked, first_fault
+from tripdepot.operators.duplicates import trip_changes
+from tripdepot.operators.ledger import checksums
 from tripdepot.operators.quality import month_differences
 from tripdepot.periods import Month, Period
-from tripdepot.plans.load import Mode, Outcome, load_months
+from tripdepot.plans.load import Mode, Outcome, Status, load_months
 from tripdepot.schema import PICKUP, SOURCE_FILE, TAG
 from tripdepot.sources.month_files import MonthSource
 from tripdepot.sources.run_log import RunLog
+from tripdepot.sources.table import Version
 from tripdepot.sources.trip_table import TripTable
+from tripdepot.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -48,7 +53,7 @@ def backfill_period(table: TripTable, rows: DataFrame, period: Period) -> Counte
     candidates = checked.where(in_period | F.col(PICKUP).isNull())
 
     stored = table.version()
-    tags = {row[0] for row in table.read_period(period, stored).select(TAG).distinct().collect()}
+    tags = set(distinct_files(table.read_period(period, stored), TAG))
     left_out = Counter()
     for tag, fault, count in candidates.groupBy(TAG, FAULT).count().collect():
         if fault:
@@ -68,15 +73,39 @@ def compare_with_source(
     trips: DataFrame, source: MonthSource, months: Sequence[Month]
 ) -> DataFrame:
     """For those ``months`` that are both loaded and published: how table and file differ."""
-    held = trips.where(F.col(TAG).isin([month.tag for month in months])).select(TAG).distinct()
-    loaded = {row[0] for row in held.collect()}
+    loaded = distinct_files(trips, TAG)
     published = source.available([month.file_name for month in months if month.tag in loaded])
     tags = [month.tag for month in months if month.file_name in published]
     return month_differences(trips, source.read(published).rows, tags)
 
 
 def load_changed(table: TripTable, source: MonthSource, months: Sequence[Month]) -> list[Outcome]:
-    """A Replace load that leaves alone the months whose files still equal what is stored."""
-    unchanged = compare_with_source(table.create().read(), source, months).where("NOT needs_replace")
-    settled = {row[0] for row in unchanged.select(TAG).collect()}
-    return load_months(table, source, [m for m in months if m.tag not in settled], Mode.REPLACE)
+    """A Replace load that skips the months whose files still equal what is stored.
+
+    They are told by their checksums, which take a scan of both sides and no shuffle.
+    """
+    loaded = table.create().loaded_tags()
+    names = source.available([month.file_name for month in months if month.tag in loaded])
+    tags = [month.tag for month in months if month.file_name in names]
+    stored, published = side_by_side(
+        table.spark,
+        lambda: set(checksums(table.read(tags)).collect()),
+        lambda: set(checksums(source.read(names).rows.where(F.col(TAG).isin(tags))).collect()),
+    )
+    unchanged = {row[TAG] for row in stored & published}
+    outcomes = [Outcome(tag, Status.SKIPPED) for tag in unchanged]
+    outcomes += load_months(
+        table, source, [month for month in months if month.tag not in unchanged], Mode.REPLACE
+    )
+    return sorted(outcomes, key=lambda outcome: outcome.filename)
+
+
+def changes_since(table: TripTable, earlier: Version) -> DataFrame:
+    """The trips that ``table`` has gained or lost since a version, for systems that hold copies.
+
+    Only the days of rewritten parts are compared, but under all tags: a trip that one file drops
+    is still there if another file holds it too.
+    """
+    now = table.version()
+    days = distinct_days(table.read_folders(set(earlier.folders) ^ set(now.folders)), PICKUP)
+    return trip_changes(table.read_days(days, earlier), table.read_days(days, now))

@@ -9,10 +9,10 @@ from tripdepot.operators.uploads import daily_health, error_summary, retry_extra
 from tripdepot.operators.versions import reconcile, version_history
 from tripdepot.periods import Period
 from tripdepot.plans.crm_sync import BATCH_SIZE, UploadBatches, serve_backfill_requests
-from tripdepot.queries.setup import crm_records, stocked_crm, trip_feed
+from tripdepot.queries.inputs import crm_records, stocked_crm, trip_feed
 from tripdepot.schema import EXTERNAL_ID
 from tripdepot.scratch import new_folder
-from tripdepot.sources.inputs import read_input
+from tripdepot.sources.input_folder import read_input
 
 RUN_DAY = date(2023, 3, 15)
 

@@ -19,7 +19,7 @@ from tripdepot.operators.sketches import (
 )
 from tripdepot.periods import Period
 from tripdepot.queries.percentiles import UPPER_FRACTIONS
-from tripdepot.queries.setup import loaded_trips
+from tripdepot.queries.inputs import loaded_trips
 from tripdepot.schema import DISTANCE, DROPOFF, FARE, LOCATION, PICKUP
 from tripdepot.scratch import new_folder
 from tripdepot.sources.rollup_table import BY_MONTH

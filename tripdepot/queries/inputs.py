@@ -1,13 +1,13 @@
-"""The starting points that the ready-made jobs share."""
+"""The input tables of the ready-made jobs, and the stored tables that they start from."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdepot.periods import Month
 from tripdepot.plans.crm_sync import CrmSync
-from tripdepot.schema import SOURCE_FILE
+from tripdepot.schema import CRM_RECORD, FEED, SOURCE_FILE, SOURCE_ROW, TAGGED_TRIP
 from tripdepot.scratch import new_folder
-from tripdepot.sources.inputs import read_input
+from tripdepot.sources.input_folder import read_input
 from tripdepot.sources.month_files import LandingTables
 from tripdepot.sources.warehouse import Warehouse
 
@@ -17,19 +17,32 @@ YEARS = (2022, 2023)
 
 def loaded_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table as earlier runs left it."""
-    return read_input(spark, data_dir, "loaded_trips")
+    return read_input(spark, data_dir, "loaded_trips", TAGGED_TRIP)
 
 
-def landed_files(spark: SparkSession, data_dir: str) -> LandingTables:
-    """The monthly files as they are published now."""
-    return LandingTables(
-        read_input(spark, data_dir, "month_files"), read_input(spark, data_dir, "monthly_trips")
-    )
+def source_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of all source files, each with the name of its file."""
+    return read_input(spark, data_dir, "monthly_trips", SOURCE_ROW)
 
 
 def month_rows(spark: SparkSession, data_dir: str, month: Month) -> DataFrame:
     """The rows of one month's file."""
-    return read_input(spark, data_dir, "monthly_trips").where(F.col(SOURCE_FILE) == month.file_name)
+    return source_rows(spark, data_dir).where(F.col(SOURCE_FILE) == month.file_name)
+
+
+def landed_files(spark: SparkSession, data_dir: str) -> LandingTables:
+    """The monthly files as they are published now."""
+    return LandingTables(read_input(spark, data_dir, "month_files"), source_rows(spark, data_dir))
+
+
+def trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every delivery of every version of the trips bound for the CRM."""
+    return read_input(spark, data_dir, "trip_feed", FEED)
+
+
+def crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records that the CRM holds."""
+    return read_input(spark, data_dir, "crm_trips", CRM_RECORD)
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
@@ -45,16 +58,6 @@ def stocked_warehouse(spark: SparkSession, data_dir: str, with_rollup: bool = Fa
     return warehouse
 
 
-def trip_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every delivery of every version of the trips bound for the CRM."""
-    return read_input(spark, data_dir, "trip_feed")
-
-
-def crm_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that the CRM holds."""
-    return read_input(spark, data_dir, "crm_trips")
-
-
 def stocked_crm(spark: SparkSession, data_dir: str) -> CrmSync:
     """A new CRM table that holds :func:`crm_records`."""
     crm = CrmSync(spark, new_folder(spark))

@@ -16,20 +16,21 @@ from tripdepot.operators.conform import column_drift, conform
 from tripdepot.operators.ledger import load_plan
 from tripdepot.operators.long_trips import LONG_FRACTION
 from tripdepot.operators.percentiles import at_or_above
-from tripdepot.periods import Period, months_of
+from tripdepot.periods import Month, Period, months_of
 from tripdepot.plans.etl import record_audit, run_etl, serve_load_requests
 from tripdepot.plans.load import Mode, load_months
-from tripdepot.plans.repair import backfill_period, load_changed, load_good_rows
-from tripdepot.queries.setup import (
+from tripdepot.plans.repair import backfill_period, changes_since, load_changed, load_good_rows
+from tripdepot.queries.inputs import (
     YEARS,
     empty_warehouse,
     landed_files,
     loaded_trips,
+    source_rows,
     stocked_warehouse,
 )
 from tripdepot.schema import DISTANCE, FARE, SOURCE_FILE, TAG, TAGGED_TRIP, struct
 from tripdepot.scratch import new_folder
-from tripdepot.sources.inputs import read_input
+from tripdepot.sources.input_folder import read_input
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.trip_table import TripTable
 from tripdepot.threads import side_by_side
@@ -98,6 +99,16 @@ def load_changed_months(
     return trips.read()
 
 
+def trip_changes_after_replace(
+    spark: SparkSession, data_dir: str, month: Month = Month(2022, 5)
+) -> DataFrame:
+    """Replace one month, and return the trips that came or went, under their stable ids."""
+    trips = stocked_warehouse(spark, data_dir).trips
+    before = trips.version()
+    load_months(trips, landed_files(spark, data_dir), [month], Mode.REPLACE)
+    return changes_since(trips, before)
+
+
 def load_then_long_trips(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
 ) -> DataFrame:
@@ -136,7 +147,7 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load good rows and quarantine bad ones, and count both tables per file and outcome."""
     folder = new_folder(spark)
     trips = TripTable(spark, f"{folder}/trips", struct(*TAGGED_TRIP, source_file=StringType()))
-    rows = read_input(spark, data_dir, "monthly_trips")
+    rows = source_rows(spark, data_dir)
     quarantine = load_good_rows(trips, rows, f"{folder}/quarantine", run="all-files")
     loaded = trips.read().select(SOURCE_FILE, F.lit("loaded").alias("outcome"), FARE)
     refused = quarantine.read().select(SOURCE_FILE, F.col("reason").alias("outcome"))
@@ -156,15 +167,18 @@ def backfill_table_range(
     """The trip table after reloading the pickups from ``start`` up to ``end`` from all files."""
     period = Period(start, end)
     trips = stocked_warehouse(spark, data_dir).trips
-    backfill_period(trips, read_input(spark, data_dir, "monthly_trips"), period)
+    backfill_period(trips, source_rows(spark, data_dir), period)
     return trips.read()
 
 
 def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current and archived files together in the trip table's columns, with no row refused."""
-    layouts = {name: read_input(spark, data_dir, name) for name in ("monthly_trips", "archive_trips")}
-    for name, rows in layouts.items():
-        if drift := column_drift(rows.schema):
-            log.warning("%s: missing %s, unknown %s", name, drift.missing, drift.unknown)
-    current = layouts["monthly_trips"].where(is_month_file(SOURCE_FILE))
-    return conform(current).unionByName(conform(layouts["archive_trips"]))
+    current = _read_layout(spark, data_dir, "monthly_trips").where(is_month_file(SOURCE_FILE))
+    return conform(current).unionByName(conform(_read_layout(spark, data_dir, "archive_trips")))
+
+
+def _read_layout(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    rows = read_input(spark, data_dir, name)
+    if drift := column_drift(rows.schema):
+        log.warning("%s: missing %s, unknown %s", name, drift.missing, drift.unknown)
+    return rows

@@ -6,6 +6,7 @@ from tripdepot.queries.common_sql import (
     IS_MONTH_FILE,
     LONG_FLAG,
     NULL_PICKUP,
+    TRIP_COLUMNS,
     WANTED_MONTHS,
     long_trips_of,
     rollup_of,
@@ -13,6 +14,7 @@ from tripdepot.queries.common_sql import (
     typed_columns,
     typed_rows,
 )
+from tripdepot.schema import TRIP
 
 _ACCEPTED = f"FROM ({WANTED_MONTHS}) WHERE is_listed AND bad_rows = 0"
 
@@ -28,6 +30,21 @@ SELECT * FROM loaded_trips WHERE filename NOT IN (SELECT filename {_ACCEPTED})
 UNION ALL {TABLE_AFTER_FIRST_LOAD}
 """
 
+_ID_TEXT = " || '|' || ".join(f"coalesce('=' || {name}, '')" for name in TRIP.names)
+
+TRIP_CHANGES = f"""
+WITH replaced AS (SELECT * {_ACCEPTED} AND filename = '22-05'),
+old AS (SELECT {TRIP_COLUMNS} FROM loaded_trips),
+new AS (
+    SELECT {TRIP_COLUMNS}
+    FROM (FROM loaded_trips WHERE filename NOT IN (SELECT filename FROM replaced)
+          UNION ALL {typed_rows("source_file IN (SELECT file_name FROM replaced)")})
+)
+SELECT sha256({_ID_TEXT}) AS external_id, *
+FROM (SELECT *, 'added' AS change_kind FROM (FROM new EXCEPT FROM old)
+      UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new))
+"""
+
 ROLLUP_AFTER_SKIP = rollup_of(TABLE_AFTER_SKIP)
 
 ROLLUP_AFTER_REPLACE = rollup_of(TABLE_AFTER_REPLACE)
@@ -114,5 +131,5 @@ _ARCHIVE_COLUMNS = typed_columns(
 
 ALL_LAYOUTS = f"""
 {typed_rows(IS_MONTH_FILE)}
-UNION ALL SELECT {_ARCHIVE_COLUMNS}, filename FROM archive_trips
+UNION ALL SELECT {_ARCHIVE_COLUMNS}, nullif(filename, '') FROM archive_trips
 """

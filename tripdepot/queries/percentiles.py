@@ -21,7 +21,7 @@ from tripdepot.operators.percentiles import (
     column_percentiles,
     percentiles,
 )
-from tripdepot.queries.setup import loaded_trips
+from tripdepot.queries.inputs import loaded_trips
 from tripdepot.schema import DISTANCE, DROPOFF, FARE, LOCATION, PICKUP, ROLLUP_KEY
 
 PROFILE_MEASURES = ("passenger_count", DISTANCE, FARE, "tip_amount", "total_amount")

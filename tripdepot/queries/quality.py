@@ -6,8 +6,8 @@ from tripdepot.operators.ledger import file_ledger, stray_months, uncovered_rang
 from tripdepot.operators.quality import quality_report, schema_drift
 from tripdepot.periods import Period, months_of
 from tripdepot.plans.repair import compare_with_source
-from tripdepot.queries.setup import YEARS, landed_files, loaded_trips
-from tripdepot.sources.inputs import read_input
+from tripdepot.queries.inputs import YEARS, landed_files, loaded_trips, source_rows
+from tripdepot.sources.input_folder import read_input
 
 
 def loaded_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,12 +18,12 @@ def loaded_file_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of source files that a load by position would put in the wrong place."""
     listing = read_input(spark, data_dir, "month_files")
-    return schema_drift(listing, loaded_trips(spark, data_dir).columns)
+    return schema_drift(listing, read_input(spark, data_dir, "loaded_trips").columns)
 
 
 def quality_gate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each source file's faults and repeats, and whether a load would take it."""
-    return quality_report(read_input(spark, data_dir, "monthly_trips"))
+    return quality_report(source_rows(spark, data_dir))
 
 
 def republished_month_diff(

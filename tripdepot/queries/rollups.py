@@ -11,7 +11,7 @@ from tripdepot.operators.percentiles import Fraction, at_or_above
 from tripdepot.operators.rollup import changes_by_swap, roll_up, roll_up_widths, totals_by_location
 from tripdepot.periods import Month, months_of
 from tripdepot.plans.load import Mode, append_files, check_files, load_months
-from tripdepot.queries.setup import (
+from tripdepot.queries.inputs import (
     YEARS,
     empty_warehouse,
     landed_files,
@@ -24,9 +24,7 @@ from tripdepot.schema import DISTANCE, TAG
 
 def daily_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the daily rollup of the trip table, and return the stored rows."""
-    rollup = empty_warehouse(spark).rollup.create()
-    rollup.overwrite(roll_up(loaded_trips(spark, data_dir)))
-    return rollup.read()
+    return empty_warehouse(spark).rollup.create_from(loaded_trips(spark, data_dir)).read()
 
 
 def location_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +67,7 @@ def rollup_refresh_after_delete(
 
 
 def live_rollup(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS) -> DataFrame:
-    """Up-to-date figures after a load whose refresh is still to come: stored rows plus new trips."""
+    """Current figures between a load and its refresh: the stored rollup plus the new trips."""
     warehouse = stocked_warehouse(spark, data_dir, with_rollup=True)
     load_months(warehouse.trips, landed_files(spark, data_dir), months_of(*years), Mode.SKIP)
     return warehouse.rollup.read_live(warehouse.trips)
@@ -82,4 +80,5 @@ def rollup_changes_after_replace(
     trips = loaded_trips(spark, data_dir)
     incoming = conform_checked(month_rows(spark, data_dir, month))
     is_accepted = F.lit(not check_files(incoming)[month.file_name].bad_rows)
-    return changes_by_swap(trips, (F.col(TAG) == month.tag) & is_accepted, incoming.where(is_accepted))
+    leaves = (F.col(TAG) == month.tag) & is_accepted
+    return changes_by_swap(trips, leaves, incoming.where(is_accepted))

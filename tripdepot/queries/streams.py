@@ -11,13 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdepot.functions.times import day_of
 from tripdepot.operators.long_trips import LONG_FRACTION
 from tripdepot.operators.percentiles import Fraction, cutoff
-from tripdepot.queries.setup import empty_warehouse, loaded_trips, stocked_crm, trip_feed
-from tripdepot.schema import DISTANCE, PICKUP, SOURCE_FILE, TAG
+from tripdepot.operators.rollup import ROLLUP_INPUT
+from tripdepot.queries.inputs import (
+    empty_warehouse,
+    loaded_trips,
+    source_rows,
+    stocked_crm,
+    trip_feed,
+)
+from tripdepot.schema import DISTANCE, FEED, PICKUP, PUBLISHED_TRIP, SOURCE_FILE, TAG, TAGGED_TRIP
 from tripdepot.scratch import new_folder
-from tripdepot.sources.inputs import read_input
-from tripdepot.streaming.feed import first_deliveries, keep_crm_current, keep_rollup_corrected
-from tripdepot.streaming.inbox import append_to_folder, state_on_disk
-from tripdepot.streaming.ingest import ingest_files, pick_long_trips
+from tripdepot.streaming.feed import FirstDeliveries, keep_crm_current, keep_rollup_corrected
+from tripdepot.streaming.inbox import append_to_folder
+from tripdepot.streaming.ingest import TRIP_SUMMARY, ingest_files, pick_long_trips
 from tripdepot.streaming.replay import Replay
 from tripdepot.streaming.rollups import ClosedDays, keep_rolled_up, windowed_rollup
 
@@ -34,7 +40,7 @@ def _appended(replay: Replay, stream: DataFrame) -> DataFrame:
 
 def stream_ingest_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The trip table after ingesting the monthly files as they appear."""
-    replay = Replay.by_file(read_input(spark, data_dir, "monthly_trips"), SOURCE_FILE)
+    replay = Replay.by_file(source_rows(spark, data_dir), PUBLISHED_TRIP, SOURCE_FILE)
     trips = empty_warehouse(spark).trips
     replay.play(ingest_files(trips, replay.inbox, replay.progress))
     return trips.read()
@@ -45,13 +51,13 @@ def stream_long_trips(
 ) -> DataFrame:
     """The arriving trips that are long by the standard of the trips already loaded."""
     least = cutoff(loaded_trips(spark, data_dir), DISTANCE, fraction)
-    replay = Replay.by_file(read_input(spark, data_dir, "monthly_trips"), SOURCE_FILE)
+    replay = Replay.by_file(source_rows(spark, data_dir), TRIP_SUMMARY, SOURCE_FILE)
     return _appended(replay, pick_long_trips(replay.stream(), least))
 
 
 def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup, kept up to date however late its trips arrive."""
-    replay = Replay.by_file(loaded_trips(spark, data_dir), TAG)
+    replay = Replay.by_file(loaded_trips(spark, data_dir), ROLLUP_INPUT, TAG)
     rollup = empty_warehouse(spark).rollup
     replay.play(keep_rolled_up(replay.stream(), rollup, replay.progress))
     return rollup.read()
@@ -61,7 +67,7 @@ def stream_closed_days(
     spark: SparkSession, data_dir: str, faulty_from: date = FAULTY_FROM
 ) -> DataFrame:
     """The final figures of the days that the stream has left two days behind."""
-    replay = Replay.by_file(loaded_trips(spark, data_dir), TAG)
+    replay = Replay.by_file(loaded_trips(spark, data_dir), TAGGED_TRIP, TAG)
     days = ClosedDays(spark, new_folder(spark), faulty_from)
     replay.play(days.follow(replay.stream(), replay.progress))
     return days.published()
@@ -70,22 +76,23 @@ def stream_closed_days(
 def stream_windowed_rollup(
     spark: SparkSession, data_dir: str, lateness: str = "90 days", faulty_from: date = FAULTY_FROM
 ) -> DataFrame:
-    """Settled daily figures from a watermarked window that waits for the stragglers of later files."""
-    replay = Replay.by_file(loaded_trips(spark, data_dir), TAG)
+    """Settled daily figures from a watermarked window that waits for later files' strays."""
+    replay = Replay.by_file(loaded_trips(spark, data_dir), ROLLUP_INPUT, TAG)
     believable = replay.stream().where(day_of(PICKUP) < faulty_from)
     return _appended(replay, windowed_rollup(believable, lateness))
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version in the feed once, however long after the first its redeliveries come."""
-    replay = Replay.interleaved(trip_feed(spark, data_dir))
-    with state_on_disk(spark):
-        return _appended(replay, first_deliveries(replay.stream()))
+    replay = Replay.interleaved(trip_feed(spark, data_dir), FEED)
+    versions = FirstDeliveries(spark, new_folder(spark))
+    replay.play(versions.follow(replay.stream(), replay.progress))
+    return versions.read()
 
 
 def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CRM table after the feed has been streamed into it."""
-    replay = Replay.interleaved(trip_feed(spark, data_dir))
+    replay = Replay.interleaved(trip_feed(spark, data_dir), FEED)
     crm = stocked_crm(spark, data_dir)
     replay.play(keep_crm_current(replay.stream(), crm, replay.progress))
     return crm.table.records()
@@ -93,7 +100,7 @@ def stream_crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_rollup_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup of the feed's current versions, kept right under corrections."""
-    replay = Replay.interleaved(trip_feed(spark, data_dir))
+    replay = Replay.interleaved(trip_feed(spark, data_dir), FEED)
     rollup = empty_warehouse(spark).rollup
     replay.play(keep_rollup_corrected(replay.stream(), new_folder(spark), rollup, replay.progress))
     return rollup.read()

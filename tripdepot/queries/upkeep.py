@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripdepot.operators.duplicates import count_copies, with_stable_ids
-from tripdepot.operators.ledger import month_ledger
+from tripdepot.operators.ledger import control_totals, month_ledger
 from tripdepot.operators.rollup import roll_up
 from tripdepot.plans.adhoc import ROLLUP_VIEW, run_sql
-from tripdepot.queries.setup import loaded_trips, stocked_warehouse
+from tripdepot.queries.inputs import loaded_trips, stocked_warehouse
 from tripdepot.schema import DISTANCE
 from tripdepot.scratch import new_folder
 from tripdepot.sources.trip_table import store_by_distance, store_by_pickup_month
@@ -45,6 +45,13 @@ def delete_by_tag(spark: SparkSession, data_dir: str, tag: str = "22-07") -> Dat
     return trips.read()
 
 
+def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the small files that loads leave, and return the control totals of the result."""
+    trips = stocked_warehouse(spark, data_dir).trips
+    trips.compact()
+    return control_totals(trips.read())
+
+
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trip once, with the first tag it came under and its number of copies."""
     return count_copies(loaded_trips(spark, data_dir))

@@ -36,6 +36,11 @@ def struct(*fields: StructField, **columns: DataType) -> StructType:
     return StructType([*fields, *(StructField(name, kind) for name, kind in columns.items())])
 
 
+def columns_of(schema: StructType, *names: str) -> StructType:
+    """The named columns of ``schema``."""
+    return StructType([schema[name] for name in names])
+
+
 # The columns of a trip, in the order in which they are published.
 TRIP = struct(
     vendorid=LongType(),
@@ -65,6 +70,7 @@ TAGGED_TRIP = struct(*TRIP, filename=StringType())
 PUBLISHED_TRIP = struct(
     **{field.name: DoubleType() if field.dataType == NUMBER else field.dataType for field in TRIP}
 )
+SOURCE_ROW = struct(StructField(SOURCE_FILE, StringType()), *PUBLISHED_TRIP)
 
 ROLLUP_KEY = (LOCATION, "bucket")
 ROLLUP = struct(
@@ -78,9 +84,7 @@ ROLLUP = struct(
 )
 
 # The part of a trip that the CRM keeps.
-CRM_TRIP = struct(
-    *(TRIP[name] for name in (PICKUP, LOCATION, "passenger_count", DISTANCE, FARE, "total_amount"))
-)
+CRM_TRIP = columns_of(TRIP, PICKUP, LOCATION, "passenger_count", DISTANCE, FARE, "total_amount")
 
 FEED = struct(*struct(change_id=LongType(), external_id=LongType(), changed_at=TIME), *CRM_TRIP)
 

@@ -25,13 +25,17 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tripdepot-"))
+    context.setCheckpointDir(_new_folder_in(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty, uniquely named folder that lasts until the application ends."""
-    path = f"{shared_root(spark).rstrip('/')}/tripdepot-{uuid.uuid4().hex}"
+    return _new_folder_in(spark, shared_root(spark))
+
+
+def _new_folder_in(spark: SparkSession, parent: str) -> str:
+    path = f"{parent.rstrip('/')}/tripdepot-{uuid.uuid4().hex}"
     files.make_temporary_folder(spark, path)
     return path
 

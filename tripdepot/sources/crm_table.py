@@ -1,38 +1,38 @@
 """The CRM's trip records, one per external id, and the upsert that maintains them."""
 
-from collections.abc import Mapping
-from typing import Any, Self
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from tripdepot.frames import from_rows
 from tripdepot.operators.versions import merge_versions
 from tripdepot.schema import CRM_RECORD, EXTERNAL_ID, PICKUP, struct
-from tripdepot.sources.table import Layout, Table, Version
+from tripdepot.sources.table import Layout, Notes, Table, Version
 
-# A record, the feed version it holds, and the runs that first and last wrote it.
-STORED_RECORD = struct(
-    *CRM_RECORD, change_id=LongType(), inserted_by=StringType(), synced_by=StringType()
-)
+# The feed version that a record holds, and the runs that first and last wrote it.
+_PROVENANCE = struct(change_id=LongType(), inserted_by=StringType(), synced_by=StringType())
+STORED_RECORD = struct(*CRM_RECORD, *_PROVENANCE)
 
-# Runs of about a million neighbouring ids are dealt out over 64 parts. Ids are issued in rising
-# order and recent trips change most, so a day's changes leave most parts alone.
-ID_BLOCK = f"pmod(shiftright({EXTERNAL_ID}, 20), 64)"
+# Runs of 16 million neighbouring ids are dealt out over 256 parts. Ids are issued in rising order
+# and recent trips change most, so a day's changes leave most parts alone.
+_ID_BLOCK = f"pmod(shiftright({EXTERNAL_ID}, 24), 256)"
+
+# Versions are of fixed width, and this many take about 50 MB.
+BROADCAST_VERSIONS = 400_000
 
 
 class CrmTable(Table):
     """Records in parts by id. With ``by_month``, parts are also split for reads by pickup day."""
 
     def __init__(self, spark: SparkSession, path: str, by_month: bool = False) -> None:
-        layout = Layout(part=ID_BLOCK, time=PICKUP if by_month else None, order=(EXTERNAL_ID,))
+        layout = Layout(part=_ID_BLOCK, time=PICKUP if by_month else None)
         super().__init__(spark, path, STORED_RECORD, layout)
 
     def start_from(self, records: DataFrame) -> Self:
         """Fill the table with records exported from the CRM."""
-        no_rows = from_rows(self.spark, [], self.schema)
-        self.create().overwrite(records.unionByName(no_rows, allowMissingColumns=True))
+        unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
+        self.create().overwrite(self.rebalanced(records).withColumns(unknown))
         return self
 
     def records(self) -> DataFrame:
@@ -47,23 +47,28 @@ class CrmTable(Table):
         )
         return self.read().select(*CRM_RECORD.names, action.alias("sync_action"))
 
-    def parts_of(self, versions: DataFrame) -> list[str]:
-        """The parts, 64 at most, to which the ids in ``versions`` belong."""
-        return [str(row[0]) for row in versions.selectExpr(ID_BLOCK).distinct().collect()]
+    def count_by_part(self, versions: DataFrame) -> dict[str, int]:
+        """How many of ``versions`` belong to each part that gets any."""
+        return dict(versions.groupBy(F.expr(f"string({_ID_BLOCK})")).count().collect())
 
     def upsert(
         self,
         versions: DataFrame,
         run: str,
         newer_only: bool = False,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
+        broadcast_versions: int = BROADCAST_VERSIONS,
     ) -> Version:
         """Apply one feed version per id, whole or not at all, rewriting only the parts touched.
 
-        ``versions`` is read twice, so it should be stored or cached. See
+        Up to ``broadcast_versions`` versions are broadcast, and no stored record is shuffled.
+        ``versions`` is read more than once, so it should be stored or cached. See
         :func:`~tripdepot.operators.versions.merge_versions` for ``newer_only``.
         """
         stored = self.version()
-        parts = self.parts_of(versions)
-        merged = merge_versions(self.read(parts, stored), versions, run, newer_only)
-        return self.replace(parts, merged if parts else None, notes, stored)
+        counts = self.count_by_part(versions)
+        if not counts:
+            return self.replace([], None, notes, stored)
+        are_few = sum(counts.values()) <= broadcast_versions
+        merged = merge_versions(self.read(counts, stored), versions, run, newer_only, are_few)
+        return self.replace(counts, merged if are_few else self.rebalanced(merged), notes, stored)

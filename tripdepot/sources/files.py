@@ -28,10 +28,11 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def count_entries(spark: SparkSession, folder: str) -> int:
-    """How many files and folders lie directly inside ``folder``; 0 if it is absent."""
-    system, location = _locate(spark, folder)
-    return len(system.listStatus(location)) if system.exists(location) else 0
+def last_name(spark: SparkSession, pattern: str) -> str | None:
+    """The name of the last, in sorted order, of the files that match a glob pattern."""
+    system, location = _locate(spark, pattern)
+    matches = system.globStatus(location)
+    return matches[-1].getPath().getName() if matches else None
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -1,28 +1,27 @@
 """The stored daily rollup, and how it is kept equal to a fresh rollup of the trips."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable
 from datetime import date
-from typing import Any
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdepot.functions.times import day_of
+from tripdepot.frames import distinct_days
+from tripdepot.functions.times import on_days
 from tripdepot.operators.rollup import combine, roll_up
+from tripdepot.periods import Period
 from tripdepot.schema import LOCATION, PICKUP, ROLLUP, ROLLUP_KEY
 from tripdepot.sources.table import Layout, Table, Version
 
 # A month has at most 31 rows per location, so a folder per day would hold only tiny files.
-BY_MONTH = Layout(part="trunc(CAST(bucket AS DATE), 'month')", order=("bucket", LOCATION))
+BY_MONTH = Layout(
+    part="trunc(CAST(bucket AS DATE), 'month')", order=("bucket", LOCATION), rebalance=True
+)
 
 _TRIP_VERSION = "trip_version"
 
 
-def distinct_days(frame: DataFrame, time: str) -> set[date]:
-    """The days on which a timestamp column has rows. The calendar bounds their number."""
-    return {row[0] for row in frame.select(day_of(time)).distinct().collect()}
-
-
-def _months(days: Collection[date]) -> set[str]:
+def _months(days: Iterable[date]) -> set[str]:
     return {day.replace(day=1).isoformat() for day in days}
 
 
@@ -32,6 +31,22 @@ class RollupTable(Table):
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, ROLLUP, BY_MONTH)
 
+    def create_from(self, trips: DataFrame) -> Self:
+        """Create the table and fill it with the rollup of ``trips``, unless that has been done."""
+        if self.create().version().number == 0:
+            self.overwrite(roll_up(trips))
+        return self
+
+    def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
+        return self.read(_months(period.days()), version).where(period.holds("bucket"))
+
+    def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
+        return self.read(_months(days), version).where(on_days("bucket", days))
+
+    def trip_version(self) -> int | None:
+        """The version of the trip table as of the last refresh; None before the first."""
+        return self.version().notes.get(_TRIP_VERSION) if self.exists() else None
+
     def refresh(self, trips: Table) -> None:
         """Create the rollup of ``trips``, or bring it up to date for the days that changed.
 
@@ -44,12 +59,14 @@ class RollupTable(Table):
         if _TRIP_VERSION not in stored.notes:
             self.overwrite(roll_up(trips.read(version=current)), notes)
         elif stored.notes[_TRIP_VERSION] != current.number:
-            self.replace(*self._changed_months(stored, trips, current), notes, stored)
+            months, rows = self._changed_months(stored, trips, current)
+            self.replace(months, rows, notes, stored)
 
     def read_live(self, trips: Table) -> DataFrame:
         """The rollup as a refresh would leave it, without writing anything."""
-        if not self.exists() or _TRIP_VERSION not in (stored := self.version()).notes:
+        if self.trip_version() is None:
             return roll_up(trips.read())
+        stored = self.version()
         months, rows = self._changed_months(stored, trips, trips.version())
         return self.read(stored.parts - months, stored).unionByName(rows)
 
@@ -83,5 +100,5 @@ class RollupTable(Table):
 
     def _with_days(self, stored: Version, days: Collection[date], trips: DataFrame) -> DataFrame:
         """The stored months around ``days``, with those days rolled up from ``trips`` instead."""
-        kept = self.read(_months(days), stored).where(~day_of("bucket").isin(sorted(days)))
+        kept = self.read(_months(days), stored).where(~on_days("bucket", days))
         return kept.unionByName(roll_up(trips))

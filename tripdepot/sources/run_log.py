@@ -7,16 +7,23 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tripdepot.schema import struct
-from tripdepot.sources.table import Layout, Table, folder_name
+from tripdepot.sources.table import Layout, Table
 
 RUN = "run"
 
 
 class RunLog(Table):
-    """Rows filed under the name of a run. Repeating a run replaces its rows, never doubles them."""
+    """Rows filed under the name of a run. Repeating a run replaces its rows, never doubles them.
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
-        super().__init__(spark, path, struct(*schema, run=StringType()), Layout(part=RUN))
+    Such rows are mostly a few from each of many tasks, so they are gathered before the write.
+    Turn ``rebalance`` off for rows that have just come out of a shuffle.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, rebalance: bool = True
+    ) -> None:
+        layout = Layout(part=RUN, rebalance=rebalance)
+        super().__init__(spark, path, struct(*schema, run=StringType()), layout)
 
     def record(self, run: str, rows: DataFrame) -> None:
         """File ``rows`` under ``run``."""
@@ -24,7 +31,7 @@ class RunLog(Table):
 
     def has(self, run: str) -> bool:
         """Whether ``run`` has recorded any rows."""
-        return self.exists() and folder_name(run) in self.version().parts
+        return self.exists() and bool(self.version().folders_of([run]))
 
     def rows(self, runs: Iterable[str] | None = None) -> DataFrame:
         """What the given runs, or all runs, recorded."""

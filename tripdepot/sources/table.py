@@ -12,9 +12,7 @@ progress is noted in the same file as the rows it belongs to. Nothing is deleted
 just drop off the list. A table takes one writer at a time.
 """
 
-import hashlib
 import json
-import re
 import uuid
 from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
@@ -25,38 +23,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StringType, StructType
 
+from tripdepot.errors import TableChanged, TableNotFound
 from tripdepot.frames import from_rows
-from tripdepot.functions.times import day_of, month_of
+from tripdepot.functions.folder_names import folder_name, folder_name_of
+from tripdepot.functions.times import month_of, on_days
 from tripdepot.periods import Period
 from tripdepot.schema import struct
 from tripdepot.sources import files
 
-_PLAIN_NAME = "[0-9A-Za-z][0-9A-Za-z._-]{0,62}"
-
-
-def folder_name(value: str | None) -> str:
-    """A name that is safe on any file system: the value if it is plain, else its hash."""
-    if value is not None and re.fullmatch(_PLAIN_NAME, value):
-        return value
-    return hashlib.sha256(("" if value is None else f"={value}").encode()).hexdigest()
-
-
-def folder_name_of(value: Column) -> Column:
-    """:func:`folder_name` of every value in a column."""
-    text = value.cast("string")
-    hashed = F.sha2(F.coalesce(F.concat(F.lit("="), text), F.lit("")), 256)
-    return F.when(text.rlike(rf"\A{_PLAIN_NAME}\z"), text).otherwise(hashed)
-
-
-class TableNotFound(LookupError):
-    """A table was read before any job created it."""
-
-    def __str__(self) -> str:
-        return f"There is no table at {self.args[0]}. Run the load first."
-
-
-class TableChanged(RuntimeError):
-    """Another writer changed the table during a write, which therefore was not published."""
+# Some parts of a table, by the values that name them. None stands for all parts.
+Parts = Iterable[str | None] | None
+Notes = Mapping[str, Any]
 
 
 @dataclass(frozen=True)
@@ -66,20 +43,29 @@ class Layout:
     Attributes:
         part: SQL expression naming a row's part, the unit that can be read or replaced alone.
         time: Timestamp column whose calendar month splits each part into subfolders.
+        dated: SQL condition for the rows that get their month's subfolder. The others share one
+            subfolder, which every read of a time range opens.
         order: SQL expressions that sort each file, so that filters on them skip most of it.
-        rebalance: Whether to shuffle rows into files of even size. A large part is split over
-            many tasks. Turn it off for rows that are already spread as they should be stored.
+        rebalance: Whether every write first shuffles the rows of each folder together. Leave it
+            off for rows that arrive grouped as they are to be stored.
         format: Spark data source of the files.
         options: Options of that data source, for reading and writing.
     """
 
     part: str = "'all'"
     time: str | None = None
+    dated: str = "true"
     order: Sequence[str] = ()
-    rebalance: bool = True
+    rebalance: bool = False
     format: str = "parquet"
     options: Mapping[str, Any] = field(default_factory=dict)
 
+    def partition_columns(self) -> dict[str, Column]:
+        columns = {"part": folder_name_of(self.part)}
+        if self.time:
+            columns["month"] = F.when(F.expr(self.dated), month_of(self.time))
+        return columns
+
 
 @dataclass(frozen=True)
 class Version:
@@ -88,15 +74,14 @@ class Version:
     number: int
     columns: str
     folders: Sequence[str]
-    notes: Mapping[str, Any]
+    notes: Notes
 
     @property
     def parts(self) -> set[str]:
         """The folder names of the parts that hold rows."""
         return {_part_of(folder) for folder in self.folders}
 
-    def folders_of(self, parts: Iterable[str | None] | None) -> list[str]:
-        """The folders of the given parts, or of all parts."""
+    def folders_of(self, parts: Parts) -> list[str]:
         wanted = self.parts if parts is None else {folder_name(part) for part in parts}
         return [folder for folder in self.folders if _part_of(folder) in wanted]
 
@@ -117,7 +102,7 @@ class Table:
         self.layout = layout
 
     def exists(self) -> bool:
-        return files.exists(self.spark, self._version_file(0))
+        return self._newest() is not None
 
     def create(self) -> Self:
         """Create the table, empty, unless it exists. An existing one must have the same columns."""
@@ -130,15 +115,11 @@ class Table:
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with the given number."""
-        if number is None:
-            number = files.count_entries(self.spark, f"{self.path}/versions") - 1
-        if number < 0:
+        if number is None and (number := self._newest()) is None:
             raise TableNotFound(self.path)
         return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
 
-    def read(
-        self, parts: Iterable[str | None] | None = None, version: Version | None = None
-    ) -> DataFrame:
+    def read(self, parts: Parts = None, version: Version | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Later changes do not affect the result."""
         return self.read_folders((version or self.version()).folders_of(parts))
 
@@ -147,25 +128,14 @@ class Table:
         return self._scan(folders).drop("month")
 
     def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
-        """The rows whose time lies in ``period``. Only its months' files are opened."""
-        month = F.col("month")
-        return (
-            self._scan((version or self.version()).folders)
-            .where((month >= period.start.replace(day=1)) & (month < period.end))
-            .where(period.holds(self.layout.time))
-            .drop("month")
-        )
+        """The rows whose time lies in ``period``. Other months' files are not opened."""
+        return self._read_months(period.days(), version).where(period.holds(self.layout.time))
 
     def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        """The rows whose time lies on one of ``days``. Only their months' files are opened."""
-        return (
-            self._scan((version or self.version()).folders)
-            .where(F.col("month").isin(sorted({day.replace(day=1) for day in days})))
-            .where(day_of(self.layout.time).isin(sorted(days)))
-            .drop("month")
-        )
+        """The rows whose time lies on one of ``days``. Other months' files are not opened."""
+        return self._read_months(days, version).where(on_days(self.layout.time, days))
 
-    def paths(self, parts: Iterable[str | None] | None = None) -> list[str]:
+    def paths(self, parts: Parts = None) -> list[str]:
         """Where another system finds the files of the given parts, or of all."""
         return [f"{self.path}/data/{folder}" for folder in self.version().folders_of(parts)]
 
@@ -184,11 +154,11 @@ class Table:
             unused += [write] if used.isdisjoint(written) else sorted(set(written) - used)
         return [f"{data}/{folder}" for folder in unused]
 
-    def append(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
+    def append(self, rows: DataFrame | None, notes: Notes | None = None) -> Version:
         """Add ``rows``, matching columns by name."""
         return self.replace([], rows, notes)
 
-    def overwrite(self, rows: DataFrame, notes: Mapping[str, Any] | None = None) -> Version:
+    def overwrite(self, rows: DataFrame, notes: Notes | None = None) -> Version:
         """Make ``rows`` the whole content."""
         return self.replace(None, rows, notes)
 
@@ -200,26 +170,63 @@ class Table:
         """Remove all rows and keep the columns."""
         return self.replace(None, None)
 
+    def compact(self, parts: Collection[str | None] | None = None) -> Version:
+        """Rewrite the given parts, or all, into as few files of even size as they need."""
+        stored = self.version()
+        return self.replace(parts, self.rebalanced(self.read(parts, stored)), base=stored)
+
     def replace(
         self,
-        parts: Iterable[str | None] | None,
+        parts: Parts,
         rows: DataFrame | None,
-        notes: Mapping[str, Any] | None = None,
+        notes: Notes | None = None,
         base: Version | None = None,
     ) -> Version:
-        """Remove ``parts`` (None for all), add ``rows`` and set ``notes``, as one change.
+        """Remove ``parts``, add ``rows`` and set ``notes``, as one change.
 
         Pass the version that ``rows`` were computed from as ``base``: the change is refused if
         the table has moved on since.
         """
         base = base or self.version()
         kept = set(base.folders) - set(base.folders_of(parts))
-        written = [] if rows is None else self._write(rows)
-        folders = sorted(kept.union(written))
+        folders = sorted(kept.union([] if rows is None else self.stage(rows)))
         version = Version(base.number + 1, base.columns, folders, {**base.notes, **(notes or {})})
         self._publish(version)
         return version
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """``rows`` shuffled together by folder. A large folder's rows go to many tasks."""
+        keys = self.layout.partition_columns()
+        return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` into new folders that no version lists yet, and name those folders."""
+        columns = [f"`{name}`" for name in self.schema.names]
+        offered = rows.selectExpr(*columns).schema.simpleString()
+        if offered != self.schema.simpleString():
+            raise TypeError(f"The table at {self.path} cannot take {offered}.")
+        if self.layout.rebalance:
+            rows = self.rebalanced(rows)
+        keys = self.layout.partition_columns()
+        # As columns, sort keys are worked out once per row instead of once per comparison.
+        order = {f"order_{place}": F.expr(key) for place, key in enumerate(self.layout.order)}
+        write = f"write={uuid.uuid4().hex}"
+        (
+            rows.withColumns(keys | order)
+            .sortWithinPartitions(*keys, *order)
+            .selectExpr(*columns, *keys)
+            .write.format(self.layout.format)
+            .options(**self.layout.options)
+            .partitionBy(*keys)
+            .save(f"{self.path}/data/{write}")
+        )
+        return self._folders_in(write)
+
+    def _read_months(self, days: Iterable[date], version: Version | None) -> DataFrame:
+        months = on_days("month", {day.replace(day=1) for day in days})
+        rows = self._scan((version or self.version()).folders)
+        return rows.where(months | F.isnull("month")).drop("month")
+
     def _scan(self, folders: Collection[str]) -> DataFrame:
         schema = struct(*self.schema, month=DateType()) if self.layout.time else self.schema
         if not folders:
@@ -232,42 +239,21 @@ class Table:
             .drop("write", "part")
         )
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        layout = self.layout
-        rows = rows.selectExpr(*self.schema.names)
-        if rows.schema.simpleString() != self.schema.simpleString():
-            raise TypeError(f"The table at {self.path} cannot take {rows.schema.simpleString()}.")
-        keys = {"part": folder_name_of(F.expr(layout.part))}
-        if layout.time:
-            keys["month"] = month_of(layout.time)
-        rows = rows.withColumns(keys)
-        if layout.rebalance:
-            rows = rows.hint("rebalance", *keys)
-        # As columns, sort keys are worked out once per row instead of once per comparison.
-        order = {f"order_{place}": F.expr(key) for place, key in enumerate(layout.order)}
-        write = f"write={uuid.uuid4().hex}"
-        (
-            rows.withColumns(order)
-            .sortWithinPartitions(*keys, *order)
-            .drop(*order)
-            .write.format(layout.format)
-            .options(**layout.options)
-            .partitionBy(*keys)
-            .save(f"{self.path}/data/{write}")
-        )
-        return self._folders_in(write)
-
     def _folders_in(self, write: str) -> list[str]:
         names = files.list_names(self.spark, f"{self.path}/data/{write}")
         return [f"{write}/{name}" for name in names if name.startswith("part=")]
 
+    def _newest(self) -> int | None:
+        name = files.last_name(self.spark, f"{self.path}/versions/[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else None
+
     def _publish(self, version: Version) -> None:
-        draft = f"{self.path}/draft-{uuid.uuid4().hex}.json"
+        draft = f"{self.path}/versions/draft-{uuid.uuid4().hex}"
         files.write_text(self.spark, draft, json.dumps(asdict(version), indent=1))
         try:
             files.move(self.spark, draft, self._version_file(version.number))
         except FileExistsError as error:
-            raise TableChanged(f"The table at {self.path} changed during this write.") from error
+            raise TableChanged(self.path) from error
 
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:08d}.json"

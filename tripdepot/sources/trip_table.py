@@ -1,11 +1,9 @@
 """The trip table, and copies of it that are laid out for one kind of read."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripdepot.functions.tags import IN_OWN_MONTH
 from tripdepot.schema import DISTANCE, LOCATION, PICKUP, TAG, TAGGED_TRIP
 from tripdepot.sources.table import Layout, Table
 
@@ -13,16 +11,17 @@ from tripdepot.sources.table import Layout, Table
 # statistics serve filters on either column.
 _DISTANCE_BAND = f"floor(log2(1 + greatest(CAST({DISTANCE} AS DOUBLE), 0)))"
 
-BY_TAG = Layout(part=TAG, time=PICKUP, order=(_DISTANCE_BAND, LOCATION))
-BY_PICKUP_MONTH = replace(BY_TAG, part=Layout.part)
-BY_DISTANCE = Layout(order=(DISTANCE, TAG), rebalance=False)
+BY_TAG = Layout(part=TAG, time=PICKUP, dated=IN_OWN_MONTH, order=(_DISTANCE_BAND, LOCATION))
+BY_PICKUP_MONTH = Layout(time=PICKUP)
+BY_DISTANCE = Layout(order=(DISTANCE,))
 
 
 class TripTable(Table):
-    """Trips in one part per tag, each split by pickup month.
+    """Trips in one part per tag, split into those of the tag's own month and the few strays.
 
     A tag can be read, replaced or deleted without touching the others, and a read of a time range
-    opens only its months, whichever files the trips came in.
+    opens only its months and the strays. A monthly file is already grouped that way, so a load
+    needs no shuffle: each task writes the rows it reads, however large the month is.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType = TAGGED_TRIP) -> None:
@@ -34,9 +33,13 @@ class TripTable(Table):
 
 
 def store_by_pickup_month(trips: DataFrame, path: str) -> Table:
-    """Store ``trips`` with one partition per pickup month, in place of any earlier copy."""
+    """Store ``trips`` with one partition per pickup month, in place of any earlier copy.
+
+    Only the strays are shuffled. Left in place, they would make tiny files in every task.
+    """
     table = Table(trips.sparkSession, path, TAGGED_TRIP, BY_PICKUP_MONTH).create()
-    table.overwrite(trips)
+    strays = table.rebalanced(trips.where(f"NOT {IN_OWN_MONTH}"))
+    table.overwrite(trips.where(IN_OWN_MONTH).unionByName(strays))
     return table
 
 
@@ -47,8 +50,8 @@ def store_by_distance(trips: DataFrame, path: str, file_count: int | None = None
     told apart by the input partition they came from, so a very common distance spreads over
     several files. Without ``file_count``, the session's shuffle settings decide it.
     """
-    keys = (DISTANCE, F.spark_partition_id())
-    ranged = trips.repartitionByRange(*([file_count] if file_count else []), *keys)
+    salted = trips.selectExpr("*", "spark_partition_id() AS origin")
+    ranged = salted.repartitionByRange(*([file_count] if file_count else []), DISTANCE, "origin")
     table = Table(trips.sparkSession, path, TAGGED_TRIP, BY_DISTANCE).create()
     table.overwrite(ranged)
     return table

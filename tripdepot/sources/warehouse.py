@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from tripdepot.schema import TAGGED_TRIP, TIME, struct
 from tripdepot.sources.rollup_table import RollupTable
 from tripdepot.sources.run_log import RunLog
-from tripdepot.sources.table import Layout, Table
+from tripdepot.sources.table import Table
 from tripdepot.sources.trip_table import TripTable
 
 AUDIT = struct(
@@ -25,11 +25,22 @@ AUDIT = struct(
 
 
 class Warehouse:
-    """The trip table and the tables derived from it. Each is created by the first job to fill it."""
+    """The trip table and those derived from it. Each is created by the first job to fill it."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.trips = TripTable(spark, f"{root}/trips")
         self.rollup = RollupTable(spark, f"{root}/daily_rollup")
-        self.long_trips = Table(spark, f"{root}/long_trips", TAGGED_TRIP, Layout(rebalance=False))
+        self.long_trips = Table(spark, f"{root}/long_trips", TAGGED_TRIP)
         self.audit = RunLog(spark, f"{root}/load_audit", AUDIT)
+
+    def unused_paths(self) -> list[str]:
+        """The folders that no table needs any more.
+
+        Replaced trips are still needed until the rollup has been refreshed for their days.
+        """
+        unused = self.trips.unused_paths(since=self.rollup.trip_version())
+        for table in (self.rollup, self.long_trips, self.audit):
+            if table.exists():
+                unused += table.unused_paths()
+        return unused

@@ -2,30 +2,51 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tripdepot.frames import distinct_days
 from tripdepot.functions.times import as_instant
-from tripdepot.operators.versions import current_versions, supersedes, without_id
+from tripdepot.operators.versions import current_versions, packed, supersedes, without_id
 from tripdepot.plans.crm_sync import CrmSync
-from tripdepot.schema import EXTERNAL_ID, PICKUP
+from tripdepot.schema import EXTERNAL_ID, FEED, PICKUP
 from tripdepot.sources.crm_table import CrmTable
-from tripdepot.sources.rollup_table import RollupTable, distinct_days
+from tripdepot.sources.rollup_table import RollupTable
+from tripdepot.sources.table import Layout, Table
 from tripdepot.streaming.inbox import Batch, cached, for_each_batch
 
 _STALE_DAYS = "stale_days"
 
 
-def first_deliveries(feed: DataFrame, horizon: str | None = None) -> DataFrame:
-    """Each version once.
+class FirstDeliveries(Table):
+    """Each version of the feed once, however long after the first its redeliveries come.
 
-    By default every ``change_id`` is remembered for good, which calls for the RocksDB state store
-    on a large feed. With a ``horizon`` such as '30 days', ids are forgotten once the feed has moved
-    that far past their ``changed_at``, and a version that first arrives later than that is lost.
+    The table is its own memory, so there is no state that grows for ever. A redelivery has the
+    ``changed_at`` of the original, so a batch is only checked against the ids of its own days.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        super().__init__(spark, path, FEED, Layout(time="changed_at"))
+
+    def follow(self, feed: DataFrame, progress: str) -> DataStreamWriter:
+        self.create()
+        return for_each_batch(feed, progress, lambda batch: self.add(batch.rows))
+
+    def add(self, deliveries: DataFrame) -> None:
+        """Append the versions that the table lacks. Copies collapse before the shuffle."""
+        stored = self.version()
+        seen = self.read_days(distinct_days(deliveries, "changed_at"), stored)
+        unseen = deliveries.dropDuplicates(["change_id"]).join(seen, "change_id", "anti")
+        self.replace([], unseen, base=stored)
+
+
+def first_deliveries_within(feed: DataFrame, horizon: str) -> DataFrame:
+    """Each version once, as a stream, for a feed that is never later than ``horizon``.
+
+    Ids are forgotten once the feed has moved a horizon such as '30 days' past their
+    ``changed_at``, and a version that first arrives later than that is lost.
     """
-    if horizon is None:
-        return feed.dropDuplicates(["change_id"])
     timed = feed.withColumn("instant", as_instant("changed_at")).withWatermark("instant", horizon)
     return timed.dropDuplicatesWithinWatermark(["change_id"]).drop("instant")
 
@@ -73,7 +94,7 @@ def keep_rollup_corrected(
 
 def _days_changed(trips: CrmTable, versions: DataFrame) -> set[date]:
     """The days that trips would leave or join if ``versions`` were upserted."""
-    held = trips.read(trips.parts_of(versions)).alias("old")
-    changes = versions.alias("new").join(held, EXTERNAL_ID, "left").where(supersedes("new", "old"))
+    held = packed(trips.read(trips.count_by_part(versions)), "old")
+    changes = packed(versions, "new").join(held, EXTERNAL_ID, "left").where(supersedes("new", "old"))
     pickups = changes.select(F.explode(F.array(f"old.{PICKUP}", f"new.{PICKUP}")).alias(PICKUP))
-    return distinct_days(pickups.dropna(), PICKUP)
+    return distinct_days(pickups, PICKUP)

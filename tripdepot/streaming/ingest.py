@@ -9,11 +9,25 @@ from pyspark.sql.streaming import DataStreamWriter
 from tripdepot.functions.tags import is_month_file
 from tripdepot.operators.conform import conform, conform_checked
 from tripdepot.plans.load import append_files
-from tripdepot.schema import DISTANCE, DROPOFF, LOCATION, PICKUP, PUBLISHED_TRIP, SOURCE_FILE
+from tripdepot.schema import (
+    DISTANCE,
+    DROPOFF,
+    LOCATION,
+    PICKUP,
+    PUBLISHED_TRIP,
+    SOURCE_FILE,
+    SOURCE_ROW,
+    columns_of,
+)
 from tripdepot.sources.month_files import entry_name
 from tripdepot.sources.trip_table import TripTable
 from tripdepot.streaming.inbox import Batch, for_each_batch, watch
 
+# What is passed on about an arriving long trip.
+TRIP_SUMMARY = columns_of(
+    SOURCE_ROW, SOURCE_FILE, "vendorid", PICKUP, DROPOFF, LOCATION, "dolocationid", DISTANCE
+)
+
 
 def ingest_files(table: TripTable, inbox: str, progress: str) -> DataStreamWriter:
     """Append each month's file in ``inbox`` to ``table`` exactly once, whole or not at all.
@@ -33,8 +47,5 @@ def ingest_files(table: TripTable, inbox: str, progress: str) -> DataStreamWrite
 
 def pick_long_trips(rows: DataFrame, cutoff: Decimal | None) -> DataFrame:
     """The source rows whose distance, rounded as a load would, is at least ``cutoff``."""
-    return (
-        conform(rows, keep=[SOURCE_FILE])
-        .where(F.col(DISTANCE) >= F.lit(cutoff))
-        .select(SOURCE_FILE, "vendorid", PICKUP, DROPOFF, LOCATION, "dolocationid", DISTANCE)
-    )
+    trips = conform(rows, keep=[SOURCE_FILE]).select(*TRIP_SUMMARY.names)
+    return trips.where(F.col(DISTANCE) >= F.lit(cutoff))

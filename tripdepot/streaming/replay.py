@@ -1,48 +1,55 @@
 """Feeding stored rows to a streaming job, to build up its tables from history."""
 
-from collections.abc import Callable, Sequence
-from itertools import batched
+from collections.abc import Sequence
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from tripdepot.frames import distinct_files
+from tripdepot.functions.folder_names import folder_name, folder_name_of
 from tripdepot.scratch import new_folder
 from tripdepot.sources import files
-from tripdepot.sources.table import folder_name, folder_name_of
 from tripdepot.streaming.inbox import drain, watch
 
 
 class Replay:
-    """All rows of a DataFrame, unchanged, cut into deliveries that reach ``inbox`` in turn."""
+    """All rows of a DataFrame, unchanged, cut into deliveries that reach ``inbox`` in turn.
 
-    def __init__(self, rows: DataFrame, delivery: Column, order: Sequence[str | None]) -> None:
+    Args:
+        schema: The columns to deliver.
+        delivery: SQL expression naming a row's delivery.
+        order: The names of all deliveries, in the order in which they arrive.
+    """
+
+    def __init__(
+        self, rows: DataFrame, schema: StructType, delivery: str, order: Sequence[str | None]
+    ) -> None:
         self.spark = rows.sparkSession
-        self.schema = rows.schema
+        self.schema = schema
         folder = new_folder(self.spark)
         self.inbox = f"{folder}/inbox"
         self.progress = f"{folder}/progress"
         self._outbox = f"{folder}/outbox"
 
         files.make_folder(self.spark, self.inbox)
-        labelled = rows.withColumn("delivery", folder_name_of(delivery))
+        labelled = rows.select(*schema.names, folder_name_of(delivery).alias("delivery"))
         labelled.write.partitionBy("delivery").parquet(self._outbox)
         written = set(files.list_names(self.spark, self._outbox))
         self.waiting = [name for name in map(folder_name, order) if f"delivery={name}" in written]
 
     @classmethod
-    def by_file(cls, rows: DataFrame, column: str) -> Self:
+    def by_file(cls, rows: DataFrame, schema: StructType, column: str) -> Self:
         """One delivery for each monthly file or tag that ``column`` names, in ascending order."""
-        names = [row[0] for row in rows.select(column).distinct().collect()]
-        return cls(rows, F.col(column), sorted(names, key=lambda name: name or ""))
+        return cls(rows, schema, column, distinct_files(rows, column))
 
     @classmethod
-    def interleaved(cls, rows: DataFrame, deliveries: int = 3) -> Self:
-        """Rows dealt out in turn, so that each delivery has late rows and copies of earlier ones."""
-        turn = F.pmod(F.monotonically_increasing_id(), deliveries)
-        return cls(rows, turn, [str(number) for number in range(deliveries)])
+    def interleaved(cls, rows: DataFrame, schema: StructType, deliveries: int = 3) -> Self:
+        """Rows dealt out in turn, so each delivery has late rows and copies of earlier ones."""
+        turn = f"pmod(monotonically_increasing_id(), {deliveries:d})"
+        return cls(rows, schema, turn, [str(number) for number in range(deliveries)])
 
     def stream(self) -> DataFrame:
         return watch(self.spark, self.inbox, self.schema)
@@ -55,6 +62,7 @@ class Replay:
 
     def play(self, job: DataStreamWriter, runs: int = 3) -> None:
         """Deliver everything over ``runs`` runs of ``job``, which is stopped between them."""
-        for arriving in list(batched(self.waiting, ceil(len(self.waiting) / runs) or 1)):
-            self.deliver(len(arriving))
+        per_run = ceil(len(self.waiting) / runs)
+        while self.waiting:
+            self.deliver(per_run)
             drain(job)

@@ -1,6 +1,7 @@
 """The daily rollup of a stream of trips: always current, or published once a day is over."""
 
 from collections.abc import Mapping
+from dataclasses import replace
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,15 @@ from tripdepot.operators.rollup import combine, figures, roll_up
 from tripdepot.schema import LOCATION, PICKUP, ROLLUP, TAG, TAGGED_TRIP, struct
 from tripdepot.sources.rollup_table import BY_MONTH, RollupTable
 from tripdepot.sources.run_log import RunLog
-from tripdepot.sources.table import Layout, Table
+from tripdepot.sources.table import Table
 from tripdepot.streaming.inbox import Batch, cached, for_each_batch
 
 _OPEN = "open"
 _FIRST_OPEN_DAY = "first_open_day"
+_DAY = struct(*ROLLUP, is_open=BooleanType())
+_SET_ASIDE = struct(*TAGGED_TRIP, reason=StringType())
+# Open days share the table with closed ones, so that closing a day is a single change.
+_OPEN_OR_BY_MONTH = replace(BY_MONTH, part=f"IF(is_open, '{_OPEN}', string({BY_MONTH.part}))")
 
 
 def keep_rolled_up(trips: DataFrame, rollup: RollupTable, progress: str) -> DataStreamWriter:
@@ -61,10 +66,8 @@ class ClosedDays:
     def __init__(
         self, spark: SparkSession, root: str, faulty_from: date, grace_days: int = 2
     ) -> None:
-        # Open days share the table with closed ones, so that closing a day is a single change.
-        layout = Layout(part=f"IF(is_open, '{_OPEN}', string({BY_MONTH.part}))", order=BY_MONTH.order)
-        self.days = Table(spark, f"{root}/days", struct(*ROLLUP, is_open=BooleanType()), layout)
-        self.set_aside = RunLog(spark, f"{root}/set_aside", struct(*TAGGED_TRIP, reason=StringType()))
+        self.days = Table(spark, f"{root}/days", _DAY, _OPEN_OR_BY_MONTH)
+        self.set_aside = RunLog(spark, f"{root}/set_aside", _SET_ASIDE)
         self.faulty_from = faulty_from
         self.grace = timedelta(days=grace_days)
 
@@ -89,10 +92,11 @@ class ClosedDays:
             open_on_arrival.append((tag, first_open))
             if latest and latest > first_open + self.grace:
                 first_open = latest - self.grace
-        arrivals = from_rows(batch.rows.sparkSession, open_on_arrival, f"{TAG} string, open_from date")
+        arrivals = from_rows(self.days.spark, open_on_arrival, f"{TAG} string, open_from date")
 
         day = day_of(PICKUP)
-        reason = F.when(day >= self.faulty_from, "clock_fault").when(day < F.col("open_from"), "late")
+        reason = F.when(day >= self.faulty_from, "clock_fault")
+        reason = reason.when(day < F.col("open_from"), "late")
         trips = batch.rows.join(F.broadcast(arrivals), TAG).withColumn("reason", reason)
         self.set_aside.record(batch.name, trips.where("reason IS NOT NULL"))
 
