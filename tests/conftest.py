@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_tables
 from tripdepot.session import start_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -12,6 +13,9 @@ pytest.register_assert_rewrite("tests.compare")
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        # The tests are many and short, so the optimizing JIT compiler costs more than it gains.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # A zone with daylight saving time shows up any job that lets it touch a trip's times.
@@ -24,5 +28,25 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
+    """Folders of input tables: samples of three sizes, edge cases, and tables without rows."""
+    samples = Path(os.environ["TEST_DATA_DIR"])
+    folders = {name: samples / name for name in ("sf0.001", "sf0.01", "sf0.1")}
+    for name in ("awkward", "empty"):
+        folders[name] = tmp_path_factory.mktemp(name)
+        write_tables(folders[name], with_rows=name == "awkward")
+    return {name: str(folder) for name, folder in folders.items()}
+
+
+@pytest.fixture
+def configure(spark):
+    """Change session settings for the length of one test."""
+    earlier = {}
+
+    def set_value(name: str, value) -> None:
+        earlier.setdefault(name, spark.conf.get(name))
+        spark.conf.set(name, value)
+
+    yield set_value
+    for name, value in earlier.items():
+        spark.conf.set(name, value)

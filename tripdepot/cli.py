@@ -51,6 +51,18 @@ def delete(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.rollup.refresh(warehouse.trips)
 
 
+def compact(warehouse: Warehouse, args: Namespace) -> None:
+    """Merge the small files of the given tags, or of all."""
+    warehouse.trips.compact(args.tags or None)
+    warehouse.rollup.refresh(warehouse.trips)
+
+
+def unused(warehouse: Warehouse, args: Namespace) -> None:
+    """List the folders that the trip table and its reports no longer need."""
+    for path in warehouse.unused_paths():
+        print(path)
+
+
 def long_trips(warehouse: Warehouse, args: Namespace) -> None:
     """Show the longest of the trips at or above a distance percentile."""
     longest_trips(warehouse.trips.read(), args.fraction, args.rows).show(args.rows, truncate=False)
@@ -58,8 +70,8 @@ def long_trips(warehouse: Warehouse, args: Namespace) -> None:
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
     """Run a SQL statement against the trips and their rollup."""
-    result = run_sql(args.statement, warehouse.trips.read(), warehouse.rollup.read_live(warehouse.trips))
-    result.show(args.rows, truncate=False)
+    trips, rollup = warehouse.trips.read(), warehouse.rollup.read_live(warehouse.trips)
+    run_sql(args.statement, trips, rollup).show(args.rows, truncate=False)
 
 
 def export(warehouse: Warehouse, args: Namespace) -> None:
@@ -111,6 +123,8 @@ def build_parser() -> argparse.ArgumentParser:
 
     add(ingest).add_argument("inbox", help="folder in which monthly files appear")
     add(delete).add_argument("tags", nargs="+", metavar="tag", help="such as 22-07")
+    add(compact).add_argument("tags", nargs="*", metavar="tag", help="such as 22-07")
+    add(unused)
 
     command = add(long_trips)
     command.add_argument("--fraction", type=float, default=LONG_FRACTION)

@@ -44,8 +44,8 @@ def _tariff() -> Column:
 
 def usable_trips(trips: DataFrame) -> DataFrame:
     """Paid trips of up to 100 miles and of 1 to 180 minutes: those whose meter can be believed."""
-    miles = F.col(DISTANCE)
-    return trips.where((miles > 0) & (miles <= 100) & (F.col(FARE) > 0) & _minutes().between(1, 180))
+    is_paid_ride = f"{DISTANCE} > 0 AND {DISTANCE} <= 100 AND {FARE} > 0"
+    return trips.where(is_paid_ride).where(_minutes().between(1, 180))
 
 
 @dataclass(frozen=True)
@@ -62,12 +62,9 @@ class FareModel:
         if cells.empty:
             return None
         tariffs = cells.groupby("tariff")
-        usual = _least_deviations(tariffs.get_group(tariffs["trips"].sum().idxmax()))
-        by_tariff = {
-            int(tariff): min(usual, _least_deviations(own), key=lambda rates: _error(own, rates))
-            for tariff, own in tariffs
-        }
-        return cls(usual, by_tariff)
+        commonest = tariffs.get_group(tariffs["trips"].sum().idxmax())
+        usual = _best_rates(commonest, _median_fare(cells))
+        return cls(usual, {int(tariff): _best_rates(own, usual) for tariff, own in tariffs})
 
     def predicted_fare(self) -> Column:
         """The expected fare of a trip, from its times, distance and rate code."""
@@ -86,7 +83,7 @@ def score_fares(history: DataFrame, trips: DataFrame) -> DataFrame:
     """The usable ``trips`` with a ``predicted_fare`` learnt from ``history``; none without one."""
     model = FareModel.fit(history)
     predicted = model.predicted_fare() if model else F.lit(None).cast("double")
-    return usable_trips(trips).where(F.lit(model is not None)).withColumn("predicted_fare", predicted)
+    return usable_trips(trips).withColumn("predicted_fare", predicted).where(F.lit(bool(model)))
 
 
 def _grid(trips: DataFrame) -> pd.DataFrame:
@@ -109,19 +106,32 @@ def _features(cells: pd.DataFrame) -> np.ndarray:
     return np.column_stack([np.ones(len(cells)), cells["miles"], cells["minutes"]])
 
 
-def _error(cells: pd.DataFrame, rates: Rates) -> float:
-    return float(cells["trips"] @ np.abs(cells["fare"] - _features(cells) @ np.array(rates)))
+def _errors(cells: pd.DataFrame, rates: Rates) -> np.ndarray:
+    return np.abs(cells["fare"].to_numpy() - _features(cells) @ np.array(rates))
+
+
+def _best_rates(cells: pd.DataFrame, best: Rates) -> Rates:
+    """``best``, unless a flat fare or fitted rates come closer for most of the trips."""
+    trips = cells["trips"].to_numpy()
+    candidates = [_median_fare(cells)]
+    if trips.sum() >= MIN_TRIPS_FOR_RATES:
+        candidates.append(_least_deviations(cells))
+    for rates in candidates:
+        if trips[_errors(cells, rates) < _errors(cells, best)].sum() > trips.sum() / 2:
+            best = rates
+    return best
+
+
+def _median_fare(cells: pd.DataFrame) -> Rates:
+    fares, trips = cells["fare"].to_numpy(), cells["trips"].to_numpy()
+    return Rates(float(np.quantile(fares, 0.5, weights=trips, method="inverted_cdf")))
 
 
 def _least_deviations(cells: pd.DataFrame) -> Rates:
     """Iteratively reweighted least squares, starting from the median fare."""
-    fares, trips = cells["fare"].to_numpy(), cells["trips"].to_numpy()
-    rates = Rates(float(np.quantile(fares, 0.5, weights=trips, method="inverted_cdf")))
-    if trips.sum() < MIN_TRIPS_FOR_RATES:
-        return rates
-    features = _features(cells)
+    features, fares, trips = _features(cells), cells["fare"].to_numpy(), cells["trips"].to_numpy()
+    rates = _median_fare(cells)
     for _ in range(_REWEIGHTINGS):
-        scale = np.sqrt(trips / np.maximum(np.abs(fares - features @ np.array(rates)), 0.25))
-        solution = np.linalg.lstsq(features * scale[:, None], fares * scale)[0]
-        rates = Rates(*solution.tolist())
+        scale = np.sqrt(trips / np.maximum(_errors(cells, rates), 0.25))
+        rates = Rates(*np.linalg.lstsq(features * scale[:, None], fares * scale)[0].tolist())
     return rates

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -19,16 +19,29 @@ _KLL_SIZE = 800
 _HLL_BITS = 16
 
 
+def _sketch_of(column: str, size: int) -> Column:
+    """A KLL sketch of a two-place decimal column. In whole hundredths no digit is lost."""
+    return F.kll_sketch_agg_bigint((F.col(column) * 100).cast("long"), size).alias("sketch")
+
+
+def _estimate_at(fraction: Fraction) -> Column:
+    hundredths = F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(exact_fraction(fraction))))
+    estimate = (hundredths.cast("decimal(20,0)") / 100).cast(NUMBER)
+    return F.when(F.kll_sketch_get_n_bigint("sketch") > 0, estimate).alias("estimate")
+
+
 def estimate_percentiles(
     frame: DataFrame, column: str, fractions: Sequence[Fraction], rank_error: float = 0.001
 ) -> DataFrame:
-    """Per fraction: a value of ``column`` whose rank is within ``rank_error`` of it."""
-    wanted = sorted(set(map(exact_fraction, fractions)))
-    # Asking for four times the accuracy leaves room for the error of merging many summaries.
-    estimates = F.percentile_approx(column, [float(f) for f in wanted], round(4 / rank_error))
-    summary = frame.agg(F.count(column).alias("value_count"), estimates.alias("estimates"))
-    return summary.select(F.posexplode(F.lit(wanted)).alias("place", "fraction"), "*").select(
-        "fraction", "value_count", F.get("estimates", "place").alias("estimate")
+    """Per fraction: a value of a trip measure whose rank is within ``rank_error`` of it."""
+    # Once in a hundred times a sketch errs by 3 / size in rank, so four times that is safe.
+    summary = frame.agg(_sketch_of(column, round(12 / rank_error)))
+    estimates = [
+        F.struct(F.lit(fraction).alias("fraction"), _estimate_at(fraction))
+        for fraction in sorted(set(map(exact_fraction, fractions)))
+    ]
+    return summary.select("sketch", F.inline(F.array(*estimates))).select(
+        "fraction", F.kll_sketch_get_n_bigint("sketch").alias("value_count"), "estimate"
     )
 
 
@@ -42,12 +55,11 @@ def at_or_above_estimate(
 
 
 def daily_distance_sketches(trips: DataFrame) -> DataFrame:
-    """One mergeable summary of the distances per location and day, in hundredths of a mile."""
-    hundredths = (F.col(DISTANCE) * 100).cast("long")
+    """One mergeable summary of the distances per location and day."""
     return (
         trips.where(F.col(DISTANCE).isNotNull())
         .groupBy(LOCATION, bucket_start(PICKUP).alias("bucket"))
-        .agg(F.kll_sketch_agg_bigint(hundredths, _KLL_SIZE).alias("sketch"))
+        .agg(_sketch_of(DISTANCE, _KLL_SIZE))
     )
 
 
@@ -56,13 +68,8 @@ def monthly_distance_estimates(sketches: DataFrame, fraction: Fraction) -> DataF
     monthly = sketches.groupBy(LOCATION, month_of("bucket").alias("pickup_month")).agg(
         F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch")
     )
-    hundredths = F.kll_sketch_get_quantile_bigint("sketch", F.lit(float(exact_fraction(fraction))))
-    return monthly.select(
-        LOCATION,
-        "pickup_month",
-        F.kll_sketch_get_n_bigint("sketch").alias("value_count"),
-        (hundredths.cast("decimal(20,0)") / 100).cast(NUMBER).alias("estimate"),
-    )
+    value_count = F.kll_sketch_get_n_bigint("sketch").alias("value_count")
+    return monthly.select(LOCATION, "pickup_month", value_count, _estimate_at(fraction))
 
 
 def estimate_distinct_trips(trips: DataFrame) -> DataFrame:
@@ -72,9 +79,9 @@ def estimate_distinct_trips(trips: DataFrame) -> DataFrame:
     per_tag = hashed.groupBy(TAG).agg(
         F.count("*").alias("row_count"), F.hll_sketch_agg("trip", _HLL_BITS).alias("sketch")
     )
-    overall = per_tag.agg(
-        F.expr("coalesce(sum(row_count), 0) AS row_count"), F.hll_union_agg("sketch").alias("sketch")
+    overall = per_tag.selectExpr(
+        "coalesce(sum(row_count), 0) AS row_count", "hll_union_agg(sketch) AS sketch"
     )
-    return per_tag.unionByName(overall, allowMissingColumns=True).select(
-        TAG, "row_count", F.least("row_count", F.hll_sketch_estimate("sketch")).alias("distinct_trips")
+    return per_tag.unionByName(overall, allowMissingColumns=True).selectExpr(
+        TAG, "row_count", "least(row_count, hll_sketch_estimate(sketch)) AS distinct_trips"
     )
