@@ -38,7 +38,9 @@ def trip(pickup="2022-01-15 12:00", tag="22-01", miles="2.5", fare="10", locatio
     }
 
 
-def version(change_id, external_id, changed_at="2023-03-15 10:00", pickup="2023-01-20 09:00", **values):
+def version(
+    change_id, external_id, changed_at="2023-03-15 10:00", pickup="2023-01-20 09:00", **values
+):
     ids = {"change_id": change_id, "external_id": external_id, "changed_at": changed_at}
     return {**trip(pickup, **values), **ids}
 

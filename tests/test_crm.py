@@ -14,7 +14,8 @@ from tripdepot.periods import Period
 from tripdepot.plans.crm_sync import CrmSync, UploadBatches, serve_backfill_requests
 from tripdepot.queries.inputs import crm_records, loaded_trips, trip_feed
 from tripdepot.queries.upkeep import assign_external_ids
-from tripdepot.schema import EXTERNAL_ID, FARE, FLAG, TRIP
+from tripdepot.schema import EXTERNAL_ID, FARE, TRIP
+from tripdepot.sources.crm_table import CrmTable
 from tripdepot.sources.input_folder import read_input
 
 FAR_ID = 1 << 30
@@ -62,13 +63,28 @@ def test_a_day_can_be_run_again_and_leaves_other_parts_alone(new_crm, feed):
 def test_an_older_version_gives_way_only_when_asked_to(spark, new_crm, broadcast_versions):
     table = new_crm().table
     newer, older = feed_frame(spark, [FEED[0], FEED[2]]), feed_frame(spark, [FEED[1]])
-    for versions, newer_only, fare in [(newer, True, None), (older, True, None), (older, False, 12)]:
+    steps = [(newer, True, None), (older, True, None), (older, False, 12)]
+    for versions, newer_only, fare in steps:
         table.upsert(versions, "run", newer_only, broadcast_versions=broadcast_versions)
-        assert bag(table.records(), EXTERNAL_ID, FARE) == Counter([(1, 11), (2, fare), (FAR_ID, 10)])
+        fares = bag(table.records(), EXTERNAL_ID, FARE)
+        assert fares == Counter([(1, 11), (2, fare), (FAR_ID, 10)])
+
+
+def test_ids_spread_over_many_parts_are_gathered_before_the_write(spark, tmp_path):
+    table = CrmTable(spark, tmp_path, block_size=10)
+    table.start_from(record_frame(spark, [record(number) for number in range(100)]).repartition(5))
+    assert len(table.read().inputFiles()) == 10
+    versions = feed_frame(spark, [version(number, number, fare=1) for number in range(50, 150)])
+    table.upsert(versions, "run", broadcast_versions=0)
+    assert bag(table.records(), FARE) == {10: 50, 1: 100}
+    assert len(table.read().inputFiles()) == 15
+    with pytest.raises(ValueError, match="in parts by"):
+        CrmTable(spark, tmp_path, block_size=20).create()
 
 
 def test_a_small_upsert_shuffles_nothing(spark, new_crm):
-    merged = merge_versions(new_crm().table.read(), feed_frame(spark, FEED[:1]), "run", are_few=True)
+    records, versions = new_crm().table.read(), feed_frame(spark, FEED[:1])
+    merged = merge_versions(records, versions, "run", are_few=True)
     assert "hashpartitioning" not in plan_of(merged)
 
 
@@ -125,11 +141,13 @@ def test_every_trip_gets_an_id_of_its_own(spark, data_dirs, data):
 
 
 def test_ids_tell_apart_which_column_is_null(spark):
-    rows = [trip(extra=1), trip(mta_tax=1), *(trip(**{FLAG: flag}) for flag in (None, "", "|", "="))]
+    rows = [trip(extra=1), trip(mta_tax=1)]
+    rows += [trip(store_and_fwd_flag=flag) for flag in (None, "", "|", "=")]
     assert len(bag(with_stable_ids(frame(spark, rows)), EXTERNAL_ID)) == len(rows)
 
 
 def test_an_id_depends_on_neither_tag_nor_neighbours_nor_time_zone(spark, configure):
     alone = bag(with_stable_ids(frame(spark, [trip()])), EXTERNAL_ID)
     configure("spark.sql.session.timeZone", "Asia/Kathmandu")
-    assert alone < bag(with_stable_ids(frame(spark, [trip(fare=1), trip(tag="23-01")])), EXTERNAL_ID)
+    in_company = frame(spark, [trip(fare=1), trip(tag="23-01")])
+    assert alone < bag(with_stable_ids(in_company), EXTERNAL_ID)

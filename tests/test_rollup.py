@@ -81,8 +81,8 @@ def test_an_existing_rollup_is_not_created_again(spark, warehouse):
 
 
 def test_a_read_of_some_days_opens_only_their_month(warehouse):
-    day = date(2022, 1, 15)
-    for rows in (warehouse.rollup.read_days([day]), warehouse.rollup.read_period(Period.of_day(day))):
+    day, rollup = date(2022, 1, 15), warehouse.rollup
+    for rows in (rollup.read_days([day]), rollup.read_period(Period.of_day(day))):
         assert bag(rows, "sum_fare") == Counter([91])
         assert len(rows.inputFiles()) == 1
 
@@ -132,7 +132,7 @@ def test_sql_can_rebuild_the_rollup_with_time_buckets(warehouse):
     assert bag(ask(warehouse, rebuilt)) == bag(ask(warehouse, stored))
 
 
-@pytest.mark.parametrize("statement", ["SELEC 1", "SELECT tip FROM yellow_taxi_trips", "TABLE nope"])
+@pytest.mark.parametrize("statement", ["SELEC 1", "SELECT tip FROM yellow_taxi_trips", "TABLE x"])
 def test_a_faulty_statement_is_reported_in_one_line(warehouse, statement):
     with pytest.raises(StatementError) as raised:
         ask(warehouse, statement)

@@ -21,7 +21,8 @@ def as_if_large(configure):
 @pytest.mark.parametrize("hot_key", ["7", "NULL", "id"], ids=["hot key", "hot null", "even"])
 def test_rows_meet_their_group_and_stay_spread(spark, monkeypatch, hot_key, broadcast_bytes):
     monkeypatch.setattr(joins, "HOT_GROUPS", 10)
-    rows = spark.range(0, 3000, 1, 8).selectExpr("id", f"IF(id % 3 = 0, {hot_key}, id DIV 2) AS key")
+    key = f"IF(id % 3 = 0, {hot_key}, id DIV 2) AS key"
+    rows = spark.range(0, 3000, numPartitions=8).selectExpr("id", key)
     groups = rows.groupBy("key").agg(F.count("*").alias("size"))
     joined = join_groups(rows, groups, ["key"], "size", broadcast_bytes)
     sizes = bag(rows, "key")

@@ -78,6 +78,8 @@ def test_files_are_ingested_once_and_bad_ones_are_reported(spark, trips, tmp_pat
     write_parquet(trips.folder / month_file("2022-01"), [trip(fare=1)])
     write_parquet(trips.folder / month_file("2022-02"), [trip(fare=2), trip(fare=math.nan)])
     write_parquet(trips.folder / "green.parquet", [trip(fare=9)])
+    # Made up for the test: a download still under way.
+    (trips.folder / f"{month_file('2022-03')}.tmp").write_bytes(b"PAR1 and no more")
     with killed_before_publishing(table), pytest.raises(StreamingQueryException):
         drain(job)
     assert table.read().isEmpty()

@@ -30,6 +30,6 @@ def distinct_days(frame: DataFrame, time: str) -> set[date]:
 
 
 def distinct_files(frame: DataFrame, column: str) -> list[str | None]:
-    """The tags or monthly file names in a column, in order. There are a dozen for each year."""
+    """The tags or monthly file names in a column, sorted, null first. A year has a dozen."""
     names = [row[0] for row in frame.select(column).distinct().collect()]
     return sorted(names, key=lambda name: (name is not None, name))

@@ -8,13 +8,15 @@ Trips are reduced to counts per location and day in one scan. Only the fleet's d
 number per day of history, are collected.
 """
 
+from statistics import median_high
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdepot.frames import from_rows
-from tripdepot.functions.times import day_of
+from tripdepot.functions.times import day_of, on_days
 from tripdepot.periods import Period
 from tripdepot.schema import LOCATION, PICKUP
 from tripdepot.scratch import checkpoint
@@ -22,6 +24,8 @@ from tripdepot.scratch import checkpoint
 # A factor is drawn towards 1 as if this many more trips had shown no effect at all.
 FLEET_PRIOR_TRIPS = 100
 LOCATION_PRIOR_TRIPS = 500
+# The largest share by which season or weather is believed to move the fleet's volume.
+SEASONAL_SWING = 0.45
 
 
 def forecast_volume(trips: DataFrame, history: Period, horizon: Period) -> DataFrame:
@@ -38,54 +42,60 @@ def forecast_volume(trips: DataFrame, history: Period, horizon: Period) -> DataF
 
 
 def _predict(counts: DataFrame, history: Period, horizon: Period) -> DataFrame:
-    totals = dict(counts.groupBy("pickup_day").sum("trips").collect())
-    fleet = pd.Series([totals.get(day, 0) for day in history.days()], pd.DatetimeIndex(history.days()))
-    fleet = _sound_days(fleet)
+    fleet = _sound_days(_fleet_totals(counts, history))
     ahead = pd.DatetimeIndex(horizon.days())
     factors = _calendar_factors(fleet, fleet.index.union(ahead))
-
-    # A day's exposure is its calendar factor: a location of level 1 expects that many trips on it.
-    exposure = factors[fleet.index].groupby(fleet.index.weekday).sum().reindex(range(7), fill_value=0)
-    is_sound = F.col("pickup_day").isin(list(fleet.index.date))
-    by_weekday = [
-        F.sum(F.when(is_sound & (F.weekday("pickup_day") == weekday), F.col("trips")).otherwise(0))
-        for weekday in range(7)
-    ]
-    seen = counts.groupBy(LOCATION).agg(F.posexplode(F.array(*by_weekday)).alias("weekday", "trips"))
-    level = F.sum("trips").over(Window.partitionBy(LOCATION)) / float(exposure.sum())
-    expected = level * F.get(F.lit(exposure.astype(float).tolist()), "weekday")
-    rates = seen.withColumn("rate", level * _shrunk(F.col("trips"), expected, LOCATION_PRIOR_TRIPS))
-
     days = [(day.date(), day.weekday(), float(factors[day])) for day in ahead]
     calendar = from_rows(counts.sparkSession, days, "pickup_day date, weekday int, factor double")
-    return rates.join(F.broadcast(calendar), "weekday").selectExpr(
-        LOCATION, "pickup_day", "rate * factor AS predicted_trips"
+    return (
+        _weekday_rates(counts, factors[fleet.index])
+        .join(F.broadcast(calendar), "weekday")
+        .selectExpr(LOCATION, "pickup_day", "rate * factor AS predicted_trips")
     )
 
 
+def _fleet_totals(counts: DataFrame, history: Period) -> pd.Series:
+    """The trips of all locations together on each day of ``history``."""
+    totals = dict(counts.groupBy("pickup_day").sum("trips").collect())
+    days = history.days()
+    return pd.Series([totals.get(day, 0) for day in days], pd.DatetimeIndex(days))
+
+
 def _sound_days(fleet: pd.Series) -> pd.Series:
     """Drop the months, then the days, that are too far from the usual to be chance or season."""
 
     def is_usual(seen: pd.Series, usual: pd.Series) -> pd.Series:
-        return (seen - usual).abs() <= np.maximum(0.45 * usual, 3 * np.sqrt(usual) + 3)
+        by_chance = 3 * np.sqrt(usual) + 3
+        return (seen - usual).abs() <= np.maximum(SEASONAL_SWING * usual, by_chance)
 
     months = fleet.groupby(fleet.index.to_period("M"))
-    usual_month = months.mean().quantile(0.5, interpolation="higher") * months.transform("size")
-    fleet = fleet[is_usual(months.transform("sum"), usual_month)]
-    weekdays = fleet.groupby(fleet.index.weekday)
-    return fleet[is_usual(fleet, weekdays.transform("quantile", 0.5, interpolation="higher"))]
+    usual_day = median_high([mean for mean in months.mean() if mean > 0] or [0])
+    fleet = fleet[is_usual(months.transform("sum"), usual_day * months.transform("size"))]
+    return fleet[is_usual(fleet, fleet.groupby(fleet.index.weekday).transform(median_high))]
 
 
 def _calendar_factors(fleet: pd.Series, days: pd.DatetimeIndex) -> pd.Series:
     """For each of ``days``, its expected trips relative to the average day in ``fleet``."""
     factors = pd.Series(1.0, days)
     for unit in ("weekday", "month"):
-        groups = getattr(fleet.index, unit)
-        expected = fleet.mean() * factors[fleet.index]
-        effect = _shrunk(fleet.groupby(groups).sum(), expected.groupby(groups).sum(), FLEET_PRIOR_TRIPS)
+        fit = pd.DataFrame({"seen": fleet, "expected": fleet.mean() * factors[fleet.index]})
+        totals = fit.groupby(getattr(fleet.index, unit)).sum() + FLEET_PRIOR_TRIPS
+        effect = totals["seen"] / totals["expected"]
         factors *= effect.reindex(getattr(days, unit), fill_value=1.0).to_numpy()
     return factors
 
 
-def _shrunk(seen, expected, prior: int):
-    return (seen + prior) / (expected + prior)
+def _weekday_rates(counts: DataFrame, factors: pd.Series) -> DataFrame:
+    """Per location and weekday: the trips to expect if the calendar factor is 1.
+
+    ``factors`` holds the calendar factors of the days to learn from.
+    """
+    exposure = [float(factors[factors.index.weekday == weekday].sum()) for weekday in range(7)]
+    weekday = F.when(on_days("pickup_day", factors.index.date), F.weekday("pickup_day"))
+    totals = [F.sum(F.when(weekday == day, F.col("trips")).otherwise(0)) for day in range(7)]
+    seen = counts.groupBy(LOCATION).agg(F.posexplode(F.array(*totals)).alias("weekday", "trips"))
+
+    level = F.sum("trips").over(Window.partitionBy(LOCATION)) / sum(exposure)
+    expected = level * F.get(F.lit(exposure), "weekday")
+    own_pattern = (F.col("trips") + LOCATION_PRIOR_TRIPS) / (expected + LOCATION_PRIOR_TRIPS)
+    return seen.select(LOCATION, "weekday", (level * own_pattern).alias("rate"))

@@ -130,7 +130,8 @@ def _trim_distributed(counts: DataFrame, by: str, fraction: Decimal, max_passes:
         if not seen["unsettled"]:
             break
         fenced = join_groups(counts, state, [by], size="kept")
-        counts = checkpoint(fenced.where("largest > fence AND units <= fence").select(counts.columns))
+        remaining = fenced.where("largest > fence AND units <= fence")
+        counts = checkpoint(remaining.select(counts.columns))
     return history.groupBy(by).agg(
         F.expr("CAST(count(*) - 1 AS INT) AS rounds"),
         F.expr("min(kept) AS kept_count"),

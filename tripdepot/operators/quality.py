@@ -1,15 +1,16 @@
 """Checks on source files before they are loaded, and on stored months against their files."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tripdepot.frames import from_rows
 from tripdepot.operators.conform import fault_tests
+from tripdepot.operators.ledger import checksums
 from tripdepot.schema import SOURCE_FILE, TAG, TAGGED_TRIP
-
-_UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+from tripdepot.threads import side_by_side
 
 
 def quality_report(rows: DataFrame) -> DataFrame:
@@ -40,43 +41,62 @@ def schema_drift(listing: DataFrame, expected: Sequence[str] = TAGGED_TRIP.names
     Names compare without ASCII case, and a repeated one counts where it first stands. The tag
     column is optional, since a load adds it.
     """
-    found = F.transform(
-        "column_names",
-        lambda name, index: F.struct(
-            F.translate(name, _UPPER, _UPPER.lower()).alias("column_name"),
-            F.lit(None).cast("int").alias("expected"),
-            (index + 1).alias("found"),
-        ),
-    )
-    wanted = F.transform(
-        F.lit(list(expected)),
-        lambda name, index: F.struct(
-            F.translate(name, _UPPER, _UPPER.lower()).alias("column_name"),
-            (index + 1).alias("expected"),
-            F.lit(None).cast("int").alias("found"),
-        ),
-    )
+
+    def entries(names: Column, is_found: bool) -> Column:
+        def entry(name: Column, index: Column) -> Column:
+            lowered = F.translate(name, ascii_uppercase, ascii_lowercase)
+            return F.struct(lowered, index + 1, F.lit(is_found))
+
+        return F.transform(names, entry)
+
+    both = F.concat(entries(F.col("column_names"), True), entries(F.lit(list(expected)), False))
     problem = f"""CASE
         WHEN expected_position IS NULL THEN 'extra'
         WHEN found_position <> expected_position THEN 'moved'
         WHEN found_position IS NULL AND column_name <> '{TAG}' THEN 'missing'
     END AS problem"""
     return (
-        listing.select("file_name", F.inline(F.concat(found, wanted)))
+        listing.select("file_name", F.inline(both).alias("column_name", "place", "is_found"))
         .where("column_name IS NOT NULL")
         .groupBy("file_name", "column_name")
-        .agg(F.min("expected").alias("expected_position"), F.min("found").alias("found_position"))
+        .agg(
+            F.expr("min(place) FILTER (WHERE NOT is_found) AS expected_position"),
+            F.expr("min(place) FILTER (WHERE is_found) AS found_position"),
+        )
         .selectExpr("file_name", "column_name", problem, "expected_position", "found_position")
         .where("problem IS NOT NULL")
     )
 
 
+def equal_months(stored: DataFrame, published: DataFrame, tags: Sequence[str]) -> dict[str, int]:
+    """Those of ``tags`` under which both sides hold the same trips, each with its number of rows.
+
+    They are told by their checksums, which take a scan of either side and no shuffle.
+    """
+
+    def checksums_of(trips: DataFrame) -> set[Row]:
+        return set(checksums(trips.where(F.col(TAG).isin(list(tags)))).collect())
+
+    ours, theirs = side_by_side(
+        stored.sparkSession, lambda: checksums_of(stored), lambda: checksums_of(published)
+    )
+    return {row[TAG]: row.trip_count for row in ours & theirs}
+
+
 def month_differences(stored: DataFrame, published: DataFrame, tags: Sequence[str]) -> DataFrame:
     """For each of ``tags``, how many rows only the stored month or only its file holds.
 
-    Both sides are tagged trips in the table's types. Copies pair off one to one. A single
-    aggregation over both sides does the matching, so many copies of a row never meet in a join.
+    Both sides are tagged trips in the table's types. Most months never change, so only those with
+    different checksums are compared row by row.
     """
+    equal = equal_months(stored, published, tags)
+    compared = _pair_off(stored, published, [tag for tag in tags if tag not in equal])
+    settled = [(tag, rows, rows, 0, 0, False) for tag, rows in equal.items()]
+    return compared.unionByName(from_rows(stored.sparkSession, settled, compared.schema))
+
+
+def _pair_off(stored: DataFrame, published: DataFrame, tags: Sequence[str]) -> DataFrame:
+    """Match copies one to one. In an aggregation, unlike a join, many copies do no harm."""
 
     def side(trips: DataFrame, in_table: int, in_file: int) -> DataFrame:
         counts = (f"{in_table} AS in_table", f"{in_file} AS in_file")

@@ -49,7 +49,7 @@ def version_history(feed: DataFrame) -> DataFrame:
 
 
 def packed(frame: DataFrame, name: str) -> DataFrame:
-    """``frame`` as its id and one struct of all else, which an outer join leaves null as a whole."""
+    """``frame`` as its id and one struct of all else, which an outer join can leave null."""
     others = [column for column in frame.columns if column != EXTERNAL_ID]
     return frame.select(EXTERNAL_ID, F.struct(*others).alias(name))
 

@@ -17,7 +17,7 @@ from tripdepot.operators.versions import current_versions, without_id
 from tripdepot.periods import Period
 from tripdepot.schema import EXTERNAL_ID, FARE, FEED, PICKUP, TOTAL, struct
 from tripdepot.scratch import checkpoint
-from tripdepot.sources.crm_table import CrmTable
+from tripdepot.sources.crm_table import BLOCK_SIZE, CrmTable
 from tripdepot.sources.run_log import RUN, RunLog
 from tripdepot.sources.table import Layout, Table
 from tripdepot.threads import side_by_side
@@ -40,13 +40,13 @@ _BATCHES_PER_FOLDER = 1000
 class CrmSync:
     """The CRM table under ``root``, with the extracts and records of the runs that fed it."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, block_size: int = BLOCK_SIZE) -> None:
         self.spark = spark
         self.root = root
-        self.table = CrmTable(spark, f"{root}/crm_trips")
+        self.table = CrmTable(spark, f"{root}/crm_trips", block_size=block_size)
         self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED, rebalance=False)
         self.without_id = RunLog(spark, f"{root}/crm_rows_without_id", FEED)
-        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN)
+        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN, rebalance=False)
 
     def sync_all(self, feed: DataFrame, run: str = "whole-feed") -> DataFrame:
         """Upsert every trip's current version. Returns the records with their ``sync_action``."""

@@ -152,6 +152,8 @@ def _load_together(
     published = source.available(wanted)
     found = source.read(published)
     checks = check_files(found.rows)
+    if unexpected := checks.keys() - published:
+        raise ValueError(f"The source returned rows of files that were not asked for: {unexpected}")
     check_seconds = time.monotonic() - started
 
     def judge(month: Month) -> Outcome:
@@ -179,7 +181,8 @@ def _load_together(
         outcomes[month] = replace(outcomes[month], write_seconds=write_seconds)
 
     for month, outcome in outcomes.items():
-        level = logging.WARNING if outcome.status == Status.REJECTED else logging.INFO
+        is_trouble = outcome.status in (Status.MISSING, Status.REJECTED)
+        level = logging.WARNING if is_trouble else logging.INFO
         reason = f" ({outcome.reason})" if outcome.reason else ""
         log.log(level, "%s: %s%s", month.file_name, outcome.status, reason)
     return list(outcomes.values())

@@ -2,7 +2,7 @@
 
 import logging
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,8 +11,7 @@ from tripdepot.frames import distinct_days, distinct_files
 from tripdepot.functions.tags import is_month_file
 from tripdepot.operators.conform import FAULT, conform, conform_checked, first_fault
 from tripdepot.operators.duplicates import trip_changes
-from tripdepot.operators.ledger import checksums
-from tripdepot.operators.quality import month_differences
+from tripdepot.operators.quality import equal_months, month_differences
 from tripdepot.periods import Month, Period
 from tripdepot.plans.load import Mode, Outcome, Status, load_months
 from tripdepot.schema import PICKUP, SOURCE_FILE, TAG
@@ -20,7 +19,6 @@ from tripdepot.sources.month_files import MonthSource
 from tripdepot.sources.run_log import RunLog
 from tripdepot.sources.table import Version
 from tripdepot.sources.trip_table import TripTable
-from tripdepot.threads import side_by_side
 
 log = logging.getLogger(__name__)
 
@@ -69,30 +67,26 @@ def backfill_period(table: TripTable, rows: DataFrame, period: Period) -> Counte
     return left_out
 
 
+def _reread(
+    source: MonthSource, months: Sequence[Month], loaded: Collection[str]
+) -> tuple[DataFrame, list[str]]:
+    """The published rows and the tags of those ``months`` that are both loaded and published."""
+    names = source.available([month.file_name for month in months if month.tag in loaded])
+    return source.read(names).rows, [month.tag for month in months if month.file_name in names]
+
+
 def compare_with_source(
     trips: DataFrame, source: MonthSource, months: Sequence[Month]
 ) -> DataFrame:
     """For those ``months`` that are both loaded and published: how table and file differ."""
-    loaded = distinct_files(trips, TAG)
-    published = source.available([month.file_name for month in months if month.tag in loaded])
-    tags = [month.tag for month in months if month.file_name in published]
-    return month_differences(trips, source.read(published).rows, tags)
+    published, tags = _reread(source, months, distinct_files(trips, TAG))
+    return month_differences(trips, published, tags)
 
 
 def load_changed(table: TripTable, source: MonthSource, months: Sequence[Month]) -> list[Outcome]:
-    """A Replace load that skips the months whose files still equal what is stored.
-
-    They are told by their checksums, which take a scan of both sides and no shuffle.
-    """
-    loaded = table.create().loaded_tags()
-    names = source.available([month.file_name for month in months if month.tag in loaded])
-    tags = [month.tag for month in months if month.file_name in names]
-    stored, published = side_by_side(
-        table.spark,
-        lambda: set(checksums(table.read(tags)).collect()),
-        lambda: set(checksums(source.read(names).rows.where(F.col(TAG).isin(tags))).collect()),
-    )
-    unchanged = {row[TAG] for row in stored & published}
+    """A Replace load that skips the months whose files still equal what is stored."""
+    published, tags = _reread(source, months, table.create().loaded_tags())
+    unchanged = equal_months(table.read(tags), published, tags)
     outcomes = [Outcome(tag, Status.SKIPPED) for tag in unchanged]
     outcomes += load_months(
         table, source, [month for month in months if month.tag not in unchanged], Mode.REPLACE

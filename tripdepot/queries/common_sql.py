@@ -65,7 +65,8 @@ def percentile(column: str = "trip_distance", fraction: float = 0.9) -> str:
     """The continuous percentile of a decimal column, exact for fractions of two places."""
     values = f"list_sort(list({column}) FILTER ({column} IS NOT NULL))"
     position = f"({fraction}::DECIMAL(3,2) * (count({column}) - 1))"
-    low, high = (f"{values}[{end}({position})::BIGINT + 1]::DECIMAL(24,2)" for end in ("floor", "ceil"))
+    low = f"{values}[floor({position})::BIGINT + 1]::DECIMAL(24,2)"
+    high = f"{values}[ceil({position})::BIGINT + 1]::DECIMAL(24,2)"
     return f"({low} + ({high} - {low}) * ({position} % 1)::DECIMAL(3,2))"
 
 
@@ -80,5 +81,6 @@ def winners_of(feed: str = "trip_feed") -> str:
     """Each external id's current version."""
     return f"""
     SELECT * FROM {feed} WHERE external_id IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY external_id ORDER BY changed_at DESC, change_id DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY external_id ORDER BY changed_at DESC, change_id DESC) = 1
     """

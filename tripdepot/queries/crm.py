@@ -8,7 +8,7 @@ from tripdepot.operators.duplicates import duplicate_records
 from tripdepot.operators.uploads import daily_health, error_summary, retry_extract
 from tripdepot.operators.versions import reconcile, version_history
 from tripdepot.periods import Period
-from tripdepot.plans.crm_sync import BATCH_SIZE, UploadBatches, serve_backfill_requests
+from tripdepot.plans.crm_sync import BATCH_SIZE, CrmSync, UploadBatches, serve_backfill_requests
 from tripdepot.queries.inputs import crm_records, stocked_crm, trip_feed
 from tripdepot.schema import EXTERNAL_ID
 from tripdepot.scratch import new_folder
@@ -48,7 +48,7 @@ def crm_catch_up_runs(
     period = Period(first_day, first_day + timedelta(days=days))
     crm, feed = stocked_crm(spark, data_dir), trip_feed(spark, data_dir)
     crm.catch_up(feed, period, max_days=days // 2)
-    return crm.catch_up(feed, period)
+    return CrmSync(spark, crm.root).catch_up(feed, period)
 
 
 def crm_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -55,13 +55,15 @@ WITH covered AS (
     FROM backfill_requests JOIN ({winners_of()})
       ON tpep_pickup_datetime >= start_date AND tpep_pickup_datetime < end_date
 )
-SELECT backfill_id, coalesce(start_date < end_date, false) AS is_valid, count(is_sent) AS trip_count,
+SELECT backfill_id, coalesce(start_date < end_date, false) AS is_valid,
+       count(is_sent) AS trip_count,
        count(*) FILTER (is_sent) AS sent_count, count(*) FILTER (is_sent AND is_new) AS new_count
 FROM backfill_requests LEFT JOIN covered USING (backfill_id) GROUP BY 1, 2
 """
 
 BATCH_PLACES = f"""
-SELECT external_id, change_id, place // 2000 + 1 AS batch_no, (place % 2000 + 1)::INT AS batch_position
+SELECT external_id, change_id,
+       place // 2000 + 1 AS batch_no, (place % 2000 + 1)::INT AS batch_position
 FROM (SELECT *, row_number() OVER (ORDER BY external_id) - 1 AS place FROM ({winners_of()}))
 """
 
@@ -98,8 +100,8 @@ SELECT upload_day, count(DISTINCT upload_id) AS uploads, count(result_id) AS att
        count(*) FILTER (success) AS succeeded, count(*) FILTER (NOT success) AS failed,
        attempts - succeeded - failed AS unanswered,
        (attempts - succeeded) / nullif(attempts, 0) AS failure_rate,
-       CASE WHEN attempts = 0 THEN 'silent' WHEN 10 * (attempts - succeeded) > attempts THEN 'failing'
-            ELSE 'ok' END AS alert
+       CASE WHEN attempts = 0 THEN 'silent'
+            WHEN 10 * (attempts - succeeded) > attempts THEN 'failing' ELSE 'ok' END AS alert
 FROM (SELECT unnest(generate_series(min(attempted_at)::DATE, max(attempted_at)::DATE,
                                     INTERVAL 1 DAY))::DATE AS upload_day
       FROM upload_results)

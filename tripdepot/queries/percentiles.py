@@ -79,7 +79,8 @@ def speed_percentile_exact(spark: SparkSession, data_dir: str) -> DataFrame:
     # Dividing whole numbers leaves a single rounding, so equal speeds are equal doubles.
     hundredths = F.rint(F.col(DISTANCE).cast("double") * 100)
     speed = hundredths * (3600e6 / 100) / microseconds_between(PICKUP, DROPOFF)
-    return percentiles(timed, speed, UPPER_FRACTIONS).selectExpr(_FRACTION, "value_count", _THRESHOLD)
+    speeds = percentiles(timed, speed, UPPER_FRACTIONS)
+    return speeds.selectExpr(_FRACTION, "value_count", _THRESHOLD)
 
 
 def daily_location_percentile(

@@ -5,8 +5,8 @@ from tripdepot.queries.common_sql import PICKUP_DAY, TRIP_COLUMNS, long_trips_of
 LONG_TRIPS = long_trips_of("FROM loaded_trips")
 
 LONGEST_TRIPS = f"""
-SELECT (row_number() OVER (ORDER BY trip_distance DESC, {TRIP_COLUMNS}, filename))::INT AS trip_rank,
-       *
+SELECT (row_number() OVER (ORDER BY trip_distance DESC, {TRIP_COLUMNS}, filename))::INT
+           AS trip_rank, *
 FROM ({LONG_TRIPS}) QUALIFY trip_rank <= 1000
 """
 
@@ -75,7 +75,8 @@ _PASSES = ", ".join(
 
 TRIMMED_THRESHOLDS = f"""
 WITH kept_0 AS (
-    SELECT pulocationid, trip_distance, 0 AS passes, count(*) OVER (PARTITION BY pulocationid) AS total
+    SELECT pulocationid, trip_distance, 0 AS passes,
+           count(*) OVER (PARTITION BY pulocationid) AS total
     FROM loaded_trips WHERE trip_distance IS NOT NULL
 ), {_PASSES}
 SELECT pulocationid, max(passes) AS rounds, count(*) AS kept_count,

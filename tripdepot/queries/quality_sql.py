@@ -91,7 +91,8 @@ SELECT day AS pickup_day, coalesce(sum(trips) FILTER (seen = day), 0)::BIGINT AS
        CASE WHEN trip_count < usual_count / 2 THEN 'low'
             WHEN trip_count > usual_count * 1.5 THEN 'high' ELSE 'ok' END AS alert
 FROM ({_DAYS})
-LEFT JOIN (SELECT tpep_pickup_datetime::DATE AS seen, count(*) AS trips FROM loaded_trips GROUP BY 1)
+LEFT JOIN (SELECT tpep_pickup_datetime::DATE AS seen, count(*) AS trips
+           FROM loaded_trips GROUP BY 1)
        ON day - seen IN (0, 7, 14, 21, 28)
 GROUP BY day
 """

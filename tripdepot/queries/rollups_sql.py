@@ -16,17 +16,16 @@ FROM loaded_trips GROUP BY pulocationid
 
 LONG_TRIP_ROLLUP = rollup_of(long_trips_of("FROM loaded_trips"))
 
+_BUCKET = "date_trunc('{}', tpep_pickup_datetime)::TIMESTAMP"
+
 ROLLUP_BY_WIDTH = " UNION ALL ".join(
-    f"""
-    SELECT '{width}' AS width, *
-    FROM ({rollup_of("FROM loaded_trips", f"date_trunc('{width}', tpep_pickup_datetime)::TIMESTAMP")})
-    """
+    f"SELECT '{width}' AS width, * FROM ({rollup_of('FROM loaded_trips', _BUCKET.format(width))})"
     for width in ("hour", "week", "month")
 )
 
-ROLLUP_AFTER_APPEND = rollup_of(
-    "FROM loaded_trips UNION ALL " + accepted_rows("source_file = 'yellow_tripdata_2023-02.parquet'")
-)
+_APPENDED = accepted_rows("source_file = 'yellow_tripdata_2023-02.parquet'")
+
+ROLLUP_AFTER_APPEND = rollup_of(f"FROM loaded_trips UNION ALL {_APPENDED}")
 
 ROLLUP_AFTER_DELETE = rollup_of("FROM loaded_trips WHERE filename <> '22-08'")
 

@@ -1,5 +1,6 @@
 """The CRM's trip records, one per external id, and the upsert that maintains them."""
 
+from collections.abc import Collection
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,25 +15,35 @@ from tripdepot.sources.table import Layout, Notes, Table, Version
 _PROVENANCE = struct(change_id=LongType(), inserted_by=StringType(), synced_by=StringType())
 STORED_RECORD = struct(*CRM_RECORD, *_PROVENANCE)
 
-# Runs of 16 million neighbouring ids are dealt out over 256 parts. Ids are issued in rising order
-# and recent trips change most, so a day's changes leave most parts alone.
-_ID_BLOCK = f"pmod(shiftright({EXTERNAL_ID}, 24), 256)"
-
 # Versions are of fixed width, and this many take about 50 MB.
 BROADCAST_VERSIONS = 400_000
+BLOCK_SIZE = 1_000_000
+PART_COUNT = 256
+# The most parts that one task writes to. Beyond that its files would be too small.
+PARTS_PER_TASK = 8
 
 
 class CrmTable(Table):
-    """Records in parts by id. With ``by_month``, parts are also split for reads by pickup day."""
+    """Records in parts by id.
+
+    Args:
+        by_month: Also splits each part by month, for reads by pickup day.
+        block_size: Blocks of this many neighbouring ids are dealt out over the parts. Ids are
+            issued in rising order and recent trips change most, so a day's changes leave most
+            parts alone. A block should hold at least the ids of one day.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, by_month: bool = False) -> None:
-        layout = Layout(part=_ID_BLOCK, time=PICKUP if by_month else None)
-        super().__init__(spark, path, STORED_RECORD, layout)
+    def __init__(
+        self, spark: SparkSession, path: str, by_month: bool = False, block_size: int = BLOCK_SIZE
+    ) -> None:
+        part = f"string(pmod({EXTERNAL_ID} DIV {block_size:d}, {PART_COUNT}))"
+        super().__init__(spark, path, STORED_RECORD, Layout(part, PICKUP if by_month else None))
 
     def start_from(self, records: DataFrame) -> Self:
         """Fill the table with records exported from the CRM."""
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
-        self.create().overwrite(self.rebalanced(records).withColumns(unknown))
+        rows = self._grouped(records, self.count_by_part(records))
+        self.create().overwrite(rows.withColumns(unknown))
         return self
 
     def records(self) -> DataFrame:
@@ -49,7 +60,7 @@ class CrmTable(Table):
 
     def count_by_part(self, versions: DataFrame) -> dict[str, int]:
         """How many of ``versions`` belong to each part that gets any."""
-        return dict(versions.groupBy(F.expr(f"string({_ID_BLOCK})")).count().collect())
+        return dict(versions.groupBy(F.expr(self.layout.part)).count().collect())
 
     def upsert(
         self,
@@ -71,4 +82,8 @@ class CrmTable(Table):
             return self.replace([], None, notes, stored)
         are_few = sum(counts.values()) <= broadcast_versions
         merged = merge_versions(self.read(counts, stored), versions, run, newer_only, are_few)
-        return self.replace(counts, merged if are_few else self.rebalanced(merged), notes, stored)
+        rows = merged if are_few else self._grouped(merged, counts)
+        return self.replace(counts, rows, notes, stored)
+
+    def _grouped(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
+        return rows if len(parts) <= PARTS_PER_TASK else self.rebalanced(rows)

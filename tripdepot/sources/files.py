@@ -15,9 +15,10 @@ def exists(spark: SparkSession, path: str) -> bool:
 
 
 def full_uri(spark: SparkSession, path: str) -> str:
-    """``path`` with its scheme and all of its parents spelt out."""
+    """``path`` as Spark's file metadata spells it: absolute, with its scheme, and URL-encoded."""
     system, location = _locate(spark, path)
-    return system.makeQualified(location).toString()
+    _, qualified = _locate(spark, system.makeQualified(location).toString())
+    return qualified.toUri().toString()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:

@@ -44,10 +44,8 @@ class MonthSource(Protocol):
 
 def entry_name(spark: SparkSession, folder: str) -> Column:
     """For rows read from below ``folder``: the file or folder directly in it that holds the row."""
-    # A URI without a host may be written with one slash or with three.
-    depth = files.full_uri(spark, folder).replace(":///", ":/").rstrip("/").count("/") + 2
-    path = F.replace("_metadata.file_path", F.lit(":///"), F.lit(":/"))
-    return F.substring_index(F.substring_index(path, "/", depth), "/", -1)
+    start = len(files.full_uri(spark, folder).rstrip("/")) + 2
+    return F.expr(f"substring_index(substring(_metadata.file_path, {start}), '/', 1)")
 
 
 class MonthFolder:

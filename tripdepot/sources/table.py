@@ -72,7 +72,7 @@ class Version:
     """The state of a table after one change."""
 
     number: int
-    columns: str
+    definition: str
     folders: Sequence[str]
     notes: Notes
 
@@ -105,12 +105,12 @@ class Table:
         return self._newest() is not None
 
     def create(self) -> Self:
-        """Create the table, empty, unless it exists. An existing one must have the same columns."""
-        columns = self.schema.simpleString()
+        """Create the table, empty, unless it exists. An existing one must be defined alike."""
+        definition = f"{self.schema.simpleString()} in parts by {self.layout.part}"
         if not self.exists():
-            self._publish(Version(0, columns, [], {}))
-        elif (found := self.version().columns) != columns:
-            raise ValueError(f"The table at {self.path} holds {found}, not {columns}.")
+            self._publish(Version(0, definition, [], {}))
+        elif (found := self.version().definition) != definition:
+            raise ValueError(f"The table at {self.path} holds {found}, not {definition}.")
         return self
 
     def version(self, number: int | None = None) -> Version:
@@ -190,7 +190,8 @@ class Table:
         base = base or self.version()
         kept = set(base.folders) - set(base.folders_of(parts))
         folders = sorted(kept.union([] if rows is None else self.stage(rows)))
-        version = Version(base.number + 1, base.columns, folders, {**base.notes, **(notes or {})})
+        notes = {**base.notes, **(notes or {})}
+        version = Version(base.number + 1, base.definition, folders, notes)
         self._publish(version)
         return version
 

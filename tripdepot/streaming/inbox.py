@@ -44,8 +44,9 @@ def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """
     return (
         spark.readStream.schema(schema)
+        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         # By default Spark ignores a file that is a week older than the newest it has seen.
-        .options(recursiveFileLookup=True, maxFileAge="36500d")
+        .option("maxFileAge", "36500d")
         .parquet(str(inbox))
     )
 

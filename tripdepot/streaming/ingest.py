@@ -5,6 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
 from tripdepot.functions.tags import is_month_file
 from tripdepot.operators.conform import conform, conform_checked
@@ -29,13 +30,16 @@ TRIP_SUMMARY = columns_of(
 )
 
 
-def ingest_files(table: TripTable, inbox: str, progress: str) -> DataStreamWriter:
+def ingest_files(
+    table: TripTable, inbox: str, progress: str, schema: StructType = PUBLISHED_TRIP
+) -> DataStreamWriter:
     """Append each month's file in ``inbox`` to ``table`` exactly once, whole or not at all.
 
-    Files with bad rows are reported and left out. Files with other names are ignored.
+    Files with bad rows are reported and left out. Files with other names are ignored. All files
+    must have the types in ``schema``; mixed layouts need the batch load.
     """
     table.create()
-    rows = watch(table.spark, inbox, PUBLISHED_TRIP)
+    rows = watch(table.spark, inbox, schema)
     rows = rows.withColumn(SOURCE_FILE, entry_name(table.spark, inbox))
 
     def load(batch: Batch) -> None:

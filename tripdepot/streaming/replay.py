@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from math import ceil
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripdepot.frames import distinct_files
-from tripdepot.functions.folder_names import folder_name, folder_name_of
+from tripdepot.functions.folder_names import folder_name
 from tripdepot.scratch import new_folder
 from tripdepot.sources import files
 from tripdepot.streaming.inbox import drain, watch
@@ -20,35 +21,40 @@ class Replay:
 
     Args:
         schema: The columns to deliver.
-        delivery: SQL expression naming a row's delivery.
-        order: The names of all deliveries, in the order in which they arrive.
+        turn: Each row's delivery, as its place in ``names``.
+        names: The names of the deliveries, in the order in which they arrive.
     """
 
     def __init__(
-        self, rows: DataFrame, schema: StructType, delivery: str, order: Sequence[str | None]
+        self, rows: DataFrame, schema: StructType, turn: Column, names: Sequence[str | None]
     ) -> None:
         self.spark = rows.sparkSession
         self.schema = schema
         folder = new_folder(self.spark)
         self.inbox = f"{folder}/inbox"
         self.progress = f"{folder}/progress"
-        self._outbox = f"{folder}/outbox"
+        outbox = f"{folder}/outbox"
 
         files.make_folder(self.spark, self.inbox)
-        labelled = rows.select(*schema.names, folder_name_of(delivery).alias("delivery"))
-        labelled.write.partitionBy("delivery").parquet(self._outbox)
-        written = set(files.list_names(self.spark, self._outbox))
-        self.waiting = [name for name in map(folder_name, order) if f"delivery={name}" in written]
+        rows.select(*schema.names, turn.alias("turn")).write.partitionBy("turn").parquet(outbox)
+        written = set(files.list_names(self.spark, outbox))
+        self.waiting = [
+            (f"{outbox}/turn={place}", f"{self.inbox}/{folder_name(name)}")
+            for place, name in enumerate(names)
+            if f"turn={place}" in written
+        ]
 
     @classmethod
     def by_file(cls, rows: DataFrame, schema: StructType, column: str) -> Self:
         """One delivery for each monthly file or tag that ``column`` names, in ascending order."""
-        return cls(rows, schema, column, distinct_files(rows, column))
+        names = distinct_files(rows, column)
+        place = F.array_position(F.lit(names).cast("array<string>"), F.col(column)) - 1
+        return cls(rows, schema, F.coalesce(place, F.lit(0)), names)
 
     @classmethod
     def interleaved(cls, rows: DataFrame, schema: StructType, deliveries: int = 3) -> Self:
         """Rows dealt out in turn, so each delivery has late rows and copies of earlier ones."""
-        turn = f"pmod(monotonically_increasing_id(), {deliveries:d})"
+        turn = F.pmod(F.monotonically_increasing_id(), deliveries)
         return cls(rows, schema, turn, [str(number) for number in range(deliveries)])
 
     def stream(self) -> DataFrame:
@@ -57,8 +63,8 @@ class Replay:
     def deliver(self, count: int = 1) -> None:
         """Let the next ``count`` deliveries arrive."""
         arriving, self.waiting = self.waiting[:count], self.waiting[count:]
-        for name in arriving:
-            files.move(self.spark, f"{self._outbox}/delivery={name}", f"{self.inbox}/{name}")
+        for source, target in arriving:
+            files.move(self.spark, source, target)
 
     def play(self, job: DataStreamWriter, runs: int = 3) -> None:
         """Deliver everything over ``runs`` runs of ``job``, which is stopped between them."""
