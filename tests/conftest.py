@@ -21,7 +21,8 @@ def spark(tmp_path_factory):
         # A zone with daylight saving time shows up any job that lets it touch a trip's times.
         "spark.sql.session.timeZone": "America/New_York",
     }
-    session = start_session("local[*]", settings)
+    # A failed task gets a second attempt, as it would on a cluster.
+    session = start_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("OFF")
     yield session
     session.stop()

@@ -4,6 +4,7 @@ from contextlib import contextmanager
 from itertools import count
 from unittest.mock import patch
 
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,14 @@ def failing_at_fare(trips: DataFrame, fare: int) -> DataFrame:
     """The same trips, except that the task that meets ``fare`` fails."""
     failing = F.when(F.col(FARE) == fare, F.raise_error("disk on fire")).otherwise(F.col(FARE))
     return trips.repartition(2).withColumn(FARE, failing)
+
+
+def lost_on_first_attempt(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks that die on their first attempt after passing them all on."""
+
+    def pass_on(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("executor lost")
+
+    return rows.mapInArrow(pass_on, rows.schema)

@@ -14,7 +14,7 @@ from tripdepot.periods import Month, Period, months_of
 from tripdepot.plans.etl import requested_months, run_etl, serve_load_requests
 from tripdepot.plans.load import Mode, load_months
 from tripdepot.plans.repair import backfill_period, changes_since, load_changed, load_good_rows
-from tripdepot.schema import FARE, PICKUP, SOURCE_ROW, TAG
+from tripdepot.schema import FARE, PICKUP, SOURCE_ROW, TAG, TAGGED_TRIP
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.warehouse import Warehouse
 
@@ -90,6 +90,16 @@ def test_a_load_goes_on_past_missing_bad_and_unreadable_files(table, source, fol
     assert bag(table.read(), TAG, FARE) == Counter([("22-01", 1)])
 
 
+def test_a_file_damaged_behind_a_sound_footer_does_not_stop_the_others(table, source, folder):
+    # Made up for the test: the file's first pages are wiped on purpose.
+    damaged = folder / month_file("2022-02")
+    damaged.write_bytes(b"PAR1" + b"\xff" * 400 + damaged.read_bytes()[404:])
+    outcomes = load_months(table, source, QUARTER)
+    assert statuses(outcomes) == ["loaded", "rejected", "loaded"]
+    assert "FAILED_READ_FILE" in outcomes[1].reason
+    assert bag(table.read(), FARE) == Counter([1, 3])
+
+
 def test_files_of_other_layouts_are_matched_by_name(table, source, folder):
     layout = StructType.fromDDL(f"remark string, Fare_Amount long, {PICKUP} timestamp_ntz")
     for part in ("a", "b"):
@@ -99,6 +109,14 @@ def test_files_of_other_layouts_are_matched_by_name(table, source, folder):
     assert bag(table.read(), TAG, FARE, "vendorid") == {("22-03", 3, 1): 1, ("22-04", 20, None): 2}
 
 
+def test_a_file_may_bring_its_own_tag_but_no_other(table, source, folder):
+    for month, tag in [("2022-01", "22-01"), ("2022-02", "22-01"), ("2022-03", None)]:
+        write_parquet(folder / month_file(month), [trip(tag=tag)], TAGGED_TRIP)
+    outcomes = load_months(table, source, QUARTER)
+    assert [outcome.reason for outcome in outcomes] == [None, "foreign_tag: 1", "foreign_tag: 1"]
+    assert bag(table.read(), TAG) == {"22-01": 1}
+
+
 def test_a_wrong_source_folder_is_an_error_and_not_a_year_of_missing_months(spark, table, tmp_path):
     with pytest.raises(FileNotFoundError):
         load_months(table, MonthFolder(spark, tmp_path / "typo"), QUARTER)
@@ -143,6 +161,14 @@ def test_a_stopped_load_redoes_only_unfinished_months(table, source, publish, st
     assert table.paths(finished) == their_folders
 
 
+def test_a_resumed_load_tries_a_rejected_month_again(table, source, publish):
+    publish("2022-02", math.nan)
+    assert statuses(load_months(table, source, QUARTER, run="first"))[1] == "rejected"
+    publish("2022-02", 2)
+    assert statuses(load_months(table, source, QUARTER, run="first")) == ["loaded"] * 3
+    assert bag(table.read(), FARE) == Counter([1, 2, 3])
+
+
 def test_only_changed_months_are_rewritten(table, source, publish):
     publish("2022-01", 1, 5)
     publish("2022-02", 2, 2, 7)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.awkward import BAD_LINES, GOOD_LINES, ONE_CHARACTER_FLAGS, SKIPPED_HOUR, csv_line
 from tests.builders import bag, frame, month_file, trip
-from tests.faults import failing_at_fare
+from tests.faults import failing_at_fare, lost_on_first_attempt
 from tripdepot.frames import from_rows
 from tripdepot.operators.csv_lines import bad_lines, parse_good_lines
 from tripdepot.periods import Period
@@ -105,6 +105,12 @@ def test_a_write_adds_its_rows_unaltered_and_a_failed_one_adds_none(spark, targe
     assert bag(target.read()) == bag(trips) + bag(trips)
 
 
+def test_tasks_that_are_run_again_double_nothing(spark, target):
+    trips = frame(spark, TRIPS)
+    assert write_trips(target, lost_on_first_attempt(trips.repartition(2))).status == "Success"
+    assert bag(target.read()) == bag(trips)
+
+
 def test_an_unknown_method_fails_and_writes_nothing(spark, table):
     result = write_trips(table, frame(spark, TRIPS), "fax")
     assert (result.status, table.version().number) == ("Failure", 0)

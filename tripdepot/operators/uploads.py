@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripdepot.functions.times import day_of
-from tripdepot.operators.joins import join_groups
+from tripdepot.operators.joins import BROADCAST_BYTES, join_groups, stored_bytes
 from tripdepot.operators.versions import current_versions
 from tripdepot.schema import EXTERNAL_ID
+from tripdepot.scratch import checkpoint_measured
 
 _UNSUCCESSFUL = "success IS NOT TRUE"
 
@@ -86,7 +87,16 @@ def open_attempts(results: DataFrame) -> DataFrame:
     )
 
 
-def retry_extract(results: DataFrame, feed: DataFrame) -> DataFrame:
-    """:func:`open_attempts` with each trip's current version, which is what gets sent again."""
-    current = current_versions(feed).drop("changed_at")
-    return open_attempts(results).join(current, EXTERNAL_ID, "left")
+def retry_extract(
+    results: DataFrame, feed: DataFrame, broadcast_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
+    """:func:`open_attempts` with each trip's current version, which is what gets sent again.
+
+    Unless the open ids are too many to broadcast, the rest of the feed is dropped in its scan.
+    """
+    waiting = open_attempts(results)
+    size = F.sum(stored_bytes(waiting.select(EXTERNAL_ID)))
+    waiting, measured = checkpoint_measured(waiting, bytes=size)
+    if (measured["bytes"] or 0) <= broadcast_bytes:
+        feed = feed.join(F.broadcast(waiting.select(EXTERNAL_ID)), EXTERNAL_ID, "semi")
+    return waiting.join(current_versions(feed).drop("changed_at"), EXTERNAL_ID, "left")

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdepot.operators.joins import full_join_few
-from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, FEED
+from tripdepot.periods import Period
+from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, FEED, PICKUP
 
 _ORDER = ("changed_at", "change_id")
 _VERSION = ("change_id", "changed_at", *CRM_TRIP.names)
@@ -34,6 +35,18 @@ def current_versions(feed: DataFrame, *within: str) -> DataFrame:
     return current.select(*within, EXTERNAL_ID, "current.*")
 
 
+def current_versions_in(feed: DataFrame, period: Period) -> DataFrame:
+    """The current versions that were picked up in ``period``.
+
+    A correction can move a trip into or out of the period, so that filter has to come last. What
+    can reach the scan is the range of ids that ever lay in it, which is narrow as ids rise in time.
+    """
+    in_period = period.holds(PICKUP)
+    lowest, highest = feed.where(in_period).agg(F.min(EXTERNAL_ID), F.max(EXTERNAL_ID)).first()
+    candidates = feed.where(F.col(EXTERNAL_ID).between(F.lit(lowest), F.lit(highest)))
+    return current_versions(candidates).where(in_period)
+
+
 def version_history(feed: DataFrame) -> DataFrame:
     """The current version of each id, with its numbers of versions and of deliveries."""
     versions = _with_id(feed).groupBy(*FEED.names).agg(F.count("*").alias("deliveries"))

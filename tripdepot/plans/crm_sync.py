@@ -13,7 +13,7 @@ from pyspark.sql.types import DateType, IntegerType, LongType
 from tripdepot.functions.times import day_of
 from tripdepot.operators.joins import join_groups
 from tripdepot.operators.numbering import number_rows
-from tripdepot.operators.versions import current_versions, without_id
+from tripdepot.operators.versions import current_versions, current_versions_in, without_id
 from tripdepot.periods import Period
 from tripdepot.schema import EXTERNAL_ID, FARE, FEED, PICKUP, TOTAL, struct
 from tripdepot.scratch import checkpoint
@@ -63,12 +63,9 @@ class CrmSync:
         return self._upsert(day.isoformat())
 
     def backfill(self, feed: DataFrame, period: Period) -> DataFrame:
-        """Upsert every trip whose current version was picked up in ``period``.
-
-        A correction can move a trip into or out of the period, so the filter comes last.
-        """
+        """Upsert every trip whose current version was picked up in ``period``."""
         run = f"backfill-{period.start}-{period.end}"
-        self.extracts.record(run, current_versions(feed).where(period.holds(PICKUP)))
+        self.extracts.record(run, current_versions_in(feed, period))
         return self._upsert(run)
 
     def catch_up(self, feed: DataFrame, period: Period, max_days: int | None = None) -> DataFrame:

@@ -1,25 +1,28 @@
 """Loading monthly files into the trip table, each whole or not at all.
 
-However many months are wanted, a load is two Spark jobs: one scan that checks all files, and one
-write of those that passed. Neither shuffles any trips.
+However many months are wanted, a load passes over them twice: once to check all files, and once to
+write those that passed. Neither pass shuffles any trips.
 """
 
 import logging
 import time
-from collections import Counter, defaultdict
-from collections.abc import Collection, Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from itertools import batched
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from tripdepot.operators.conform import FAULT
 from tripdepot.periods import Month
-from tripdepot.schema import SOURCE_FILE
+from tripdepot.plans.file_checks import (
+    FileCheck,
+    check_files,
+    passed_files,
+    read_and_check,
+    rows_of,
+)
 from tripdepot.sources.month_files import MonthSource
-from tripdepot.sources.table import Notes, Table
+from tripdepot.sources.table import Notes
 from tripdepot.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
@@ -45,26 +48,6 @@ class Status(StrEnum):
     INVALID = "invalid"
 
 
-@dataclass
-class FileCheck:
-    """A file's rows, counted by their fault. Good rows count under None."""
-
-    counts: Counter = field(default_factory=Counter)
-
-    @property
-    def rows(self) -> int:
-        return self.counts.total()
-
-    @property
-    def bad_rows(self) -> int:
-        return self.rows - self.counts[None]
-
-    @property
-    def reason(self) -> str | None:
-        faults = sorted(f"{fault}: {count}" for fault, count in self.counts.items() if fault)
-        return ", ".join(faults) or None
-
-
 @dataclass(frozen=True)
 class Outcome:
     """What a load did with one month. Months handled together share their durations."""
@@ -77,33 +60,16 @@ class Outcome:
     check_seconds: float | None = None
     write_seconds: float | None = None
 
-
-def check_files(checked: DataFrame) -> defaultdict[str, FileCheck]:
-    """The verdict on each ``source_file``. A few counts per monthly file are all it collects."""
-    checks = defaultdict(FileCheck)
-    for name, fault, count in checked.groupBy(SOURCE_FILE, FAULT).count().collect():
-        checks[name].counts[fault] = count
-    return checks
-
-
-def rows_of(checked: DataFrame, names: Collection[str]) -> DataFrame | None:
-    """The rows of the named files; None if there is no file, so that nothing gets written."""
-    return checked.where(F.col(SOURCE_FILE).isin(sorted(names))) if names else None
-
-
-def passed_files(checks: Mapping[str, FileCheck]) -> list[str]:
-    """The names of the files without a bad row. The others are reported as rejected."""
-    for name, check in sorted(checks.items()):
-        if check.bad_rows:
-            log.warning("%s: rejected (%s)", name, check.reason)
-    return [name for name, check in checks.items() if not check.bad_rows]
+    @property
+    def is_written(self) -> bool:
+        return self.status in (Status.LOADED, Status.REPLACED)
 
 
 def append_files(
-    table: Table, checked: DataFrame, notes: Notes | None = None
+    table: TripTable, checked: DataFrame, notes: Notes | None = None
 ) -> dict[str, FileCheck]:
     """Append each file in ``checked`` that has no bad row, whether or not its tag is loaded."""
-    checks = dict(check_files(checked))
+    checks = check_files(checked)
     table.create().append(rows_of(checked, passed_files(checks)), notes)
     return checks
 
@@ -122,63 +88,35 @@ def load_months(
     missing or bad file leaves them as they are.
 
     Args:
-        run: Makes the load resumable. Finished months are noted under this name together with
-            their rows, and a load of the same name does only the rest.
+        run: Makes the load resumable. Written months are noted under this name together with
+            their rows. Until a load of another name writes, one of this name does only the rest.
         months_per_write: How many months are published together, and so the most work that a
             stop can undo. By default all are.
     """
     mode = Mode(mode)
-    progress = table.create().version().notes.get(_PROGRESS, {})
-    done = [Outcome(**outcome) for outcome in progress.get(run, [])]
-    finished = {outcome.filename for outcome in done}
-    pending = [month for month in months if month.tag not in finished]
+    progress = table.create().version().notes.get(_PROGRESS, {}).get(run, [])
+    outcomes = {noted["filename"]: Outcome(**noted) for noted in progress}
+    pending = [month for month in months if month.tag not in outcomes]
     for batch in batched(pending, months_per_write or len(pending) or 1):
-        done += _load_together(table, source, batch, mode, run, done)
-    by_tag = {outcome.filename: outcome for outcome in done}
-    return [by_tag[month.tag] for month in months]
+        for outcome in _load_together(table, source, batch, mode, run):
+            outcomes[outcome.filename] = outcome
+    return [outcomes[month.tag] for month in months]
 
 
 def _load_together(
-    table: TripTable,
-    source: MonthSource,
-    months: Sequence[Month],
-    mode: Mode,
-    run: str | None,
-    done: Sequence[Outcome],
+    table: TripTable, source: MonthSource, months: Sequence[Month], mode: Mode, run: str | None
 ) -> list[Outcome]:
-    started = time.monotonic()
     stored = table.version()
-    wanted = {m.file_name for m in months if mode is Mode.REPLACE or m.tag not in stored.parts}
-    published = source.available(wanted)
-    found = source.read(published)
-    checks = check_files(found.rows)
-    if unexpected := checks.keys() - published:
-        raise ValueError(f"The source returned rows of files that were not asked for: {unexpected}")
-    check_seconds = time.monotonic() - started
-
-    def judge(month: Month) -> Outcome:
-        name = month.file_name
-        if name not in wanted:
-            return Outcome(month.tag, Status.SKIPPED)
-        if name not in published:
-            return Outcome(month.tag, Status.MISSING)
-        if name in found.unreadable:
-            return Outcome(month.tag, Status.REJECTED, reason=found.unreadable[name])
-        check = checks[name]
-        status = Status.REPLACED if month.tag in stored.parts else Status.LOADED
-        if check.bad_rows:
-            status = Status.REJECTED
-        return Outcome(month.tag, status, check.rows, check.bad_rows, check.reason, check_seconds)
-
-    outcomes = {month: judge(month) for month in months}
-    accepted = [m for m in months if outcomes[m].status in (Status.LOADED, Status.REPLACED)]
-    if accepted or run:
-        rows = rows_of(found.rows, [m.file_name for m in accepted if outcomes[m].file_rows])
-        progress = {run: [asdict(outcome) for outcome in (*done, *outcomes.values())]}
-        table.replace([m.tag for m in accepted], rows, {_PROGRESS: progress} if run else {}, stored)
-    write_seconds = time.monotonic() - started - check_seconds
-    for month in accepted:
-        outcomes[month] = replace(outcomes[month], write_seconds=write_seconds)
+    rows, outcomes = _judge(source, months, mode, loaded=stored.parts)
+    written = {month: outcome for month, outcome in outcomes.items() if outcome.is_written}
+    if written:
+        started = time.monotonic()
+        earlier = stored.notes.get(_PROGRESS, {}).get(run, [])
+        notes = {_PROGRESS: {run: [*earlier, *map(asdict, written.values())]}} if run else None
+        rows = rows_of(rows, [month.file_name for month in written if written[month].file_rows])
+        table.replace([month.tag for month in written], rows, notes, stored)
+        seconds = time.monotonic() - started
+        outcomes |= {month: replace(written[month], write_seconds=seconds) for month in written}
 
     for month, outcome in outcomes.items():
         is_trouble = outcome.status in (Status.MISSING, Status.REJECTED)
@@ -186,3 +124,24 @@ def _load_together(
         reason = f" ({outcome.reason})" if outcome.reason else ""
         log.log(level, "%s: %s%s", month.file_name, outcome.status, reason)
     return list(outcomes.values())
+
+
+def _judge(
+    source: MonthSource, months: Sequence[Month], mode: Mode, loaded: set[str]
+) -> tuple[DataFrame, dict[Month, Outcome]]:
+    """The rows of the files that have to be read, and what is to become of each month."""
+    started = time.monotonic()
+    wanted = {m.file_name for m in months if mode is Mode.REPLACE or m.tag not in loaded}
+    rows, checks = read_and_check(source, source.available(wanted))
+    seconds = time.monotonic() - started
+
+    def outcome_of(month: Month) -> Outcome:
+        if month.file_name not in wanted:
+            return Outcome(month.tag, Status.SKIPPED)
+        if (check := checks.get(month.file_name)) is None:
+            return Outcome(month.tag, Status.MISSING)
+        if_passed = Status.REPLACED if month.tag in loaded else Status.LOADED
+        status = if_passed if check.passed else Status.REJECTED
+        return Outcome(month.tag, status, check.rows, check.bad_rows, check.reason, seconds)
+
+    return rows, {month: outcome_of(month) for month in months}

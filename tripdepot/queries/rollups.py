@@ -10,7 +10,8 @@ from tripdepot.operators.long_trips import LONG_FRACTION
 from tripdepot.operators.percentiles import Fraction, at_or_above
 from tripdepot.operators.rollup import changes_by_swap, roll_up, roll_up_widths, totals_by_location
 from tripdepot.periods import Month, months_of
-from tripdepot.plans.load import Mode, append_files, check_files, load_months
+from tripdepot.plans.file_checks import check_files
+from tripdepot.plans.load import Mode, append_files, load_months
 from tripdepot.queries.inputs import (
     YEARS,
     empty_warehouse,
@@ -79,6 +80,6 @@ def rollup_changes_after_replace(
     """The rollup rows that replacing one month by its current file adds, changes or removes."""
     trips = loaded_trips(spark, data_dir)
     incoming = conform_checked(month_rows(spark, data_dir, month))
-    is_accepted = F.lit(not check_files(incoming)[month.file_name].bad_rows)
+    is_accepted = F.lit(all(check.passed for check in check_files(incoming).values()))
     leaves = (F.col(TAG) == month.tag) & is_accepted
     return changes_by_swap(trips, leaves, incoming.where(is_accepted))

@@ -49,7 +49,8 @@ class Layout:
         rebalance: Whether every write first shuffles the rows of each folder together. Leave it
             off for rows that arrive grouped as they are to be stored.
         format: Spark data source of the files.
-        options: Options of that data source, for reading and writing.
+        read_options: Options of that data source for reading.
+        write_options: Its options for writing.
     """
 
     part: str = "'all'"
@@ -58,7 +59,8 @@ class Layout:
     order: Sequence[str] = ()
     rebalance: bool = False
     format: str = "parquet"
-    options: Mapping[str, Any] = field(default_factory=dict)
+    read_options: Mapping[str, Any] = field(default_factory=dict)
+    write_options: Mapping[str, Any] = field(default_factory=dict)
 
     def partition_columns(self) -> dict[str, Column]:
         columns = {"part": folder_name_of(self.part)}
@@ -217,7 +219,7 @@ class Table:
             .sortWithinPartitions(*keys, *order)
             .selectExpr(*columns, *keys)
             .write.format(self.layout.format)
-            .options(**self.layout.options)
+            .options(**self.layout.write_options)
             .partitionBy(*keys)
             .save(f"{self.path}/data/{write}")
         )
@@ -235,7 +237,7 @@ class Table:
         return (
             self.spark.read.format(self.layout.format)
             .schema(struct(*schema, write=StringType(), part=StringType()))
-            .options(basePath=f"{self.path}/data", **self.layout.options)
+            .options(basePath=f"{self.path}/data", **self.layout.read_options)
             .load([f"{self.path}/data/{folder}" for folder in sorted(folders)])
             .drop("write", "part")
         )
