@@ -10,14 +10,16 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.builders import bag
+from tests.builders import bag, frame, trip
 from tests.plans import plan_line, plan_of
 from tripdepot.errors import TableNotFound
 from tripdepot.frames import from_rows
 from tripdepot.operators import percentiles as search
+from tripdepot.operators.long_trips import longest_trips
 from tripdepot.operators.outliers import trim_outliers
 from tripdepot.operators.percentiles import exact_fraction, percentiles, running_percentiles
 from tripdepot.queries.percentiles import long_trips, long_trips_preview, longest_trips_top
+from tripdepot.schema import DISTANCE
 
 FRACTIONS = ["0", "0.1", "0.5", "0.9", "0.999", "1"]
 
@@ -147,5 +149,12 @@ def test_long_trips_are_filtered_in_the_scan_and_never_shuffled(spark, data_dirs
     assert "Exchange" not in plan_of(trips)
 
 
+@pytest.mark.parametrize(("count", "expected"), [(1, 1), (3, 3), (9, 9), (10, 10), (200, 10)])
+def test_the_longest_trips_fill_the_report_but_stay_long(spark, count, expected):
+    trips = frame(spark, [trip(miles=miles) for miles in range(100)])
+    found = sorted(bag(longest_trips(trips, 0.9, count), "trip_rank", DISTANCE))
+    assert found == [(rank, 100 - rank) for rank in range(1, expected + 1)]
+
+
 def test_the_longest_trips_need_no_full_sort(spark, data_dirs):
     assert "TakeOrderedAndProject" in plan_of(longest_trips_top(spark, data_dirs["sf0.001"]))

@@ -7,7 +7,7 @@ from unittest.mock import Mock
 import pytest
 from pyspark.sql import functions as F
 
-from tripdepot.scratch import SETTING, checkpoint_measured, new_folder, shared_root
+from tripdepot.scratch import SETTING, checkpoint_measured, new_folder, shared_root, working_folder
 from tripdepot.sources.database import Database
 from tripdepot.threads import side_by_side
 
@@ -26,6 +26,14 @@ def test_working_folders_are_new_and_lie_in_the_shared_folder(spark):
     assert first.is_dir() and first.parent == Path(spark.conf.get(SETTING))
 
 
+def test_a_working_folder_goes_away_after_a_failure_and_takes_nothing_else(spark):
+    neighbour = Path(new_folder(spark))
+    with pytest.raises(KeyError), working_folder(spark) as folder:
+        Path(folder, "dump.csv").touch()
+        raise KeyError
+    assert not Path(folder).exists() and neighbour.exists()
+
+
 def test_a_checkpoint_is_written_to_the_shared_folder_and_measured(spark):
     shared = Path(spark.conf.get(SETTING))
     before = set(shared.glob("*/rdd-*"))

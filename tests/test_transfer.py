@@ -15,8 +15,9 @@ from tests.faults import failing_at_fare, lost_on_first_attempt
 from tripdepot.frames import from_rows
 from tripdepot.operators.csv_lines import bad_lines, parse_good_lines
 from tripdepot.periods import Period
+from tripdepot.plans.load import Mode
 from tripdepot.plans.transfer import (
-    append_by_month,
+    copy_by_month,
     dump_days,
     export_csv,
     load_by_way_of_csv,
@@ -131,11 +132,30 @@ def test_rows_doubled_by_a_rerun_task_never_reach_the_database(spark, database_t
 
 def test_months_after_a_failed_one_still_reach_the_database(spark, database_table):
     trips = frame(spark, [trip(tag=f"22-0{number}", fare=number) for number in (1, 2, 3)])
-    results = append_by_month(database_table, failing_at_fare(trips, 2))
+    results = copy_by_month(database_table, failing_at_fare(trips, 2))
     assert [result.status for result in results.values()] == ["Success", "Failure", "Success"]
     assert bag(database_table.read(), FARE) == Counter([1, 3])
 
 
+@pytest.mark.parametrize(
+    ("mode", "fares"),
+    [(None, [1, 2, 20, 30]), (Mode.SKIP, [1, 2, 30]), (Mode.REPLACE, [1, 20, 30])],
+)
+def test_the_mode_decides_on_months_that_the_database_holds(spark, database_table, mode, fares):
+    database_table.append(frame(spark, [trip(tag="22-01", fare=1), trip(tag="22-02", fare=2)]))
+    trips = frame(spark, [trip(tag="22-02", fare=20), trip(tag="22-03", fare=30)])
+    copy_by_month(database_table, trips, mode)
+    assert bag(database_table.read(), FARE) == Counter(fares)
+
+
+def test_a_replacement_that_loses_rows_leaves_the_old_month(spark, database_table, monkeypatch):
+    database_table.append(frame(spark, [trip(fare=1)]))
+    monkeypatch.setattr(database_table, "fill_staging", lambda staging, trips: None)
+    results = copy_by_month(database_table, frame(spark, [trip(fare=2)]), Mode.REPLACE)
+    assert results["22-01"].status == "Failure"
+    assert bag(database_table.read(), FARE) == Counter([1])
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(spark, Database("jdbc:none"), "trips; DROP TABLE trips")

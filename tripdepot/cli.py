@@ -5,11 +5,13 @@ or a command failed, so that a scheduler can raise the alarm.
 """
 
 import argparse
+import json
 import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -20,8 +22,9 @@ from tripdepot.plans.adhoc import run_sql
 from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.plans.etl import run_etl
 from tripdepot.plans.load import Mode, Status
-from tripdepot.plans.transfer import dump_days, export_csv
+from tripdepot.plans.transfer import copy_by_month, dump_days, export_csv
 from tripdepot.session import start_session
+from tripdepot.sources.database import Database, DatabaseTable
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.warehouse import Warehouse
 from tripdepot.streaming.inbox import drain
@@ -86,6 +89,17 @@ def dump(warehouse: Warehouse, args: Namespace) -> None:
     print(*days.paths(day.isoformat() for day in period.days()), sep="\n")
 
 
+def to_database(warehouse: Warehouse, args: Namespace) -> int:
+    """Copy the trip table month by month into a database table."""
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    database = Database(args.url, properties, args.max_connections, args.text_type)
+    target = DatabaseTable(warehouse.spark, database, args.table)
+    results = copy_by_month(target, warehouse.trips.read(), Mode(args.mode))
+    for tag, result in results.items():
+        print(tag, result.status, result.error or f"{result.seconds:.1f} s")
+    return int(any(result.error for result in results.values()))
+
+
 def crm_sync(warehouse: Warehouse, args: Namespace) -> None:
     """Run the daily CRM syncs of a range of days that have not run yet."""
     feed = warehouse.spark.read.parquet(args.feed)
@@ -114,10 +128,13 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("start", type=date.fromisoformat, help="first day")
         command.add_argument("end", type=date.fromisoformat, help="day after the last")
 
+    def add_mode(command: argparse.ArgumentParser) -> None:
+        command.add_argument("--mode", type=str.capitalize, choices=list(Mode), default=Mode.SKIP)
+
     command = add(load)
     command.add_argument("source", help="folder of monthly Parquet files")
     command.add_argument("years", nargs=2, type=int, metavar="year", help="first and last year")
-    command.add_argument("--mode", type=str.capitalize, choices=list(Mode), default=Mode.SKIP)
+    add_mode(command)
     command.add_argument("--run", help="name under which a stopped load can be resumed")
     command.add_argument("--months-per-write", type=int, help="months to publish together")
 
@@ -140,6 +157,14 @@ def build_parser() -> argparse.ArgumentParser:
     command.add_argument("target", help="folder of the dump")
     add_days(command)
 
+    command = add(to_database)
+    command.add_argument("url", help="JDBC URL")
+    command.add_argument("table", help="name of the database table")
+    command.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
+    command.add_argument("--max-connections", type=int, default=Database.connections)
+    command.add_argument("--text-type", default=Database.text_type)
+    add_mode(command)
+
     for command in map(add, (crm_sync, crm_backfill)):
         command.add_argument("feed", help="Parquet file or folder with the trip feed")
         add_days(command)

@@ -1,10 +1,18 @@
 """The long-trip report: trips at or above a percentile of the distance travelled."""
 
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdepot.frames import distinct_files, from_rows
-from tripdepot.operators.percentiles import Fraction, at_or_above, percentiles, running_percentiles
+from tripdepot.operators.percentiles import (
+    Fraction,
+    at_or_above,
+    exact_fraction,
+    percentiles,
+    running_percentiles,
+)
 from tripdepot.schema import DISTANCE, TAG
 from tripdepot.scratch import checkpoint
 from tripdepot.threads import side_by_side
@@ -16,17 +24,22 @@ REPORT_ROWS = 1000
 def any_long_trips(
     trips: DataFrame, fraction: Fraction = LONG_FRACTION, count: int = REPORT_ROWS
 ) -> DataFrame:
-    """Whichever ``count`` long trips are found first. The scan stops once it has them."""
+    """Whichever ``count`` long trips are found first."""
     return at_or_above(trips, DISTANCE, fraction).limit(count)
 
 
 def longest_trips(
     trips: DataFrame, fraction: Fraction = LONG_FRACTION, count: int = REPORT_ROWS
 ) -> DataFrame:
-    """The ``count`` longest of the long trips, ranked. The other columns break ties."""
+    """The ``count`` longest of the long trips, ranked. The other columns break ties.
+
+    Spark's top-k sends ``count`` rows of every task to a single one. So the percentile is first
+    raised until hardly more than ``count`` trips reach it, which also lets the scan skip the rest.
+    """
+    known = trips.where(F.col(DISTANCE).isNotNull()).count()
+    raised = max(exact_fraction(fraction), 1 - Decimal(count) / max(known, 1))
     order = [F.desc(DISTANCE), *(F.asc_nulls_last(c) for c in trips.columns if c != DISTANCE)]
-    # Each task keeps its own top rows, so the window sees only ``count`` of them.
-    top = at_or_above(trips, DISTANCE, fraction).orderBy(*order).limit(count)
+    top = at_or_above(trips, DISTANCE, raised).orderBy(*order).limit(count)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("trip_rank"), "*")
 
 

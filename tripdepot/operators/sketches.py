@@ -10,6 +10,7 @@ from tripdepot.functions.identity import trip_hash
 from tripdepot.functions.times import bucket_start, month_of
 from tripdepot.operators.percentiles import Fraction, exact_fraction
 from tripdepot.schema import DISTANCE, LOCATION, NUMBER, PICKUP, ROLLUP, ROLLUP_KEY, TAG, struct
+from tripdepot.scratch import checkpoint
 
 DISTANCE_SKETCHES = struct(*(ROLLUP[key] for key in ROLLUP_KEY), sketch=BinaryType())
 
@@ -17,6 +18,8 @@ DISTANCE_SKETCHES = struct(*(ROLLUP[key] for key in ROLLUP_KEY), sketch=BinaryTy
 _KLL_SIZE = 800
 # 2^16 HyperLogLog registers take at most 64 KB and have a standard error of 0.4%.
 _HLL_BITS = 16
+# Sketches are merged a thousand tasks at a time first, so that no one task receives them all.
+_TASK_GROUP = "spark_partition_id() DIV 1000"
 
 
 def _sketch_of(column: str, size: int) -> Column:
@@ -35,7 +38,9 @@ def estimate_percentiles(
 ) -> DataFrame:
     """Per fraction: a value of a trip measure whose rank is within ``rank_error`` of it."""
     # Once in a hundred times a sketch errs by 3 / size in rank, so four times that is safe.
-    summary = frame.agg(_sketch_of(column, round(12 / rank_error)))
+    size = round(12 / rank_error)
+    partial = frame.select(column).groupBy(F.expr(_TASK_GROUP)).agg(_sketch_of(column, size))
+    summary = partial.agg(F.kll_merge_agg_bigint("sketch", size).alias("sketch"))
     estimates = [
         F.struct(F.lit(fraction).alias("fraction"), _estimate_at(fraction))
         for fraction in sorted(set(map(exact_fraction, fractions)))
@@ -76,12 +81,14 @@ def estimate_distinct_trips(trips: DataFrame) -> DataFrame:
     """Rows and estimated distinct trips per tag, and for the whole table under a null tag."""
     # The one-row generator keeps the hash in compiled code. Sketches interpret their arguments.
     hashed = trips.select(TAG, F.explode(F.array(trip_hash())).alias("trip"))
-    per_tag = hashed.groupBy(TAG).agg(
-        F.count("*").alias("row_count"), F.hll_sketch_agg("trip", _HLL_BITS).alias("sketch")
-    )
-    overall = per_tag.selectExpr(
-        "coalesce(sum(row_count), 0) AS row_count", "hll_union_agg(sketch) AS sketch"
+    # Both kinds of total come from these sketches, so the trips are scanned once.
+    partial = checkpoint(
+        hashed.groupBy(TAG, F.expr(_TASK_GROUP)).agg(
+            F.count("*").alias("rows"), F.hll_sketch_agg("trip", _HLL_BITS).alias("sketch")
+        )
     )
+    merged = [F.expr("coalesce(sum(rows), 0) AS row_count"), F.expr("hll_union_agg(sketch) sketch")]
+    per_tag, overall = partial.groupBy(TAG).agg(*merged), partial.agg(*merged)
     return per_tag.unionByName(overall, allowMissingColumns=True).selectExpr(
         TAG, "row_count", "least(row_count, hll_sketch_estimate(sketch)) AS distinct_trips"
     )

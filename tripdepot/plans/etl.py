@@ -46,12 +46,18 @@ def run_etl(
     side_by_side(
         warehouse.spark,
         lambda: record_audit(warehouse, outcomes, run),
-        lambda: warehouse.long_trips.create().overwrite(any_long_trips(warehouse.trips.read())),
+        lambda: report_long_trips(warehouse),
         lambda: warehouse.rollup.refresh(warehouse.trips),
     )
     return outcomes
 
 
+def report_long_trips(warehouse: Warehouse) -> None:
+    """Store up to 1000 long trips. They are collected, as only then does a limit end the scan."""
+    page, report = any_long_trips(warehouse.trips.read()).collect(), warehouse.long_trips
+    report.create().overwrite(from_rows(warehouse.spark, page, report.schema))
+
+
 def record_audit(warehouse: Warehouse, outcomes: Sequence[Outcome], run: str | None = None) -> str:
     """File a row per month: its outcome, and what the table now holds. Returns the run's name."""
     run = run or uuid.uuid4().hex

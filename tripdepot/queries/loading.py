@@ -29,7 +29,7 @@ from tripdepot.queries.inputs import (
     stocked_warehouse,
 )
 from tripdepot.schema import DISTANCE, FARE, SOURCE_FILE, TAG, TAGGED_TRIP, struct
-from tripdepot.scratch import new_folder
+from tripdepot.scratch import new_folder, working_folder
 from tripdepot.sources.input_folder import read_input
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.trip_table import TripTable
@@ -38,21 +38,24 @@ from tripdepot.threads import side_by_side
 log = logging.getLogger(__name__)
 
 
-def _month_folder(spark: SparkSession, data_dir: str, years: tuple[int, int]) -> MonthFolder:
+def _month_folder(
+    spark: SparkSession, data_dir: str, years: tuple[int, int], parent: str
+) -> MonthFolder:
     names = [month.file_name for month in months_of(*years)]
-    return landed_files(spark, data_dir).to_folder(names, f"{new_folder(spark)}/months")
+    return landed_files(spark, data_dir).to_folder(names, f"{parent}/months")
 
 
 def batch_etl_run(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS, mode: Mode = Mode.SKIP
 ) -> DataFrame:
     """Run the whole job on a folder of monthly files, and return the stored daily rollup."""
-    warehouse, folder = side_by_side(
-        spark,
-        lambda: stocked_warehouse(spark, data_dir),
-        lambda: _month_folder(spark, data_dir, years),
-    )
-    run_etl(warehouse, folder, *years, mode)
+    with working_folder(spark) as parent:
+        warehouse, folder = side_by_side(
+            spark,
+            lambda: stocked_warehouse(spark, data_dir),
+            lambda: _month_folder(spark, data_dir, years, parent),
+        )
+        run_etl(warehouse, folder, *years, mode)
     return warehouse.rollup.read()
 
 
@@ -68,7 +71,8 @@ def replace_etl_run(
 def first_load(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS) -> DataFrame:
     """Create the trip table, fill it from a folder of monthly files, and return its rows."""
     trips = empty_warehouse(spark).trips
-    load_months(trips, _month_folder(spark, data_dir, years), months_of(*years))
+    with working_folder(spark) as parent:
+        load_months(trips, _month_folder(spark, data_dir, years, parent), months_of(*years))
     return trips.read()
 
 

@@ -2,7 +2,7 @@
 
 import re
 import tempfile
-import uuid
+from contextlib import AbstractContextManager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,19 +25,18 @@ def shared_root(spark: SparkSession) -> str:
         return root
     if not runs_in_one_process(spark):
         raise RuntimeError(f"Set {SETTING} to a folder that all executors share.")
-    context.setCheckpointDir(_new_folder_in(spark, f"file://{tempfile.gettempdir()}"))
+    context.setCheckpointDir(files.make_temporary_folder(spark, f"file://{tempfile.gettempdir()}"))
     return context.getCheckpointDir()
 
 
 def new_folder(spark: SparkSession) -> str:
     """Make an empty, uniquely named folder that lasts until the application ends."""
-    return _new_folder_in(spark, shared_root(spark))
+    return files.make_temporary_folder(spark, shared_root(spark))
 
 
-def _new_folder_in(spark: SparkSession, parent: str) -> str:
-    path = f"{parent.rstrip('/')}/tripdepot-{uuid.uuid4().hex}"
-    files.make_temporary_folder(spark, path)
-    return path
+def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
+    """Make an empty, uniquely named folder that lasts for one ``with`` block."""
+    return files.temporary_folder(spark, shared_root(spark))
 
 
 def checkpoint(frame: DataFrame) -> DataFrame:

@@ -1,5 +1,9 @@
 """Listing and small-file access on any file system that Spark can read."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -41,13 +45,24 @@ def make_folder(spark: SparkSession, folder: str) -> None:
     system.mkdirs(location)
 
 
-def make_temporary_folder(spark: SparkSession, folder: str) -> None:
-    """Make a folder that goes away when the application ends. It must not exist yet."""
+def make_temporary_folder(spark: SparkSession, parent: str) -> str:
+    """Make a uniquely named folder in ``parent`` that goes away when the application ends."""
+    folder = f"{parent.rstrip('/')}/tripdepot-{uuid.uuid4().hex}"
     system, location = _locate(spark, folder)
-    if system.exists(location):
-        raise FileExistsError(folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
+
+
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """:func:`make_temporary_folder`, removed as soon as the block ends."""
+    folder = make_temporary_folder(spark, parent)
+    try:
+        yield folder
+    finally:
+        system, location = _locate(spark, folder)
+        system.delete(location, True)
 
 
 def read_text(spark: SparkSession, path: str) -> str:

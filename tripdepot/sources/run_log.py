@@ -25,6 +25,10 @@ class RunLog(Table):
         layout = Layout(part=RUN, rebalance=rebalance)
         super().__init__(spark, path, struct(*schema, run=StringType()), layout)
 
+    def rebalanced(self, rows: DataFrame) -> DataFrame:
+        """A write covers one run or a few, so its rows need evening out but no grouping."""
+        return rows.hint("rebalance")
+
     def record(self, run: str, rows: DataFrame) -> None:
         """File ``rows`` under ``run``."""
         self.create().replace([run], rows.withColumn(RUN, F.lit(run)))

@@ -6,7 +6,7 @@ from pyspark.sql.types import DoubleType, LongType, StringType, TimestampType
 from tripdepot.schema import TAGGED_TRIP, TIME, struct
 from tripdepot.sources.rollup_table import RollupTable
 from tripdepot.sources.run_log import RunLog
-from tripdepot.sources.table import Table
+from tripdepot.sources.table import Layout, Table
 from tripdepot.sources.trip_table import TripTable
 
 AUDIT = struct(
@@ -31,7 +31,7 @@ class Warehouse:
         self.spark = spark
         self.trips = TripTable(spark, f"{root}/trips")
         self.rollup = RollupTable(spark, f"{root}/daily_rollup")
-        self.long_trips = Table(spark, f"{root}/long_trips", TAGGED_TRIP)
+        self.long_trips = Table(spark, f"{root}/long_trips", TAGGED_TRIP, Layout(rebalance=True))
         self.audit = RunLog(spark, f"{root}/load_audit", AUDIT)
 
     def unused_paths(self) -> list[str]:
