@@ -37,23 +37,29 @@ def fresh(warehouse: Warehouse) -> Counter:
     return bag(roll_up(warehouse.trips.read()))
 
 
+def stored_folders(warehouse: Warehouse, *months: int) -> set[str]:
+    folders = warehouse.rollup.version().folders_around(date(2022, month, 1) for month in months)
+    assert folders
+    return folders
+
+
 def test_late_rows_refresh_only_their_months_and_only_once(spark, warehouse):
-    others = warehouse.rollup.paths(["2022-02-01", "2022-03-01"])
+    others = stored_folders(warehouse, 2, 3)
     warehouse.trips.append(frame(spark, [trip("2022-01-16 12:00", "22-04", location=None)]))
     warehouse.rollup.refresh(warehouse.trips)
     refreshed = warehouse.rollup.version()
     warehouse.rollup.refresh(warehouse.trips)
     assert warehouse.rollup.version() == refreshed
     assert bag(warehouse.rollup.read()) == fresh(warehouse)
-    assert warehouse.rollup.paths(["2022-02-01", "2022-03-01"]) == others
+    assert stored_folders(warehouse, 2, 3) == others
 
 
 def test_a_delete_takes_back_maxima_and_whole_days(warehouse):
-    march = warehouse.rollup.paths(["2022-03-01"])
+    march = stored_folders(warehouse, 3)
     warehouse.trips.delete(["22-02"])
     warehouse.rollup.refresh(warehouse.trips)
     assert bag(warehouse.rollup.read(), "max_fare") == Counter([1, 2, 4])
-    assert warehouse.rollup.paths(["2022-02-01", "2022-03-01"]) == march
+    assert stored_folders(warehouse, 2, 3) == march
 
 
 def test_a_refresh_makes_up_for_one_that_died(spark, warehouse):
@@ -68,11 +74,11 @@ def test_a_refresh_makes_up_for_one_that_died(spark, warehouse):
 
 
 def test_deleted_trips_count_as_needed_until_the_refresh(warehouse):
-    (deleted,) = warehouse.trips.paths(["22-02"])
+    deleted = warehouse.trips.paths(["22-02"])
     warehouse.trips.delete(["22-02"])
     assert warehouse.unused_paths() == []
     warehouse.rollup.refresh(warehouse.trips)
-    assert deleted in warehouse.unused_paths()
+    assert set(deleted) <= set(warehouse.unused_paths())
 
 
 def test_an_existing_rollup_is_not_created_again(spark, warehouse):

@@ -114,7 +114,7 @@ def _load_together(
         earlier = stored.notes.get(_PROGRESS, {}).get(run, [])
         notes = {_PROGRESS: {run: [*earlier, *map(asdict, written.values())]}} if run else None
         rows = rows_of(rows, [month.file_name for month in written if written[month].file_rows])
-        table.replace([month.tag for month in written], rows, notes, stored)
+        table.swap(stored, stored.folders_of(month.tag for month in written), rows, notes)
         seconds = time.monotonic() - started
         outcomes |= {month: replace(written[month], write_seconds=seconds) for month in written}
 

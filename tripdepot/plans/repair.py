@@ -1,7 +1,6 @@
 """Loads that work row by row or on part of the table, for when whole months will not do."""
 
 import logging
-from collections import Counter
 from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame
@@ -40,30 +39,27 @@ def load_good_rows(table: TripTable, rows: DataFrame, quarantine_path: str, run:
     return quarantine
 
 
-def backfill_period(table: TripTable, rows: DataFrame, period: Period) -> Counter:
+def backfill_period(table: TripTable, rows: DataFrame, period: Period) -> dict[str, int]:
     """Replace the trips picked up in ``period`` by those in the source ``rows``, in one change.
 
-    Trips of any tag are affected, but only tags with trips in the period are rewritten. Returns
+    Trips of any tag are affected, but only folders with trips in the period are rewritten. Returns
     the source rows left out, counted by fault; those without a pickup time are among them.
     """
     in_period = period.holds(PICKUP)
     checked = conform_checked(rows.where(is_month_file(SOURCE_FILE)))
     candidates = checked.where(in_period | F.col(PICKUP).isNull())
 
-    stored = table.version()
-    tags = set(distinct_files(table.read_period(period, stored), TAG))
-    left_out = Counter()
-    for tag, fault, count in candidates.groupBy(TAG, FAULT).count().collect():
-        if fault:
-            left_out[fault] += count
-        else:
-            tags.add(tag)
+    faults = candidates.where(F.col(FAULT).isNotNull()).groupBy(FAULT).count()
+    left_out = dict(faults.collect())
     if left_out:
-        log.warning("The backfill of %s leaves out source rows: %s", period, dict(left_out))
+        log.warning("The backfill of %s leaves out source rows: %s", period, left_out)
 
-    kept = table.read(tags, stored).where(~in_period)
+    stored = table.version()
+    tags = distinct_files(table.read_period(period, stored), TAG)
+    stale = stored.folders_of(tags) & stored.folders_around(period.days())
+    kept = table.read_folders(stale).where(~in_period)
     fresh = candidates.where(F.col(FAULT).isNull()).select(kept.columns)
-    table.replace(tags, kept.unionByName(fresh), base=stored)
+    table.swap(stored, stale, kept.unionByName(fresh))
     return left_out
 
 
@@ -97,9 +93,9 @@ def load_changed(table: TripTable, source: MonthSource, months: Sequence[Month])
 def changes_since(table: TripTable, earlier: Version) -> DataFrame:
     """The trips that ``table`` has gained or lost since a version, for systems that hold copies.
 
-    Only the days of rewritten parts are compared, but under all tags: a trip that one file drops
+    Only the days of rewritten folders are compared, but under all tags: a trip that one file drops
     is still there if another file holds it too.
     """
     now = table.version()
-    days = distinct_days(table.read_folders(set(earlier.folders) ^ set(now.folders)), PICKUP)
+    days = distinct_days(table.read_folders(now.folders_changed_since(earlier)), PICKUP)
     return trip_changes(table.read_days(days, earlier), table.read_days(days, now))

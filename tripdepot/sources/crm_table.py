@@ -79,11 +79,11 @@ class CrmTable(Table):
         stored = self.version()
         counts = self.count_by_part(versions)
         if not counts:
-            return self.replace([], None, notes, stored)
+            return self.swap(stored, [], None, notes)
         are_few = sum(counts.values()) <= broadcast_versions
         merged = merge_versions(self.read(counts, stored), versions, run, newer_only, are_few)
         rows = merged if are_few else self._grouped(merged, counts)
-        return self.replace(counts, rows, notes, stored)
+        return self.swap(stored, stored.folders_of(counts), rows, notes)
 
     def _grouped(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
         return rows if len(parts) <= PARTS_PER_TASK else self.rebalanced(rows)

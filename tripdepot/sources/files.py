@@ -33,13 +33,31 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in system.listStatus(location))
 
 
-def last_name(spark: SparkSession, pattern: str) -> str | None:
-    """The name of the last, in sorted order, of the files that match a glob pattern."""
-    system, location = _locate(spark, pattern)
-    matches = system.globStatus(location)
+def _matches(spark: SparkSession, folder: str, pattern: str):
+    system, location = _locate(spark, f"{folder}/{pattern}")
+    return system.globStatus(location) or []
+
+
+def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The sorted paths, relative to ``folder``, that match a glob pattern."""
+    depth = pattern.count("/") + 1
+    paths = [match.getPath().toString() for match in _matches(spark, folder, pattern)]
+    return ["/".join(path.split("/")[-depth:]) for path in paths]
+
+
+def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
+    """The last, in sorted order, of the names in ``folder`` that match a glob pattern."""
+    matches = _matches(spark, folder, pattern)
     return matches[-1].getPath().getName() if matches else None
 
 
+def mean_size(spark: SparkSession, folder: str) -> float:
+    """The mean size, in bytes, of the files below ``folder``."""
+    system, location = _locate(spark, folder)
+    content = system.getContentSummary(location)
+    return content.getLength() / max(content.getFileCount(), 1)
+
+
 def make_folder(spark: SparkSession, folder: str) -> None:
     system, location = _locate(spark, folder)
     system.mkdirs(location)

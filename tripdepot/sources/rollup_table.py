@@ -1,32 +1,32 @@
 """The stored daily rollup, and how it is kept equal to a fresh rollup of the trips."""
 
-from collections.abc import Collection, Iterable
+from collections.abc import Collection
 from datetime import date
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tripdepot.frames import distinct_days
 from tripdepot.functions.times import on_days
 from tripdepot.operators.rollup import combine, roll_up
-from tripdepot.periods import Period
 from tripdepot.schema import LOCATION, PICKUP, ROLLUP, ROLLUP_KEY
 from tripdepot.sources.table import Layout, Table, Version
 
 # A month has at most 31 rows per location, so a folder per day would hold only tiny files.
-BY_MONTH = Layout(
-    part="trunc(CAST(bucket AS DATE), 'month')", order=("bucket", LOCATION), rebalance=True
-)
+BY_MONTH = Layout(time="bucket", order=("bucket", LOCATION), rebalance=True)
 
 _TRIP_VERSION = "trip_version"
 
 
-def _months(days: Iterable[date]) -> set[str]:
-    return {day.replace(day=1).isoformat() for day in days}
+class _Update(NamedTuple):
+    """Folders of the rollup that are out of date, and the rows to take their place."""
+
+    stale: set[str]
+    rows: DataFrame
 
 
 class RollupTable(Table):
-    """Daily figures per location, in one part per month, sorted by day and location."""
+    """Daily figures per location, in one folder per month, sorted by day and location."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, ROLLUP, BY_MONTH)
@@ -37,12 +37,6 @@ class RollupTable(Table):
             self.overwrite(roll_up(trips))
         return self
 
-    def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
-        return self.read(_months(period.days()), version).where(period.holds("bucket"))
-
-    def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        return self.read(_months(days), version).where(on_days("bucket", days))
-
     def trip_version(self) -> int | None:
         """The version of the trip table as of the last refresh; None before the first."""
         return self.version().notes.get(_TRIP_VERSION) if self.exists() else None
@@ -55,50 +49,46 @@ class RollupTable(Table):
         """
         current = trips.version()
         stored = self.create().version()
-        notes = {_TRIP_VERSION: current.number}
-        if _TRIP_VERSION not in stored.notes:
-            self.overwrite(roll_up(trips.read(version=current)), notes)
-        elif stored.notes[_TRIP_VERSION] != current.number:
-            months, rows = self._changed_months(stored, trips, current)
-            self.replace(months, rows, notes, stored)
+        if stored.notes.get(_TRIP_VERSION) != current.number:
+            stale, rows = self._catch_up(stored, trips, current)
+            self.swap(stored, stale, rows, {_TRIP_VERSION: current.number})
 
     def read_live(self, trips: Table) -> DataFrame:
         """The rollup as a refresh would leave it, without writing anything."""
-        if self.trip_version() is None:
+        if not self.exists():
             return roll_up(trips.read())
         stored = self.version()
-        months, rows = self._changed_months(stored, trips, trips.version())
-        return self.read(stored.parts - months, stored).unionByName(rows)
+        stale, rows = self._catch_up(stored, trips, trips.version())
+        return self.read_folders(set(stored.folders) - stale).unionByName(rows)
 
     def recompute(self, trips: Table, days: Collection[date]) -> None:
         """Roll up ``days`` anew from ``trips``. Pairs and days left without trips disappear."""
         if days:
             stored = self.version()
-            rows = self._with_days(stored, days, trips.read_days(days))
-            self.replace(_months(days), rows, base=stored)
+            self.swap(stored, *self._start_over(stored, days, trips.read_days(days)))
 
     def upsert(self, rows: DataFrame) -> None:
         """Store finished rollup rows in place of those for the same location and day."""
-        if months := _months(distinct_days(rows, "bucket")):
+        if days := distinct_days(rows, "bucket"):
             stored = self.version()
-            old = self.read(months, stored)
+            stale = stored.folders_around(days)
+            old = self.read_folders(stale)
             kept = old.join(rows, [old[key].eqNullSafe(rows[key]) for key in ROLLUP_KEY], "anti")
-            self.replace(months, kept.unionByName(rows), base=stored)
-
-    def _changed_months(
-        self, stored: Version, trips: Table, current: Version
-    ) -> tuple[set[str], DataFrame]:
-        """The months that changes to ``trips`` have made stale, and their new rows."""
-        before, now = set(trips.version(stored.notes[_TRIP_VERSION]).folders), set(current.folders)
-        changed = trips.read_folders(before ^ now)
+            self.swap(stored, stale, kept.unionByName(rows))
+
+    def _catch_up(self, stored: Version, trips: Table, current: Version) -> _Update:
+        if _TRIP_VERSION not in stored.notes:
+            return _Update(set(stored.folders), roll_up(trips.read(version=current)))
+        rolled_up = trips.version(stored.notes[_TRIP_VERSION])
+        changed = trips.read_folders(current.folders_changed_since(rolled_up))
         days = distinct_days(changed, PICKUP)
-        months = _months(days)
-        if before <= now:
-            return months, combine(self.read(months, stored), roll_up(changed))
+        if set(rolled_up.folders) <= set(current.folders):
+            stale = stored.folders_around(days)
+            return _Update(stale, combine(self.read_folders(stale), roll_up(changed)))
         # A maximum cannot be taken back, so once rows are gone their days start over.
-        return months, self._with_days(stored, days, trips.read_days(days, current))
+        return self._start_over(stored, days, trips.read_days(days, current))
 
-    def _with_days(self, stored: Version, days: Collection[date], trips: DataFrame) -> DataFrame:
-        """The stored months around ``days``, with those days rolled up from ``trips`` instead."""
-        kept = self.read(_months(days), stored).where(~on_days("bucket", days))
-        return kept.unionByName(roll_up(trips))
+    def _start_over(self, stored: Version, days: Collection[date], trips: DataFrame) -> _Update:
+        stale = stored.folders_around(days)
+        kept = self.read_folders(stale).where(~on_days("bucket", days))
+        return _Update(stale, kept.unionByName(roll_up(trips)))

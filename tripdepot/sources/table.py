@@ -2,7 +2,7 @@
 
 Spark's own overwrite modes delete before they publish, and cannot empty a partition. So every
 write here is a plain ``partitionBy`` write into a new folder, and a small JSON file then lists the
-folders that make up the table::
+partition folders that make up the table::
 
     <table>/data/write=<id>/part=<name>/[month=<first day>/]part-*.parquet
     <table>/versions/00000007.json
@@ -21,27 +21,30 @@ from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StringType, StructType
+from pyspark.sql.types import StructType
 
 from tripdepot.errors import TableChanged, TableNotFound
 from tripdepot.frames import from_rows
 from tripdepot.functions.folder_names import folder_name, folder_name_of
 from tripdepot.functions.times import month_of, on_days
 from tripdepot.periods import Period
-from tripdepot.schema import struct
 from tripdepot.sources import files
 
 # Some parts of a table, by the values that name them. None stands for all parts.
 Parts = Iterable[str | None] | None
 Notes = Mapping[str, Any]
 
+SMALL_FILE_BYTES = 16 << 20
+# What Spark calls the folder of a null partition value.
+_NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Layout:
     """How a table's rows are spread over folders and files.
 
     Attributes:
-        part: SQL expression naming a row's part, the unit that can be read or replaced alone.
+        part: SQL expression naming a row's part, which can be read or replaced alone.
         time: Timestamp column whose calendar month splits each part into subfolders.
         dated: SQL condition for the rows that get their month's subfolder. The others share one
             subfolder, which every read of a time range opens.
@@ -81,15 +84,25 @@ class Version:
     @property
     def parts(self) -> set[str]:
         """The folder names of the parts that hold rows."""
-        return {_part_of(folder) for folder in self.folders}
+        return {_value_in(folder, "part") for folder in self.folders}
 
-    def folders_of(self, parts: Parts) -> list[str]:
+    def folders_of(self, parts: Parts) -> set[str]:
         wanted = self.parts if parts is None else {folder_name(part) for part in parts}
-        return [folder for folder in self.folders if _part_of(folder) in wanted]
+        return {folder for folder in self.folders if _value_in(folder, "part") in wanted}
+
+    def folders_around(self, days: Iterable[date]) -> set[str]:
+        """The folders that can hold rows of ``days``."""
+        months = {day.replace(day=1).isoformat() for day in days}
+        wanted = months | {_NO_MONTH} if months else set()
+        return {folder for folder in self.folders if _value_in(folder, "month") in wanted}
 
+    def folders_changed_since(self, earlier: Self) -> set[str]:
+        """The folders that were added or dropped after an earlier version."""
+        return set(self.folders) ^ set(earlier.folders)
 
-def _part_of(folder: str) -> str:
-    return folder.rpartition("=")[2]
+
+def _value_in(folder: str, column: str) -> str:
+    return dict(level.split("=") for level in folder.split("/"))[column]
 
 
 class Table:
@@ -125,21 +138,26 @@ class Table:
         """The rows of the given parts, or of all. Later changes do not affect the result."""
         return self.read_folders((version or self.version()).folders_of(parts))
 
-    def read_folders(self, folders: Collection[str]) -> DataFrame:
-        """The rows in some folders of any version."""
-        return self._scan(folders).drop("month")
-
     def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
-        """The rows whose time lies in ``period``. Other months' files are not opened."""
-        return self._read_months(period.days(), version).where(period.holds(self.layout.time))
+        """The rows whose time lies in ``period``. Other months' folders are not even listed."""
+        folders = (version or self.version()).folders_around(period.days())
+        return self.read_folders(folders).where(period.holds(self.layout.time))
 
     def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        """The rows whose time lies on one of ``days``. Other months' files are not opened."""
-        return self._read_months(days, version).where(on_days(self.layout.time, days))
+        """Like :meth:`read_period`, for days that need not follow each other."""
+        folders = (version or self.version()).folders_around(days)
+        return self.read_folders(folders).where(on_days(self.layout.time, days))
+
+    def read_folders(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders of any version."""
+        if not folders:
+            return from_rows(self.spark, [], self.schema)
+        reader = self.spark.read.options(recursiveFileLookup=True, **self.layout.read_options)
+        return reader.load(self._paths_of(folders), self.layout.format, self.schema)
 
     def paths(self, parts: Parts = None) -> list[str]:
         """Where another system finds the files of the given parts, or of all."""
-        return [f"{self.path}/data/{folder}" for folder in self.version().folders_of(parts)]
+        return self._paths_of(self.version().folders_of(parts))
 
     def unused_paths(self, since: int | None = None) -> list[str]:
         """Folders that neither the newest version nor any from ``since`` on lists.
@@ -149,12 +167,11 @@ class Table:
         newest = self.version().number
         versions = range(newest if since is None else since, newest + 1)
         used = {folder for number in versions for folder in self.version(number).folders}
-        data = f"{self.path}/data"
         unused = []
-        for write in files.list_names(self.spark, data) if files.exists(self.spark, data) else []:
+        for write in files.find(self.spark, f"{self.path}/data", "write=*"):
             written = self._folders_in(write)
-            unused += [write] if used.isdisjoint(written) else sorted(set(written) - used)
-        return [f"{data}/{folder}" for folder in unused]
+            unused += [write] if used.isdisjoint(written) else set(written) - used
+        return self._paths_of(unused)
 
     def append(self, rows: DataFrame | None, notes: Notes | None = None) -> Version:
         """Add ``rows``, matching columns by name."""
@@ -172,28 +189,37 @@ class Table:
         """Remove all rows and keep the columns."""
         return self.replace(None, None)
 
-    def compact(self, parts: Collection[str | None] | None = None) -> Version:
-        """Rewrite the given parts, or all, into as few files of even size as they need."""
+    def replace(self, parts: Parts, rows: DataFrame | None, notes: Notes | None = None) -> Version:
+        """Put ``rows`` in the place of the given parts."""
         stored = self.version()
-        return self.replace(parts, self.rebalanced(self.read(parts, stored)), base=stored)
+        return self.swap(stored, stored.folders_of(parts), rows, notes)
 
-    def replace(
+    def compact(self, parts: Parts = None, small_bytes: int = SMALL_FILE_BYTES) -> Version:
+        """Merge the folders whose files are small on average. The others are not touched."""
+        stored = self.version()
+        small = [
+            folder
+            for folder in stored.folders_of(parts)
+            if files.mean_size(self.spark, f"{self.path}/data/{folder}") < small_bytes
+        ]
+        return self.swap(stored, small, self.rebalanced(self.read_folders(small)))
+
+    def swap(
         self,
-        parts: Parts,
+        base: Version,
+        folders: Iterable[str],
         rows: DataFrame | None,
         notes: Notes | None = None,
-        base: Version | None = None,
     ) -> Version:
-        """Remove ``parts``, add ``rows`` and set ``notes``, as one change.
+        """Drop ``folders`` from the version ``base``, add ``rows`` and set ``notes``, all at once.
 
-        Pass the version that ``rows`` were computed from as ``base``: the change is refused if
-        the table has moved on since.
+        The change is refused if the table has moved on from ``base``.
         """
-        base = base or self.version()
-        kept = set(base.folders) - set(base.folders_of(parts))
-        folders = sorted(kept.union([] if rows is None else self.stage(rows)))
+        listed = set(base.folders).difference(folders)
+        if rows is not None:
+            listed.update(self.stage(rows))
         notes = {**base.notes, **(notes or {})}
-        version = Version(base.number + 1, base.definition, folders, notes)
+        version = Version(base.number + 1, base.definition, sorted(listed), notes)
         self._publish(version)
         return version
 
@@ -225,29 +251,15 @@ class Table:
         )
         return self._folders_in(write)
 
-    def _read_months(self, days: Iterable[date], version: Version | None) -> DataFrame:
-        months = on_days("month", {day.replace(day=1) for day in days})
-        rows = self._scan((version or self.version()).folders)
-        return rows.where(months | F.isnull("month")).drop("month")
-
-    def _scan(self, folders: Collection[str]) -> DataFrame:
-        schema = struct(*self.schema, month=DateType()) if self.layout.time else self.schema
-        if not folders:
-            return from_rows(self.spark, [], schema)
-        return (
-            self.spark.read.format(self.layout.format)
-            .schema(struct(*schema, write=StringType(), part=StringType()))
-            .options(basePath=f"{self.path}/data", **self.layout.read_options)
-            .load([f"{self.path}/data/{folder}" for folder in sorted(folders)])
-            .drop("write", "part")
-        )
-
     def _folders_in(self, write: str) -> list[str]:
-        names = files.list_names(self.spark, f"{self.path}/data/{write}")
-        return [f"{write}/{name}" for name in names if name.startswith("part=")]
+        levels = "part=*/month=*" if self.layout.time else "part=*"
+        return files.find(self.spark, f"{self.path}/data", f"{write}/{levels}")
+
+    def _paths_of(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in sorted(folders)]
 
     def _newest(self) -> int | None:
-        name = files.last_name(self.spark, f"{self.path}/versions/[0-9]*.json")
+        name = files.find_last(self.spark, f"{self.path}/versions", "[0-9]*.json")
         return int(name.removesuffix(".json")) if name else None
 
     def _publish(self, version: Version) -> None:

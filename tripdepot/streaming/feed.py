@@ -38,7 +38,7 @@ class FirstDeliveries(Table):
         stored = self.version()
         seen = self.read_days(distinct_days(deliveries, "changed_at"), stored)
         unseen = deliveries.dropDuplicates(["change_id"]).join(seen, "change_id", "anti")
-        self.replace([], unseen, base=stored)
+        self.swap(stored, [], unseen)
 
 
 def first_deliveries_within(feed: DataFrame, horizon: str) -> DataFrame:

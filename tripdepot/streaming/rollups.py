@@ -23,7 +23,7 @@ _FIRST_OPEN_DAY = "first_open_day"
 _DAY = struct(*ROLLUP, is_open=BooleanType())
 _SET_ASIDE = struct(*TAGGED_TRIP, reason=StringType())
 # Open days share the table with closed ones, so that closing a day is a single change.
-_OPEN_OR_BY_MONTH = replace(BY_MONTH, part=f"IF(is_open, '{_OPEN}', string({BY_MONTH.part}))")
+_OPEN_OR_CLOSED = replace(BY_MONTH, part=f"IF(is_open, '{_OPEN}', 'closed')")
 
 
 def keep_rolled_up(trips: DataFrame, rollup: RollupTable, progress: str) -> DataStreamWriter:
@@ -66,7 +66,7 @@ class ClosedDays:
     def __init__(
         self, spark: SparkSession, root: str, faulty_from: date, grace_days: int = 2
     ) -> None:
-        self.days = Table(spark, f"{root}/days", _DAY, _OPEN_OR_BY_MONTH)
+        self.days = Table(spark, f"{root}/days", _DAY, _OPEN_OR_CLOSED)
         self.set_aside = RunLog(spark, f"{root}/set_aside", _SET_ASIDE)
         self.faulty_from = faulty_from
         self.grace = timedelta(days=grace_days)
@@ -103,9 +103,8 @@ class ClosedDays:
         so_far = self.days.read([_OPEN], stored).drop("is_open")
         days = combine(so_far, roll_up(trips.where("reason IS NULL")))
         notes = {**batch.receipt, _FIRST_OPEN_DAY: first_open.isoformat()}
-        self.days.replace(
-            [_OPEN], days.withColumn("is_open", day_of("bucket") >= first_open), notes, stored
-        )
+        days = days.withColumn("is_open", day_of("bucket") >= first_open)
+        self.days.swap(stored, stored.folders_of([_OPEN]), days, notes)
 
     def _latest_days(self, trips: DataFrame) -> Mapping[str, date | None]:
         """The latest believable pickup day of each delivery."""
