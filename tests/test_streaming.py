@@ -25,7 +25,7 @@ from tripdepot.streaming.feed import (
     keep_crm_current,
     keep_rollup_corrected,
 )
-from tripdepot.streaming.inbox import append_to_folder, drain, watch
+from tripdepot.streaming.inbox import append_to_folder, drain, session_for_small_state, watch
 from tripdepot.streaming.ingest import ingest_files
 from tripdepot.streaming.rollups import ClosedDays, keep_rolled_up, windowed_rollup
 
@@ -72,6 +72,15 @@ def rollup(spark, tmp_path):
     return RollupTable(spark, tmp_path / "rollup")
 
 
+def test_small_state_gets_few_partitions_and_keeps_all_other_settings(spark, configure):
+    configure("spark.sql.shuffle.partitions", 5000)
+    configure("spark.sql.session.timeZone", "Asia/Tokyo")
+    copy = session_for_small_state(spark)
+    assert int(copy.conf.get("spark.sql.shuffle.partitions")) <= 128
+    assert copy.conf.get("spark.sql.session.timeZone") == "Asia/Tokyo"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_files_are_ingested_once_and_bad_ones_are_reported(spark, trips, tmp_path, caplog):
     table = TripTable(spark, tmp_path / "trips")
     job = ingest_files(table, str(trips.folder), trips.progress)

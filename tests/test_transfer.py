@@ -148,6 +148,12 @@ def test_the_mode_decides_on_months_that_the_database_holds(spark, database_tabl
     assert bag(database_table.read(), FARE) == Counter(fares)
 
 
+def test_rows_without_a_tag_are_replaced_like_a_month(spark, database_table):
+    for fare in (1, 2):
+        copy_by_month(database_table, frame(spark, [trip(tag=None, fare=fare)]), Mode.REPLACE)
+    assert bag(database_table.read(), FARE) == Counter([2])
+
+
 def test_a_replacement_that_loses_rows_leaves_the_old_month(spark, database_table, monkeypatch):
     database_table.append(frame(spark, [trip(fare=1)]))
     monkeypatch.setattr(database_table, "fill_staging", lambda staging, trips: None)

@@ -1,7 +1,7 @@
 """The command line: ``python -m tripdepot --root <folder> <command> ...``.
 
-``--root`` is the folder that holds the stored tables. The exit status is 1 if a month was rejected
-or a command failed, so that a scheduler can raise the alarm.
+``--root`` is the folder that holds the stored tables. The exit status is 1 if a month was rejected,
+a check found something or a command failed, so that a scheduler can raise the alarm.
 """
 
 import argparse
@@ -10,19 +10,23 @@ import logging
 import sys
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, timedelta
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tripdepot.errors import SPARK_ERRORS, TableChanged, TableNotFound, summary_of
+from tripdepot.operators.ledger import USUAL_WEEKS, uncovered_ranges, volume_alerts
 from tripdepot.operators.long_trips import LONG_FRACTION, longest_trips
+from tripdepot.operators.uploads import daily_health
+from tripdepot.operators.versions import reconcile
 from tripdepot.periods import Period
 from tripdepot.plans.adhoc import run_sql
 from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.plans.etl import run_etl
 from tripdepot.plans.load import Mode, Status
 from tripdepot.plans.transfer import copy_by_month, dump_days, export_csv
+from tripdepot.scratch import checkpoint
 from tripdepot.session import start_session
 from tripdepot.sources.database import Database, DatabaseTable
 from tripdepot.sources.month_files import MonthFolder
@@ -66,6 +70,15 @@ def unused(warehouse: Warehouse, args: Namespace) -> None:
         print(path)
 
 
+def check(warehouse: Warehouse, args: Namespace) -> int:
+    """Show the days of a range that the trip table lacks or whose volume is far off."""
+    period = Period(args.start, args.end)
+    with_history = Period(period.start - timedelta(weeks=USUAL_WEEKS), period.end)
+    trips = warehouse.trips.read_period(with_history)
+    alerts = volume_alerts(trips, period).where("alert <> 'ok'")
+    return _show_findings(uncovered_ranges(trips, period), alerts)
+
+
 def long_trips(warehouse: Warehouse, args: Namespace) -> None:
     """Show the longest of the trips at or above a distance percentile."""
     longest_trips(warehouse.trips.read(), args.fraction, args.rows).show(args.rows, truncate=False)
@@ -114,6 +127,21 @@ def crm_backfill(warehouse: Warehouse, args: Namespace) -> None:
     records.groupBy("sync_action").count().show()
 
 
+def crm_check(warehouse: Warehouse, args: Namespace) -> int:
+    """Show the days on which uploads failed or did not run, and trips that differ in the CRM."""
+    feed, results = map(warehouse.spark.read.parquet, (args.feed, args.results))
+    problems = reconcile(feed, CrmSync(warehouse.spark, args.root).table.records())
+    return _show_findings(daily_health(results).where("alert <> 'ok'"), problems)
+
+
+def _show_findings(*reports: DataFrame) -> int:
+    """Show the start of each report that has rows. The exit status is 1 if there is any."""
+    findings = [report for report in map(checkpoint, reports) if not report.isEmpty()]
+    for report in findings:
+        report.orderBy(report.columns[0]).show(PREVIEW_ROWS, truncate=False)
+    return int(bool(findings))
+
+
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tripdepot", description="Load and report on taxi trips.")
     parser.add_argument("--root", required=True, help="folder that holds the stored tables")
@@ -142,6 +170,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(delete).add_argument("tags", nargs="+", metavar="tag", help="such as 22-07")
     add(compact).add_argument("tags", nargs="*", metavar="tag", help="such as 22-07")
     add(unused)
+    add_days(add(check))
 
     command = add(long_trips)
     command.add_argument("--fraction", type=float, default=LONG_FRACTION)
@@ -168,6 +197,10 @@ def build_parser() -> argparse.ArgumentParser:
     for command in map(add, (crm_sync, crm_backfill)):
         command.add_argument("feed", help="Parquet file or folder with the trip feed")
         add_days(command)
+
+    command = add(crm_check)
+    command.add_argument("feed", help="Parquet file or folder with the trip feed")
+    command.add_argument("results", help="Parquet file or folder with the answers to uploads")
     return parser
 
 

@@ -13,6 +13,9 @@ from tripdepot.functions.times import day_of, month_of
 from tripdepot.periods import Month, Period
 from tripdepot.schema import FARE, FLAG, PICKUP, TAG
 
+# How many earlier weeks show what is usual for a weekday.
+USUAL_WEEKS = 4
+
 
 def _pickup_span() -> list[Column]:
     return [F.min(PICKUP).alias("first_pickup"), F.max(PICKUP).alias("last_pickup")]
@@ -109,7 +112,7 @@ def uncovered_ranges(trips: DataFrame, period: Period) -> DataFrame:
 
 
 def volume_alerts(
-    trips: DataFrame, period: Period, weeks: int = 4, low: float = 0.5, high: float = 1.5
+    trips: DataFrame, period: Period, weeks: int = USUAL_WEEKS, low: float = 0.5, high: float = 1.5
 ) -> DataFrame:
     """Each day's trips against the mean of the same weekday in the ``weeks`` before.
 

@@ -107,7 +107,7 @@ def _load_together(
     table: TripTable, source: MonthSource, months: Sequence[Month], mode: Mode, run: str | None
 ) -> list[Outcome]:
     stored = table.version()
-    rows, outcomes = _judge(source, months, mode, loaded=stored.parts)
+    rows, outcomes = _decide(source, months, mode, loaded=stored.parts)
     written = {month: outcome for month, outcome in outcomes.items() if outcome.is_written}
     if written:
         started = time.monotonic()
@@ -126,7 +126,7 @@ def _load_together(
     return list(outcomes.values())
 
 
-def _judge(
+def _decide(
     source: MonthSource, months: Sequence[Month], mode: Mode, loaded: set[str]
 ) -> tuple[DataFrame, dict[Month, Outcome]]:
     """The rows of the files that have to be read, and what is to become of each month."""

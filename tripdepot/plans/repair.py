@@ -21,8 +21,6 @@ from tripdepot.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
 
-_LAST_RUN = "quarantine_run"
-
 
 def load_good_rows(table: TripTable, rows: DataFrame, quarantine_path: str, run: str) -> RunLog:
     """Append the good source ``rows``, and put the others unchanged into a quarantine table.
@@ -33,9 +31,10 @@ def load_good_rows(table: TripTable, rows: DataFrame, quarantine_path: str, run:
     reason = F.when(is_month_file(SOURCE_FILE), first_fault(rows.schema)).otherwise("bad_name")
     bad = rows.withColumn("reason", reason).where("reason IS NOT NULL")
     quarantine = RunLog(table.spark, quarantine_path, bad.schema)
-    if table.create().version().notes.get(_LAST_RUN) != run:
+    receipt = f"good-rows-{run}"
+    if receipt not in table.create().version().notes:
         quarantine.record(run, bad)
-        table.append(conform(rows.where(reason.isNull()), keep=[SOURCE_FILE]), {_LAST_RUN: run})
+        table.append(conform(rows.where(reason.isNull()), keep=[SOURCE_FILE]), {receipt: True})
     return quarantine
 
 

@@ -22,7 +22,7 @@ from tripdepot.queries.inputs import (
 from tripdepot.schema import DISTANCE, FEED, PICKUP, PUBLISHED_TRIP, SOURCE_FILE, TAG, TAGGED_TRIP
 from tripdepot.scratch import new_folder
 from tripdepot.streaming.feed import FirstDeliveries, keep_crm_current, keep_rollup_corrected
-from tripdepot.streaming.inbox import append_to_folder
+from tripdepot.streaming.inbox import append_to_folder, session_for_small_state
 from tripdepot.streaming.ingest import TRIP_SUMMARY, ingest_files, pick_long_trips
 from tripdepot.streaming.replay import Replay
 from tripdepot.streaming.rollups import ClosedDays, keep_rolled_up, windowed_rollup
@@ -59,7 +59,8 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily rollup, kept up to date however late its trips arrive."""
     replay = Replay.by_file(loaded_trips(spark, data_dir), ROLLUP_INPUT, TAG)
     rollup = empty_warehouse(spark).rollup
-    replay.play(keep_rolled_up(replay.stream(), rollup, replay.progress))
+    trips = replay.stream(session_for_small_state(spark))
+    replay.play(keep_rolled_up(trips, rollup, replay.progress))
     return rollup.read()
 
 
@@ -78,7 +79,7 @@ def stream_windowed_rollup(
 ) -> DataFrame:
     """Settled daily figures from a watermarked window that waits for later files' strays."""
     replay = Replay.by_file(loaded_trips(spark, data_dir), ROLLUP_INPUT, TAG)
-    believable = replay.stream().where(day_of(PICKUP) < faulty_from)
+    believable = replay.stream(session_for_small_state(spark)).where(day_of(PICKUP) < faulty_from)
     return _appended(replay, windowed_rollup(believable, lateness))
 
 

@@ -2,7 +2,8 @@
 
 import re
 import tempfile
-from contextlib import AbstractContextManager
+from collections.abc import Iterator
+from contextlib import AbstractContextManager, contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +40,15 @@ def working_folder(spark: SparkSession) -> AbstractContextManager[str]:
     return files.temporary_folder(spark, shared_root(spark))
 
 
+@contextmanager
+def written_out(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`checkpoint`, but gone after the ``with`` block, as a job that stays up needs."""
+    spark = frame.sparkSession
+    with working_folder(spark) as folder:
+        frame.write.parquet(f"{folder}/rows")
+        yield spark.read.schema(frame.schema).parquet(f"{folder}/rows")
+
+
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once and keep it on shared storage, safe from the loss of executors."""
     context = frame.sparkSession.sparkContext

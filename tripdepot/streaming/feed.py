@@ -11,10 +11,11 @@ from tripdepot.functions.times import as_instant
 from tripdepot.operators.versions import current_versions, packed, supersedes, without_id
 from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.schema import EXTERNAL_ID, FEED, PICKUP
+from tripdepot.scratch import written_out
 from tripdepot.sources.crm_table import CrmTable
 from tripdepot.sources.rollup_table import RollupTable
 from tripdepot.sources.table import Layout, Table
-from tripdepot.streaming.inbox import Batch, cached, for_each_batch
+from tripdepot.streaming.inbox import Batch, for_each_batch
 
 _STALE_DAYS = "stale_days"
 
@@ -63,7 +64,7 @@ def keep_crm_current(feed: DataFrame, crm: CrmSync, progress: str) -> DataStream
         if batch.is_in(crm.table):
             return
         crm.without_id.record(batch.name, without_id(batch.rows))
-        with cached(current_versions(batch.rows)) as versions:
+        with written_out(current_versions(batch.rows)) as versions:
             crm.table.upsert(versions, batch.name, newer_only=True, notes=batch.receipt)
 
     return for_each_batch(feed, progress, upsert)
@@ -83,7 +84,7 @@ def keep_rollup_corrected(
 
     def correct(batch: Batch) -> None:
         if not batch.is_in(trips):
-            with cached(current_versions(batch.rows)) as versions:
+            with written_out(current_versions(batch.rows)) as versions:
                 stale = sorted(day.isoformat() for day in _days_changed(trips, versions))
                 notes = {**batch.receipt, _STALE_DAYS: stale}
                 trips.upsert(versions, batch.name, newer_only=True, notes=notes)

@@ -5,16 +5,19 @@ runs, or ``.trigger(processingTime=...).start()`` for a job that stays up.
 """
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from dataclasses import dataclass
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tripdepot.sources.table import Table
 
+MAX_SMALL_STATE_PARTITIONS = 128
+
 
 @dataclass(frozen=True)
 class Batch:
@@ -37,6 +40,22 @@ class Batch:
         return table.version().notes.get(f"stream-{self.stream_id}", -1) >= self.number
 
 
+def session_for_small_state(spark: SparkSession) -> SparkSession:
+    """A copy of ``spark`` for reading a stream whose state stays small, as a rollup's does.
+
+    Every batch commits a state store for each shuffle partition, and sessions tuned for large
+    shuffles have thousands. The copy has at most one per core.
+    """
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        # Settings of the whole application are refused, and hold for the copy anyway.
+        with suppress(AnalysisException):
+            copy.conf.set(name, value)
+    partitions = min(spark.sparkContext.defaultParallelism, MAX_SMALL_STATE_PARTITIONS)
+    copy.conf.set("spark.sql.shuffle.partitions", partitions)
+    return copy
+
+
 def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """Stream the Parquet files that appear below ``inbox``.
 

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from math import ceil
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
@@ -57,8 +57,9 @@ class Replay:
         turn = F.pmod(F.monotonically_increasing_id(), deliveries)
         return cls(rows, schema, turn, [str(number) for number in range(deliveries)])
 
-    def stream(self) -> DataFrame:
-        return watch(self.spark, self.inbox, self.schema)
+    def stream(self, session: SparkSession | None = None) -> DataFrame:
+        """The deliveries as a stream, in the rows' own session or another."""
+        return watch(session or self.spark, self.inbox, self.schema)
 
     def deliver(self, count: int = 1) -> None:
         """Let the next ``count`` deliveries arrive."""
