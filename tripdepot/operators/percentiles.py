@@ -179,12 +179,17 @@ def _search(
     in_range = [*counts_for_group, F.expr("value_cell = cell AND value BETWEEN low AND high")]
     while True:
         ranges, left = checkpoint_measured(
-            ranges, bytes=F.sum(F.when(is_open, stored_bytes(ranges)))
+            ranges,
+            bytes=F.sum(F.when(is_open, stored_bytes(ranges))),
+            low=F.min(F.when(is_open, F.col("low"))),
+            high=F.max(F.when(is_open, F.col("high"))),
         )
         if not left["bytes"]:
             return _interpolate(ranges, by)
         strategy = "broadcast" if left["bytes"] <= BROADCAST_BYTES else "merge"
-        inside = values.join(ranges.where(is_open).hint(strategy), in_range)
+        # Implied by the join, but in this form it reaches the scan.
+        near = values.where(F.col("value").between(left["low"], left["high"]))
+        inside = near.join(ranges.where(is_open).hint(strategy), in_range)
         ranges = ranges.where(~is_open).unionByName(_holding_rank(_slices(inside, keys), keys))
 
 
