@@ -7,11 +7,13 @@ import pytest
 
 from tests.builders import bag, feed_frame, frame, record, record_frame, trip, version
 from tests.faults import Killed, killed_before_publishing
-from tests.plans import plan_of
+from tests.plans import plan_line, plan_of
 from tripdepot.operators.duplicates import distinct_trips, with_stable_ids
-from tripdepot.operators.versions import merge_versions
+from tripdepot.operators.uploads import retry_extract
+from tripdepot.operators.versions import current_versions_in, made_on, merge_versions
 from tripdepot.periods import Period
-from tripdepot.plans.crm_sync import CrmSync, UploadBatches, serve_backfill_requests
+from tripdepot.plans.crm_extracts import UploadBatches, serve_backfill_requests
+from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.queries.inputs import crm_records, loaded_trips, trip_feed
 from tripdepot.queries.upkeep import assign_external_ids
 from tripdepot.schema import EXTERNAL_ID, FARE, TRIP
@@ -20,6 +22,7 @@ from tripdepot.sources.input_folder import read_input
 
 FAR_ID = 1 << 30
 DAY = date(2023, 3, 15)
+WEEK = Period(DAY, date(2023, 3, 22))
 FEED = [
     version(1, 1, "2023-03-15 10:00", "2023-01-10 09:00", fare=11),
     version(2, 2, "2023-03-15 10:00", "2023-01-20 09:00", fare=12),
@@ -88,6 +91,19 @@ def test_a_small_upsert_shuffles_nothing(spark, new_crm):
     assert "hashpartitioning" not in plan_of(merged)
 
 
+def test_daily_runs_and_backfills_skip_most_of_the_feed_in_its_scan(spark, data_dirs):
+    feed = trip_feed(spark, data_dirs["sf0.001"])
+    daily, backfill = made_on(feed, [DAY, date(2023, 3, 20)]), current_versions_in(feed, WEEK)
+    assert "GreaterThanOrEqual(changed_at" in plan_line(daily, "PushedFilters")
+    assert "LessThanOrEqual(external_id" in plan_line(backfill, "PushedFilters")
+
+
+def test_the_retry_extract_is_the_same_with_too_many_ids_to_broadcast(spark, data_dirs):
+    data = data_dirs["awkward"]
+    results, feed = read_input(spark, data, "upload_results"), trip_feed(spark, data)
+    assert bag(retry_extract(results, feed, broadcast_bytes=0)) == bag(retry_extract(results, feed))
+
+
 def test_a_split_backfill_equals_the_whole(new_crm, feed):
     start, middle, end = date(2023, 1, 10), date(2023, 1, 25), date(2023, 2, 20)
     whole, split = new_crm(), new_crm()

@@ -65,8 +65,8 @@ def compact(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def unused(warehouse: Warehouse, args: Namespace) -> None:
-    """List the folders that the trip table and its reports no longer need."""
-    for path in warehouse.unused_paths():
+    """List the folders that no table under the root needs any more."""
+    for path in warehouse.unused_paths() + CrmSync(warehouse.spark, args.root).unused_paths():
         print(path)
 
 

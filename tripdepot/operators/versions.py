@@ -4,9 +4,13 @@ A trip's current version is the one with the latest ``changed_at``, then the hig
 ``change_id``. Rows with the same ``change_id`` are redeliveries of one version.
 """
 
+from collections.abc import Collection
+from datetime import date, timedelta
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdepot.functions.times import on_days
 from tripdepot.operators.joins import full_join_few
 from tripdepot.periods import Period
 from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, FEED, PICKUP
@@ -20,6 +24,12 @@ def without_id(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(EXTERNAL_ID).isNull())
 
 
+def made_on(feed: DataFrame, days: Collection[date]) -> DataFrame:
+    """The versions made on one of ``days``. The span of those days reaches the scan."""
+    span = Period(min(days), max(days) + timedelta(days=1))
+    return feed.where(span.holds("changed_at") & on_days("changed_at", days))
+
+
 def _with_id(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(EXTERNAL_ID).isNotNull())
 

@@ -8,18 +8,19 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, IntegerType, LongType
+from pyspark.sql.types import DateType, LongType
 
 from tripdepot.functions.times import day_of
-from tripdepot.operators.joins import join_groups
-from tripdepot.operators.numbering import number_rows
-from tripdepot.operators.versions import current_versions, current_versions_in, without_id
+from tripdepot.operators.versions import (
+    current_versions,
+    current_versions_in,
+    made_on,
+    without_id,
+)
 from tripdepot.periods import Period
-from tripdepot.schema import EXTERNAL_ID, FARE, FEED, PICKUP, TOTAL, struct
-from tripdepot.scratch import checkpoint
+from tripdepot.schema import FARE, FEED, TOTAL, struct
 from tripdepot.sources.crm_table import BLOCK_SIZE, CrmTable
 from tripdepot.sources.run_log import RUN, RunLog
-from tripdepot.sources.table import Layout, Table
 from tripdepot.threads import side_by_side
 
 DAILY_RUN = struct(
@@ -29,12 +30,6 @@ DAILY_RUN = struct(
     crm_records=LongType(),
     sum_fare=TOTAL,
 )
-REQUESTED_TRIP = struct(*FEED, backfill_id=LongType())
-BATCHED_TRIP = struct(*FEED, batch_no=LongType(), batch_position=IntegerType())
-
-BATCH_SIZE = 2000
-# A folder per batch would mean millions of tiny files. Batches are sorted within their folder.
-_BATCHES_PER_FOLDER = 1000
 
 
 class CrmSync:
@@ -88,11 +83,15 @@ class CrmSync:
             self.daily_runs.record(day.isoformat(), totals)
         return self.daily_runs.create().rows(day.isoformat() for day in period.days())
 
+    def unused_paths(self) -> list[str]:
+        """The folders that none of the tables needs any more."""
+        tables = (self.table, self.extracts, self.without_id, self.daily_runs)
+        return [path for table in tables for path in table.unused_paths()]
+
     def _extract_days(self, feed: DataFrame, days: list[date]) -> None:
         """Write the extracts of several days together, so the feed is not scanned for each."""
         runs = [day.isoformat() for day in days]
-        day = day_of("changed_at")
-        changes = feed.where(day.isin(days)).withColumn(RUN, day.cast("string"))
+        changes = made_on(feed, days).withColumn(RUN, day_of("changed_at").cast("string"))
         side_by_side(
             self.spark,
             lambda: self.without_id.create().replace(runs, without_id(changes)),
@@ -102,69 +101,3 @@ class CrmSync:
     def _upsert(self, run: str) -> DataFrame:
         self.table.create().upsert(self.extracts.rows([run]), run)
         return self.table.records_after(run)
-
-
-def serve_backfill_requests(
-    requests: DataFrame, feed: DataFrame, records: DataFrame, extract_path: str
-) -> DataFrame:
-    """Write one extract for many overlapping date ranges, and account for it per request.
-
-    A trip is sent for the lowest ``backfill_id`` that covers it. Ranges are matched with days,
-    not with trips, so overlapping requests do not multiply the trips.
-
-    Returns:
-        Per request: ``is_valid``, the trips it covers (``trip_count``), those sent for it
-        (``sent_count``), and those of them that are not among ``records`` (``new_count``).
-    """
-    requests = requests.withColumn("is_valid", F.expr("(start_date < end_date) IS TRUE"))
-    trips = checkpoint(current_versions(feed)).withColumn("day", day_of(PICKUP))
-    days = trips.groupBy("day").agg(F.count("*").alias("trips")).withColumn("year", F.year("day"))
-    years = F.explode(F.sequence(F.year("start_date"), F.year("end_date")))
-    covered = checkpoint(
-        days.join(requests.where("is_valid").withColumn("year", years), "year")
-        .where("day >= start_date AND day < end_date")
-        .select("backfill_id", "day", "trips")
-    )
-
-    owners = covered.groupBy("day", "trips").agg(F.min("backfill_id").alias("backfill_id"))
-    extract = Table(feed.sparkSession, extract_path, REQUESTED_TRIP).create()
-    extract.overwrite(join_groups(trips, owners, ["day"], size="trips"))
-
-    known = records.selectExpr(EXTERNAL_ID, "true AS is_known")
-    sent = extract.read().join(known, EXTERNAL_ID, "left")
-    return (
-        requests.select("backfill_id", "is_valid")
-        .unionByName(covered.drop("day"), allowMissingColumns=True)
-        .unionByName(sent.selectExpr("backfill_id", "is_known IS NULL AS is_new"), True)
-        .groupBy("backfill_id")
-        .agg(
-            F.expr("bool_or(is_valid) AS is_valid"),
-            F.expr("coalesce(sum(trips), 0) AS trip_count"),
-            F.expr("count(is_new) AS sent_count"),
-            F.expr("count_if(is_new) AS new_count"),
-        )
-    )
-
-
-class UploadBatches(Table):
-    """Current trips in numbered batches, so that a stopped bulk upload can resume by batch."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        layout = Layout(part=f"batch_no DIV {_BATCHES_PER_FOLDER}", order=(EXTERNAL_ID,))
-        super().__init__(spark, path, BATCHED_TRIP, layout)
-
-    def fill(self, feed: DataFrame, batch_size: int = BATCH_SIZE) -> None:
-        """Batch the current versions in order of id. Batches and positions count from 1."""
-        if batch_size < 1:
-            raise ValueError(f"A batch holds at least one record, not {batch_size}.")
-        numbered = number_rows(current_versions(feed), EXTERNAL_ID, "place")
-        self.create().overwrite(
-            numbered.selectExpr(
-                "*",
-                f"place DIV {batch_size:d} + 1 AS batch_no",
-                f"CAST(place % {batch_size:d} + 1 AS INT) AS batch_position",
-            )
-        )
-
-    def batch(self, number: int) -> DataFrame:
-        return self.read([str(number // _BATCHES_PER_FOLDER)]).where(F.col("batch_no") == number)

@@ -8,7 +8,8 @@ from tripdepot.operators.duplicates import duplicate_records
 from tripdepot.operators.uploads import daily_health, error_summary, retry_extract
 from tripdepot.operators.versions import reconcile, version_history
 from tripdepot.periods import Period
-from tripdepot.plans.crm_sync import BATCH_SIZE, CrmSync, UploadBatches, serve_backfill_requests
+from tripdepot.plans.crm_extracts import BATCH_SIZE, UploadBatches, serve_backfill_requests
+from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.queries.inputs import crm_records, stocked_crm, trip_feed
 from tripdepot.schema import EXTERNAL_ID
 from tripdepot.scratch import new_folder

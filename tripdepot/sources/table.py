@@ -164,7 +164,8 @@ class Table:
 
         They were replaced or never published. A retention job may remove them between writes.
         """
-        newest = self.version().number
+        if (newest := self._newest()) is None:
+            return []
         versions = range(newest if since is None else since, newest + 1)
         used = {folder for number in versions for folder in self.version(number).folders}
         unused = []

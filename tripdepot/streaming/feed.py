@@ -95,8 +95,8 @@ def keep_rollup_corrected(
 
 def _days_changed(trips: CrmTable, versions: DataFrame) -> set[date]:
     """The days that trips would leave or join if ``versions`` were upserted."""
-    held = packed(trips.read(trips.count_by_part(versions)), "old")
-    pairs = packed(versions, "new").join(held, EXTERNAL_ID, "left")
+    held = trips.read(trips.count_by_part(versions)).join(versions, EXTERNAL_ID, "semi")
+    pairs = packed(versions, "new").join(packed(held, "old"), EXTERNAL_ID, "left")
     changes = pairs.where(supersedes("new", "old"))
     pickups = changes.select(F.explode(F.array(f"old.{PICKUP}", f"new.{PICKUP}")).alias(PICKUP))
     return distinct_days(pickups, PICKUP)
