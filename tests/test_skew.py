@@ -3,11 +3,12 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.builders import bag
+from tests.builders import bag, frame, trip
 from tests.plans import largest_share, plan_of
 from tripdepot.operators import joins
 from tripdepot.operators.joins import full_join_few, join_groups
 from tripdepot.operators.numbering import number_rows
+from tripdepot.plans.transfer import dump_days
 
 
 @pytest.fixture(autouse=True)
@@ -31,6 +32,15 @@ def test_rows_meet_their_group_and_stay_spread(spark, monkeypatch, hot_key, broa
     assert ("BroadcastExchange" in plan_of(joined)) == bool(broadcast_bytes or hot_key != "id")
 
 
+def test_a_day_with_a_third_of_all_trips_is_dumped_by_many_tasks(spark, tmp_path):
+    days = [1 if number % 3 == 0 else 2 + number % 29 for number in range(900)]
+    trips = [trip(f"2022-01-{day:02d} 10:00", fare=number) for number, day in enumerate(days)]
+    dump = dump_days(frame(spark, trips), tmp_path)
+    assert len(dump.read(["2022-01-01"]).inputFiles()) > 4
+    assert len(dump.read(["2022-01-02"]).inputFiles()) == 1
+    assert dump.read().count() == len(trips)
+
+
 def test_the_broadcast_full_join_equals_the_shuffled_one(spark):
     rows = spark.range(0, 10).selectExpr("id", "id * 2 AS double")
     few = spark.range(8, 12).selectExpr("id", "id * 3 AS triple")

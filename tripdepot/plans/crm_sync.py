@@ -39,9 +39,9 @@ class CrmSync:
         self.spark = spark
         self.root = root
         self.table = CrmTable(spark, f"{root}/crm_trips", block_size=block_size)
-        self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED, rebalance=False)
+        self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED, gather=False)
         self.without_id = RunLog(spark, f"{root}/crm_rows_without_id", FEED)
-        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN, rebalance=False)
+        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN, gather=False)
 
     def sync_all(self, feed: DataFrame, run: str = "whole-feed") -> DataFrame:
         """Upsert every trip's current version. Returns the records with their ``sync_action``."""

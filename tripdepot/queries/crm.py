@@ -19,12 +19,18 @@ RUN_DAY = date(2023, 3, 15)
 
 
 def crm_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CRM table after merging the whole feed into it."""
+    """The CRM table after merging the whole feed into it.
+
+    A trip's current version overwrites its record, hand edits included. Staff notes stay.
+    """
     return stocked_crm(spark, data_dir).sync_all(trip_feed(spark, data_dir))
 
 
 def crm_daily_sync(spark: SparkSession, data_dir: str, day: date = RUN_DAY) -> DataFrame:
-    """The CRM table after upserting one day's new and corrected trips."""
+    """The CRM table after upserting one day's new and corrected trips.
+
+    The day is that on which a version was made, so corrections to old trips are sent too.
+    """
     return stocked_crm(spark, data_dir).sync_day(trip_feed(spark, data_dir), day)
 
 
@@ -34,7 +40,10 @@ def crm_backfill_range(
     start: date = date(2023, 1, 10),
     end: date = date(2023, 2, 10),
 ) -> DataFrame:
-    """The CRM table after sending the trips picked up from ``start`` up to ``end`` again."""
+    """The CRM table after sending the trips picked up from ``start`` up to ``end`` again.
+
+    This repairs the CRM after failed uploads. It can be repeated or split without harm.
+    """
     period = Period(start, end)
     return stocked_crm(spark, data_dir).backfill(trip_feed(spark, data_dir), period)
 
@@ -53,7 +62,10 @@ def crm_catch_up_runs(
 
 
 def crm_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write one extract for all backfill requests, and account for it per request."""
+    """Write one extract for all backfill requests, and account for it per request.
+
+    Teams ask for overlapping ranges, yet each trip is uploaded only once.
+    """
     return serve_backfill_requests(
         read_input(spark, data_dir, "backfill_requests"),
         trip_feed(spark, data_dir),
@@ -63,7 +75,10 @@ def crm_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_bulk_batches(spark: SparkSession, data_dir: str, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """Store the current trips in upload batches, and return each trip's place in them."""
+    """Store the current trips in upload batches, and return each trip's place in them.
+
+    Bulk uploads take a limited number of records, and one that stops can resume at its batch.
+    """
     batches = UploadBatches(spark, new_folder(spark))
     batches.fill(trip_feed(spark, data_dir), batch_size)
     return batches.read().select(EXTERNAL_ID, "change_id", "batch_no", "batch_position")
@@ -80,7 +95,10 @@ def crm_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crm_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The CRM records that repeat another's trip, each with the record to keep."""
+    """The CRM records that repeat another's trip, each with the record to keep.
+
+    An upsert cannot prevent these, since records typed in by hand get ids of their own.
+    """
     return duplicate_records(crm_records(spark, data_dir))
 
 

@@ -59,14 +59,21 @@ def approx_distinct_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_forecast(
     spark: SparkSession, data_dir: str, history: Period = HISTORY, horizon: Period = NEXT_MONTH
 ) -> DataFrame:
-    """Expected and actual trips per location on each day of ``horizon``."""
+    """Expected and actual trips per location on each day of ``horizon``.
+
+    A location far below its expectation suggests that the load lost some of its trips.
+    """
     return forecast_volume(loaded_trips(spark, data_dir), history, horizon)
 
 
 def fare_plausibility_model(
     spark: SparkSession, data_dir: str, new_from: date = NEXT_MONTH.start
 ) -> DataFrame:
-    """The trips from ``new_from`` on, each with the fare that earlier trips lead one to expect."""
+    """The trips from ``new_from`` on, each with the fare that earlier trips lead one to expect.
+
+    A fare far from it deserves a look before it sets a maximum in the rollup. Trips whose meter
+    cannot be believed are left out.
+    """
     trips = loaded_trips(spark, data_dir)
     is_new = day_of(PICKUP) >= new_from
     return score_fares(trips.where(~is_new), trips.where(is_new)).select(

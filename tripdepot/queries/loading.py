@@ -48,7 +48,11 @@ def _month_folder(
 def batch_etl_run(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS, mode: Mode = Mode.SKIP
 ) -> DataFrame:
-    """Run the whole job on a folder of monthly files, and return the stored daily rollup."""
+    """Run the whole job on a folder of monthly files, and return the stored daily rollup.
+
+    This is the scheduled entry point. Besides the rollup it leaves the loaded months, an audit row
+    for each, and a page of long trips.
+    """
     with working_folder(spark) as parent:
         warehouse, folder = side_by_side(
             spark,
@@ -62,7 +66,11 @@ def batch_etl_run(
 def replace_etl_run(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
 ) -> DataFrame:
-    """Run the whole job in Replace mode, and return the rollup it has brought up to date."""
+    """Run the whole job in Replace mode, and return the rollup it has brought up to date.
+
+    Use it after the publisher has corrected files. The days of both the old and the new rows are
+    rolled up again.
+    """
     warehouse = stocked_warehouse(spark, data_dir, with_rollup=True)
     run_etl(warehouse, landed_files(spark, data_dir), *years, Mode.REPLACE)
     return warehouse.rollup.read()
@@ -79,7 +87,11 @@ def first_load(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEAR
 def load_months_skip(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
 ) -> DataFrame:
-    """The trip table after adding the months that it did not hold yet."""
+    """The trip table after adding the months that it did not hold yet.
+
+    A month that is loaded stays as it is even if its file has changed, so this is cheap to run
+    often.
+    """
     trips = stocked_warehouse(spark, data_dir).trips
     load_months(trips, landed_files(spark, data_dir), months_of(*years), Mode.SKIP)
     return trips.read()
@@ -88,7 +100,10 @@ def load_months_skip(
 def load_months_replace(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
 ) -> DataFrame:
-    """The trip table after swapping each month for its current file."""
+    """The trip table after swapping each month for its current file.
+
+    An empty file empties its month. A missing or bad one leaves the old rows in place.
+    """
     trips = stocked_warehouse(spark, data_dir).trips
     load_months(trips, landed_files(spark, data_dir), months_of(*years), Mode.REPLACE)
     return trips.read()
@@ -106,7 +121,10 @@ def load_changed_months(
 def trip_changes_after_replace(
     spark: SparkSession, data_dir: str, month: Month = Month(2022, 5)
 ) -> DataFrame:
-    """Replace one month, and return the trips that came or went, under their stable ids."""
+    """Replace one month, and return the trips that came or went, under their stable ids.
+
+    A system that holds copies can apply just these instead of taking the whole month again.
+    """
     trips = stocked_warehouse(spark, data_dir).trips
     before = trips.version()
     load_months(trips, landed_files(spark, data_dir), [month], Mode.REPLACE)
@@ -121,7 +139,10 @@ def load_then_long_trips(
 
 
 def load_audit(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS) -> DataFrame:
-    """Add the new months, and return the audit row of each month, less its durations."""
+    """Add the new months, and return the audit row of each month, less its durations.
+
+    The audit table answers, long after the logs are gone, why a month is or is not in the table.
+    """
     warehouse = stocked_warehouse(spark, data_dir)
     outcomes = load_months(warehouse.trips, landed_files(spark, data_dir), months_of(*years))
     run = record_audit(warehouse, outcomes)
@@ -131,7 +152,11 @@ def load_audit(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEAR
 
 
 def run_load_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the submitted load forms in turn, and return each month's outcome per request."""
+    """Run the submitted load forms in turn, and return each month's outcome per request.
+
+    A form with wrong years gives one 'invalid' row and changes nothing. Each valid one sees the
+    table as the earlier ones left it.
+    """
     return serve_load_requests(
         stocked_warehouse(spark, data_dir),
         landed_files(spark, data_dir),
@@ -148,7 +173,10 @@ def month_load_plan(
 
 
 def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load good rows and quarantine bad ones, and count both tables per file and outcome."""
+    """Load good rows and quarantine bad ones, and count both tables per file and outcome.
+
+    This is the way to get a month in when a handful of rows would otherwise keep it out.
+    """
     folder = new_folder(spark)
     trips = TripTable(spark, f"{folder}/trips", struct(*TAGGED_TRIP, source_file=StringType()))
     rows = source_rows(spark, data_dir)
@@ -168,7 +196,11 @@ def backfill_table_range(
     start: date = date(2022, 1, 10),
     end: date = date(2022, 2, 10),
 ) -> DataFrame:
-    """The trip table after reloading the pickups from ``start`` up to ``end`` from all files."""
+    """The trip table after reloading the pickups from ``start`` up to ``end`` from all files.
+
+    It goes by pickup time, so it also catches strays in other months' files. Bad source rows are
+    left out singly and logged.
+    """
     period = Period(start, end)
     trips = stocked_warehouse(spark, data_dir).trips
     backfill_period(trips, source_rows(spark, data_dir), period)
@@ -176,7 +208,10 @@ def backfill_table_range(
 
 
 def union_drifted_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current and archived files together in the trip table's columns, with no row refused."""
+    """Current and archived files together in the trip table's columns, with no row refused.
+
+    Values that do not fit become null. Archived rows keep the tag that their file brings along.
+    """
     current = _read_layout(spark, data_dir, "monthly_trips").where(is_month_file(SOURCE_FILE))
     return conform(current).unionByName(conform(_read_layout(spark, data_dir, "archive_trips")))
 

@@ -33,12 +33,18 @@ _THRESHOLD = "CAST(threshold AS DOUBLE) AS threshold"
 
 
 def long_trips(spark: SparkSession, data_dir: str, fraction: Fraction = LONG_FRACTION) -> DataFrame:
-    """All trips at or above a percentile of the distance travelled."""
+    """All trips at or above a percentile of the distance travelled.
+
+    The percentile is exact and interpolated. Ties stay, so there may be more than its share.
+    """
     return at_or_above(loaded_trips(spark, data_dir), DISTANCE, fraction)
 
 
 def long_trips_preview(spark: SparkSession, data_dir: str, count: int = REPORT_ROWS) -> DataFrame:
-    """Any ``count`` of the long trips."""
+    """Any ``count`` of the long trips.
+
+    It is meant for a quick look, so which ones come back may differ between runs.
+    """
     return any_long_trips(loaded_trips(spark, data_dir), count=count)
 
 
@@ -50,7 +56,10 @@ def longest_trips_top(spark: SparkSession, data_dir: str, count: int = REPORT_RO
 def long_trips_by_location(
     spark: SparkSession, data_dir: str, fraction: Fraction = LONG_FRACTION
 ) -> DataFrame:
-    """The trips that are long for their own pickup location, with its threshold."""
+    """The trips that are long for their own pickup location, with its threshold.
+
+    One threshold for all would mostly pick trips from outlying locations such as airports.
+    """
     trips = loaded_trips(spark, data_dir)
     long = at_or_above_in_group(trips, DISTANCE, fraction, [LOCATION])
     return long.selectExpr(*trips.columns, _THRESHOLD)
@@ -68,7 +77,10 @@ def distance_percentile(
 def percentile_profile(
     spark: SparkSession, data_dir: str, measures: Sequence[str] = PROFILE_MEASURES
 ) -> DataFrame:
-    """The extremes, quartiles and upper percentiles of several measures."""
+    """The extremes, quartiles and upper percentiles of several measures.
+
+    It shows how the values are spread before a threshold is chosen.
+    """
     profile = column_percentiles(loaded_trips(spark, data_dir), measures, PROFILE_FRACTIONS)
     return profile.selectExpr("measure", _FRACTION, "value_count", _THRESHOLD)
 
@@ -103,5 +115,8 @@ def percentile_by_load(
 def distance_outlier_trim(
     spark: SparkSession, data_dir: str, fraction: Fraction = LONG_FRACTION
 ) -> DataFrame:
-    """Each location's long-trip threshold once its absurd distances are stripped."""
+    """Each location's long-trip threshold once its absurd distances are stripped.
+
+    Faulty meters report thousands of miles, which would drag the threshold up.
+    """
     return trim_outliers(loaded_trips(spark, data_dir), DISTANCE, LOCATION, fraction)

@@ -36,17 +36,26 @@ def republished_month_diff(
 
 
 def tag_month_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per file, the trips dated in other months than its own."""
+    """Per file, the trips dated in other months than its own.
+
+    These are the other months whose figures change if that file is replaced or deleted.
+    """
     return stray_months(loaded_trips(spark, data_dir))
 
 
 def coverage_gaps(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS) -> DataFrame:
-    """The date ranges that the trip table lacks."""
+    """The date ranges that the trip table lacks.
+
+    A stray from another month's file does not make a day count as loaded.
+    """
     return uncovered_ranges(loaded_trips(spark, data_dir), Period.of_years(*years))
 
 
 def daily_volume_alerts(
     spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
 ) -> DataFrame:
-    """Each day's trip count, marked where it is far off that weekday's recent counts."""
+    """Each day's trip count, marked where it is far off that weekday's recent counts.
+
+    'low' points to lost data and 'high' to a double load.
+    """
     return volume_alerts(loaded_trips(spark, data_dir), Period.of_years(*years))

@@ -24,7 +24,11 @@ from tripdepot.schema import DISTANCE, TAG
 
 
 def daily_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the daily rollup of the trip table, and return the stored rows."""
+    """Store the daily rollup of the trip table, and return the stored rows.
+
+    Each row has one location's and day's total and highest passenger count, and its total, highest
+    and lowest fare.
+    """
     return empty_warehouse(spark).rollup.create_from(loaded_trips(spark, data_dir)).read()
 
 
@@ -43,14 +47,20 @@ def long_trip_rollup(
 def rollup_other_widths(
     spark: SparkSession, data_dir: str, widths: Sequence[str] = ("hour", "week", "month")
 ) -> DataFrame:
-    """The rollup in buckets of several widths."""
+    """The rollup in buckets of several widths.
+
+    Weeks start on Monday.
+    """
     return roll_up_widths(loaded_trips(spark, data_dir), widths)
 
 
 def rollup_refresh_after_append(
     spark: SparkSession, data_dir: str, month: Month = Month(2023, 2)
 ) -> DataFrame:
-    """The stored rollup after one month's file has been appended and its days refreshed."""
+    """The stored rollup after one month's file has been appended and its days refreshed.
+
+    The file's late trips are added to days that were rolled up before.
+    """
     warehouse = stocked_warehouse(spark, data_dir, with_rollup=True)
     append_files(warehouse.trips, conform_checked(month_rows(spark, data_dir, month)))
     warehouse.rollup.refresh(warehouse.trips)
@@ -60,7 +70,10 @@ def rollup_refresh_after_append(
 def rollup_refresh_after_delete(
     spark: SparkSession, data_dir: str, tag: str = "22-08"
 ) -> DataFrame:
-    """The stored rollup after one tag has been deleted and its days refreshed."""
+    """The stored rollup after one tag has been deleted and its days refreshed.
+
+    Maxima and minima set by deleted trips are taken back, and emptied days disappear.
+    """
     warehouse = stocked_warehouse(spark, data_dir, with_rollup=True)
     warehouse.trips.delete([tag])
     warehouse.rollup.refresh(warehouse.trips)
@@ -77,7 +90,10 @@ def live_rollup(spark: SparkSession, data_dir: str, years: tuple[int, int] = YEA
 def rollup_changes_after_replace(
     spark: SparkSession, data_dir: str, month: Month = Month(2022, 5)
 ) -> DataFrame:
-    """The rollup rows that replacing one month by its current file adds, changes or removes."""
+    """The rollup rows that replacing one month by its current file adds, changes or removes.
+
+    Only these need passing on to those who keep a copy. A file that is refused changes nothing.
+    """
     trips = loaded_trips(spark, data_dir)
     incoming = conform_checked(month_rows(spark, data_dir, month))
     is_accepted = F.lit(all(check.passed for check in check_files(incoming).values()))

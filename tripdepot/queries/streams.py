@@ -67,7 +67,10 @@ def stream_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_closed_days(
     spark: SparkSession, data_dir: str, faulty_from: date = FAULTY_FROM
 ) -> DataFrame:
-    """The final figures of the days that the stream has left two days behind."""
+    """The final figures of the days that the stream has left two days behind.
+
+    This suits readers who cannot take corrections. Trips that come too late are kept apart.
+    """
     replay = Replay.by_file(loaded_trips(spark, data_dir), TAGGED_TRIP, TAG)
     days = ClosedDays(spark, new_folder(spark), faulty_from)
     replay.play(days.follow(replay.stream(), replay.progress))

@@ -25,7 +25,10 @@ GROUP BY week
 
 
 def time_partitioned_rewrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the trips by pickup month, and describe each partition of the written table."""
+    """Store the trips by pickup month, and describe each partition of the written table.
+
+    Unlike in the trip table, strays lie with their own month, so a time range opens nothing else.
+    """
     table = store_by_pickup_month(loaded_trips(spark, data_dir), new_folder(spark))
     return month_ledger(table.read())
 
@@ -39,7 +42,10 @@ def distance_ordered_read(
 
 
 def delete_by_tag(spark: SparkSession, data_dir: str, tag: str = "22-07") -> DataFrame:
-    """The trip table after deleting all that one file brought into it."""
+    """The trip table after deleting all that one file brought into it.
+
+    The month then counts as not loaded, so the next Skip load fetches it again.
+    """
     trips = stocked_warehouse(spark, data_dir).trips
     trips.delete([tag])
     return trips.read()
@@ -53,18 +59,27 @@ def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip once, with the first tag it came under and its number of copies."""
+    """Each trip once, with the first tag it came under and its number of copies.
+
+    Trips have no id, so rows are the same trip if all 19 values agree.
+    """
     return count_copies(loaded_trips(spark, data_dir))
 
 
 def assign_external_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trip once, under an id that a reload gives it again."""
+    """Each trip once, under an id that a reload gives it again.
+
+    With it, sending a trip a second time updates its record instead of adding another.
+    """
     return with_stable_ids(loaded_trips(spark, data_dir))
 
 
 def sql_over_trips(
     spark: SparkSession, data_dir: str, statement: str = WEEKLY_TAKINGS
 ) -> DataFrame:
-    """Run a SQL statement against the trips or their daily rollup."""
+    """Run a SQL statement against the trips or their daily rollup.
+
+    See :func:`~tripdepot.plans.adhoc.run_sql` for the names that it can use.
+    """
     trips = loaded_trips(spark, data_dir)
     return run_sql(statement, trips, roll_up(trips))

@@ -1,6 +1,6 @@
 """The CRM's trip records, one per external id, and the upsert that maintains them."""
 
-from collections.abc import Collection
+from collections.abc import Mapping
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,7 +36,7 @@ class CrmTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, by_month: bool = False, block_size: int = BLOCK_SIZE
     ) -> None:
-        part = f"string(pmod({EXTERNAL_ID} DIV {block_size:d}, {PART_COUNT}))"
+        part = f"pmod({EXTERNAL_ID} DIV {block_size:d}, {PART_COUNT})"
         super().__init__(spark, path, STORED_RECORD, Layout(part, PICKUP if by_month else None))
 
     def start_from(self, records: DataFrame) -> Self:
@@ -58,10 +58,6 @@ class CrmTable(Table):
         )
         return self.read().select(*CRM_RECORD.names, action.alias("sync_action"))
 
-    def count_by_part(self, versions: DataFrame) -> dict[str, int]:
-        """How many of ``versions`` belong to each part that gets any."""
-        return dict(versions.groupBy(F.expr(self.layout.part)).count().collect())
-
     def upsert(
         self,
         versions: DataFrame,
@@ -85,5 +81,5 @@ class CrmTable(Table):
         rows = merged if are_few else self._grouped(merged, counts)
         return self.swap(stored, stored.folders_of(counts), rows, notes)
 
-    def _grouped(self, rows: DataFrame, parts: Collection[str]) -> DataFrame:
-        return rows if len(parts) <= PARTS_PER_TASK else self.rebalanced(rows)
+    def _grouped(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        return rows if len(counts) <= PARTS_PER_TASK else self.rebalanced(rows, counts)

@@ -16,18 +16,17 @@ class RunLog(Table):
     """Rows filed under the name of a run. Repeating a run replaces its rows, never doubles them.
 
     Such rows are mostly a few from each of many tasks, so they are gathered before the write.
-    Turn ``rebalance`` off for rows that have just come out of a shuffle.
+    Turn ``gather`` off for rows that have just come out of a shuffle.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: StructType, rebalance: bool = True
+        self, spark: SparkSession, path: str, schema: StructType, gather: bool = True
     ) -> None:
-        layout = Layout(part=RUN, rebalance=rebalance)
-        super().__init__(spark, path, struct(*schema, run=StringType()), layout)
+        super().__init__(spark, path, struct(*schema, run=StringType()), Layout(part=RUN))
+        self.gather = gather
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """A write covers one run or a few, so its rows need evening out but no grouping."""
-        return rows.hint("rebalance")
+    def stage(self, rows: DataFrame) -> list[str]:
+        return super().stage(rows.hint("rebalance") if self.gather else rows)
 
     def record(self, run: str, rows: DataFrame) -> None:
         """File ``rows`` under ``run``."""

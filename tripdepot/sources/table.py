@@ -35,6 +35,8 @@ Parts = Iterable[str | None] | None
 Notes = Mapping[str, Any]
 
 SMALL_FILE_BYTES = 16 << 20
+# A part with more than this share of a write's rows is cut into this many pieces.
+HOT_SHARE, SALTS = 0.05, 64
 # What Spark calls the folder of a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -224,9 +226,22 @@ class Table:
         self._publish(version)
         return version
 
-    def rebalanced(self, rows: DataFrame) -> DataFrame:
-        """``rows`` shuffled together by folder. A large folder's rows go to many tasks."""
+    def count_by_part(self, rows: DataFrame) -> dict[str, int]:
+        """How many of ``rows`` belong to each part that gets any."""
+        return dict(rows.groupBy(F.expr(self.layout.part).cast("string")).count().collect())
+
+    def rebalanced(self, rows: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
+        """``rows`` shuffled together by folder.
+
+        Adaptive execution splits a folder that is too large for one task. Given ``counts`` from
+        :meth:`count_by_part`, parts with a large share of the rows are salted as well.
+        """
         keys = self.layout.partition_columns()
+        if counts:
+            limit = sum(counts.values()) * HOT_SHARE
+            hot = [folder_name(part) for part, count in counts.items() if count > limit]
+            salt = F.pmod(F.xxhash64(*rows.columns), SALTS)
+            keys["salt"] = F.when(keys["part"].isin(hot), salt)
         return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
 
     def stage(self, rows: DataFrame) -> list[str]:
