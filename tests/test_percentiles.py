@@ -116,8 +116,7 @@ def trimmed(values: list, max_passes: int) -> tuple:
     return passes, len(kept), len(values) - len(kept), max(kept), threshold
 
 
-@pytest.mark.parametrize("task_values", [10_000, 10, 0], ids=["in tasks", "mixed", "distributed"])
-def test_outliers_are_trimmed_alike_however_the_work_is_split(spark, task_values):
+def test_outliers_are_trimmed_pass_by_pass_up_to_the_limit(spark):
     rows = [(None, Decimal(3**power)) for power in range(30)]
     rows += [(1, Decimal(value)) for value in (1, 2, 3, 4, 10)]
     rows += [(2, Decimal(value)) for value in ("-9", "-8", "-7", "-6", "0.01")]
@@ -127,7 +126,7 @@ def test_outliers_are_trimmed_alike_however_the_work_is_split(spark, task_values
         if value is not None:
             groups[key].append(value)
     values = from_rows(spark, rows, "key int, x decimal(18,2)")
-    found = trim_outliers(values, "x", "key", 0.9, max_passes=3, task_values=task_values).collect()
+    found = trim_outliers(values, "x", "key", 0.9, max_passes=3).collect()
     assert {row.key: row[1:] for row in found} == {key: trimmed(groups[key], 3) for key in groups}
 
 

@@ -1,9 +1,13 @@
 """What a trip should cost, so that implausible fares stand out.
 
 Each tariff gets a base fare plus rates per mile and per minute, fitted by least absolute
-deviations, which the absurd fares in the history do not bend. One scan counts the trips into a
-fixed grid of tariff, distance, duration and fare. The fit then needs only the cells' means: some
-thousands of rows, and under a quarter of a million for any amount of data.
+deviations, which the absurd fares in the history do not bend. A tariff's rates are drawn towards
+those of all trips, and these towards a flat fare, so the same fit serves for few trips and for
+many.
+
+One scan counts the trips into a fixed grid of tariff, distance, duration and fare. The fit then
+needs only the cells' means: some thousands of rows, and under a quarter of a million for any amount
+of data.
 """
 
 from collections.abc import Mapping
@@ -22,9 +26,10 @@ from tripdepot.schema import DISTANCE, DROPOFF, FARE, PICKUP
 METERED = 1
 SPECIAL_TARIFFS = (2, 3, 4, 5, 6)
 
-# With fewer trips than this, rates of a tariff's own would be mostly noise.
-MIN_TRIPS_FOR_RATES = 50
-_REWEIGHTINGS = 30
+# Every fit also sees these trips, in miles and minutes, priced at the rates it is drawn towards.
+_PRIOR_TRIPS = pd.DataFrame({"miles": [1, 2, 6, 15], "minutes": [5, 25, 12, 45], "trips": 1})
+# In each step, errors below the floor weigh alike. It falls to far less than a cent.
+_ERROR_FLOORS = np.geomspace(1, 1e-4, 100)
 
 
 class Rates(NamedTuple):
@@ -50,7 +55,7 @@ def usable_trips(trips: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class FareModel:
-    """Rates per tariff. ``usual``, those of the commonest tariff, serves for any other."""
+    """Rates per tariff. ``usual``, those of all trips together, serves for any other."""
 
     usual: Rates
     by_tariff: Mapping[int, Rates]
@@ -61,13 +66,11 @@ class FareModel:
         cells = _grid(usable_trips(trips))
         if cells.empty:
             return None
-        tariffs = cells.groupby("tariff")
-        commonest = tariffs.get_group(tariffs["trips"].sum().idxmax())
-        usual = _best_rates(commonest, _median_fare(cells))
-        return cls(usual, {int(tariff): _best_rates(own, usual) for tariff, own in tariffs})
+        usual, tariffs = _least_deviations(cells, _median_fare(cells)), cells.groupby("tariff")
+        return cls(usual, {int(tariff): _least_deviations(own, usual) for tariff, own in tariffs})
 
     def predicted_fare(self) -> Column:
-        """The expected fare of a trip, from its times, distance and rate code."""
+        """The expected fare of a trip in whole cents, from its times, distance and rate code."""
 
         def fare(rates: Rates) -> Column:
             miles = F.col(DISTANCE).cast("double")
@@ -76,7 +79,7 @@ class FareModel:
         predicted = fare(self.usual)
         for tariff, rates in self.by_tariff.items():
             predicted = F.when(_tariff() == tariff, fare(rates)).otherwise(predicted)
-        return F.greatest(predicted, F.lit(0.0))
+        return F.round(F.greatest(predicted, F.lit(0.0)), 2)
 
 
 def score_fares(history: DataFrame, trips: DataFrame) -> DataFrame:
@@ -110,28 +113,17 @@ def _errors(cells: pd.DataFrame, rates: Rates) -> np.ndarray:
     return np.abs(cells["fare"].to_numpy() - _features(cells) @ np.array(rates))
 
 
-def _best_rates(cells: pd.DataFrame, best: Rates) -> Rates:
-    """``best``, unless a flat fare or fitted rates come closer for most of the trips."""
-    trips = cells["trips"].to_numpy()
-    candidates = [_median_fare(cells)]
-    if trips.sum() >= MIN_TRIPS_FOR_RATES:
-        candidates.append(_least_deviations(cells))
-    for rates in candidates:
-        if trips[_errors(cells, rates) < _errors(cells, best)].sum() > trips.sum() / 2:
-            best = rates
-    return best
-
-
 def _median_fare(cells: pd.DataFrame) -> Rates:
     fares, trips = cells["fare"].to_numpy(), cells["trips"].to_numpy()
     return Rates(float(np.quantile(fares, 0.5, weights=trips, method="inverted_cdf")))
 
 
-def _least_deviations(cells: pd.DataFrame) -> Rates:
+def _least_deviations(cells: pd.DataFrame, prior: Rates) -> Rates:
     """Iteratively reweighted least squares, starting from the median fare."""
+    cells = pd.concat([cells, _PRIOR_TRIPS.assign(fare=_features(_PRIOR_TRIPS) @ np.array(prior))])
     features, fares, trips = _features(cells), cells["fare"].to_numpy(), cells["trips"].to_numpy()
     rates = _median_fare(cells)
-    for _ in range(_REWEIGHTINGS):
-        scale = np.sqrt(trips / np.maximum(_errors(cells, rates), 0.25))
+    for floor in _ERROR_FLOORS:
+        scale = np.sqrt(trips / np.maximum(_errors(cells, rates), floor))
         rates = Rates(*np.linalg.lstsq(features * scale[:, None], fares * scale)[0].tolist())
     return rates

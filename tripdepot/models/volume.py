@@ -1,8 +1,8 @@
 """How many trips to expect per pickup location and day.
 
 The expectation is the location's usual daily count, times a factor for the weekday and one for the
-month of the year. History holds months that were lost or loaded twice, so the model first picks
-out the days that look soundly loaded, and learns from those alone.
+month of the year. History holds months that were lost or loaded twice, so every day is weighted by
+how soundly loaded it looks.
 
 Trips are reduced to counts per location and day in one scan. Only the fleet's daily totals, one
 number per day of history, are collected.
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tripdepot.frames import from_rows
-from tripdepot.functions.times import day_of, on_days
+from tripdepot.functions.times import day_of
 from tripdepot.periods import Period
 from tripdepot.schema import LOCATION, PICKUP
 from tripdepot.scratch import checkpoint
@@ -42,13 +42,14 @@ def forecast_volume(trips: DataFrame, history: Period, horizon: Period) -> DataF
 
 
 def _predict(counts: DataFrame, history: Period, horizon: Period) -> DataFrame:
-    fleet = _sound_days(_fleet_totals(counts, history))
+    fleet = _fleet_totals(counts, history)
+    weights = _day_weights(fleet)
     ahead = pd.DatetimeIndex(horizon.days())
-    factors = _calendar_factors(fleet, fleet.index.union(ahead))
+    factors = _calendar_factors(fleet, weights, fleet.index.union(ahead))
     days = [(day.date(), day.weekday(), float(factors[day])) for day in ahead]
     calendar = from_rows(counts.sparkSession, days, "pickup_day date, weekday int, factor double")
     return (
-        _weekday_rates(counts, factors[fleet.index])
+        _weekday_rates(counts, factors[fleet.index], weights)
         .join(F.broadcast(calendar), "weekday")
         .selectExpr(LOCATION, "pickup_day", "rate * factor AS predicted_trips")
     )
@@ -61,38 +62,45 @@ def _fleet_totals(counts: DataFrame, history: Period) -> pd.Series:
     return pd.Series([totals.get(day, 0) for day in days], pd.DatetimeIndex(days))
 
 
-def _sound_days(fleet: pd.Series) -> pd.Series:
-    """Drop the months, then the days, that are too far from the usual to be chance or season."""
+def _day_weights(fleet: pd.Series) -> pd.Series:
+    """Near 1 while chance or season explains a day and its month, and falling smoothly beyond."""
 
-    def is_usual(seen: pd.Series, usual: pd.Series) -> pd.Series:
-        by_chance = 3 * np.sqrt(usual) + 3
-        return (seen - usual).abs() <= np.maximum(SEASONAL_SWING * usual, by_chance)
+    def trust(seen: pd.Series, usual: pd.Series) -> pd.Series:
+        explained = np.maximum(SEASONAL_SWING * usual, 3 * np.sqrt(usual) + 3)
+        return 1 / (1 + ((seen - usual) / explained) ** 6)
 
     months = fleet.groupby(fleet.index.to_period("M"))
     usual_day = median_high([mean for mean in months.mean() if mean > 0] or [0])
-    fleet = fleet[is_usual(months.transform("sum"), usual_day * months.transform("size"))]
-    return fleet[is_usual(fleet, fleet.groupby(fleet.index.weekday).transform(median_high))]
+    by_month = trust(months.transform("sum"), usual_day * months.transform("size"))
 
+    def usual(days: pd.Series) -> float:
+        return np.quantile(days, 0.5, weights=by_month[days.index], method="inverted_cdf")
 
-def _calendar_factors(fleet: pd.Series, days: pd.DatetimeIndex) -> pd.Series:
+    return by_month * trust(fleet, fleet.groupby(fleet.index.weekday).transform(usual))
+
+
+def _calendar_factors(fleet: pd.Series, weights: pd.Series, days: pd.DatetimeIndex) -> pd.Series:
     """For each of ``days``, its expected trips relative to the average day in ``fleet``."""
     factors = pd.Series(1.0, days)
     for unit in ("weekday", "month"):
-        fit = pd.DataFrame({"seen": fleet, "expected": fleet.mean() * factors[fleet.index]})
+        expected = np.average(fleet, weights=weights) * factors[fleet.index]
+        fit = pd.DataFrame({"seen": weights * fleet, "expected": weights * expected})
         totals = fit.groupby(getattr(fleet.index, unit)).sum() + FLEET_PRIOR_TRIPS
         effect = totals["seen"] / totals["expected"]
         factors *= effect.reindex(getattr(days, unit), fill_value=1.0).to_numpy()
     return factors
 
 
-def _weekday_rates(counts: DataFrame, factors: pd.Series) -> DataFrame:
+def _weekday_rates(counts: DataFrame, factors: pd.Series, weights: pd.Series) -> DataFrame:
     """Per location and weekday: the trips to expect if the calendar factor is 1.
 
-    ``factors`` holds the calendar factors of the days to learn from.
+    ``factors`` and ``weights`` have an entry for each day of the history.
     """
-    exposure = [float(factors[factors.index.weekday == weekday].sum()) for weekday in range(7)]
-    weekday = F.when(on_days("pickup_day", factors.index.date), F.weekday("pickup_day"))
-    totals = [F.sum(F.when(weekday == day, F.col("trips")).otherwise(0)) for day in range(7)]
+    exposure = [float((weights * factors)[factors.index.weekday == day].sum()) for day in range(7)]
+    days = zip(weights.index.date, weights.tolist())
+    weighted = from_rows(counts.sparkSession, days, "pickup_day date, weight double")
+    counts = counts.join(F.broadcast(weighted), "pickup_day")
+    totals = [F.expr(f"sum(IF(weekday(pickup_day) = {n}, weight * trips, 0))") for n in range(7)]
     seen = counts.groupBy(LOCATION).agg(F.posexplode(F.array(*totals)).alias("weekday", "trips"))
 
     level = F.sum("trips").over(Window.partitionBy(LOCATION)) / sum(exposure)

@@ -2,37 +2,21 @@
 
 A pass removes the values above ``Q3 + 3 * (Q3 - Q1)`` of those that remain. Rows are first reduced
 to a count per distinct value, which for meter readings leaves a few thousand per group however
-many trips it has. Such a group goes through all its passes in one task. A group with too many
-distinct values for that is trimmed by distributed passes instead, with the same result.
+many trips it has. The passes work on those counts, and a group drops out once it has settled.
 """
 
 from decimal import Decimal
-from functools import partial
 
-import numpy as np
-import pyarrow
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, IntegerType, LongType
 
 from tripdepot.operators.joins import join_groups
 from tripdepot.operators.percentiles import Fraction, exact_fraction, percentiles
-from tripdepot.schema import struct
 from tripdepot.scratch import checkpoint, checkpoint_measured
 
 FENCE_FACTOR = 3
-# The most distinct values of one group that a task takes on: 16 MB of values and counts.
-TASK_VALUES = 1_000_000
 
 _LOWER, _UPPER = Decimal("0.25"), Decimal("0.75")
-_OUTCOME = struct(
-    rounds=IntegerType(),
-    kept_count=LongType(),
-    removed_count=LongType(),
-    max_kept=LongType(),
-    threshold=DoubleType(),
-)
 
 
 def trim_outliers(
@@ -41,7 +25,6 @@ def trim_outliers(
     by: str,
     fraction: Fraction,
     max_passes: int = 10,
-    task_values: int = TASK_VALUES,
 ) -> DataFrame:
     """Trim a decimal column within each group, and describe what remains.
 
@@ -59,18 +42,7 @@ def trim_outliers(
         .agg(F.count("*").alias("copies"))
         .select(by, (F.col(column) * unit).cast("long").alias("units"), "copies")
     )
-    counts, overall = checkpoint_measured(counts, entries=F.count("*"))
-
-    if overall["entries"] <= task_values:
-        outcome = _trim_in_tasks(counts, by, fraction, max_passes)
-    else:
-        sizes = counts.groupBy(by).agg(F.count("*").alias("entries"))
-        counts = join_groups(counts, sizes, [by], size="entries")
-        small = counts.where(F.col("entries") <= task_values).drop("entries")
-        large = counts.where(F.col("entries") > task_values).drop("entries")
-        outcome = _trim_in_tasks(small, by, fraction, max_passes)
-        if not large.isEmpty():
-            outcome = outcome.unionByName(_trim_distributed(large, by, fraction, max_passes))
+    outcome = _trim(checkpoint(counts), by, fraction, max_passes)
     return outcome.withColumns(
         {
             "max_kept": (F.col("max_kept").cast("decimal(20,0)") / unit).cast(kind),
@@ -79,38 +51,7 @@ def trim_outliers(
     )
 
 
-def _trim_in_tasks(counts: DataFrame, by: str, fraction: Decimal, max_passes: int) -> DataFrame:
-    schema = struct(counts.schema[by], *_OUTCOME)
-    arrow_schema = to_arrow_schema(schema)
-
-    def trim(group: pyarrow.Table) -> pyarrow.Table:
-        group = group.sort_by("units")
-        values, through = group["units"].to_numpy(), np.cumsum(group["copies"].to_numpy())
-
-        def quantile(kept: int, share: Decimal) -> Decimal:
-            position = share * (kept - 1)
-            ranks = [int(position), min(int(position) + 1, kept - 1)]
-            low, high = values[np.searchsorted(through, ranks, side="right")].tolist()
-            return low + (high - low) * (position % 1)
-
-        total = kept = int(through[-1])
-        passes = 0
-        while passes < max_passes:
-            at = partial(quantile, kept)
-            fence = at(_UPPER) + FENCE_FACTOR * (at(_UPPER) - at(_LOWER))
-            if at(Decimal(1)) <= fence:
-                break
-            last = np.searchsorted(values, int(fence.to_integral("ROUND_FLOOR")), side="right") - 1
-            kept, passes = int(through[last]), passes + 1
-
-        largest, threshold = int(quantile(kept, Decimal(1))), float(quantile(kept, fraction))
-        row = (group[by][0].as_py(), passes, kept, total - kept, largest, threshold)
-        return pyarrow.table([[value] for value in row], schema=arrow_schema)
-
-    return counts.groupBy(by).applyInArrow(trim, schema)
-
-
-def _trim_distributed(counts: DataFrame, by: str, fraction: Decimal, max_passes: int) -> DataFrame:
+def _trim(counts: DataFrame, by: str, fraction: Decimal, max_passes: int) -> DataFrame:
     def at(share: Decimal | int, column: str = "threshold") -> str:
         return f"max(IF(fraction = {share:f}, {column}, NULL))"
 
