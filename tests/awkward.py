@@ -247,6 +247,13 @@ def _backfill_requests() -> list[dict]:
     ]
 
 
+def _trip_links() -> list[dict]:
+    """Each id of the CRM stands for all trips of one month. Other trips have no id."""
+    tags = sorted({row["filename"] for row in _loaded_trips() if len(row["filename"]) == 5})
+    owners = dict(zip(tags, (row["external_id"] for row in _crm_trips())))
+    return [{**row, "external_id": owners.get(row["filename"])} for row in _loaded_trips()]
+
+
 _ARCHIVE_COLUMNS = """
     source_file string, filename string, tpep_dropoff_datetime timestamp_ntz,
     tpep_pickup_datetime timestamp_ntz, dolocationid int, pulocationid int, vendorid long,
@@ -266,6 +273,7 @@ _TABLES = {
     "trip_csv_lines": (_csv_lines, "line_id long, csv_file string, line_text string"),
     "trip_feed": (_trip_feed, FEED),
     "crm_trips": (_crm_trips, CRM_RECORD),
+    "trip_links": (_trip_links, StructType([FEED["external_id"], *TRIP])),
     "upload_results": (
         _upload_results,
         """result_id long, upload_id long, external_id long, attempted_at timestamp_ntz,
@@ -283,8 +291,14 @@ _TABLES = {
 }
 
 
+def write_table(folder: Path, name: str, rows: list[dict]) -> None:
+    """Write ``rows`` as the input table ``name``."""
+    _, schema = _TABLES[name]
+    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    write_parquet(folder / f"{name}.parquet", rows, schema)
+
+
 def write_tables(folder: Path, with_rows: bool = True) -> None:
     """Write every input table into ``folder``, with the edge cases or with no rows at all."""
-    for name, (rows, schema) in _TABLES.items():
-        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        write_parquet(folder / f"{name}.parquet", rows() if with_rows else [], schema)
+    for name, (rows, _) in _TABLES.items():
+        write_table(folder, name, rows() if with_rows else [])

@@ -31,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def data_dirs(spark, tmp_path_factory) -> dict[str, str]:
     """Folders of input tables: samples of three sizes, edge cases, and tables without rows."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", 4)
     samples = Path(os.environ["TEST_DATA_DIR"])
     folders = {name: samples / name for name in ("sf0.001", "sf0.01", "sf0.1")}
     for name in ("awkward", "empty"):

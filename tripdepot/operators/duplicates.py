@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tripdepot.frames import distinct_files
 from tripdepot.functions.identity import trip_id
 from tripdepot.operators.joins import join_groups
 from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, PICKUP, TAG, TRIP
@@ -15,10 +16,11 @@ def distinct_trips(trips: DataFrame) -> DataFrame:
 
 def count_copies(trips: DataFrame) -> DataFrame:
     """Each trip once, with the first tag it came under and its number of ``copies``."""
-    # A minimum of text makes Spark sort by the keys, which is quickest with the most telling first.
-    keys = [PICKUP, *(name for name in TRIP.names if name != PICKUP)]
-    copies = trips.groupBy(*keys).agg(F.min(TAG).alias(TAG), F.count("*").alias("copies"))
-    return copies.selectExpr(*TRIP.names, TAG, "copies")
+    # A minimum of text would make Spark sort by all 19 columns, so tags compete by their rank.
+    names = [tag for tag in distinct_files(trips, TAG) if tag is not None]
+    tags = F.lit(names).cast("array<string>")
+    first = F.element_at(tags, F.min(F.array_position(tags, F.col(TAG))).cast("int"))
+    return trips.groupBy(*TRIP.names).agg(first.alias(TAG), F.count("*").alias("copies"))
 
 
 def with_stable_ids(trips: DataFrame) -> DataFrame:

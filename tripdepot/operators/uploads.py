@@ -27,23 +27,25 @@ def daily_health(results: DataFrame, tolerated_rate: float = 0.1) -> DataFrame:
         F.expr("count_if(NOT success) AS failed"),
         F.expr("count_if(success IS NULL) AS unanswered"),
     )
-    day = day_of("attempted_at")
-    every_day = results.agg(F.sequence(F.min(day), F.max(day)).alias("days")).select(
-        F.explode("days").alias("upload_day")
-    )
     counts = ("attempts", "succeeded", "failed", "unanswered")
+    daily, span = checkpoint_measured(
+        per_upload.groupBy("upload_day").agg(
+            F.count("upload_id").alias("uploads"), *(F.sum(name).alias(name) for name in counts)
+        ),
+        first=F.min("upload_day"),
+        last=F.max("upload_day"),
+    )
+    days = F.sequence(*(F.lit(span[end]).cast("date") for end in ("first", "last")))
+    every_day = results.sparkSession.range(0, 1, 1, 1).select(F.explode(days).alias("upload_day"))
     alert = (
         F.when(F.col("attempts") == 0, "silent")
         .when(F.col("failure_rate") > tolerated_rate, "failing")
         .otherwise("ok")
     )
     return (
-        per_upload.unionByName(every_day, allowMissingColumns=True)
+        daily.unionByName(every_day, allowMissingColumns=True)
         .groupBy("upload_day")
-        .agg(
-            F.count("upload_id").alias("uploads"),
-            *(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in counts),
-        )
+        .agg(*(F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("uploads", *counts)))
         .withColumn("failure_rate", F.expr("try_divide(failed + unanswered, attempts)"))
         .withColumn("alert", alert)
     )
