@@ -18,6 +18,14 @@ def plan_line(frame: DataFrame, label: str) -> str:
     return next(line for line in plan_of(frame).splitlines() if line.startswith(label))
 
 
+def rows_scanned(frame: DataFrame) -> int:
+    """Run a query without a shuffle, and count the rows that its scans read from files."""
+    frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]

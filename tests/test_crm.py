@@ -7,18 +7,21 @@ import pytest
 
 from tests.builders import bag, feed_frame, frame, record, record_frame, trip, version
 from tests.faults import Killed, killed_before_publishing
-from tests.plans import plan_line, plan_of
+from tests.plans import plan_line, plan_of, rows_scanned
 from tripdepot.operators.duplicates import distinct_trips, with_stable_ids
 from tripdepot.operators.uploads import retry_extract
-from tripdepot.operators.versions import current_versions_in, made_on, merge_versions
+from tripdepot.operators.versions import current_versions_in, made_on, merge_versions, picked_up_in
 from tripdepot.periods import Period
 from tripdepot.plans.crm_extracts import UploadBatches, serve_backfill_requests
 from tripdepot.plans.crm_sync import CrmSync
 from tripdepot.queries.inputs import crm_records, loaded_trips, trip_feed
 from tripdepot.queries.upkeep import assign_external_ids
-from tripdepot.schema import EXTERNAL_ID, FARE, TRIP
+from tripdepot.schema import CRM_RECORD, EXTERNAL_ID, FARE, TRIP, struct
+from tripdepot.sources import crm_table
 from tripdepot.sources.crm_table import CrmTable
+from tripdepot.sources.feed_table import FeedTable
 from tripdepot.sources.input_folder import read_input
+from tripdepot.sources.warehouse import Warehouse
 
 FAR_ID = 1 << 30
 DAY = date(2023, 3, 15)
@@ -91,11 +94,73 @@ def test_a_small_upsert_shuffles_nothing(spark, new_crm):
     assert "hashpartitioning" not in plan_of(merged)
 
 
-def test_daily_runs_and_backfills_skip_most_of_the_feed_in_its_scan(spark, data_dirs):
-    feed = trip_feed(spark, data_dirs["sf0.001"])
-    daily, backfill = made_on(feed, [DAY, date(2023, 3, 20)]), current_versions_in(feed, WEEK)
-    assert "GreaterThanOrEqual(changed_at" in plan_line(daily, "PushedFilters")
-    assert "LessThanOrEqual(external_id" in plan_line(backfill, "PushedFilters")
+def test_daily_runs_and_backfills_scan_little_of_a_stored_feed(spark, data_dirs, tmp_path):
+    plain, table = trip_feed(spark, data_dirs["sf0.01"]).distinct(), FeedTable(spark, tmp_path)
+    table.add(plain)
+    feed, days = table.dated(), [DAY, date(2023, 3, 20)]
+    assert rows_scanned(made_on(feed, days)) == made_on(plain, days).count() > 0
+    assert rows_scanned(picked_up_in(feed, WEEK)) < feed.count() / 3
+    backfill = current_versions_in(feed, WEEK)
+    assert ">= 2023-03-1" in plan_line(backfill, "PartitionFilters")
+    assert bag(backfill) == bag(current_versions_in(plain, WEEK))
+
+
+@pytest.mark.parametrize("by_month", [False, True])
+def test_upserts_write_what_changed_until_a_merge_pays(spark, tmp_path, monkeypatch, by_month):
+    monkeypatch.setattr(crm_table, "RECENT_FOLDERS", 2)
+    table = CrmTable(spark, tmp_path, by_month, block_size=500)
+    table.start_from(record_frame(spark, [record(number, "noted") for number in range(1000)]))
+    expected, written = dict.fromkeys(range(1000), (10, "noted")), []
+    for day in (1, 2, 3, 4):
+        ids, before = range(day % 2, 1020, 34), table.version()
+        changes = [version(day, n, pickup=f"2023-02-0{day}", fare=day) for n in [*ids, 2000]]
+        after = table.upsert(feed_frame(spark, changes), f"day {day}")
+        written.append(table.read_folders(set(after.folders) - set(before.folders)).count())
+        expected |= dict.fromkeys(ids, (day, "noted")) | {2000: (day, None)}
+        found = bag(table.records(), EXTERNAL_ID, FARE, "staff_note")
+        assert found == Counter((number, *values) for number, values in expected.items())
+        if by_month:
+            on_first_days = table.read_days([date(2023, 1, 20), date(2023, 2, 1)])
+            assert on_first_days.count() == sum(fare in (1, 10) for fare, _ in expected.values())
+    assert written == [31, 31, 93, 1001]
+
+
+def test_the_copy_follows_the_distinct_trips_and_gets_only_what_changed(spark, tmp_path):
+    warehouse = Warehouse(spark, tmp_path)
+    trips, copy = warehouse.trips.create(), warehouse.crm_copy
+    march = trip("2022-03-01 10:00", "22-03", fare=4)
+    january = [trip(fare=fare) for fare in (1, 1, 2, 3)]
+    trips.append(frame(spark, [*january, trip(tag="22-02", fare=2), march]))
+    copy.sync(trips)
+    untouched = copy.version().folders_around([date(2022, 3, 1)])
+    trips.replace(["22-01"], frame(spark, [trip(fare=1), trip(fare=5)]))
+    with killed_before_publishing(copy), pytest.raises(Killed):
+        copy.sync(trips)
+    assert bag(copy.read(), FARE) == Counter([1, 2, 3, 4])
+    assert not any("/trips/" in path for path in warehouse.unused_paths())
+    copy.sync(trips)
+    assert bag(copy.read(), FARE, "sync_no") == Counter([(1, 1), (2, 1), (4, 1), (5, 2)])
+    synced = copy.version()
+    copy.sync(trips)
+    assert copy.version() == synced and untouched < set(synced.folders)
+
+
+def test_a_record_goes_only_when_all_its_trips_have_gone(spark, tmp_path):
+    trips, crm = Warehouse(spark, tmp_path).trips.create(), CrmSync(spark, tmp_path)
+    trips.append(frame(spark, [*(trip(fare=n) for n in (1, 2, 3)), trip(tag="22-02", fare=3)]))
+    crm.table.start_from(record_frame(spark, [record(number) for number in range(1, 30)]))
+    crm.table.upsert(feed_frame(spark, [version(1, 1, fare=7), version(2, 9, fare=8)]), "recent")
+    # Withdrawn, corrected, also in another file, never loaded, and without an id.
+    pairs = [(1, 1), (1, 1), (2, 2), (2, 20), (3, 3), (4, 40), (None, 1)]
+    rows = [trip(fare=fare, external_id=number) for number, fare in pairs]
+    links = frame(spark, rows, struct(CRM_RECORD[EXTERNAL_ID], *TRIP))
+    assert crm.delete_withdrawn(trips, links).isEmpty()
+    trips.replace(["22-01"], frame(spark, [trip(fare=20)]))
+    with killed_before_publishing(crm.table), pytest.raises(Killed):
+        crm.delete_withdrawn(trips, links)
+    assert bag(crm.delete_withdrawn(trips, links), EXTERNAL_ID, FARE) == {(1, 7): 1}
+    assert crm.delete_withdrawn(trips, links).isEmpty()
+    assert bag(crm.table.records(), FARE) == {10: 27, 8: 1}
 
 
 def test_the_retry_extract_is_the_same_with_too_many_ids_to_broadcast(spark, data_dirs):

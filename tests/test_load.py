@@ -163,12 +163,20 @@ def test_a_stopped_load_redoes_only_unfinished_months(table, source, publish, st
 
 def test_a_resumed_load_tries_a_rejected_month_again(table, source, publish):
     publish("2022-02", math.nan)
-    assert statuses(load_months(table, source, QUARTER, run="first"))[1] == "rejected"
+    assert statuses(load_months(table, source, QUARTER, run="first", finish=False))[1] == "rejected"
     publish("2022-02", 2)
     assert statuses(load_months(table, source, QUARTER, run="first")) == ["loaded"] * 3
     assert bag(table.read(), FARE) == Counter([1, 2, 3])
 
 
+def test_the_name_of_a_finished_load_starts_afresh(table, source, publish):
+    load_months(table, source, QUARTER, Mode.REPLACE, "nightly")
+    publish("2022-01", 7, 8)
+    outcomes = load_months(table, source, QUARTER, Mode.REPLACE, "nightly")
+    assert (outcomes[0].status, outcomes[0].file_rows) == ("replaced", 2)
+    assert bag(table.read(), FARE) == Counter([7, 8, 2, 3])
+
+
 def test_only_changed_months_are_rewritten(table, source, publish):
     publish("2022-01", 1, 5)
     publish("2022-02", 2, 2, 7)

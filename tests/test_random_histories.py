@@ -27,6 +27,7 @@ from tripdepot.schema import (
     TEXT_WIDTHS,
     TIME,
 )
+from tripdepot.sources.upkeep import compact
 from tripdepot.sources.warehouse import Warehouse
 
 TAGS = ["22-01", "22-02", "22-03"]
@@ -80,7 +81,7 @@ def test_the_table_and_its_rollup_follow_any_series_of_changes(spark, tmp_path,
             held = [row for row in held if row[PICKUP][:10] not in days]
             held += [row for row in new if row[PICKUP][:10] in days]
         elif change == "compact":
-            table.compact()
+            compact(table)
         else:
             warehouse.rollup.refresh(table)
         live = warehouse.rollup.read_live(table)

@@ -7,7 +7,7 @@ import pytest
 
 from tests.builders import bag, frame, trip
 from tests.faults import Killed, killed_before_publishing
-from tests.plans import plan_line, plan_of
+from tests.plans import plan_line, plan_of, rows_scanned
 from tripdepot.errors import StatementError
 from tripdepot.functions.times import bucket_start
 from tripdepot.operators.rollup import roll_up
@@ -90,7 +90,7 @@ def test_a_read_of_some_days_opens_only_their_month(warehouse):
     day, rollup = date(2022, 1, 15), warehouse.rollup
     for rows in (rollup.read_days([day]), rollup.read_period(Period.of_day(day))):
         assert bag(rows, "sum_fare") == Counter([91])
-        assert len(rows.inputFiles()) == 1
+        assert "2022-01-01" in plan_line(rows, "PartitionFilters") and rows_scanned(rows) == 2
 
 
 def test_a_rollup_reads_four_columns_and_aggregates_before_the_shuffle(warehouse):
@@ -143,3 +143,12 @@ def test_a_faulty_statement_is_reported_in_one_line(warehouse, statement):
     with pytest.raises(StatementError) as raised:
         ask(warehouse, statement)
     assert len(str(raised.value).splitlines()) == 1
+
+
+def test_commands_are_refused_with_advice_but_descriptions_are_not(warehouse):
+    insert = "WITH t AS (TABLE {0}) INSERT INTO {0} TABLE t"
+    for command in ("DELETE FROM {0}", "TRUNCATE TABLE {0}", insert):
+        with pytest.raises(StatementError, match="Use load, delete or truncate"):
+            ask(warehouse, command.format("yellow_taxi_trips"))
+    assert warehouse.trips.read().count() == len(TRIPS)
+    assert FARE in bag(ask(warehouse, "DESCRIBE yellow_taxi_trips"), "col_name")

@@ -2,32 +2,31 @@
 
 import math
 from collections import Counter
-from datetime import date, datetime, timedelta
+from datetime import date, datetime
 from itertools import count
 from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tests.builders import bag, month_file, record, record_frame, trip, version, write_parquet
 from tests.faults import killed_before_publishing
 from tripdepot.operators.rollup import roll_up
+from tripdepot.periods import Month
 from tripdepot.plans.crm_sync import CrmSync
+from tripdepot.plans.load import load_months
 from tripdepot.queries.inputs import loaded_trips
-from tripdepot.queries.streams import FAULTY_FROM, stream_windowed_rollup
+from tripdepot.queries.streams import stream_windowed_rollup
 from tripdepot.schema import FARE, FEED, PICKUP, TAG, TAGGED_TRIP
+from tripdepot.sources.feed_table import FeedTable
+from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.rollup_table import RollupTable
 from tripdepot.sources.trip_table import TripTable
-from tripdepot.streaming.feed import (
-    FirstDeliveries,
-    first_deliveries_within,
-    keep_crm_current,
-    keep_rollup_corrected,
-)
-from tripdepot.streaming.inbox import append_to_folder, drain, session_for_small_state, watch
+from tripdepot.streaming.feed import keep_crm_current, keep_first_deliveries, keep_rollup_corrected
+from tripdepot.streaming.inbox import drain, session_for_small_state, watch
 from tripdepot.streaming.ingest import ingest_files
-from tripdepot.streaming.rollups import ClosedDays, keep_rolled_up, windowed_rollup
+from tripdepot.streaming.rollups import ClosedDays, accumulate_windows, keep_rolled_up
 
 
 class Inbox:
@@ -99,6 +98,31 @@ def test_files_are_ingested_once_and_bad_ones_are_reported(spark, trips, tmp_pat
     assert f"{month_file('2022-02')}: rejected (bad_number: 1)" in caplog.text
 
 
+def test_months_that_are_loaded_already_are_not_ingested_again(spark, trips, tmp_path):
+    table = TripTable(spark, tmp_path / "trips")
+    for number in (1, 2):
+        write_parquet(trips.folder / month_file(f"2022-0{number}"), [trip(fare=number)])
+    load_months(table, MonthFolder(spark, trips.folder), [Month(2022, 1)])
+    for progress in (trips.progress, tmp_path / "progress that was lost"):
+        drain(ingest_files(table, str(trips.folder), progress))
+        assert bag(table.read(), FARE) == Counter([1, 2])
+
+
+def test_damaged_files_do_not_stall_the_ingest_and_wider_types_load(spark, trips, tmp_path, caplog):
+    wide = StructType.fromDDL(f"{PICKUP} timestamp_ntz, pulocationid long, {FARE} long")
+    write_parquet(trips.folder / month_file("2022-01"), [trip(fare=1)], wide)
+    # Made up for the test: one file is no Parquet at all, and one has its first pages wiped.
+    (trips.folder / month_file("2022-02")).write_bytes(b"PAR1 and no more")
+    write_parquet(wiped := trips.folder / month_file("2022-03"), [trip(fare=3)])
+    wiped.write_bytes(b"PAR1" + b"\xff" * 400 + wiped.read_bytes()[404:])
+    table = TripTable(spark, tmp_path / "trips")
+    drain(job := ingest_files(table, str(trips.folder), trips.progress))
+    write_parquet(trips.folder / month_file("2022-04"), [trip(fare=4)])
+    drain(job)
+    assert bag(table.read(), "pulocationid", FARE) == Counter([(7, 1), (7, 4)])
+    assert all(f"{month_file(month)}: rejected" in caplog.text for month in ("2022-02", "2022-03"))
+
+
 def test_the_rollup_takes_any_late_trip_and_a_repeated_batch_adds_nothing(trips, rollup):
     job = keep_rolled_up(trips.stream, rollup, trips.progress)
     trips.deliver(trip(fare=1, location=None), trip(fare=5), trip("2037-01-01 10:00", fare=7))
@@ -128,35 +152,27 @@ def test_days_close_the_same_way_however_deliveries_are_batched(spark, trips, tm
     assert bag(days.set_aside.rows(), FARE, "reason") == Counter([(8, "late"), (32, "clock_fault")])
 
 
-def test_a_watermarked_window_waits_for_stragglers_but_not_for_ever(spark, trips, tmp_path):
-    folder = str(tmp_path / "settled")
-    job = append_to_folder(windowed_rollup(trips.stream, "2 days"), folder, trips.progress)
-    for day, fare in [(10, 1), (12, 2), (10, 4), (13, 8), (10, 16)]:
-        trips.deliver(trip(f"2022-01-{day} 23:30", fare=fare))
-        drain(job)
-    assert bag(spark.read.parquet(folder), "bucket", "sum_fare") == {(datetime(2022, 1, 10), 5): 1}
-
-
-@pytest.mark.parametrize("data", ["sf0.001", "awkward", "empty"])
-def test_settled_days_equal_the_batch_rollup_if_no_trip_came_too_late(spark, data_dirs, data):
-    settled = bag(stream_windowed_rollup(spark, data_dirs[data], "90 days"))
-    believable = loaded_trips(spark, data_dirs[data]).where(F.to_date(PICKUP) < FAULTY_FROM)
-    watermark, late_days = datetime.min, set()
-    for _, pickup in sorted(believable.select(TAG, PICKUP).collect()):
-        if pickup <= watermark:
-            late_days.add(pickup.date())
-        watermark = max(watermark, pickup - timedelta(days=90))
-    expected = [row for row in bag(roll_up(believable)) if row[1] + timedelta(days=1) <= watermark]
+def test_windows_take_open_late_and_far_off_trips_once(trips, rollup):
+    job = accumulate_windows(trips.stream, rollup, trips.progress, "6 hours")
+    trips.deliver(trip("2022-03-13 02:30", fare=1), trip("2037-01-01 06:00", fare=2))
+    drain(job)
+    trips.deliver(trip("2022-03-13 05:59", fare=4))
+    trips.run_twice(job)
+    assert bag(rollup.read(), "bucket", "sum_fare") == Counter(
+        [(datetime(2022, 3, 13), 5), (datetime(2037, 1, 1, 6), 2)]
+    )
 
-    def punctual(rows) -> Counter:
-        return Counter(row for row in rows if row[1].date() not in late_days)
 
-    assert punctual(settled.elements()) == punctual(expected)
+@pytest.mark.parametrize("runs", [1, 3, 6])
+def test_windows_account_for_every_trip_in_any_number_of_runs(spark, data_dirs, runs):
+    data = data_dirs["sf0.001"]
+    streamed = stream_windowed_rollup(spark, data, runs=runs)
+    assert bag(streamed) == bag(roll_up(loaded_trips(spark, data)))
 
 
 def test_redeliveries_are_known_after_any_time(spark, feed, tmp_path):
-    versions = FirstDeliveries(spark, tmp_path / "versions")
-    job = versions.follow(feed.stream, feed.progress)
+    versions = FeedTable(spark, tmp_path / "versions")
+    job = keep_first_deliveries(feed.stream, versions, feed.progress)
     old, new = version(1, None, "2001-01-01 10:00"), version(2, 7, "2037-01-01 10:00")
     feed.deliver(old, old, new)
     drain(job)
@@ -165,15 +181,6 @@ def test_redeliveries_are_known_after_any_time(spark, feed, tmp_path):
     assert bag(versions.read(), "change_id") == Counter([1, 2, 3])
 
 
-def test_redeliveries_within_a_horizon_are_dropped_across_restarts(spark, feed, tmp_path):
-    folder = str(tmp_path / "versions")
-    job = append_to_folder(first_deliveries_within(feed.stream, "30 days"), folder, feed.progress)
-    for numbers in ([1, 1, 2], [2, 3]):
-        feed.deliver(*(version(number, 7, f"2023-03-0{number} 10:00") for number in numbers))
-        drain(job)
-    assert bag(spark.read.parquet(folder), "change_id") == Counter([1, 2, 3])
-
-
 def test_a_late_version_beats_the_starting_record_but_not_a_newer_version(spark, feed, tmp_path):
     crm = CrmSync(spark, tmp_path / "crm")
     crm.table.start_from(record_frame(spark, [record(7, changed_at="2030-01-01")]))

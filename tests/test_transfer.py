@@ -6,18 +6,20 @@ from collections import Counter
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet
 import pytest
 from pyspark.sql import functions as F
 
 from tests.awkward import BAD_LINES, GOOD_LINES, ONE_CHARACTER_FLAGS, SKIPPED_HOUR, csv_line
-from tests.builders import bag, frame, month_file, trip
+from tests.builders import bag, frame, month_file, trip, write_parquet
 from tests.faults import failing_at_fare, lost_on_first_attempt
+from tripdepot.errors import SPARK_ERRORS, StatementError
 from tripdepot.frames import from_rows
 from tripdepot.operators.csv_lines import bad_lines, parse_good_lines
-from tripdepot.periods import Period
+from tripdepot.periods import Month, Period
+from tripdepot.plans.database_load import bulk_load_months, copy_by_month
 from tripdepot.plans.load import Mode
 from tripdepot.plans.transfer import (
-    copy_by_month,
     dump_days,
     export_csv,
     load_by_way_of_csv,
@@ -25,7 +27,11 @@ from tripdepot.plans.transfer import (
     write_trips,
 )
 from tripdepot.schema import FARE, FLAG, SOURCE_ROW, TAG, TAGGED_TRIP
-from tripdepot.sources.database import Database, DatabaseTable
+from tripdepot.sources import database_table as database_tables
+from tripdepot.sources.csv_dump import exported_records
+from tripdepot.sources.database import Database
+from tripdepot.sources.database_table import DatabaseTable
+from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.trip_table import TripTable
 
 FLAGS = [flag for flag in ONE_CHARACTER_FLAGS if flag != ""]
@@ -70,8 +76,8 @@ def test_a_dump_with_one_bad_line_is_a_failure_and_loads_nothing(spark, table):
 
 def test_an_export_replaces_the_last_and_suits_a_standard_reader(spark, tmp_path):
     export_csv(frame(spark, [trip()]), tmp_path)
-    export = export_csv(frame(spark, TRIPS), tmp_path)
-    records = [record for folder in export.paths() for record in records_in(folder)]
+    export_csv(frame(spark, TRIPS), tmp_path)
+    records = records_in(tmp_path)
     place = TAGGED_TRIP.names.index(FLAG)
     assert Counter(record[place] or None for record in records) == Counter(FLAGS)
     assert {(len(record), record[1], record[10]) for record in records} == {
@@ -79,9 +85,21 @@ def test_an_export_replaces_the_last_and_suits_a_standard_reader(spark, tmp_path
     }
 
 
+def test_an_export_destroys_nothing_and_a_failed_one_changes_nothing(spark, tmp_path):
+    target = tmp_path / "csv"
+    for fare in (1, 2):
+        export_csv(frame(spark, [trip(fare=fare)]), target)
+        (target / f"note {fare}.txt").touch()
+    with pytest.raises(SPARK_ERRORS):
+        export_csv(failing_at_fare(frame(spark, [trip(fare=3), trip(fare=4)]), 4), target)
+    assert [record[10] for record in records_in(target)] == ["2.00"]
+    assert [record[10] for record in records_in(tmp_path / "csv.replaced")] == ["1.00"]
+    assert (target / "note 1.txt").exists()
+
+
 def test_exported_records_pass_the_strict_bulk_load_unchanged(spark, tmp_path):
     trips = frame(spark, TRIPS)
-    lines = export_csv(trips, tmp_path).records().toDF("line_text")
+    lines = exported_records(export_csv(trips, tmp_path)).toDF("line_text")
     assert bad_lines(lines).isEmpty()
     assert bag(parse_good_lines(lines)) == bag(trips)
 
@@ -94,6 +112,8 @@ def test_every_file_is_dumped_but_only_good_ones_are_loaded(spark, table, tmp_pa
     assert [checks[name].reason for name in sorted(checks)] == [None, "bad_number: 1"]
     assert [len(record) for record in records_in(dump)] == [20] * 3
     assert bag(table.read(), TAG, FARE) == Counter([("20-03", 1)])
+    load_by_way_of_csv(table, frame(spark, rows[:1], SOURCE_ROW), F.lit("20-04"), dump)
+    assert [record[-1] for record in records_in(dump)] == ["20-04"]
 
 
 @pytest.mark.parametrize("method", ["direct", "csv"])
@@ -141,10 +161,11 @@ def test_months_after_a_failed_one_still_reach_the_database(spark, database_tabl
     ("mode", "fares"),
     [(None, [1, 2, 20, 30]), (Mode.SKIP, [1, 2, 30]), (Mode.REPLACE, [1, 20, 30])],
 )
-def test_the_mode_decides_on_months_that_the_database_holds(spark, database_table, mode, fares):
+@pytest.mark.parametrize("in_bulk", [False, True], ids=["inserts", "bulk load"])
+def test_the_mode_decides_on_stored_months(spark, database_table, tmp_path, in_bulk, mode, fares):
     database_table.append(frame(spark, [trip(tag="22-01", fare=1), trip(tag="22-02", fare=2)]))
     trips = frame(spark, [trip(tag="22-02", fare=20), trip(tag="22-03", fare=30)])
-    copy_by_month(database_table, trips, mode)
+    copy_by_month(database_table, trips, mode, tmp_path / "dump" if in_bulk else None)
     assert bag(database_table.read(), FARE) == Counter(fares)
 
 
@@ -162,6 +183,53 @@ def test_a_replacement_that_loses_rows_leaves_the_old_month(spark, database_tabl
     assert bag(database_table.read(), FARE) == Counter([1])
 
 
+def test_a_large_month_goes_over_several_connections(spark, database_table, monkeypatch):
+    monkeypatch.setattr(database_tables, "ROWS_PER_CONNECTION", 10)
+    trips = [trip(f"2022-01-15 10:{minute:02d}") for minute in range(60)] + [trip(tag="22-01 ")]
+    fill, connections = database_table.fill_staging, []
+
+    def counting_fill(staging, rows):
+        connections.append(rows.rdd.getNumPartitions())
+        fill(staging, rows)
+
+    monkeypatch.setattr(database_table, "fill_staging", counting_fill)
+    copy_by_month(database_table, frame(spark, trips).coalesce(1), Mode.REPLACE)
+    assert sorted(connections) == [1, 6] and database_table.read().rdd.getNumPartitions() > 1
+    assert bag(database_table.read()) == bag(frame(spark, trips))
+    totals = database_table.control_totals().collect()
+    assert {row.filename: row.trip_count for row in totals} == {"22-01": 60, "22-01 ": 1}
+
+
+def test_a_bulk_load_goes_on_past_missing_bad_and_failed_months(spark, database_table, tmp_path):
+    database_table.append(frame(spark, [trip(tag=f"22-0{n}", fare=n) for n in range(1, 6)]))
+    database_table.database.run(spark, "ALTER TABLE trips ADD CHECK (fare_amount < 100)")
+    for number, fares in {1: [10, 11], 2: [20, math.nan], 3: [30, 300], 4: [], 6: [60]}.items():
+        rows = [trip(fare=fare) for fare in fares]
+        write_parquet(tmp_path / "months" / Month(2022, number).file_name, rows)
+    source, months = MonthFolder(spark, tmp_path / "months"), [Month(2022, n) for n in range(1, 7)]
+    for emptied, added in [("replaced", "loaded"), ("loaded", "replaced")]:
+        outcomes = bulk_load_months(database_table, source, months, tmp_path / "dump", Mode.REPLACE)
+        statuses = [outcome.status for outcome in outcomes]
+        assert statuses == ["replaced", "rejected", "failed", emptied, "missing", added]
+        assert bag(database_table.read(), FARE) == Counter([10, 11, 2, 3, 5, 60])
+    assert sum(len(file.read_text().splitlines()) for file in tmp_path.glob("dump/*/part-*")) == 5
+
+
+def test_a_caller_s_statements_run_inside_the_database(spark, database_table):
+    database_table.append(frame(spark, [trip(fare=1), trip(fare=2), trip(tag="22-02", fare=4)]))
+
+    def run(statement: str) -> list[dict]:
+        return [row.asDict() for row in database_table.database.run(spark, statement).collect()]
+
+    assert run('SELECT sum(fare_amount) AS "Takings" FROM trips;') == [{"Takings": 7}]
+    assert run("DELETE FROM trips WHERE filename = '22-01'") == [{"affected_rows": 2}]
+    assert database_table.loaded_tags() == {"22-02"}
+    run("TRUNCATE TABLE trips")
+    assert database_table.read().isEmpty()
+    with pytest.raises(StatementError, match="'NOWHERE' does not exist"):
+        run("SELECT * FROM nowhere")
+
+
 def test_a_table_name_cannot_smuggle_in_sql(spark):
     with pytest.raises(ValueError, match="plain table name"):
         DatabaseTable(spark, Database("jdbc:none"), "trips; DROP TABLE trips")
@@ -180,3 +248,6 @@ def test_dumping_days_again_replaces_only_those_days(spark, tmp_path):
     dump = dump_days(frame(spark, again), tmp_path, Period(date(2022, 1, 1), date(2022, 1, 3)))
     assert bag(dump.read(), FARE) == Counter([10, 3])
     assert dump.paths(["2022-01-02", "2022-01-03"]) == third_day
+    listed = pyarrow.parquet.read_table(tmp_path).select(["dump_date", FARE]).to_pydict()
+    assert listed == {"dump_date": ["2022-01-01", "2022-01-03"], FARE: [10, 3]}
+    assert len(list(tmp_path.iterdir())) == 2

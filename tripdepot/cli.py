@@ -23,15 +23,21 @@ from tripdepot.operators.versions import reconcile
 from tripdepot.periods import Period
 from tripdepot.plans.adhoc import run_sql
 from tripdepot.plans.crm_sync import CrmSync
+from tripdepot.plans.database_load import copy_by_month
 from tripdepot.plans.etl import run_etl
 from tripdepot.plans.load import Mode, Status
-from tripdepot.plans.transfer import copy_by_month, dump_days, export_csv
+from tripdepot.plans.transfer import dump_days, export_csv
+from tripdepot.schema import FEED
 from tripdepot.scratch import checkpoint
 from tripdepot.session import start_session
-from tripdepot.sources.database import Database, DatabaseTable
+from tripdepot.sources import upkeep
+from tripdepot.sources.database import Database
+from tripdepot.sources.database_table import DatabaseTable
+from tripdepot.sources.feed_table import FeedTable
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.warehouse import Warehouse
-from tripdepot.streaming.inbox import drain
+from tripdepot.streaming.feed import keep_first_deliveries
+from tripdepot.streaming.inbox import drain, watch
 from tripdepot.streaming.ingest import ingest_files
 
 PREVIEW_ROWS = 50
@@ -47,7 +53,7 @@ def load(warehouse: Warehouse, args: Namespace) -> int:
 
 
 def ingest(warehouse: Warehouse, args: Namespace) -> None:
-    """Append the files that have appeared in a folder since last time, and update the rollup."""
+    """Load the new months that have appeared in a folder since last time, and update the rollup."""
     drain(ingest_files(warehouse.trips, args.inbox, f"{args.root}/ingest_progress"))
     warehouse.rollup.refresh(warehouse.trips)
 
@@ -58,15 +64,22 @@ def delete(warehouse: Warehouse, args: Namespace) -> None:
     warehouse.rollup.refresh(warehouse.trips)
 
 
+def truncate(warehouse: Warehouse, args: Namespace) -> None:
+    """Take all trips out of the trip table, and update the rollup."""
+    warehouse.trips.truncate()
+    warehouse.rollup.refresh(warehouse.trips)
+
+
 def compact(warehouse: Warehouse, args: Namespace) -> None:
     """Merge the small files of the given tags, or of all."""
-    warehouse.trips.compact(args.tags or None)
+    upkeep.compact(warehouse.trips, args.tags or None)
     warehouse.rollup.refresh(warehouse.trips)
 
 
 def unused(warehouse: Warehouse, args: Namespace) -> None:
     """List the folders that no table under the root needs any more."""
-    for path in warehouse.unused_paths() + CrmSync(warehouse.spark, args.root).unused_paths():
+    crm = CrmSync(warehouse.spark, args.root)
+    for path in warehouse.unused_paths(crm.table) + crm.unused_paths():
         print(path)
 
 
@@ -85,8 +98,8 @@ def long_trips(warehouse: Warehouse, args: Namespace) -> None:
 
 
 def sql(warehouse: Warehouse, args: Namespace) -> None:
-    """Run a SQL statement against the trips and their rollup."""
-    trips, rollup = warehouse.trips.read(), warehouse.rollup.read_live(warehouse.trips)
+    """Run a SQL query against the trips and their rollup."""
+    trips, rollup = warehouse.trips.view(), warehouse.rollup.read_live(warehouse.trips)
     run_sql(args.statement, trips, rollup).show(args.rows, truncate=False)
 
 
@@ -104,36 +117,69 @@ def dump(warehouse: Warehouse, args: Namespace) -> None:
 
 def to_database(warehouse: Warehouse, args: Namespace) -> int:
     """Copy the trip table month by month into a database table."""
-    properties = json.loads(args.properties.read_text()) if args.properties else {}
-    database = Database(args.url, properties, args.max_connections, args.text_type)
-    target = DatabaseTable(warehouse.spark, database, args.table)
-    results = copy_by_month(target, warehouse.trips.read(), Mode(args.mode))
+    target = DatabaseTable(warehouse.spark, _database(args), args.table)
+    results = copy_by_month(target, warehouse.trips.read(), Mode(args.mode), args.dump)
     for tag, result in results.items():
         print(tag, result.status, result.error or f"{result.seconds:.1f} s")
     return int(any(result.error for result in results.values()))
 
 
+def database_sql(warehouse: Warehouse, args: Namespace) -> None:
+    """Have a database run a statement, and show its answer."""
+    _database(args).run(warehouse.spark, args.statement).show(args.rows, truncate=False)
+
+
+def store_feed(warehouse: Warehouse, args: Namespace) -> None:
+    """File the feed's new deliveries by day and without repeats, so that syncs read less."""
+    table = FeedTable(warehouse.spark, args.feed)
+    deliveries = watch(warehouse.spark, args.inbox, FEED)
+    drain(keep_first_deliveries(deliveries, table, f"{args.feed}/progress"))
+
+
 def crm_sync(warehouse: Warehouse, args: Namespace) -> None:
     """Run the daily CRM syncs of a range of days that have not run yet."""
-    feed = warehouse.spark.read.parquet(args.feed)
+    feed = _feed(warehouse.spark, args.feed)
     runs = CrmSync(warehouse.spark, args.root).catch_up(feed, Period(args.start, args.end))
     runs.orderBy("run_day").show(PREVIEW_ROWS)
 
 
 def crm_backfill(warehouse: Warehouse, args: Namespace) -> None:
     """Send the trips picked up in a range of days to the CRM table again."""
-    feed = warehouse.spark.read.parquet(args.feed)
+    feed = _feed(warehouse.spark, args.feed)
     records = CrmSync(warehouse.spark, args.root).backfill(feed, Period(args.start, args.end))
     records.groupBy("sync_action").count().show()
 
 
+def crm_copy(warehouse: Warehouse, args: Namespace) -> None:
+    """Bring the CRM's copy of the distinct trips up to date with the trip table."""
+    warehouse.crm_copy.sync(warehouse.trips)
+
+
+def crm_withdraw(warehouse: Warehouse, args: Namespace) -> None:
+    """Remove the CRM records whose trips have left the trip table since this command last ran."""
+    links = warehouse.spark.read.parquet(args.links)
+    removed = CrmSync(warehouse.spark, args.root).delete_withdrawn(warehouse.trips, links)
+    print(removed.count(), "records removed")
+
+
 def crm_check(warehouse: Warehouse, args: Namespace) -> int:
     """Show the days on which uploads failed or did not run, and trips that differ in the CRM."""
-    feed, results = map(warehouse.spark.read.parquet, (args.feed, args.results))
+    feed, results = _feed(warehouse.spark, args.feed), warehouse.spark.read.parquet(args.results)
     problems = reconcile(feed, CrmSync(warehouse.spark, args.root).table.records())
     return _show_findings(daily_health(results).where("alert <> 'ok'"), problems)
 
 
+def _database(args: Namespace) -> Database:
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    return Database(args.url, properties, args.max_connections, args.text_type, args.bulk_load)
+
+
+def _feed(spark: SparkSession, path: str) -> DataFrame:
+    """The feed that ``store-feed`` keeps at ``path``, or else the plain Parquet files there."""
+    table = FeedTable(spark, path)
+    return table.dated() if table.exists() else spark.read.parquet(path)
+
+
 def _show_findings(*reports: DataFrame) -> int:
     """Show the start of each report that has rows. The exit status is 1 if there is any."""
     findings = [report for report in map(checkpoint, reports) if not report.isEmpty()]
@@ -159,6 +205,13 @@ def build_parser() -> argparse.ArgumentParser:
     def add_mode(command: argparse.ArgumentParser) -> None:
         command.add_argument("--mode", type=str.capitalize, choices=list(Mode), default=Mode.SKIP)
 
+    def add_database(command: argparse.ArgumentParser) -> None:
+        command.add_argument("url", help="JDBC URL")
+        command.add_argument("--properties", type=Path, help="JSON file with user and password")
+        command.add_argument("--max-connections", type=int, default=Database.connections)
+        command.add_argument("--text-type", default=Database.text_type)
+        command.add_argument("--bulk-load", default=Database.bulk_load, metavar="STATEMENT")
+
     command = add(load)
     command.add_argument("source", help="folder of monthly Parquet files")
     command.add_argument("years", nargs=2, type=int, metavar="year", help="first and last year")
@@ -169,6 +222,7 @@ def build_parser() -> argparse.ArgumentParser:
     add(ingest).add_argument("inbox", help="folder in which monthly files appear")
     add(delete).add_argument("tags", nargs="+", metavar="tag", help="such as 22-07")
     add(compact).add_argument("tags", nargs="*", metavar="tag", help="such as 22-07")
+    add(truncate)
     add(unused)
     add_days(add(check))
 
@@ -187,13 +241,23 @@ def build_parser() -> argparse.ArgumentParser:
     add_days(command)
 
     command = add(to_database)
-    command.add_argument("url", help="JDBC URL")
+    add_database(command)
     command.add_argument("table", help="name of the database table")
-    command.add_argument("--properties", type=Path, help="JSON file with user, password and so on")
-    command.add_argument("--max-connections", type=int, default=Database.connections)
-    command.add_argument("--text-type", default=Database.text_type)
+    command.add_argument("--dump", help="write CSV files here and have the database bulk load them")
     add_mode(command)
 
+    command = add(database_sql)
+    add_database(command)
+    command.add_argument("statement")
+    command.add_argument("--rows", type=int, default=PREVIEW_ROWS)
+
+    command = add(store_feed)
+    command.add_argument("inbox", help="folder in which the feed's Parquet files appear")
+    command.add_argument("feed", help="folder of the stored feed")
+
+    add(crm_copy)
+    add(crm_withdraw).add_argument("links", help="Parquet file or folder that ties ids to trips")
+
     for command in map(add, (crm_sync, crm_backfill)):
         command.add_argument("feed", help="Parquet file or folder with the trip feed")
         add_days(command)

@@ -17,6 +17,11 @@ def folder_name(value: str | None) -> str:
     return hashlib.sha256(("" if value is None else f"={value}").encode()).hexdigest()
 
 
+def is_own_value(name: str) -> Column:
+    """Whether a column of folder names holds the value itself, and not its hash."""
+    return F.length(name) < 2 * hashlib.sha256().digest_size
+
+
 def folder_name_of(expression: str) -> Column:
     """:func:`folder_name` of a SQL expression's value in every row."""
     text = f"CAST({expression} AS STRING)"

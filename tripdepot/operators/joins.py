@@ -55,6 +55,13 @@ def join_groups(
     return joined.drop(*renamed.values())
 
 
+def semi_join(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The ``rows`` whose ``key`` occurs in ``others``, where a key may be hot on either side."""
+    sizes = rows.groupBy(key).agg(F.count("*").alias("group_size"))
+    matched = sizes.join(others.select(key).distinct(), key, "semi")
+    return join_groups(rows, matched, [key], size="group_size").drop("group_size")
+
+
 def full_join_few(rows: DataFrame, few: DataFrame, key: str) -> DataFrame:
     """A full outer join on a key unique to each side, where ``few`` is known to be small.
 

@@ -5,8 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripdepot.frames import distinct_days
-from tripdepot.functions.times import bucket_start, on_days
+from tripdepot.functions.times import bucket_start
 from tripdepot.schema import FARE, LOCATION, PICKUP, ROLLUP, ROLLUP_KEY, TRIP, columns_of
 
 # All that a rollup reads of a trip.
@@ -76,14 +75,11 @@ def changes_by_swap(trips: DataFrame, leaves: Column, incoming: DataFrame) -> Da
     """How the daily rollup changes if the ``trips`` matching ``leaves`` give way to ``incoming``.
 
     Returns the rows whose ``change_kind`` is 'added', 'removed' or 'changed', with their new
-    figures. Only the days of those trips are rolled up, before and after in one aggregation.
+    figures. ``trips`` need hold only the affected days. Both states come from one aggregation.
     """
-    days = distinct_days(trips.where(leaves).select(PICKUP).union(incoming.select(PICKUP)), PICKUP)
     inputs = (LOCATION, bucket_start(PICKUP).alias("bucket"), "passenger_count", FARE)
-    rows = (
-        trips.where(on_days(PICKUP, days))
-        .select(*inputs, F.lit(True).alias("before"), (~leaves).alias("after"))
-        .union(incoming.select(*inputs, F.lit(False), F.lit(True)))
+    rows = trips.select(*inputs, F.lit(True).alias("before"), (~leaves).alias("after")).union(
+        incoming.select(*inputs, F.lit(False), F.lit(True))
     )
 
     def figures_of(side: str) -> Column:

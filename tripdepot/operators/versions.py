@@ -2,18 +2,22 @@
 
 A trip's current version is the one with the latest ``changed_at``, then the highest
 ``change_id``. Rows with the same ``change_id`` are redeliveries of one version.
+
+Spark skips no Parquet data by a timestamp without a zone. A feed should therefore also have the
+DATE columns ``changed_on`` and ``pickup_date``, as a ``FeedTable`` has. They are used if they are
+there.
 """
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tripdepot.functions.times import on_days
+from tripdepot.functions.times import day_of, on_days
 from tripdepot.operators.joins import full_join_few
 from tripdepot.periods import Period
-from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, FEED, PICKUP
+from tripdepot.schema import CHANGED_ON, CRM_TRIP, EXTERNAL_ID, FEED, PICKUP, PICKUP_DATE
 
 _ORDER = ("changed_at", "change_id")
 _VERSION = ("change_id", "changed_at", *CRM_TRIP.names)
@@ -24,10 +28,18 @@ def without_id(feed: DataFrame) -> DataFrame:
     return feed.where(F.col(EXTERNAL_ID).isNull())
 
 
+def _on_days(feed: DataFrame, time: str, day: str, days: Collection[date]) -> DataFrame:
+    return feed.where(on_days(day if day in feed.columns else time, days))
+
+
 def made_on(feed: DataFrame, days: Collection[date]) -> DataFrame:
-    """The versions made on one of ``days``. The span of those days reaches the scan."""
-    span = Period(min(days), max(days) + timedelta(days=1))
-    return feed.where(span.holds("changed_at") & on_days("changed_at", days))
+    """The versions made on one of ``days``."""
+    return _on_days(feed, "changed_at", CHANGED_ON, days)
+
+
+def picked_up_in(feed: DataFrame, period: Period) -> DataFrame:
+    """The versions, current or not, whose pickup lies in ``period``."""
+    return _on_days(feed, PICKUP, PICKUP_DATE, period.days())
 
 
 def _with_id(feed: DataFrame) -> DataFrame:
@@ -49,12 +61,18 @@ def current_versions_in(feed: DataFrame, period: Period) -> DataFrame:
     """The current versions that were picked up in ``period``.
 
     A correction can move a trip into or out of the period, so that filter has to come last. What
-    can reach the scan is the range of ids that ever lay in it, which is narrow as ids rise in time.
+    can reach the scan is the range of ids that ever lay in it, which is narrow as ids rise in time,
+    and the day of the first such version, since no earlier one can outdate it.
     """
-    in_period = period.holds(PICKUP)
-    lowest, highest = feed.where(in_period).agg(F.min(EXTERNAL_ID), F.max(EXTERNAL_ID)).first()
+    lowest, highest, since = (
+        picked_up_in(feed, period)
+        .agg(F.min(EXTERNAL_ID), F.max(EXTERNAL_ID), F.min(day_of("changed_at")))
+        .first()
+    )
     candidates = feed.where(F.col(EXTERNAL_ID).between(F.lit(lowest), F.lit(highest)))
-    return current_versions(candidates).where(in_period)
+    if CHANGED_ON in feed.columns:
+        candidates = candidates.where(F.col(CHANGED_ON) >= F.lit(since))
+    return current_versions(candidates).where(period.holds(PICKUP))
 
 
 def version_history(feed: DataFrame) -> DataFrame:

@@ -3,7 +3,8 @@
 from collections.abc import Mapping
 from typing import Any
 
-from pyspark.sql import DataFrame
+from pyspark.errors import ParseException
+from pyspark.sql import DataFrame, SparkSession
 
 from tripdepot.errors import SPARK_ERRORS, StatementError, summary_of
 
@@ -27,7 +28,7 @@ def run_sql(
     rollup: DataFrame,
     parameters: Mapping[str, Any] | None = None,
 ) -> DataFrame:
-    """Run one Spark SQL statement. A query's rows come back lazily; a command runs at once.
+    """Run one Spark SQL query, or an EXPLAIN, DESCRIBE or SHOW. Rows come back lazily.
 
     The statement can use the views ``yellow_taxi_trips`` and ``yellow_taxi_trips_pickup_loc``,
     ``time_bucket(width, time)``, and ``:name`` markers for the values in ``parameters``.
@@ -37,6 +38,18 @@ def run_sql(
     rollup.createOrReplaceTempView(ROLLUP_VIEW)
     spark.sql(_TIME_BUCKET)
     try:
+        _refuse_changes(spark, statement)
         return spark.sql(statement, args=dict(parameters or {}))
     except SPARK_ERRORS as error:
         raise StatementError(summary_of(error)) from error
+
+
+def _refuse_changes(spark: SparkSession, statement: str) -> None:
+    """Ask Spark's parser what ``statement`` is. A command would bypass a table's atomic publish."""
+    parser = spark._jsparkSession.sessionState().sqlParser()
+    if not parser.parsePlan(statement).nodeName().startswith(("Explain", "Describe", "Show")):
+        try:
+            parser.parseQuery(statement)
+        except ParseException:
+            advice = "Use load, delete or truncate to change the trip table."
+            raise StatementError(f"Only queries can be run here. {advice}") from None

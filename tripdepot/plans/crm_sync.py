@@ -4,13 +4,17 @@ Every sync first writes an extract with one version per trip and then upserts th
 are filed under the run's name, so any run can be repeated or restarted with the same result.
 """
 
+from collections import Counter
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType
 
+from tripdepot.frames import distinct_days, from_rows
+from tripdepot.functions.identity import trip_id
 from tripdepot.functions.times import day_of
+from tripdepot.operators.joins import semi_join
 from tripdepot.operators.versions import (
     current_versions,
     current_versions_in,
@@ -18,9 +22,13 @@ from tripdepot.operators.versions import (
     without_id,
 )
 from tripdepot.periods import Period
-from tripdepot.schema import FARE, FEED, TOTAL, struct
+from tripdepot.schema import CRM_RECORD, EXTERNAL_ID, FARE, FEED, PICKUP, TOTAL, struct
+from tripdepot.scratch import checkpoint
 from tripdepot.sources.crm_table import BLOCK_SIZE, CrmTable
 from tripdepot.sources.run_log import RUN, RunLog
+from tripdepot.sources.table import Version
+from tripdepot.sources.trip_table import TRIP_VERSION, TripTable, followed_version
+from tripdepot.sources.upkeep import unused_paths
 from tripdepot.threads import side_by_side
 
 DAILY_RUN = struct(
@@ -41,7 +49,8 @@ class CrmSync:
         self.table = CrmTable(spark, f"{root}/crm_trips", block_size=block_size)
         self.extracts = RunLog(spark, f"{root}/crm_extracts", FEED, gather=False)
         self.without_id = RunLog(spark, f"{root}/crm_rows_without_id", FEED)
-        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN, gather=False)
+        self.daily_runs = RunLog(spark, f"{root}/crm_daily_runs", DAILY_RUN)
+        self.withdrawn = RunLog(spark, f"{root}/crm_withdrawn", CRM_RECORD)
 
     def sync_all(self, feed: DataFrame, run: str = "whole-feed") -> DataFrame:
         """Upsert every trip's current version. Returns the records with their ``sync_action``."""
@@ -66,27 +75,57 @@ class CrmSync:
     def catch_up(self, feed: DataFrame, period: Period, max_days: int | None = None) -> DataFrame:
         """Sync, in order, the days of ``period`` not yet on record, and return the period's record.
 
-        ``max_days`` stops the series early. The next call takes it up from there.
+        ``max_days`` stops the series early. The next call takes it up from there. The table is
+        totalled once per call, and from then on only the records that a day changes are.
         """
         pending = [day for day in period.days() if not self.daily_runs.has(day.isoformat())]
         days = pending[:max_days]
         if days:
             self._extract_days(feed, days)
-        for day in days:
-            totals = self._upsert(day.isoformat()).agg(
-                F.lit(day).alias("run_day"),
-                F.expr("count_if(sync_action = 'inserted') AS inserted"),
-                F.expr("count_if(sync_action = 'updated') AS updated"),
-                F.count("*").alias("crm_records"),
-                F.sum(FARE).alias("sum_fare"),
-            )
-            self.daily_runs.record(day.isoformat(), totals)
+            totals = _totals(self.table.create().read())
+            for day in days:
+                self._run_day(day, totals)
         return self.daily_runs.create().rows(day.isoformat() for day in period.days())
 
+    def delete_withdrawn(self, trips: TripTable, links: DataFrame) -> DataFrame:
+        """Remove the records whose trips have all left ``trips`` since the last call; return them.
+
+        ``links`` ties each ``external_id`` to the values of one or more trips. The first call only
+        notes the state of ``trips``. Removed records are filed before they go, staff notes and all.
+        """
+        current, since = trips.version(), followed_version(self.table.create())
+        run = f"trips-{since}-to-{current.number}"
+        if since not in (None, current.number):
+            ids = checkpoint(_withdrawn_ids(trips, trips.version(since), current, links))
+            self.withdrawn.record(run, self.table.read_ids(ids))
+        removed = self.withdrawn.create().rows([run])
+        if since != current.number:
+            self.table.delete_ids(removed, {TRIP_VERSION: current.number})
+        return removed
+
     def unused_paths(self) -> list[str]:
         """The folders that none of the tables needs any more."""
-        tables = (self.table, self.extracts, self.without_id, self.daily_runs)
-        return [path for table in tables for path in table.unused_paths()]
+        tables = (self.table, self.extracts, self.without_id, self.daily_runs, self.withdrawn)
+        return [path for table in tables for path in unused_paths(table)]
+
+    def _run_day(self, day: date, totals: Counter) -> None:
+        """Upsert a day's extract, carry the table's ``totals`` forward, and put the day on record.
+
+        After a stop between upsert and record, the day finds its own records and counts as before.
+        """
+        run = day.isoformat()
+        versions = self.extracts.rows([run])
+        new, old = side_by_side(
+            self.spark,
+            lambda: _totals(versions),
+            lambda: _totals(self.table.read_ids(versions), ~F.col("inserted_by").eqNullSafe(run)),
+        )
+        self.table.upsert(versions, run)
+        totals.update(new)
+        totals.subtract(old)
+        counts = (new["records"] - old["marked"], old["marked"], totals["records"])
+        row = (day, *counts, totals["sum_fare"] if totals["fares"] else None)
+        self.daily_runs.record(run, from_rows(self.spark, [row], DAILY_RUN))
 
     def _extract_days(self, feed: DataFrame, days: list[date]) -> None:
         """Write the extracts of several days together, so the feed is not scanned for each."""
@@ -101,3 +140,31 @@ class CrmSync:
     def _upsert(self, run: str) -> DataFrame:
         self.table.create().upsert(self.extracts.rows([run]), run)
         return self.table.records_after(run)
+
+
+def _totals(rows: DataFrame, marked: Column | bool = False) -> Counter:
+    figures = {
+        "records": F.count("*"),
+        "marked": F.count_if(F.lit(marked)),
+        "fares": F.count(FARE),
+        "sum_fare": F.zeroifnull(F.sum(FARE)),
+    }
+    return Counter(dict(zip(figures, rows.agg(*figures.values()).first())))
+
+
+def _withdrawn_ids(
+    trips: TripTable, before: Version, after: Version, links: DataFrame
+) -> DataFrame:
+    """The ids that lost a trip between two versions of ``trips`` and have no other left there."""
+
+    def trip_ids(rows: DataFrame) -> DataFrame:
+        return rows.select(trip_id().alias("trip_id"))
+
+    links = links.where(F.col(EXTERNAL_ID).isNotNull())
+    links = checkpoint(links.select(EXTERNAL_ID, PICKUP, trip_id().alias("trip_id")))
+    removed = trips.changes_between(before, after).where("change_kind = 'removed'")
+    broken = semi_join(links, trip_ids(removed), "trip_id")
+    affected = checkpoint(semi_join(links, broken, EXTERNAL_ID))
+    present = trips.read_days(distinct_days(affected, PICKUP), after)
+    still_held = semi_join(affected, trip_ids(present), "trip_id").select(EXTERNAL_ID).distinct()
+    return affected.select(EXTERNAL_ID).distinct().join(still_held, EXTERNAL_ID, "anti")

@@ -108,7 +108,8 @@ def serve_load_requests(
             outcomes = [Outcome(None, Status.INVALID, reason=str(error))]
         else:
             mode = Mode.REPLACE if form.write_db_method == Mode.REPLACE else Mode.SKIP
-            outcomes = load_months(warehouse.trips, source, months, mode, run)
+            # A request is over only once it is in the audit, and is never run again after that.
+            outcomes = load_months(warehouse.trips, source, months, mode, run, finish=False)
         record_audit(warehouse, outcomes, run)
     request_id = F.expr(f"CAST(substring({RUN}, {len(_REQUEST) + 1}) AS BIGINT) AS request_id")
     return warehouse.audit.read(runs).select(request_id, TAG, "status", "table_rows")

@@ -6,7 +6,7 @@ write those that passed. Neither pass shuffles any trips.
 
 import logging
 import time
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from enum import StrEnum
 from itertools import batched
@@ -43,6 +43,7 @@ class Status(StrEnum):
     SKIPPED = "skipped"
     MISSING = "missing"
     REJECTED = "rejected"
+    FAILED = "failed"
     REPLACED = "replaced"
     LOADED = "loaded"
     INVALID = "invalid"
@@ -81,6 +82,7 @@ def load_months(
     mode: Mode | str = Mode.SKIP,
     run: str | None = None,
     months_per_write: int | None = None,
+    finish: bool = True,
 ) -> list[Outcome]:
     """Load ``months`` into ``table``, going on past files that are missing or bad.
 
@@ -89,9 +91,11 @@ def load_months(
 
     Args:
         run: Makes the load resumable. Written months are noted under this name together with
-            their rows. Until a load of another name writes, one of this name does only the rest.
+            their rows. If the load is stopped, the next of this name does only the rest, unless
+            one of another name has written since. Once a load has finished, its name starts afresh.
         months_per_write: How many months are published together, and so the most work that a
             stop can undo. By default all are.
+        finish: Turn this off to leave the run open, for a caller with more to do before it is over.
     """
     mode = Mode(mode)
     progress = table.create().version().notes.get(_PROGRESS, {}).get(run, [])
@@ -100,6 +104,8 @@ def load_months(
     for batch in batched(pending, months_per_write or len(pending) or 1):
         for outcome in _load_together(table, source, batch, mode, run):
             outcomes[outcome.filename] = outcome
+    if finish and run in table.version().notes.get(_PROGRESS, {}):
+        table.append(None, {_PROGRESS: {}})
     return [outcomes[month.tag] for month in months]
 
 
@@ -107,7 +113,7 @@ def _load_together(
     table: TripTable, source: MonthSource, months: Sequence[Month], mode: Mode, run: str | None
 ) -> list[Outcome]:
     stored = table.version()
-    rows, outcomes = _decide(source, months, mode, loaded=stored.parts)
+    rows, outcomes = decide(source, months, mode, loaded=stored.parts)
     written = {month: outcome for month, outcome in outcomes.items() if outcome.is_written}
     if written:
         started = time.monotonic()
@@ -117,16 +123,20 @@ def _load_together(
         table.swap(stored, stored.folders_of(month.tag for month in written), rows, notes)
         seconds = time.monotonic() - started
         outcomes |= {month: replace(written[month], write_seconds=seconds) for month in written}
+    return log_outcomes(outcomes)
 
+
+def log_outcomes(outcomes: Mapping[Month, Outcome]) -> list[Outcome]:
+    """Report each month, with a warning if it did not get in, and return the outcomes."""
     for month, outcome in outcomes.items():
-        is_trouble = outcome.status in (Status.MISSING, Status.REJECTED)
+        is_trouble = outcome.status in (Status.MISSING, Status.REJECTED, Status.FAILED)
         level = logging.WARNING if is_trouble else logging.INFO
         reason = f" ({outcome.reason})" if outcome.reason else ""
         log.log(level, "%s: %s%s", month.file_name, outcome.status, reason)
     return list(outcomes.values())
 
 
-def _decide(
+def decide(
     source: MonthSource, months: Sequence[Month], mode: Mode, loaded: set[str]
 ) -> tuple[DataFrame, dict[Month, Outcome]]:
     """The rows of the files that have to be read, and what is to become of each month."""

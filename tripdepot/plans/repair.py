@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 from tripdepot.frames import distinct_days, distinct_files
 from tripdepot.functions.tags import is_month_file
 from tripdepot.operators.conform import FAULT, conform, conform_checked, first_fault
-from tripdepot.operators.duplicates import trip_changes
 from tripdepot.operators.quality import equal_months, month_differences
+from tripdepot.operators.rollup import changes_by_swap
 from tripdepot.periods import Month, Period
 from tripdepot.plans.load import Mode, Outcome, Status, load_months
 from tripdepot.schema import PICKUP, SOURCE_FILE, TAG
 from tripdepot.sources.month_files import MonthSource
 from tripdepot.sources.run_log import RunLog
-from tripdepot.sources.table import Version
 from tripdepot.sources.trip_table import TripTable
 
 log = logging.getLogger(__name__)
@@ -89,12 +88,12 @@ def load_changed(table: TripTable, source: MonthSource, months: Sequence[Month])
     return sorted(outcomes, key=lambda outcome: outcome.filename)
 
 
-def changes_since(table: TripTable, earlier: Version) -> DataFrame:
-    """The trips that ``table`` has gained or lost since a version, for systems that hold copies.
+def rollup_changes_by_replace(table: TripTable, tag: str, incoming: DataFrame) -> DataFrame:
+    """How the daily rollup would change if ``incoming`` took the place of one tag's trips.
 
-    Only the days of rewritten folders are compared, but under all tags: a trip that one file drops
-    is still there if another file holds it too.
+    Of the other tags, only the partitions that can hold the affected days are read.
     """
-    now = table.version()
-    days = distinct_days(table.read_folders(now.folders_changed_since(earlier)), PICKUP)
-    return trip_changes(table.read_days(days, earlier), table.read_days(days, now))
+    stored = table.version()
+    pickups = table.read([tag], stored).select(PICKUP).union(incoming.select(PICKUP))
+    trips = table.read_days(distinct_days(pickups, PICKUP), stored)
+    return changes_by_swap(trips, F.col(TAG).eqNullSafe(tag), incoming)

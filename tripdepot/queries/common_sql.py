@@ -4,6 +4,8 @@ from tripdepot.schema import CRM_TRIP, NUMBER, TRIP
 
 TRIP_COLUMNS = ", ".join(TRIP.names)
 CRM_COLUMNS = ", ".join(CRM_TRIP.names)
+_ID_TEXT = " || '|' || ".join(f"coalesce('=' || {name}, '')" for name in TRIP.names)
+TRIP_ID = f"sha256({_ID_TEXT})"
 PICKUP_DAY = "date_trunc('day', tpep_pickup_datetime)::TIMESTAMP"
 
 _NUMBERS = [field.name for field in TRIP if field.dataType == NUMBER]

@@ -3,14 +3,23 @@
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tripdepot.operators.duplicates import duplicate_records
 from tripdepot.operators.uploads import daily_health, error_summary, retry_extract
 from tripdepot.operators.versions import reconcile, version_history
-from tripdepot.periods import Period
+from tripdepot.periods import Period, months_of
 from tripdepot.plans.crm_extracts import BATCH_SIZE, UploadBatches, serve_backfill_requests
 from tripdepot.plans.crm_sync import CrmSync
-from tripdepot.queries.inputs import crm_records, stocked_crm, trip_feed
+from tripdepot.plans.load import Mode, load_months
+from tripdepot.queries.inputs import (
+    YEARS,
+    crm_records,
+    landed_files,
+    stocked_crm,
+    stocked_warehouse,
+    trip_feed,
+)
 from tripdepot.schema import EXTERNAL_ID
 from tripdepot.scratch import new_folder
 from tripdepot.sources.input_folder import read_input
@@ -61,6 +70,36 @@ def crm_catch_up_runs(
     return CrmSync(spark, crm.root).catch_up(feed, period)
 
 
+def crm_sync_from_table(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS, deleted_tag: str = "22-08"
+) -> DataFrame:
+    """The CRM's copy of the distinct trips, synced before and after months change.
+
+    The second sync sends only the trips that came or went, so all others keep ``sync_no`` 1.
+    """
+    warehouse = stocked_warehouse(spark, data_dir)
+    warehouse.crm_copy.sync(warehouse.trips)
+    load_months(warehouse.trips, landed_files(spark, data_dir), months_of(*years), Mode.REPLACE)
+    warehouse.trips.delete([deleted_tag])
+    warehouse.crm_copy.sync(warehouse.trips)
+    return warehouse.crm_copy.read()
+
+
+def crm_delete_withdrawn(
+    spark: SparkSession, data_dir: str, years: tuple[int, int] = YEARS
+) -> DataFrame:
+    """Replace months, remove the CRM records whose trips are gone, and mark each record's fate.
+
+    A record stays if any trip linked to it is still in the table, as after a mere correction.
+    """
+    trips, crm = stocked_warehouse(spark, data_dir).trips, stocked_crm(spark, data_dir)
+    links = read_input(spark, data_dir, "trip_links")
+    crm.delete_withdrawn(trips, links)
+    load_months(trips, landed_files(spark, data_dir), months_of(*years), Mode.REPLACE)
+    deleted = crm.delete_withdrawn(trips, links).withColumn("sync_action", F.lit("deleted"))
+    return crm.table.records().withColumn("sync_action", F.lit("kept")).unionByName(deleted)
+
+
 def crm_backfill_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write one extract for all backfill requests, and account for it per request.
 

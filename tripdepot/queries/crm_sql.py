@@ -1,7 +1,8 @@
 """What the jobs in ``crm`` return, in SQL."""
 
-from tripdepot.queries.common_sql import CRM_COLUMNS, winners_of
-from tripdepot.schema import CRM_TRIP
+from tripdepot.queries.common_sql import CRM_COLUMNS, TRIP_COLUMNS, TRIP_ID, winners_of
+from tripdepot.queries.loading_sql import TABLE_AFTER_REPLACE
+from tripdepot.schema import CRM_TRIP, TRIP
 
 
 def _upserted(winners: str) -> str:
@@ -129,3 +130,26 @@ FROM (SELECT external_id, count(*) AS open_attempts, max(attempted_at) AS last_a
       FROM unresolved GROUP BY external_id)
 LEFT JOIN ({winners_of()}) USING (external_id)
 """
+
+COPY_AFTER_SECOND_SYNC = f"""
+WITH old AS (SELECT {TRIP_COLUMNS} FROM loaded_trips),
+new AS (SELECT {TRIP_COLUMNS} FROM ({TABLE_AFTER_REPLACE}) WHERE filename <> '22-08')
+SELECT {TRIP_ID} AS external_id, *
+FROM (SELECT *, 1 AS sync_no FROM (FROM new INTERSECT FROM old)
+      UNION ALL SELECT *, 2 FROM (FROM new EXCEPT FROM old))
+"""
+
+
+def _ids_held_by(trips: str) -> str:
+    same_trip = " AND ".join(f"link.{name} IS NOT DISTINCT FROM trip.{name}" for name in TRIP.names)
+    return f"""
+    SELECT external_id FROM trip_links AS link JOIN ({trips}) AS trip ON {same_trip}
+    WHERE external_id IS NOT NULL
+    """
+
+
+CRM_AFTER_WITHDRAWALS = f"""
+WITH gone AS ({_ids_held_by("FROM loaded_trips")} EXCEPT {_ids_held_by(TABLE_AFTER_REPLACE)})
+SELECT *, IF(external_id IN (SELECT external_id FROM gone), 'deleted', 'kept') AS sync_action
+FROM crm_trips
+"""

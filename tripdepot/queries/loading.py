@@ -19,7 +19,7 @@ from tripdepot.operators.percentiles import at_or_above
 from tripdepot.periods import Month, Period, months_of
 from tripdepot.plans.etl import record_audit, run_etl, serve_load_requests
 from tripdepot.plans.load import Mode, load_months
-from tripdepot.plans.repair import backfill_period, changes_since, load_changed, load_good_rows
+from tripdepot.plans.repair import backfill_period, load_changed, load_good_rows
 from tripdepot.queries.inputs import (
     YEARS,
     empty_warehouse,
@@ -128,7 +128,7 @@ def trip_changes_after_replace(
     trips = stocked_warehouse(spark, data_dir).trips
     before = trips.version()
     load_months(trips, landed_files(spark, data_dir), [month], Mode.REPLACE)
-    return changes_since(trips, before)
+    return trips.changes_between(before, trips.version())
 
 
 def load_then_long_trips(

@@ -7,6 +7,7 @@ from tripdepot.queries.common_sql import (
     LONG_FLAG,
     NULL_PICKUP,
     TRIP_COLUMNS,
+    TRIP_ID,
     WANTED_MONTHS,
     long_trips_of,
     rollup_of,
@@ -14,7 +15,6 @@ from tripdepot.queries.common_sql import (
     typed_columns,
     typed_rows,
 )
-from tripdepot.schema import TRIP
 
 _ACCEPTED = f"FROM ({WANTED_MONTHS}) WHERE is_listed AND bad_rows = 0"
 
@@ -30,8 +30,6 @@ SELECT * FROM loaded_trips WHERE filename NOT IN (SELECT filename {_ACCEPTED})
 UNION ALL {TABLE_AFTER_FIRST_LOAD}
 """
 
-_ID_TEXT = " || '|' || ".join(f"coalesce('=' || {name}, '')" for name in TRIP.names)
-
 TRIP_CHANGES = f"""
 WITH replaced AS (SELECT * {_ACCEPTED} AND filename = '22-05'),
 old AS (SELECT {TRIP_COLUMNS} FROM loaded_trips),
@@ -40,7 +38,7 @@ new AS (
     FROM (FROM loaded_trips WHERE filename NOT IN (SELECT filename FROM replaced)
           UNION ALL {typed_rows("source_file IN (SELECT file_name FROM replaced)")})
 )
-SELECT sha256({_ID_TEXT}) AS external_id, *
+SELECT {TRIP_ID} AS external_id, *
 FROM (SELECT *, 'added' AS change_kind FROM (FROM new EXCEPT FROM old)
       UNION ALL SELECT *, 'removed' FROM (FROM old EXCEPT FROM new))
 """

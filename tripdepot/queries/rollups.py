@@ -3,15 +3,15 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tripdepot.operators.conform import conform_checked
 from tripdepot.operators.long_trips import LONG_FRACTION
 from tripdepot.operators.percentiles import Fraction, at_or_above
-from tripdepot.operators.rollup import changes_by_swap, roll_up, roll_up_widths, totals_by_location
+from tripdepot.operators.rollup import roll_up, roll_up_widths, totals_by_location
 from tripdepot.periods import Month, months_of
 from tripdepot.plans.file_checks import check_files
 from tripdepot.plans.load import Mode, append_files, load_months
+from tripdepot.plans.repair import rollup_changes_by_replace
 from tripdepot.queries.inputs import (
     YEARS,
     empty_warehouse,
@@ -20,7 +20,7 @@ from tripdepot.queries.inputs import (
     month_rows,
     stocked_warehouse,
 )
-from tripdepot.schema import DISTANCE, TAG
+from tripdepot.schema import DISTANCE
 
 
 def daily_location_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,8 +94,8 @@ def rollup_changes_after_replace(
 
     Only these need passing on to those who keep a copy. A file that is refused changes nothing.
     """
-    trips = loaded_trips(spark, data_dir)
     incoming = conform_checked(month_rows(spark, data_dir, month))
-    is_accepted = F.lit(all(check.passed for check in check_files(incoming).values()))
-    leaves = (F.col(TAG) == month.tag) & is_accepted
-    return changes_by_swap(trips, leaves, incoming.where(is_accepted))
+    is_accepted = all(check.passed for check in check_files(incoming).values())
+    trips = stocked_warehouse(spark, data_dir).trips
+    changes = rollup_changes_by_replace(trips, month.tag, incoming)
+    return changes if is_accepted else changes.limit(0)

@@ -8,7 +8,6 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tripdepot.functions.times import day_of
 from tripdepot.operators.long_trips import LONG_FRACTION
 from tripdepot.operators.percentiles import Fraction, cutoff
 from tripdepot.operators.rollup import ROLLUP_INPUT
@@ -19,13 +18,14 @@ from tripdepot.queries.inputs import (
     stocked_crm,
     trip_feed,
 )
-from tripdepot.schema import DISTANCE, FEED, PICKUP, PUBLISHED_TRIP, SOURCE_FILE, TAG, TAGGED_TRIP
+from tripdepot.schema import DISTANCE, FEED, PUBLISHED_TRIP, SOURCE_FILE, TAG, TAGGED_TRIP
 from tripdepot.scratch import new_folder
-from tripdepot.streaming.feed import FirstDeliveries, keep_crm_current, keep_rollup_corrected
+from tripdepot.sources.feed_table import FeedTable
+from tripdepot.streaming.feed import keep_crm_current, keep_first_deliveries, keep_rollup_corrected
 from tripdepot.streaming.inbox import append_to_folder, session_for_small_state
 from tripdepot.streaming.ingest import TRIP_SUMMARY, ingest_files, pick_long_trips
 from tripdepot.streaming.replay import Replay
-from tripdepot.streaming.rollups import ClosedDays, keep_rolled_up, windowed_rollup
+from tripdepot.streaming.rollups import ClosedDays, accumulate_windows, keep_rolled_up
 
 # Pickup times from this day on can only come from a meter with a wrong clock.
 FAULTY_FROM = date(2024, 1, 1)
@@ -78,19 +78,20 @@ def stream_closed_days(
 
 
 def stream_windowed_rollup(
-    spark: SparkSession, data_dir: str, lateness: str = "90 days", faulty_from: date = FAULTY_FROM
+    spark: SparkSession, data_dir: str, width: str = "1 day", runs: int = 3
 ) -> DataFrame:
-    """Settled daily figures from a watermarked window that waits for later files' strays."""
+    """Figures per location and tumbling window, from a stream that keeps no state of its own."""
     replay = Replay.by_file(loaded_trips(spark, data_dir), ROLLUP_INPUT, TAG)
-    believable = replay.stream(session_for_small_state(spark)).where(day_of(PICKUP) < faulty_from)
-    return _appended(replay, windowed_rollup(believable, lateness))
+    rollup = empty_warehouse(spark).rollup
+    replay.play(accumulate_windows(replay.stream(), rollup, replay.progress, width), runs)
+    return rollup.read()
 
 
 def stream_dedupe_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each version in the feed once, however long after the first its redeliveries come."""
     replay = Replay.interleaved(trip_feed(spark, data_dir), FEED)
-    versions = FirstDeliveries(spark, new_folder(spark))
-    replay.play(versions.follow(replay.stream(), replay.progress))
+    versions = FeedTable(spark, new_folder(spark))
+    replay.play(keep_first_deliveries(replay.stream(), versions, replay.progress))
     return versions.read()
 
 

@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from tripdepot.operators.duplicates import count_copies, with_stable_ids
 from tripdepot.operators.ledger import control_totals, month_ledger
-from tripdepot.operators.rollup import roll_up
 from tripdepot.plans.adhoc import ROLLUP_VIEW, run_sql
 from tripdepot.queries.inputs import loaded_trips, stocked_warehouse
-from tripdepot.schema import DISTANCE
+from tripdepot.schema import DISTANCE, TAG
 from tripdepot.scratch import new_folder
 from tripdepot.sources.trip_table import store_by_distance, store_by_pickup_month
+from tripdepot.sources.upkeep import compact
 
 WEEKLY_TAKINGS = f"""
 SELECT time_bucket(INTERVAL '7 days', bucket) AS week,
@@ -52,10 +52,17 @@ def delete_by_tag(spark: SparkSession, data_dir: str, tag: str = "22-07") -> Dat
 
 
 def compact_trip_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the small files that loads leave, and return the control totals of the result."""
+    """Merge the small files that loads leave, and return each tag's totals and numbers of files."""
     trips = stocked_warehouse(spark, data_dir).trips
-    trips.compact()
-    return control_totals(trips.read())
+
+    def files_of(side: str) -> DataFrame:
+        return trips.read().select(TAG, F.input_file_name().alias(side))
+
+    before = files_of("before")
+    compact(trips)
+    files = before.unionByName(files_of("after"), allowMissingColumns=True).distinct()
+    counts = (F.count(side).alias(f"files_{side}") for side in ("before", "after"))
+    return control_totals(trips.read()).join(files.groupBy(TAG).agg(*counts), TAG)
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,5 +88,5 @@ def sql_over_trips(
 
     See :func:`~tripdepot.plans.adhoc.run_sql` for the names that it can use.
     """
-    trips = loaded_trips(spark, data_dir)
-    return run_sql(statement, trips, roll_up(trips))
+    warehouse = stocked_warehouse(spark, data_dir, with_rollup=True)
+    return run_sql(statement, warehouse.trips.view(), warehouse.rollup.read())

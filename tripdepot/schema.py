@@ -26,6 +26,9 @@ LOCATION = "pulocationid"
 TAG = "filename"
 SOURCE_FILE = "source_file"
 EXTERNAL_ID = "external_id"
+# The days of a trip's pickup and of a version's making, where a table offers them as DATE columns.
+PICKUP_DATE = "pickup_date"
+CHANGED_ON = "changed_on"
 
 # The most characters that the trip table takes in its text columns.
 TEXT_WIDTHS = {FLAG: 1, TAG: 5}

@@ -1,18 +1,30 @@
-"""The CRM's trip records, one per external id, and the upsert that maintains them."""
+"""The CRM's trip records, one per external id, and the upsert that maintains them.
 
-from collections.abc import Mapping
+A day's corrections are scattered over all ids, so rewriting the files that hold them would rewrite
+the table. Instead, changed records are appended to a part of recent changes, which takes precedence
+when the table is read. They are merged into the other parts once there are enough of them to be
+worth it, so that over time a change costs about ten written records at most.
+"""
+
+from collections import Counter
+from collections.abc import Collection, Mapping
+from datetime import date
 from typing import Self
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from tripdepot.functions.times import on_days
 from tripdepot.operators.versions import merge_versions
 from tripdepot.schema import CRM_RECORD, EXTERNAL_ID, PICKUP, struct
-from tripdepot.sources.table import Layout, Notes, Table, Version
+from tripdepot.sources.table import Layout, Notes, Parts, Table, Version
 
-# The feed version that a record holds, and the runs that first and last wrote it.
-_PROVENANCE = struct(change_id=LongType(), inserted_by=StringType(), synced_by=StringType())
+# The feed version that a record holds, the runs that first and last wrote it, and for a recent
+# change the version of the table that added it.
+_PROVENANCE = struct(
+    change_id=LongType(), inserted_by=StringType(), synced_by=StringType(), revision=LongType()
+)
 STORED_RECORD = struct(*CRM_RECORD, *_PROVENANCE)
 
 # Versions are of fixed width, and this many take about 50 MB.
@@ -21,6 +33,13 @@ BLOCK_SIZE = 1_000_000
 PART_COUNT = 256
 # The most parts that one task writes to. Beyond that its files would be too small.
 PARTS_PER_TASK = 8
+# Recent changes are merged once they exceed this share of the records in the parts they belong to.
+RECENT_SHARE = 0.1
+# Until then they are gathered into one folder whenever they lie in this many.
+RECENT_FOLDERS = 64
+
+# The name of their part, and of the note that counts them by the part they belong to.
+_RECENT = "recent"
 
 
 class CrmTable(Table):
@@ -36,16 +55,36 @@ class CrmTable(Table):
     def __init__(
         self, spark: SparkSession, path: str, by_month: bool = False, block_size: int = BLOCK_SIZE
     ) -> None:
-        part = f"pmod({EXTERNAL_ID} DIV {block_size:d}, {PART_COUNT})"
+        self._block = f"CAST(pmod({EXTERNAL_ID} DIV {block_size:d}, {PART_COUNT}) AS STRING)"
+        part = f"IF(revision IS NULL, {self._block}, '{_RECENT}')"
         super().__init__(spark, path, STORED_RECORD, Layout(part, PICKUP if by_month else None))
 
     def start_from(self, records: DataFrame) -> Self:
         """Fill the table with records exported from the CRM."""
         unknown = {field.name: F.lit(None).cast(field.dataType) for field in _PROVENANCE}
-        rows = self._grouped(records, self.count_by_part(records))
-        self.create().overwrite(rows.withColumns(unknown))
+        rows = self._settled(records.withColumns(unknown), self.count_by_part(records))
+        self.create().overwrite(rows, {_RECENT: {}})
         return self
 
+    def count_by_part(self, rows: DataFrame) -> dict[str, int]:
+        return dict(rows.groupBy(F.expr(self._block)).count().collect())
+
+    def read(self, parts: Parts = None, version: Version | None = None) -> DataFrame:
+        version, parts = version or self.version(), None if parts is None else list(parts)
+        folders = version.folders_of(parts) - version.folders_of([_RECENT])
+        wanted = F.lit(True) if parts is None else F.expr(self._block).isin(parts)
+        return self._with_recent(self.read_folders(folders), version, wanted)
+
+    def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
+        version = version or self.version()
+        settled = super().read_days(days, version).where("revision IS NULL")
+        return self._with_recent(settled, version, on_days(PICKUP, days))
+
+    def read_ids(self, ids: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
+        """The records of the ids in ``ids``. ``counts`` are those of :meth:`count_by_part`."""
+        counts = self.count_by_part(ids) if counts is None else counts
+        return self.read(counts).join(_id_list(ids, counts), EXTERNAL_ID, "semi")
+
     def records(self) -> DataFrame:
         return self.read().select(*CRM_RECORD.names)
 
@@ -66,7 +105,7 @@ class CrmTable(Table):
         notes: Notes | None = None,
         broadcast_versions: int = BROADCAST_VERSIONS,
     ) -> Version:
-        """Apply one feed version per id, whole or not at all, rewriting only the parts touched.
+        """Apply one feed version per id, whole or not at all.
 
         Up to ``broadcast_versions`` versions are broadcast, and no stored record is shuffled.
         ``versions`` is read more than once, so it should be stored or cached. See
@@ -77,9 +116,51 @@ class CrmTable(Table):
         if not counts:
             return self.swap(stored, [], None, notes)
         are_few = sum(counts.values()) <= broadcast_versions
-        merged = merge_versions(self.read(counts, stored), versions, run, newer_only, are_few)
-        rows = merged if are_few else self._grouped(merged, counts)
-        return self.swap(stored, stored.folders_of(counts), rows, notes)
+        recent = Counter(stored.notes.get(_RECENT)) + Counter(counts)
+        if recent.total() > RECENT_SHARE * self.read_folders(stored.folders_of(recent)).count():
+            merged = merge_versions(self.read(recent, stored), versions, run, newer_only, are_few)
+            return self._rewrite(stored, recent, merged, notes)
+
+        held = self.read_ids(versions, counts)
+        changed = merge_versions(held, versions, run, newer_only, are_few)
+        rows = changed.withColumn("revision", F.lit(stored.number + 1).cast("long"))
+        gathered = stored.folders_of([_RECENT])
+        gathered = gathered if len(gathered) >= RECENT_FOLDERS else set()
+        rows = self.rebalanced(rows.unionByName(self.read_folders(gathered)))
+        return self.swap(stored, gathered, rows, {**(notes or {}), _RECENT: dict(recent)})
+
+    def delete_ids(self, ids: DataFrame, notes: Notes | None = None) -> Version:
+        """Remove the records of the ids in ``ids``, whole or not at all."""
+        stored = self.version()
+        counts = self.count_by_part(ids)
+        if not counts:
+            return self.swap(stored, [], None, notes)
+        parts = Counter(stored.notes.get(_RECENT)) + Counter(counts)
+        kept = self.read(parts, stored).join(_id_list(ids, counts), EXTERNAL_ID, "anti")
+        return self._rewrite(stored, parts, kept, notes)
+
+    def _rewrite(
+        self, stored: Version, parts: Mapping[str, int], rows: DataFrame, notes: Notes | None
+    ) -> Version:
+        """Put ``rows`` in the place of ``parts`` and of all recent changes."""
+        stale = stored.folders_of([*parts, _RECENT])
+        return self.swap(stored, stale, self._settled(rows, parts), {**(notes or {}), _RECENT: {}})
 
-    def _grouped(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    def _settled(self, rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+        rows = rows.withColumn("revision", F.lit(None).cast("long"))
         return rows if len(counts) <= PARTS_PER_TASK else self.rebalanced(rows, counts)
+
+    def _with_recent(self, settled: DataFrame, version: Version, wanted: Column) -> DataFrame:
+        """``settled`` less the records changed since, plus the ``wanted`` ones among those."""
+        if not (folders := version.folders_of([_RECENT])):
+            return settled
+        changes = self.read_folders(folders)
+        latest = changes.groupBy(EXTERNAL_ID).agg(F.max_by(F.struct("*"), "revision").alias("row"))
+        unchanged = settled.join(_id_list(changes, version.notes[_RECENT]), EXTERNAL_ID, "anti")
+        return unchanged.unionByName(latest.select("row.*").where(wanted))
+
+
+def _id_list(rows: DataFrame, counts: Mapping[str, int]) -> DataFrame:
+    """The ids of ``rows``, to be broadcast if ``counts`` shows that they are few."""
+    ids = rows.select(EXTERNAL_ID)
+    return F.broadcast(ids) if sum(counts.values()) <= BROADCAST_VERSIONS else ids

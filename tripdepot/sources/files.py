@@ -45,17 +45,14 @@ def find(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return ["/".join(path.split("/")[-depth:]) for path in paths]
 
 
-def find_last(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    """The last, in sorted order, of the names in ``folder`` that match a glob pattern."""
-    matches = _matches(spark, folder, pattern)
-    return matches[-1].getPath().getName() if matches else None
+def data_files(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted absolute paths, without a scheme, of the files Spark wrote into ``folder``."""
+    return [match.getPath().toUri().getPath() for match in _matches(spark, folder, "part-*")]
 
 
-def mean_size(spark: SparkSession, folder: str) -> float:
-    """The mean size, in bytes, of the files below ``folder``."""
-    system, location = _locate(spark, folder)
-    content = system.getContentSummary(location)
-    return content.getLength() / max(content.getFileCount(), 1)
+def data_file_sizes(spark: SparkSession, folder: str) -> list[int]:
+    """The sizes, in bytes, of those files."""
+    return [match.getLen() for match in _matches(spark, folder, "part-*")]
 
 
 def make_folder(spark: SparkSession, folder: str) -> None:

@@ -10,13 +10,12 @@ from tripdepot.frames import distinct_days
 from tripdepot.functions.times import on_days
 from tripdepot.operators.rollup import combine, roll_up
 from tripdepot.schema import LOCATION, PICKUP, ROLLUP, ROLLUP_KEY
-from tripdepot.sources.table import Layout, Table, Version
+from tripdepot.sources.table import Layout, Notes, Table, Version
+from tripdepot.sources.trip_table import TRIP_VERSION
 
 # A month has at most 31 rows per location, so a folder per day would hold only tiny files.
 BY_MONTH = Layout(time="bucket", order=("bucket", LOCATION), rebalance=True)
 
-_TRIP_VERSION = "trip_version"
-
 
 class _Update(NamedTuple):
     """Folders of the rollup that are out of date, and the rows to take their place."""
@@ -37,10 +36,6 @@ class RollupTable(Table):
             self.overwrite(roll_up(trips))
         return self
 
-    def trip_version(self) -> int | None:
-        """The version of the trip table as of the last refresh; None before the first."""
-        return self.version().notes.get(_TRIP_VERSION) if self.exists() else None
-
     def refresh(self, trips: Table) -> None:
         """Create the rollup of ``trips``, or bring it up to date for the days that changed.
 
@@ -49,9 +44,9 @@ class RollupTable(Table):
         """
         current = trips.version()
         stored = self.create().version()
-        if stored.notes.get(_TRIP_VERSION) != current.number:
+        if stored.notes.get(TRIP_VERSION) != current.number:
             stale, rows = self._catch_up(stored, trips, current)
-            self.swap(stored, stale, rows, {_TRIP_VERSION: current.number})
+            self.swap(stored, stale, rows, {TRIP_VERSION: current.number})
 
     def read_live(self, trips: Table) -> DataFrame:
         """The rollup as a refresh would leave it, without writing anything."""
@@ -76,10 +71,16 @@ class RollupTable(Table):
             kept = old.join(rows, [old[key].eqNullSafe(rows[key]) for key in ROLLUP_KEY], "anti")
             self.swap(stored, stale, kept.unionByName(rows))
 
+    def accumulate(self, rows: DataFrame, notes: Notes | None = None) -> None:
+        """Add the rollup ``rows`` of further trips to the stored figures of their buckets."""
+        stored = self.version()
+        stale = stored.folders_around(distinct_days(rows, "bucket"))
+        self.swap(stored, stale, combine(self.read_folders(stale), rows), notes)
+
     def _catch_up(self, stored: Version, trips: Table, current: Version) -> _Update:
-        if _TRIP_VERSION not in stored.notes:
+        if TRIP_VERSION not in stored.notes:
             return _Update(set(stored.folders), roll_up(trips.read(version=current)))
-        rolled_up = trips.version(stored.notes[_TRIP_VERSION])
+        rolled_up = trips.version(stored.notes[TRIP_VERSION])
         changed = trips.read_folders(current.folders_changed_since(rolled_up))
         days = distinct_days(changed, PICKUP)
         if set(rolled_up.folders) <= set(current.folders):

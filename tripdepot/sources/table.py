@@ -1,4 +1,4 @@
-"""Stored tables whose changes show whole or not at all.
+"""Partitioned Parquet tables whose changes show whole or not at all.
 
 Spark's own overwrite modes delete before they publish, and cannot empty a partition. So every
 write here is a plain ``partitionBy`` write into a new folder, and a small JSON file then lists the
@@ -7,36 +7,37 @@ partition folders that make up the table::
     <table>/data/write=<id>/part=<name>/[month=<first day>/]part-*.parquet
     <table>/versions/00000007.json
 
-Readers go by the newest list. A write that fails or is stopped never gets listed, and a job's
-progress is noted in the same file as the rows it belongs to. Nothing is deleted: replaced folders
-just drop off the list. A table takes one writer at a time.
+Readers hand the newest list to Spark, which discovers and prunes the partitions. A write that fails
+or is stopped never gets listed, and a job's progress is noted in the same file as the rows it
+belongs to. Nothing is deleted: replaced folders just drop off the list. A table takes one writer at
+a time.
 """
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Iterable, Mapping, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass
 from datetime import date
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StringType, StructType
 
 from tripdepot.errors import TableChanged, TableNotFound
 from tripdepot.frames import from_rows
 from tripdepot.functions.folder_names import folder_name, folder_name_of
-from tripdepot.functions.times import month_of, on_days
+from tripdepot.functions.times import day_of, month_of, on_days
+from tripdepot.operators.gathering import gather_by_folder
 from tripdepot.periods import Period
+from tripdepot.schema import struct
 from tripdepot.sources import files
 
 # Some parts of a table, by the values that name them. None stands for all parts.
 Parts = Iterable[str | None] | None
 Notes = Mapping[str, Any]
 
-SMALL_FILE_BYTES = 16 << 20
-# A part with more than this share of a write's rows is cut into this many pieces.
-HOT_SHARE, SALTS = 0.05, 64
 # What Spark calls the folder of a null partition value.
 _NO_MONTH = "__HIVE_DEFAULT_PARTITION__"
 
@@ -47,15 +48,13 @@ class Layout:
 
     Attributes:
         part: SQL expression naming a row's part, which can be read or replaced alone.
-        time: Timestamp column whose calendar month splits each part into subfolders.
+        time: Timestamp column whose calendar month splits each part into subfolders. Its ``day``
+            is stored too, since Spark skips no Parquet data by a timestamp without a zone.
         dated: SQL condition for the rows that get their month's subfolder. The others share one
             subfolder, which every read of a time range opens.
         order: SQL expressions that sort each file, so that filters on them skip most of it.
         rebalance: Whether every write first shuffles the rows of each folder together. Leave it
             off for rows that arrive grouped as they are to be stored.
-        format: Spark data source of the files.
-        read_options: Options of that data source for reading.
-        write_options: Its options for writing.
     """
 
     part: str = "'all'"
@@ -63,9 +62,6 @@ class Layout:
     dated: str = "true"
     order: Sequence[str] = ()
     rebalance: bool = False
-    format: str = "parquet"
-    read_options: Mapping[str, Any] = field(default_factory=dict)
-    write_options: Mapping[str, Any] = field(default_factory=dict)
 
     def partition_columns(self) -> dict[str, Column]:
         columns = {"part": folder_name_of(self.part)}
@@ -93,7 +89,7 @@ class Version:
         return {folder for folder in self.folders if _value_in(folder, "part") in wanted}
 
     def folders_around(self, days: Iterable[date]) -> set[str]:
-        """The folders that can hold rows of ``days``."""
+        """The folders that a change to ``days`` has to rewrite."""
         months = {day.replace(day=1).isoformat() for day in days}
         wanted = months | {_NO_MONTH} if months else set()
         return {folder for folder in self.folders if _value_in(folder, "month") in wanted}
@@ -117,64 +113,62 @@ class Table:
         self.path = str(path).rstrip("/")
         self.schema = schema
         self.layout = layout
+        timed = f" and by the day of {layout.time}" if layout.time else ""
+        self._definition = f"{schema.simpleString()} in parts by {layout.part}{timed}"
+        self._last_seen = -1
 
     def exists(self) -> bool:
-        return self._newest() is not None
+        return self._newest() >= 0
 
     def create(self) -> Self:
         """Create the table, empty, unless it exists. An existing one must be defined alike."""
-        definition = f"{self.schema.simpleString()} in parts by {self.layout.part}"
-        if not self.exists():
-            self._publish(Version(0, definition, [], {}))
-        elif (found := self.version().definition) != definition:
-            raise ValueError(f"The table at {self.path} holds {found}, not {definition}.")
+        if self.exists():
+            self.version()
+        else:
+            self._publish(Version(0, self._definition, [], {}))
         return self
 
     def version(self, number: int | None = None) -> Version:
         """The newest version, or the one with the given number."""
-        if number is None and (number := self._newest()) is None:
+        if number is None and (number := self._newest()) < 0:
             raise TableNotFound(self.path)
-        return Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        version = Version(**json.loads(files.read_text(self.spark, self._version_file(number))))
+        if (found := version.definition) != self._definition:
+            raise ValueError(f"The table at {self.path} holds {found}, not {self._definition}.")
+        return version
+
+    def scan(self, folders: Collection[str]) -> DataFrame:
+        """The rows in some folders with their ``part`` and, if timed, ``month`` and ``day``."""
+        dates = {"day": DateType(), "month": DateType()} if self.layout.time else {}
+        schema = struct(*self.schema, **dates, write=StringType(), part=StringType())
+        if not folders:
+            return from_rows(self.spark, [], schema)
+        reader = self.spark.read.schema(schema).option("basePath", f"{self.path}/data")
+        return reader.parquet(*self.paths_of(folders))
 
     def read(self, parts: Parts = None, version: Version | None = None) -> DataFrame:
         """The rows of the given parts, or of all. Later changes do not affect the result."""
         return self.read_folders((version or self.version()).folders_of(parts))
 
-    def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
-        """The rows whose time lies in ``period``. Other months' folders are not even listed."""
-        folders = (version or self.version()).folders_around(period.days())
-        return self.read_folders(folders).where(period.holds(self.layout.time))
-
     def read_days(self, days: Collection[date], version: Version | None = None) -> DataFrame:
-        """Like :meth:`read_period`, for days that need not follow each other."""
-        folders = (version or self.version()).folders_around(days)
-        return self.read_folders(folders).where(on_days(self.layout.time, days))
+        """The rows whose time lies on one of ``days``. Other months' files are not opened."""
+        in_months = F.isnull("month") | on_days("month", {day.replace(day=1) for day in days})
+        rows = self.scan((version or self.version()).folders)
+        return rows.where(in_months & on_days("day", days)).select(*self.schema.names)
+
+    def read_period(self, period: Period, version: Version | None = None) -> DataFrame:
+        return self.read_days(period.days(), version)
 
     def read_folders(self, folders: Collection[str]) -> DataFrame:
         """The rows in some folders of any version."""
-        if not folders:
-            return from_rows(self.spark, [], self.schema)
-        reader = self.spark.read.options(recursiveFileLookup=True, **self.layout.read_options)
-        return reader.load(self._paths_of(folders), self.layout.format, self.schema)
+        return self.scan(folders).select(*self.schema.names)
 
     def paths(self, parts: Parts = None) -> list[str]:
         """Where another system finds the files of the given parts, or of all."""
-        return self._paths_of(self.version().folders_of(parts))
-
-    def unused_paths(self, since: int | None = None) -> list[str]:
-        """Folders that neither the newest version nor any from ``since`` on lists.
+        return self.paths_of(self.version().folders_of(parts))
 
-        They were replaced or never published. A retention job may remove them between writes.
-        """
-        if (newest := self._newest()) is None:
-            return []
-        versions = range(newest if since is None else since, newest + 1)
-        used = {folder for number in versions for folder in self.version(number).folders}
-        unused = []
-        for write in files.find(self.spark, f"{self.path}/data", "write=*"):
-            written = self._folders_in(write)
-            unused += [write] if used.isdisjoint(written) else set(written) - used
-        return self._paths_of(unused)
+    def paths_of(self, folders: Iterable[str]) -> list[str]:
+        return [f"{self.path}/data/{folder}" for folder in sorted(folders)]
 
     def append(self, rows: DataFrame | None, notes: Notes | None = None) -> Version:
         """Add ``rows``, matching columns by name."""
@@ -197,16 +191,6 @@ class Table:
         stored = self.version()
         return self.swap(stored, stored.folders_of(parts), rows, notes)
 
-    def compact(self, parts: Parts = None, small_bytes: int = SMALL_FILE_BYTES) -> Version:
-        """Merge the folders whose files are small on average. The others are not touched."""
-        stored = self.version()
-        small = [
-            folder
-            for folder in stored.folders_of(parts)
-            if files.mean_size(self.spark, f"{self.path}/data/{folder}") < small_bytes
-        ]
-        return self.swap(stored, small, self.rebalanced(self.read_folders(small)))
-
     def swap(
         self,
         base: Version,
@@ -231,27 +215,19 @@ class Table:
         return dict(rows.groupBy(F.expr(self.layout.part).cast("string")).count().collect())
 
     def rebalanced(self, rows: DataFrame, counts: Mapping[str, int] | None = None) -> DataFrame:
-        """``rows`` shuffled together by folder.
-
-        Adaptive execution splits a folder that is too large for one task. Given ``counts`` from
-        :meth:`count_by_part`, parts with a large share of the rows are salted as well.
-        """
-        keys = self.layout.partition_columns()
-        if counts:
-            limit = sum(counts.values()) * HOT_SHARE
-            hot = [folder_name(part) for part, count in counts.items() if count > limit]
-            salt = F.pmod(F.xxhash64(*rows.columns), SALTS)
-            keys["salt"] = F.when(keys["part"].isin(hot), salt)
-        return rows.withColumns(keys).hint("rebalance", *keys).drop(*keys)
+        """``rows`` shuffled together by folder. ``counts`` are those of :meth:`count_by_part`."""
+        return gather_by_folder(rows, self.layout.partition_columns(), counts)
 
     def stage(self, rows: DataFrame) -> list[str]:
         """Write ``rows`` into new folders that no version lists yet, and name those folders."""
-        columns = [f"`{name}`" for name in self.schema.names]
-        offered = rows.selectExpr(*columns).schema.simpleString()
+        columns = [F.col(f"`{name}`") for name in self.schema.names]
+        offered = rows.select(*columns).schema.simpleString()
         if offered != self.schema.simpleString():
             raise TypeError(f"The table at {self.path} cannot take {offered}.")
         if self.layout.rebalance:
             rows = self.rebalanced(rows)
+        if self.layout.time:
+            columns.append(day_of(self.layout.time).alias("day"))
         keys = self.layout.partition_columns()
         # As columns, sort keys are worked out once per row instead of once per comparison.
         order = {f"order_{place}": F.expr(key) for place, key in enumerate(self.layout.order)}
@@ -259,24 +235,29 @@ class Table:
         (
             rows.withColumns(keys | order)
             .sortWithinPartitions(*keys, *order)
-            .selectExpr(*columns, *keys)
-            .write.format(self.layout.format)
-            .options(**self.layout.write_options)
-            .partitionBy(*keys)
-            .save(f"{self.path}/data/{write}")
+            .select(*columns, *keys)
+            .write.partitionBy(*keys)
+            .parquet(f"{self.path}/data/{write}")
         )
-        return self._folders_in(write)
+        return self.folders_in(write)
 
-    def _folders_in(self, write: str) -> list[str]:
+    def folders_in(self, write: str) -> list[str]:
+        """The partition folders that one write made."""
         levels = "part=*/month=*" if self.layout.time else "part=*"
         return files.find(self.spark, f"{self.path}/data", f"{write}/{levels}")
 
-    def _paths_of(self, folders: Iterable[str]) -> list[str]:
-        return [f"{self.path}/data/{folder}" for folder in sorted(folders)]
+    def _newest(self) -> int:
+        """The number of the newest version, or -1. Numbers have no gaps, so none are listed."""
+
+        def is_absent(number: int) -> bool:
+            return not files.exists(self.spark, self._version_file(number))
 
-    def _newest(self) -> int | None:
-        name = files.find_last(self.spark, f"{self.path}/versions", "[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else None
+        known, step = self._last_seen, 1
+        while not is_absent(known + step):
+            known, step = known + step, 2 * step
+        known += bisect_left(range(known + 1, known + step), True, key=is_absent)
+        self._last_seen = known
+        return known
 
     def _publish(self, version: Version) -> None:
         draft = f"{self.path}/versions/draft-{uuid.uuid4().hex}"

@@ -1,11 +1,19 @@
 """The trip table, and copies of it that are laid out for one kind of read."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tripdepot.frames import distinct_days
+from tripdepot.functions.folder_names import is_own_value
 from tripdepot.functions.tags import IN_OWN_MONTH
-from tripdepot.schema import DISTANCE, LOCATION, PICKUP, TAG, TAGGED_TRIP
-from tripdepot.sources.table import Layout, Table
+from tripdepot.functions.times import month_of
+from tripdepot.operators.duplicates import trip_changes
+from tripdepot.schema import DISTANCE, LOCATION, PICKUP, PICKUP_DATE, TAG, TAGGED_TRIP
+from tripdepot.sources.table import Layout, Table, Version
+
+# The note in which a table that is derived from the trips names the version of them it reflects.
+TRIP_VERSION = "trip_version"
 
 # Distances under 1, 3, 7, 15... miles. Sorting by band, then location, lets Parquet's page
 # statistics serve filters on either column.
@@ -31,6 +39,34 @@ class TripTable(Table):
         """The tags that have rows. No trips are read to find them."""
         return self.version().parts
 
+    def view(self) -> DataFrame:
+        """The trips with their ``pickup_date`` and ``pickup_month``, for queries of any kind.
+
+        Tag and month are taken from the folder names wherever these hold them, so Spark prunes
+        partitions by a filter on either, or on one date. A range of dates skips files by their
+        statistics.
+        """
+        rows, named = self.scan(self.version().folders), is_own_value("part")
+        in_month = rows.where(F.col("month") == month_of("day")).withColumn(TAG, F.col("part"))
+        strays = rows.where("month IS NULL").withColumn("month", month_of("day"))
+        strays = strays.where(named).withColumn(TAG, F.col("part")).union(strays.where(~named))
+        dates = (f"day AS {PICKUP_DATE}", "month AS pickup_month")
+        return in_month.union(strays).selectExpr(*self.schema.names, *dates)
+
+    def changes_between(self, earlier: Version, later: Version) -> DataFrame:
+        """The trips that the table gained or lost between two versions, for those who hold copies.
+
+        Only the days of rewritten folders are compared, but under all tags: a trip that one file
+        drops is still there if another file holds it too.
+        """
+        days = distinct_days(self.read_folders(later.folders_changed_since(earlier)), PICKUP)
+        return trip_changes(self.read_days(days, earlier), self.read_days(days, later))
+
+
+def followed_version(derived: Table) -> int | None:
+    """The version of the trip table that ``derived`` reflects; None if it follows none yet."""
+    return derived.version().notes.get(TRIP_VERSION) if derived.exists() else None
+
 
 def store_by_pickup_month(trips: DataFrame, path: str) -> Table:
     """Store ``trips`` with one partition per pickup month, in place of any earlier copy.

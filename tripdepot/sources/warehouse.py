@@ -7,7 +7,9 @@ from tripdepot.schema import TAGGED_TRIP, TIME, struct
 from tripdepot.sources.rollup_table import RollupTable
 from tripdepot.sources.run_log import RunLog
 from tripdepot.sources.table import Layout, Table
-from tripdepot.sources.trip_table import TripTable
+from tripdepot.sources.trip_copy import TripCopy
+from tripdepot.sources.trip_table import TripTable, followed_version
+from tripdepot.sources.upkeep import unused_paths
 
 AUDIT = struct(
     filename=StringType(),
@@ -33,13 +35,16 @@ class Warehouse:
         self.rollup = RollupTable(spark, f"{root}/daily_rollup")
         self.long_trips = Table(spark, f"{root}/long_trips", TAGGED_TRIP, Layout(rebalance=True))
         self.audit = RunLog(spark, f"{root}/load_audit", AUDIT)
+        self.crm_copy = TripCopy(spark, f"{root}/crm_copy")
 
-    def unused_paths(self) -> list[str]:
+    def unused_paths(self, *followers: Table) -> list[str]:
         """The folders that no table needs any more.
 
-        Replaced trips are still needed until the rollup has been refreshed for their days.
+        Replaced trips are still needed until the rollup, the CRM's copy and any other ``followers``
+        of the trip table have caught up with the change.
         """
-        unused = self.trips.unused_paths(since=self.rollup.trip_version())
-        for table in (self.rollup, self.long_trips, self.audit):
-            unused += table.unused_paths()
+        followed = set(map(followed_version, (self.rollup, self.crm_copy, *followers))) - {None}
+        unused = unused_paths(self.trips, since=min(followed, default=None))
+        for table in (self.rollup, self.long_trips, self.audit, self.crm_copy):
+            unused += unused_paths(table)
         return unused

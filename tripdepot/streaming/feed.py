@@ -2,54 +2,37 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tripdepot.frames import distinct_days
-from tripdepot.functions.times import as_instant
 from tripdepot.operators.versions import current_versions, packed, supersedes, without_id
 from tripdepot.plans.crm_sync import CrmSync
-from tripdepot.schema import EXTERNAL_ID, FEED, PICKUP
+from tripdepot.schema import EXTERNAL_ID, PICKUP
 from tripdepot.scratch import written_out
 from tripdepot.sources.crm_table import CrmTable
+from tripdepot.sources.feed_table import FeedTable
 from tripdepot.sources.rollup_table import RollupTable
-from tripdepot.sources.table import Layout, Table
+from tripdepot.sources.upkeep import compact
 from tripdepot.streaming.inbox import Batch, for_each_batch
 
-_STALE_DAYS = "stale_days"
-
-
-class FirstDeliveries(Table):
-    """Each version of the feed once, however long after the first its redeliveries come.
-
-    The table is its own memory, so there is no state that grows for ever. A redelivery has the
-    ``changed_at`` of the original, so a batch is only checked against the ids of its own days.
-    """
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        super().__init__(spark, path, FEED, Layout(time="changed_at"))
+# Each batch adds folders, so the recent ones are merged after this many batches.
+BATCHES_PER_COMPACTION = 50
 
-    def follow(self, feed: DataFrame, progress: str) -> DataStreamWriter:
-        self.create()
-        return for_each_batch(feed, progress, lambda batch: self.add(batch.rows))
+_STALE_DAYS = "stale_days"
 
-    def add(self, deliveries: DataFrame) -> None:
-        """Append the versions that the table lacks. Copies collapse before the shuffle."""
-        stored = self.version()
-        seen = self.read_days(distinct_days(deliveries, "changed_at"), stored)
-        unseen = deliveries.dropDuplicates(["change_id"]).join(seen, "change_id", "anti")
-        self.swap(stored, [], unseen)
 
+def keep_first_deliveries(feed: DataFrame, table: FeedTable, progress: str) -> DataStreamWriter:
+    """Append each version of the feed to ``table`` once, however late it or its copies come."""
+    table.create()
 
-def first_deliveries_within(feed: DataFrame, horizon: str) -> DataFrame:
-    """Each version once, as a stream, for a feed that is never later than ``horizon``.
+    def add(batch: Batch) -> None:
+        table.add(batch.rows)
+        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+            compact(table)
 
-    Ids are forgotten once the feed has moved a horizon such as '30 days' past their
-    ``changed_at``, and a version that first arrives later than that is lost.
-    """
-    timed = feed.withColumn("instant", as_instant("changed_at")).withWatermark("instant", horizon)
-    return timed.dropDuplicatesWithinWatermark(["change_id"]).drop("instant")
+    return for_each_batch(feed, progress, add)
 
 
 def keep_crm_current(feed: DataFrame, crm: CrmSync, progress: str) -> DataStreamWriter:
@@ -95,7 +78,7 @@ def keep_rollup_corrected(
 
 def _days_changed(trips: CrmTable, versions: DataFrame) -> set[date]:
     """The days that trips would leave or join if ``versions`` were upserted."""
-    held = trips.read(trips.count_by_part(versions)).join(versions, EXTERNAL_ID, "semi")
+    held = trips.read_ids(versions)
     pairs = packed(versions, "new").join(packed(held, "old"), EXTERNAL_ID, "left")
     changes = pairs.where(supersedes("new", "old"))
     pickups = changes.select(F.explode(F.array(f"old.{PICKUP}", f"new.{PICKUP}")).alias(PICKUP))

@@ -11,9 +11,11 @@ from typing import Any
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 from pyspark.sql.types import StructType
 
+from tripdepot.schema import SOURCE_FILE
+from tripdepot.sources.month_files import entry_name
 from tripdepot.sources.table import Table
 
 MAX_SMALL_STATE_PARTITIONS = 128
@@ -56,20 +58,29 @@ def session_for_small_state(spark: SparkSession) -> SparkSession:
     return copy
 
 
-def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
-    """Stream the Parquet files that appear below ``inbox``.
-
-    A delivery is a file or a folder of files, and must be moved in once it is complete.
-    """
+def _watcher(spark: SparkSession) -> DataStreamReader:
     return (
-        spark.readStream.schema(schema)
-        .options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
+        spark.readStream.options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
         # By default Spark ignores a file that is a week older than the newest it has seen.
         .option("maxFileAge", "36500d")
-        .parquet(str(inbox))
     )
 
 
+def watch(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
+    """Stream the rows of the Parquet files that appear below ``inbox``.
+
+    A delivery is a file or a folder of files, and must be moved in once it is complete.
+    """
+    return _watcher(spark).schema(schema).parquet(str(inbox))
+
+
+def watch_names(spark: SparkSession, inbox: str) -> DataFrame:
+    """Like :meth:`watch`, but only each delivery's name, as ``source_file``. No file is opened."""
+    listing = "path string, modificationTime timestamp, length long, content binary"
+    arrivals = _watcher(spark).schema(listing).format("binaryFile").load(str(inbox))
+    return arrivals.select(entry_name(spark, str(inbox)).alias(SOURCE_FILE))
+
+
 def for_each_batch(
     stream: DataFrame, progress: str, handle: Callable[[Batch], None]
 ) -> DataStreamWriter:

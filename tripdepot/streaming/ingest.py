@@ -1,28 +1,32 @@
 """Acting on monthly files as they appear in a folder."""
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
-from tripdepot.functions.tags import is_month_file
-from tripdepot.operators.conform import conform, conform_checked
-from tripdepot.plans.load import append_files
+from tripdepot.functions.tags import is_month_file, tag_of
+from tripdepot.operators.conform import conform
+from tripdepot.plans.file_checks import passed_files, read_and_check, rows_of
 from tripdepot.schema import (
     DISTANCE,
     DROPOFF,
     LOCATION,
     PICKUP,
-    PUBLISHED_TRIP,
     SOURCE_FILE,
     SOURCE_ROW,
     columns_of,
 )
-from tripdepot.sources.month_files import entry_name
+from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.trip_table import TripTable
-from tripdepot.streaming.inbox import Batch, for_each_batch, watch
+from tripdepot.streaming.inbox import Batch, for_each_batch, watch_names
+
+log = logging.getLogger(__name__)
+
+# The note that names, per tag, the files that were ingested under it.
+_INGESTED = "ingested_files"
 
 # What is passed on about an arriving long trip.
 TRIP_SUMMARY = columns_of(
@@ -30,23 +34,37 @@ TRIP_SUMMARY = columns_of(
 )
 
 
-def ingest_files(
-    table: TripTable, inbox: str, progress: str, schema: StructType = PUBLISHED_TRIP
-) -> DataStreamWriter:
+def ingest_files(table: TripTable, inbox: str, progress: str) -> DataStreamWriter:
     """Append each month's file in ``inbox`` to ``table`` exactly once, whole or not at all.
 
-    Files with bad rows are reported and left out. Files with other names are ignored. All files
-    must have the types in ``schema``; mixed layouts need the batch load.
+    The stream carries only names. Files are fitted to the table's schema and checked as in a batch
+    load, so they may have any layout, and a damaged or bad one is reported while the rest go in. A
+    month that the table holds already is skipped. Files with other names are ignored.
     """
     table.create()
-    rows = watch(table.spark, inbox, schema)
-    rows = rows.withColumn(SOURCE_FILE, entry_name(table.spark, inbox))
+    source = MonthFolder(table.spark, inbox)
+    arrivals = watch_names(table.spark, inbox).where(is_month_file(SOURCE_FILE))
 
     def load(batch: Batch) -> None:
-        if not batch.is_in(table):
-            append_files(table, conform_checked(batch.rows), batch.receipt)
+        if batch.is_in(table):
+            return
+        stored = table.version()
+        ingested = dict(stored.notes.get(_INGESTED, {}))
+        tags = dict(batch.rows.select(SOURCE_FILE, tag_of(SOURCE_FILE)).distinct().collect())
+        wanted = set()
+        for name, tag in sorted(tags.items()):
+            # Files a century apart share a tag, and the one is no reason to skip the other.
+            if tag in stored.parts and name in ingested.get(tag, [name]):
+                log.info("%s: skipped", name)
+            else:
+                wanted.add(name)
+        rows, checks = read_and_check(source, wanted)
+        passed = passed_files(checks)
+        for name in passed:
+            ingested[tags[name]] = sorted({name, *ingested.get(tags[name], [])})
+        table.swap(stored, [], rows_of(rows, passed), {**batch.receipt, _INGESTED: ingested})
 
-    return for_each_batch(rows.where(is_month_file(SOURCE_FILE)), progress, load)
+    return for_each_batch(arrivals, progress, load)
 
 
 def pick_long_trips(rows: DataFrame, cutoff: Decimal | None) -> DataFrame:

@@ -42,16 +42,26 @@ def keep_rolled_up(trips: DataFrame, rollup: RollupTable, progress: str) -> Data
     return for_each_batch(roll_up(trips), progress, store).outputMode("update")
 
 
-def windowed_rollup(trips: DataFrame, lateness: str = "2 days") -> DataFrame:
-    """The daily rollup behind Spark's watermark, which keeps only the open days as state.
-
-    In append mode a day comes out once the stream is ``lateness`` past it. Later rows vanish
-    silently, and a single far-future pickup closes every day, so filter those out beforehand.
-    :class:`ClosedDays` accounts for both.
+def accumulate_windows(
+    trips: DataFrame, rollup: RollupTable, progress: str, width: str = "1 day"
+) -> DataStreamWriter:
+    """Keep ``rollup`` equal to the figures of all trips so far, in tumbling windows of any width.
+
+    Each batch's windows are added to the stored ones, together with the batch's receipt. So the
+    stream has no state to bound and needs no watermark: open windows show at once, no trip is too
+    late or too far ahead, and the result does not depend on how trips were batched.
     """
-    timed = trips.withColumn("instant", as_instant(PICKUP)).withWatermark("instant", lateness)
-    daily = timed.groupBy(LOCATION, F.window("instant", "1 day")).agg(*figures())
-    return daily.withColumn("bucket", as_wall_clock("window.start")).select(*ROLLUP.names)
+    rollup.create()
+
+    def add(batch: Batch) -> None:
+        if batch.is_in(rollup):
+            return
+        windows = batch.rows.groupBy(LOCATION, F.window(as_instant(PICKUP), width)).agg(*figures())
+        rows = windows.withColumn("bucket", as_wall_clock("window.start")).select(*ROLLUP.names)
+        with cached(rows):
+            rollup.accumulate(rows, batch.receipt)
+
+    return for_each_batch(trips, progress, add)
 
 
 class ClosedDays:

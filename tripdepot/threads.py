@@ -10,12 +10,14 @@ from pyspark.sql import SparkSession
 MAX_THREADS = 8
 
 
-def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+def side_by_side(
+    spark: SparkSession, *steps: Callable[[], Any], threads: int = MAX_THREADS
+) -> list[Any]:
     """Run ``steps`` concurrently and return their results in order.
 
     If some fail, the first one's error is raised once all have ended. The steps inherit the
     caller's job group and tags, so they can be cancelled with it.
     """
-    with ThreadPoolExecutor(MAX_THREADS) as pool:
+    with ThreadPoolExecutor(threads) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     return [step.result() for step in running]
