@@ -3,23 +3,19 @@
 A bucket fills up for two reasons, and neither may cost a comparison per pair.
 
 Documents that only share a passage are told apart by prefix filtering. With all shingles ordered
-from rare to common, two linked documents must meet early in that order. A document's *reach* at a
-shingle is the number of its shingles from there on, which bounds the overlap with any document that
-it first meets there.
+from rare to common, two linked documents must meet early in that order.
 
 Near copies do meet, but need only be connected. Each is compared with the most typical document at
 its shingles. After that, only documents left outside that one's component are paired up.
 """
 
-from functools import partial
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdepot.llm.components import with_component
-from tripdepot.llm.minhash import SHINGLE_SET, Similarity, shingle_sets
+from tripdepot.llm.minhash import Similarity
+from tripdepot.llm.prefixes import prefix_postings
 from tripdepot.llm.tables import Stored, lookup, store
-from tripdepot.llm.workers import map_chunks
 
 
 def _most_typical(*fields: str) -> Column:
@@ -36,7 +32,7 @@ class Crowd:
 
     def __init__(self, texts: DataFrame, similarity: Similarity):
         self._similarity = similarity
-        prefixes = store(self._prefixes(texts)).frame
+        prefixes = store(prefix_postings(texts, similarity)).frame
         pivot = _most_typical("n_shingles", "reach")
         groups = prefixes.groupBy("shingle").agg(
             F.count("*").alias("count"),
@@ -49,21 +45,6 @@ class Crowd:
         hopeful = similarity.reached(F.col("reach"), F.col("n_shingles"), F.col("smallest"))
         self._postings = store(postings.where(hopeful).drop("count", "smallest")).frame
 
-    def _prefixes(self, texts: DataFrame) -> DataFrame:
-        sets = store(map_chunks(texts, partial(shingle_sets, self._similarity), SHINGLE_SET))
-        shingles = sets.frame.select(
-            "doc_id",
-            "n_shingles",
-            F.hash("set_digest").alias("variant"),
-            F.explode("shingles").alias("shingle"),
-        )
-        shared = store(shingles.groupBy("shingle").count().where("count > 1"))
-        common_first = Window.partitionBy("doc_id", "variant").orderBy(F.desc("count"), "shingle")
-        reach = F.row_number().over(common_first).cast("long").alias("reach")
-        ranked = _by_shingle(shingles, shared).select("shingle", "doc_id", "n_shingles", reach)
-        reach = F.col("reach")
-        return ranked.where(self._similarity.reached(reach, F.col("n_shingles"), reach))
-
     def _possible(self, pairs: DataFrame) -> DataFrame:
         overlap = F.least("reach", "other_reach")
         possible = self._similarity.reached(overlap, F.col("n_shingles"), F.col("other_size"))

@@ -41,7 +41,7 @@ class Similarity:
         return set(zip(*(words[skip:] for skip in range(min(self.width, len(words))))))
 
     def confirm(self, pairs: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The pairs whose ``text`` and ``other_text`` are linked, judged on the words themselves."""
+        """The pairs whose ``text`` and ``other_text`` are linked, judged on the actual words."""
         shingles = lru_cache(maxsize=4)(self.shingles)
         for batch in pairs:
             linked = []
@@ -110,12 +110,11 @@ def _described(batch: pa.RecordBatch, sets: list[np.ndarray]) -> dict[str, pa.Ar
     return {
         "doc_id": batch["doc_id"],
         "n_shingles": pa.array([len(found) for found in sets], pa.int64()),
-        "set_digest": pa.array([xxhash.xxh3_128_digest(found) for found in sets], pa.binary()),
     }
 
 
 SKETCH = "doc_id long, n_shingles long, set_digest binary, halves array<long>"
-SHINGLE_SET = "doc_id long, n_shingles long, set_digest binary, shingles array<long>"
+SHINGLE_SET = "doc_id long, n_shingles long, shingles array<long>"
 
 
 def sketches(
@@ -126,7 +125,8 @@ def sketches(
         sets = similarity.hashed_sets(batch["text"])
         keys = banding.half_keys(sets)
         halves = pa.ListArray.from_arrays(np.arange(len(sets) + 1) * keys.shape[1], keys.ravel())
-        yield pa.record_batch({**_described(batch, sets), "halves": halves})
+        digests = [xxhash.xxh3_128_digest(found) for found in sets]
+        yield pa.record_batch({**_described(batch, sets), "set_digest": digests, "halves": halves})
 
 
 def shingle_sets(
