@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tripdepot.llm.digest_index import DigestIndex
-from tripdepot.llm.tables import Stored, lookup, store, unused_name
+from tripdepot.llm.tables import Stored, lookup, lookup_few, store, unused_name
 from tripdepot.llm.words import text_or_empty
 from tripdepot.scratch import new_folder
 
@@ -30,7 +30,8 @@ def _digested(docs: DataFrame) -> DataFrame:
 
 
 def _groups(rows: DataFrame, key: str) -> Stored:
-    return store(rows.groupBy(key).agg(F.max("doc_id").alias("last_id"), F.count("*").alias("count")))
+    figures = (F.max("doc_id").alias("last_id"), F.count("*").alias("count"))
+    return store(rows.groupBy(key).agg(*figures))
 
 
 @dataclass(frozen=True)
@@ -79,7 +80,7 @@ def _unlike_their_winner(placed: DataFrame, texts: DataFrame) -> DataFrame:
     """The supposed repeats whose winner has other bytes or is no longer in the history."""
     repeats = placed.where("NOT doc_id <=> keep_id")
     ends = repeats.select(F.explode(F.array("doc_id", "keep_id")).alias("doc_id"), "digest")
-    fetched = store(lookup(texts, store(ends.distinct()), _ROW, "semi").distinct())
+    fetched = store(lookup_few(texts, store(ends.distinct()), _ROW, "semi").distinct())
     winners = fetched.renamed(doc_id="keep_id", text="keep_text")
     keys = ["keep_id", "digest"]
     sizes = repeats.groupBy(keys).count()
@@ -103,10 +104,10 @@ def drop_exact_duplicates(docs: DataFrame, history: History | None = None) -> Da
     name = unused_name(docs, "digest")
     affected = store(rows.where("NOT kept OR count > 1").drop("count")).renamed(digest=name)
     keyed, keys = docs.withColumn(name, text_digest()), ["doc_id", name]
-    single = lookup(keyed, affected, keys, "anti")
+    single = lookup_few(keyed, affected, keys, "anti")
     repeated = store(affected.frame.where("kept"))
     if repeated.rows:
-        whole = lookup(keyed, repeated, keys, "semi").select(*keys, F.struct("*").alias("row"))
+        whole = lookup_few(keyed, repeated, keys, "semi").select(*keys, F.struct("*").alias("row"))
         one_each = whole.groupBy(keys).agg(F.min_by("row", F.to_json("row")).alias("row"))
         single = single.union(one_each.select("row.*"))
     return single.drop(name)

@@ -14,6 +14,8 @@ from tripdepot.scratch import new_folder
 HOT_KEYS = 1024
 ROWS_PER_SALT = 128
 MAX_SALTS = 2048
+# The size of a Bloom filter, in 64-bit words: one for every few keys, up to 8 MB.
+KEYS_PER_WORD, MAX_FILTER_WORDS = 4, 1 << 20
 
 
 @dataclass(frozen=True)
@@ -24,6 +26,11 @@ class Stored:
     rows: int
     bytes: int
 
+    @property
+    def is_small(self) -> bool:
+        """Whether the table is within the session's broadcast threshold."""
+        return self.bytes <= self.frame.sparkSession._jconf.autoBroadcastJoinThreshold()
+
     def renamed(self, **names: str) -> Self:
         """The same table with columns renamed, each given as ``old="new"``."""
         return replace(self, frame=self.frame.withColumnsRenamed(names))
@@ -76,10 +83,10 @@ def lookup(
     names = {key: unused_name(rows, f"table_{key}") for key in keys}
     other = table.frame.withColumnsRenamed(names)
     same = [F.col(key).eqNullSafe(F.col(name)) for key, name in names.items()]
-    if table.bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+    if table.is_small:
         return rows.join(F.broadcast(other), same, how).drop(*names.values())
     if spread is None:
-        return rows.join(other, same, how).drop(*names.values())
+        return rows.join(other.hint("merge"), same, how).drop(*names.values())
 
     hot = _hot_keys(rows.groupBy(*keys).count() if sizes is None else sizes, keys)
     salt, table_salt = unused_name(rows, "salt"), unused_name(rows, "table_salt")
@@ -87,8 +94,36 @@ def lookup(
     dealt = dealt.withColumn(salt, F.pmod(F.xxhash64(spread), F.col(salt)))
     copied = _with_salt_count(other, list(names.values()), hot, table_salt)
     copied = copied.withColumn(table_salt, F.explode(F.sequence(F.lit(0), F.col(table_salt) - 1)))
-    joined = dealt.join(copied, [*same, F.col(salt) == F.col(table_salt)], how)
-    return joined.drop(*names.values(), salt, table_salt)
+    same.append(F.col(salt) == F.col(table_salt))
+    return dealt.join(copied.hint("merge"), same, how).drop(*names.values(), salt, table_salt)
+
+
+def lookup_few(
+    rows: DataFrame, table: Stored, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """:func:`lookup` for wide ``rows``, such as texts, of which only a small share have a match.
+
+    A Bloom filter of bounded size over the first key spares nearly all other rows the shuffle.
+    Beyond some ten million keys it lets more and more of them through, and then is not built at
+    all.
+    """
+    if table.is_small or table.rows > 64 * MAX_FILTER_WORDS:
+        return lookup(rows, table, keys, how)
+    hashed = F.xxhash64(F.col(keys[0]).cast(table.frame.schema[keys[0]].dataType))
+    word = F.pmod(F.shiftright(hashed, 12), min(table.rows // KEYS_PER_WORD + 1, MAX_FILTER_WORDS))
+    first, second = (
+        F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(part, 64).cast("int"))
+        for part in (hashed, F.shiftright(hashed, 6))
+    )
+    mask = first.bitwiseOR(second)
+    place, bits = unused_name(rows, "word"), unused_name(rows, "bits")
+    bloom = table.frame.groupBy(word.alias(place)).agg(F.bit_or(mask).alias(bits))
+    probed = rows.join(F.broadcast(bloom), word == F.col(place), "left")
+    possible = F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    joined = lookup(probed.where(possible).drop(place, bits), table, keys, how)
+    if how in ("inner", "semi"):
+        return joined
+    return joined.unionByName(probed.where(~possible).drop(place, bits), allowMissingColumns=True)
 
 
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
