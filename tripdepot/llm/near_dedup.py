@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tripdepot.llm.components import connected_components, ordered_pairs, with_component
 from tripdepot.llm.crowds import Crowd
 from tripdepot.llm.minhash import SKETCH, Banding, Similarity, sketches
-from tripdepot.llm.tables import Stored, lookup, store
+from tripdepot.llm.tables import Stored, lookup, lookup_few, store
 from tripdepot.llm.workers import map_chunks
 
 
@@ -30,10 +30,10 @@ def near_duplicates(
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_shingles``, and ``component_id``, the smallest id that links reach.
 
-    No false link is made; a true one is missed with the chance ``banding.miss_rate``. Texts are read
-    whole. One that is null or has no word is linked with nothing. So is a row with a null id, whose
-    component is null. Rows that share an id are one document with the links of all its texts. An
-    empty table gives no rows.
+    No false link is made; a true one is missed with the chance ``banding.miss_rate``. Texts are
+    read whole. One that is null or has no word is linked with nothing. So is a row with a null id,
+    whose component is null. Rows that share an id are one document with the links of all its texts.
+    An empty table gives no rows.
     """
     docs = docs.select(F.col("doc_id").cast("long"), "text")
     sketched = store(map_chunks(docs, partial(sketches, similarity, banding), SKETCH)).frame
@@ -48,7 +48,7 @@ def near_duplicates(
 
     suspects = store(_with_shared_halves(distinct, banding, bucket_limit)).frame
     wanted = store(suspects.select("doc_id", "crowded"))
-    texts = store(lookup(docs, wanted, ["doc_id"]).distinct())
+    texts = store(lookup_few(docs, wanted, ["doc_id"]).distinct())
     candidates = store(_table_collisions(suspects, similarity)).frame
     crowded = texts.frame.where("crowded").select("doc_id", "text")
     crowd = None if crowded.isEmpty() else Crowd(crowded, similarity)
@@ -71,7 +71,7 @@ def near_duplicates(
 def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     """The rows of ``docs``, with all columns, whose id is null or the smallest of its component."""
     later = near_duplicates(docs, **options).where("doc_id != component_id").select("doc_id")
-    return lookup(docs, store(later), ["doc_id"], "anti")
+    return lookup_few(docs, store(later), ["doc_id"], "anti")
 
 
 def _links_of_copies(linkable: DataFrame, distinct: DataFrame) -> DataFrame:
