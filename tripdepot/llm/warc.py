@@ -5,14 +5,16 @@ from datetime import UTC, datetime
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tripdepot.llm.tables import Stored, lookup, store
+from tripdepot.llm.tables import Stored, lookup, lookup_few, store
 from tripdepot.llm.warc_source import WarcSource
 from tripdepot.llm.workers import ship_package
 
 # Extension fields that tie a record to its page, in the lower case in which they are read back.
 PAGE_ID, REFERS_TO_PAGE_ID, PAYLOAD_LENGTH = "page-id", "refers-to-page-id", "payload-length"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
 
 
 def register(spark: SparkSession) -> None:
@@ -27,16 +29,17 @@ def read_warc(
 ) -> DataFrame:
     """The records of a WARC file or folder that meet ``where``; see ``warc_source.RECORD``.
 
-    The parts of ``where`` that concern header columns are tested before a record's block is touched.
-    With ``payloads`` false no block is, and ``payload`` is null. An absent field is null, a folder
-    without archives gives no rows, and a damaged archive fails the read with its name.
+    The parts of ``where`` that concern header columns are tested before a record's block is
+    touched. With ``payloads`` false no block is, and ``payload`` is null. An absent field is null,
+    a folder without archives gives no rows, and a damaged archive fails the read with its name.
     """
     register(spark)
     reader = spark.read.format("warc").options(payloads=payloads, pushdown=True)
     records = reader.option("partitionBytes", spark._jconf.filesMaxPartitionBytes()).load(path)
     chosen = records if where is None else records.where(where)
-    # Spark 4.1 applies the filters last pushed into a Python source to every scan of that DataFrame.
-    # No later filter can move past this nondeterministic one, so the result is safe to reuse.
+    # Spark 4.1 applies the filters last pushed into a Python source to every scan of that
+    # DataFrame. No later filter can move past this nondeterministic one, so the result is safe to
+    # reuse.
     return chosen.where(F.spark_partition_id() >= 0)
 
 
@@ -50,9 +53,10 @@ def archive_pages(
     """Append one record per row of ``pages`` (``page_id``, ``url``, ``html``) to a folder.
 
     Of pages with equal payloads of ``min_revisit_bytes`` or more, the one with the smallest id is a
-    response, and the others are revisits that refer to it and hold no payload. Null html is an empty
-    payload, and a null URL becomes ``about:blank``. A page with a null id is always a response.
-    Repeated rows are written as often as they come. An empty table leaves an empty folder.
+    response, and the others are revisits that refer to it and hold no payload. Null html is an
+    empty payload, and a null URL becomes ``about:blank``. A page with a null id is always a
+    response. Repeated rows are written as often as they come. An empty table leaves an empty
+    folder.
     """
     payload = F.coalesce("html", F.lit("")).cast("binary")
     hashed = pages.select(
@@ -61,7 +65,7 @@ def archive_pages(
         payload.alias("payload"),
         F.sha2(payload, 256).alias("digest"),
     )
-    marked = lookup(hashed, _revisits(hashed, min_revisit_bytes), ["page_id", "digest"], "left")
+    marked = lookup_few(hashed, _revisits(hashed, min_revisit_bytes), ["page_id", "digest"], "left")
     revisit, length = F.col("first_id").isNotNull(), F.octet_length("payload")
     headers = {
         PAGE_ID: F.col("page_id"),
@@ -102,4 +106,5 @@ def _revisits(hashed: DataFrame, min_bytes: int) -> Stored:
 def _record_id(page_id: str, date: str) -> Column:
     """A name-based UUID, so that a revisit can name its response without looking it up."""
     name = F.md5(F.concat_ws(" ", F.lit(date), F.col(page_id).cast("string"), "digest"))
-    return F.regexp_replace(name, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "<urn:uuid:$1-$2-3$3-8$4-$5>")
+    groups = "(.{8})(.{4}).(.{3}).(.{3})(.{12})"
+    return F.regexp_replace(name, groups, "<urn:uuid:$1-$2-3$3-8$4-$5>")
