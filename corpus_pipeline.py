@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
-Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the
-last return the columns that they were given, extra ones included, and no stage fails on an empty
-table. This module belongs to ``tripdepot.llm``.
+Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but
+the last return the columns that they were given, extra ones included, and no stage fails on an
+empty table. This module belongs to ``tripdepot.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -1,8 +1,8 @@
 """A stored index of the distinct texts seen so far, built on minimal perfect hashes.
 
-Digests are dealt into small shards, so the index grows in rows and no task holds more than one shard
-at a time. A shard's row has its perfect hash and, slot by slot, the full digest and the id that
-locates the winning document. Rewrite the index to add to it.
+Digests are dealt into small shards, so the index grows in rows and no task holds more than one
+shard at a time. A shard's row has its perfect hash and, slot by slot, the full digest and the id
+that locates the winning document. Rewrite the index to add to it.
 """
 
 import math

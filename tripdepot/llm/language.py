@@ -49,10 +49,10 @@ class LanguageModel:
         """Learn from the rows of ``docs`` that have a ``label`` and a letter in their text.
 
         Document frequencies and rejection floors come from all those rows. The centroids are
-        clustered from at most ``sample_per_language`` distinct texts each. A text is rejected if its
-        cosine is below ``closeness`` times the one that nine in ten labelled texts of its length
-        reach. With nothing to learn from, every text is undetermined, and only those without a
-        letter are rejected.
+        clustered from at most ``sample_per_language`` distinct texts each. A text is rejected if
+        its cosine is below ``closeness`` times the one that nine in ten labelled texts of its
+        length reach. With nothing to learn from, every text is undetermined, and only those without
+        a letter are rejected.
         """
         labelled = docs.select(F.col(label).cast("string").alias("label"), "text").dropna()
         idf, counts = _corpus_statistics(labelled, MAX_CENTROIDS // centroids_per_language)
@@ -71,8 +71,8 @@ class LanguageModel:
         """A struct of :data:`VERDICT` for each whole text, from that text alone.
 
         ``lang`` is the nearest language even if the text is ``rejected``, and the first in
-        alphabetical order on a tie. ``score`` is the cosine. A text that is null or has no letter is
-        ``und`` with score 0, and rejected.
+        alphabetical order on a tie. ``score`` is the cosine. A text that is null or has no letter
+        is ``und`` with score 0, and rejected.
         """
         return text_function(text, self._judge, VERDICT, _CHUNK_BYTES)
 
@@ -135,19 +135,23 @@ def _vectorise(idf: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iterator[p
         yield rows.filter(np.diff(vectors.bounds) > 0)
 
 
-def _centroids(sample: DataFrame, idf: np.ndarray, count: int) -> tuple[np.ndarray, tuple[str, ...]]:
+def _centroids(
+    sample: DataFrame, idf: np.ndarray, count: int
+) -> tuple[np.ndarray, tuple[str, ...]]:
     """Cluster each language's sample in a task of its own."""
 
     def cluster_language(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("place")
-        vectors = ngrams.from_lists(*(rows[name].combine_chunks() for name in ("features", "values")))
+        lists = (rows[name].combine_chunks() for name in ("features", "values"))
+        vectors = ngrams.from_lists(*lists)
         # A centroid made of a few odd texts would attract odd texts of every language.
         found = ngrams.cluster(vectors, count, min_members=max(5, len(rows) // (4 * count)))
         return pa.table({"label": rows["label"][:1], "centroids": [found.tobytes()]})
 
     schema = "label string, place int, features array<int>, values array<float>"
     vectors = map_chunks(sample, partial(_vectorise, idf), schema, _CHUNK_BYTES)
-    found = vectors.groupBy("label").applyInArrow(cluster_language, "label string, centroids binary")
+    by_language = vectors.groupBy("label")
+    found = by_language.applyInArrow(cluster_language, "label string, centroids binary")
     blocks, languages = [], []
     for language, content in sorted(found.collect()):
         blocks.append(np.frombuffer(content, np.float32).reshape(ngrams.FEATURES, -1))

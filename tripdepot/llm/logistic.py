@@ -42,7 +42,8 @@ def fit_logistic(
         largest = abs(step)
         for feature, rows in columns.items():
             coupled = quadratic[feature]
-            slope = lasso + ridge * weights[feature] + sum(weights[f] * q for f, q in coupled.items())
+            pull = sum(weights[other] * value for other, value in coupled.items())
+            slope = lasso + ridge * weights[feature] + pull
             step = max(newton_step(rows, slope, ridge + coupled.get(feature, 0)), -weights[feature])
             weights[feature] += step
             logits[rows] += step

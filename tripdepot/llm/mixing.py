@@ -1,13 +1,13 @@
 """Mixing sources to target weights by Pareto order sampling (Rosén, 1997), in Spark SQL alone.
 
-A source that should give 1.4 times its words gives every document once for certain. The other 0.4 is
-a sample without replacement: documents are ranked by the odds of a uniform draw divided by the odds
-of their inclusion, and a number fixed in advance is taken from the top.
+A source that should give 1.4 times its words gives every document once for certain. The other 0.4
+is a sample without replacement: documents are ranked by the odds of a uniform draw divided by the
+odds of their inclusion, and a number fixed in advance is taken from the top.
 
 A fixed number of documents is a nearly fixed number of words only if they are of similar length. So
-each band of lengths has its own sample size, and what rounding costs one band is made up by the next
-shorter. Ranks are counted in a grid, and only the cell at the end of a sample is sorted, so a source
-with a third of all rows never meets in one task.
+each band of lengths has its own sample size, and what rounding costs one band is made up by the
+next shorter. Ranks are counted in a grid, and only the cell at the end of a sample is sorted, so a
+source with a third of all rows never meets in one task.
 """
 
 from collections.abc import Sequence
@@ -25,7 +25,7 @@ _STRATUM = ["source", "band"]
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
-    """Each ``source``, in code point order with null last, with the next ``weight`` of ``cycle``."""
+    """Each ``source``, by code point and with null last, and the next ``weight`` of ``cycle``."""
     place = F.row_number().over(Window.orderBy(F.asc_nulls_last("source"))) - 1
     weight = F.lit([float(weight) for weight in cycle])[place % len(cycle)]
     return docs.select("source").distinct().withColumn("weight", weight)
@@ -58,12 +58,13 @@ def plan_mix(
     The result has ``doc_id``, ``row_key``, ``source``, ``size``, ``source_size``, ``target``,
     ``inclusion`` and ``copies``, and depends on the rows and the seed alone. Null is a source like
     any other, and one without a positive weight gives nothing. A text that is null or has no word
-    gets no copy. A null preference counts as 0 and null ids are drawn like others. Repeated rows tie
-    and are taken together. An empty table gives no rows.
+    gets no copy. A null preference counts as 0 and null ids are drawn like others. Repeated rows
+    tie and are taken together. An empty table gives no rows.
     """
     if total_share < 0 or max_copies < 1:
         raise ValueError("The share must not be negative, and at least one copy must be allowed.")
-    liking = F.least(F.greatest(F.lit(0.0) if preference is None else preference, F.lit(0.0)), F.lit(1))
+    preference = F.lit(0) if preference is None else preference
+    liking = F.least(F.greatest(preference, F.lit(0.0)), F.lit(1.0))
     measured = store(
         docs.select(
             "doc_id",
@@ -154,7 +155,8 @@ def _sample_sizes(ranked: DataFrame) -> DataFrame:
         owed = done["owed"] + band["wanted"]
         rounded = F.greatest(F.round(owed / band["mean"]).cast("long"), F.lit(0))
         quota = F.least(rounded, band["documents"])
-        quotas = F.array_append(done["quotas"], F.struct(band["band"].alias("band"), quota.alias("quota")))
+        entry = F.struct(band["band"].alias("band"), quota.alias("quota"))
+        quotas = F.array_append(done["quotas"], entry)
         return F.struct((owed - quota * band["mean"]).alias("owed"), quotas.alias("quotas"))
 
     bands = F.collect_list(F.struct("band", "documents", "mean", "wanted"))
@@ -167,7 +169,8 @@ def _sample_sizes(ranked: DataFrame) -> DataFrame:
 def _last_ranks(ranked: DataFrame) -> Stored:
     """The rank of the last document that each source and band takes, if it takes any."""
     ranked = ranked.where("size > 0")
-    cells = lookup(ranked.groupBy(*_STRATUM, "cell").count(), store(_sample_sizes(ranked)), _STRATUM)
+    quotas = store(_sample_sizes(ranked))
+    cells = lookup(ranked.groupBy(*_STRATUM, "cell").count(), quotas, _STRATUM)
     before = F.sum("count").over(Window.partitionBy(_STRATUM).orderBy("cell")) - F.col("count")
     cells = cells.withColumn("quota", F.col("quota") - before)
     edges = store(cells.where("quota BETWEEN 1 AND count"))

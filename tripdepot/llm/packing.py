@@ -79,8 +79,8 @@ def pack(
 ) -> DataFrame:
     """``pieces``, which have a ``length``, with their ``sequence_id`` and their ``offset`` there.
 
-    No piece is cut and offsets leave no gaps. All other columns travel along, except earlier ones of
-    those two names. The result depends on the rows alone, not on their order or partitioning.
+    No piece is cut and offsets leave no gaps. All other columns travel along, except earlier ones
+    of those two names. The result depends on the rows alone, not on their order or partitioning.
     Repeated rows each get a place, and an empty table gives no rows.
     """
     if open_bins < 1:

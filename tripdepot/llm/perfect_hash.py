@@ -1,8 +1,8 @@
 """A minimal perfect hash of 32-byte digests, after Limasset and others (2017).
 
 Keys are thrown into a bit array twice their number. Those that land alone set their bit, and the
-others go on to a smaller array. A key's slot is the number of set bits before its own, so ``n`` keys
-get the slots 0 to ``n - 1`` for a little over three bits each.
+others go on to a smaller array. A key's slot is the number of set bits before its own, so ``n``
+keys get the slots 0 to ``n - 1`` for a little over three bits each.
 """
 
 from typing import NamedTuple, Self

@@ -1,10 +1,10 @@
 """Quality rules whose cutoffs carry a guarantee on false rejections, in Spark SQL alone.
 
 This is Learn then Test (Angelopoulos and others, 2021). The rules and their grids of cutoffs are
-fixed in advance, so labelled documents are a true holdout. For each stratum, rule and cutoff, an exact
-binomial test asks whether the good documents that it rejects are too few for its true rate to exceed
-the rule's share of the risk. Levels are Bonferroni-corrected over strata and rules. Along a rule's
-grid the tests are nested, so they form a fixed sequence that needs no further correction.
+fixed in advance, so labelled documents are a true holdout. For each stratum, rule and cutoff, an
+exact binomial test asks whether the good documents that it rejects are too few for its true rate to
+exceed the rule's share of the risk. Levels are Bonferroni-corrected over strata and rules. Along a
+rule's grid the tests are nested, so they form a fixed sequence that needs no further correction.
 
 With the stated confidence, then, every stratum at once loses at most ``risk`` of those good
 documents that pass the base checks, whichever certified cutoffs are used.
@@ -53,7 +53,7 @@ RULES = (
 
 
 class Verdicts(NamedTuple):
-    """``documents`` has each row's counts and ``kept``; ``cutoffs`` has the evidence behind them."""
+    """``documents`` has each row's counts and ``kept``, and ``cutoffs`` the evidence for that."""
 
     documents: DataFrame
     cutoffs: DataFrame
@@ -75,8 +75,8 @@ def judge_quality(
     stratum where no cutoff is certified or none gains anything. So without labels only the base
     checks reject, as they always do null and empty texts.
 
-    Null is a stratum like any other. Null labels and ids are not learnt from. Copies of a text count
-    as one observation, good if any label says so. Every row gets a verdict, repeated or not.
+    Null is a stratum like any other. Null labels and ids are not learnt from. Copies of a text
+    count as one observation, good if any label says so. Every row gets a verdict, repeated or not.
     """
     if not (0 < risk < 1 and 0 < confidence < 1 and rules):
         raise ValueError("Risk and confidence must lie between 0 and 1, and a rule is needed.")

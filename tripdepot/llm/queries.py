@@ -29,7 +29,7 @@ def document_shards(spark: SparkSession, data_dir: str, shard_count: int = 40) -
     dimensions = ["lang", "source", F.log1p("n_chars")]
     plan = ShardPlan(read_input(spark, data_dir, "documents"), dimensions, shard_count=shard_count)
     return plan.placement().selectExpr(
-        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+        "doc_id", "size", "text_crc32", "'bytes' law", "shard", "slot", "int(NULL) grown_shard"
     )
 
 

@@ -34,7 +34,7 @@ _RUN_BITS = 6
 
 @dataclass
 class _Search:
-    """The keys from ``low`` to ``high`` hold ``inside`` bytes; the cut belongs ``goal`` bytes in."""
+    """The keys from ``low`` to ``high`` hold ``inside`` bytes; the cut is ``goal`` bytes in."""
 
     axis: int = 0
     low: int = _NO_CUT
@@ -58,7 +58,7 @@ def _per_node(values: Iterable[int]) -> Column:
 
 
 def _lowest_node(levels: Sequence[Sequence[_Search]]) -> Column:
-    """Walk a row down the levels. On the way nodes are numbered as in a heap, with the root as 1."""
+    """Walk a row down the levels. On the way nodes are numbered as in a heap, from 1."""
     heap = [_Search(), *chain.from_iterable(levels)]
     axes, cuts = _constants(node.axis for node in heap), _constants(node.cut for node in heap)
 
@@ -170,7 +170,7 @@ class ShardPlan:
         return self._routed(points).withColumn("shard", shard)
 
     def placement(self) -> DataFrame:
-        """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard``, and its ``slot`` there from 0."""
+        """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` from 0."""
         run = F.shiftright("tie", _TIE_BITS - _RUN_BITS)
         placed = self._sharded(self._points).withColumn("run", run)
         by_run = Window.partitionBy("shard").orderBy("run")

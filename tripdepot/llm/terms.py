@@ -13,7 +13,7 @@ STEM_LENGTHS = (4, 6)
 COUNT_LEVELS = (1, 2, 4)
 # Punctuation outside ASCII that clings to words.
 _MARKS = "¡«»¿–—‘’‚“”„…‹›"
-_ONLY_LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else ord(" ") for byte in range(256))
+_ONLY_LETTERS = bytes(n if n > 127 or chr(n).isalpha() else ord(" ") for n in range(256))
 
 
 class Hits(NamedTuple):

@@ -110,8 +110,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length:
     """Rows of :data:`PIECE`: each text's ids and then ``end_id``, cut every ``max_length`` ids.
 
     ``ids`` holds little-endian unsigned 32-bit integers, and ``start`` counts the document's ids
-    before the piece. The tokenizer's JSON file is read here and sent along with the tasks. A null or
-    empty text gives one piece with the end id alone. Every row is encoded, whatever its id.
+    before the piece. The tokenizer's JSON file is read here and sent along with the tasks. A null
+    or empty text gives one piece with the end id alone. Every row is encoded, whatever its id.
     """
     if max_length < 1:
         raise ValueError("A piece must hold at least one token.")

@@ -4,8 +4,8 @@ Abuse often names a group, so a plain classifier learns that the name itself is
 labelled sentence with an identity term is paired with versions that name other groups, and training
 pays for the squared difference of their logits.
 
-The model is a logistic regression on words and stems. No weight is negative, so harmless text around
-an insult cannot dilute it, however long the document is.
+The model is a logistic regression on words and stems. No weight is negative, so harmless text
+around an insult cannot dilute it, however long the document is.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tripdepot.llm.counterfactuals import IDENTITY_TERMS, swap_penalty
 from tripdepot.llm.logistic import fit_logistic, sigmoid
 from tripdepot.llm.sampling import sample_per_label
-from tripdepot.llm.tables import lookup, store
+from tripdepot.llm.tables import store
 from tripdepot.llm.terms import COUNT_LEVELS, all_features, known_features
 from tripdepot.llm.words import text_or_empty
 from tripdepot.llm.workers import map_chunks, text_function
@@ -53,8 +53,8 @@ class ToxicityModel:
 
         At most ``sample_per_class`` distinct whole texts of each class are used, weighted back to
         the classes' shares. Spark counts their terms, and only one bit for each of the
-        ``max_features`` most telling features leaves the executors per text. ``fairness`` weighs the
-        mean squared change of logit in a swap against the mean log loss.
+        ``max_features`` most telling features leaves the executors per text. ``fairness`` weighs
+        the mean squared change of logit in a swap against the mean log loss.
 
         Null labels and ids are not learnt from, and an id with both labels is toxic. If only one
         class occurs, every text scores as that class; with no labels at all, as harmless.
@@ -64,7 +64,8 @@ class ToxicityModel:
         if len(sampled) < 2:
             return cls(pa.array([], pa.string()), np.zeros(0), np.inf if 1 in sampled else -np.inf)
         terms, features = _telling_features(sample, sampled, max_features)
-        marks = map_chunks(sample, partial(_mark, terms, features), "label int, place int, bits binary")
+        schema = "label int, place int, bits binary"
+        marks = map_chunks(sample, partial(_mark, terms, features), schema)
         marks = marks.toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
         bits = np.frombuffer(b"".join(marks["bits"].to_numpy()), np.uint8).reshape(len(marks), -1)
         columns = {
@@ -83,7 +84,7 @@ class ToxicityModel:
         return cls(terms, *fit_logistic(columns, classes, importance, quadratic, _LASSO, _RIDGE))
 
     def score(self, text: Column | str) -> Column:
-        """The chance, from 0 to 1, that each whole text is toxic. Null and empty texts score lowest."""
+        """The chance that each whole text is toxic. Null and empty texts score lowest."""
         return text_function(text, self._score_all, "double")
 
     def _score_all(self, texts: pa.Array) -> pa.Array:
@@ -128,7 +129,8 @@ def _telling_features(
     sample: DataFrame, sampled: dict[int, int], limit: int
 ) -> tuple[pa.Array, list[int]]:
     """The features most clearly more common in toxic texts, best first, and their terms."""
-    counts = map_chunks(sample, _count_features, "term string, level long, toxic long, harmless long")
+    schema = "term string, level long, toxic long, harmless long"
+    counts = map_chunks(sample, _count_features, schema)
     toxic, harmless = F.sum("toxic"), F.sum("harmless")
     evidence = 2 * (
         _log_likelihood(toxic, harmless)

@@ -2,9 +2,10 @@
 
 Executors open files through PyArrow, so paths may be local, ``hdfs://``, ``s3://`` or ``gs://``.
 
-Beside each archive the writer puts a ``.idx`` file with the offsets of its records, as little-endian
-64-bit integers. Such an archive is split by bytes. Any other is read by a single task, because a
-payload may itself hold WARC records, which makes it unsafe to search for a record's start.
+Beside each archive the writer puts a ``.idx`` file with the offsets of its records, as
+little-endian 64-bit integers. Such an archive is split by bytes. Any other is read by a single
+task, because a payload may itself hold WARC records, which makes it unsafe to search for a record's
+start.
 
 Options for reading: ``partitionBytes``; ``payloads``, false to read headers only; and ``pushdown``,
 which is best left to ``read_warc``. For writing: ``compression``, ``gzip`` or ``none``, and
@@ -80,7 +81,7 @@ def _locate(path: str) -> tuple[fs.FileSystem, str]:
 
 
 def _header_test(condition: api.Filter) -> Callable[[Fields], bool] | None:
-    """A test of header fields that passes exactly the records that ``condition`` does, if any can."""
+    """A test of header fields that passes just the records that ``condition`` does, if any can."""
     negated = isinstance(condition, api.Not)
     inner = condition.child if negated else condition
     column = ".".join(getattr(inner, "attribute", ()))
@@ -145,7 +146,9 @@ class WarcReader(api.DataSourceReader):
             filled += size
         return [api.InputPartition(group) for group in groups]
 
-    def _records(self, system: fs.FileSystem, split: Split) -> Iterator[tuple[Fields, bytes | None]]:
+    def _records(
+        self, system: fs.FileSystem, split: Split
+    ) -> Iterator[tuple[Fields, bytes | None]]:
         tests = [_header_test(condition) for condition in self._conditions]
         with system.open_input_file(split.path) as file:
             offsets = None

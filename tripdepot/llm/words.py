@@ -1,4 +1,4 @@
-"""Words: runs of characters other than space, tab, line feed, vertical tab, form feed and return."""
+"""Words: runs of characters other than the space and the control characters from tab to return."""
 
 from typing import NamedTuple
 
