@@ -26,9 +26,9 @@ from tripdepot.llm.terms import COUNT_LEVELS, all_features, known_features
 from tripdepot.llm.words import text_or_empty
 from tripdepot.llm.workers import map_chunks, text_function
 
-# The likelihood-ratio statistic that chance exceeds once in ten thousand times.
-MIN_EVIDENCE = 15.1
-_LASSO, _RIDGE = 0.3, 0.05
+# The likelihood-ratio statistic that chance exceeds once in two hundred times.
+MIN_EVIDENCE = 7.9
+_LASSO, _RIDGE = 0.05, 0.3
 
 
 @dataclass(frozen=True)
