@@ -101,14 +101,19 @@ def _with_shared_halves(distinct: DataFrame, banding: Banding, bucket_limit: int
 
 
 def _table_collisions(suspects: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs of similar size that share a table key whose bucket is sure to be small."""
+    """The pairs of similar size that share a table key whose bucket is sure to be small.
+
+    A pair of two crowded documents is left to the search among those, which filters more sharply.
+    """
     keys = (
         suspects.withColumn("left", F.explode("lefts"))
         .withColumn("right", F.explode("rights"))
         .where(~(F.col("left.overfull") & F.col("right.overfull")))
-        .select(F.xxhash64("left.half", "right.half").alias("key"), "doc_id", "n_shingles")
+        .select(F.xxhash64("left.half", "right.half"), "doc_id", "n_shingles", "crowded")
     )
-    pairs = keys.join(keys.toDF("key", "other_id", "other_size").hint("merge"), "key")
+    own = keys.toDF("key", "doc_id", "n_shingles", "crowded")
+    other = keys.toDF("key", "other_id", "other_size", "other_crowded")
+    pairs = own.join(other.hint("merge"), "key").where("NOT (crowded AND other_crowded)")
     sizes = (F.col("n_shingles"), F.col("other_size"))
     possible = (F.col("doc_id") > F.col("other_id")) & similarity.reached(F.least(*sizes), *sizes)
     return pairs.where(possible).select("doc_id", "other_id").distinct()
