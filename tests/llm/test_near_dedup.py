@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from fractions import Fraction
+from functools import partial
 from itertools import combinations, pairwise
 
 import numpy as np
@@ -18,6 +19,7 @@ from tripdepot.llm import near_dedup, prefixes
 from tripdepot.llm.components import connected_components
 from tripdepot.llm.minhash import Banding, Similarity
 from tripdepot.llm.near_dedup import near_duplicates
+from tripdepot.threads import side_by_side
 
 
 def shingles(text: str | None, width: int = 5) -> set:
@@ -60,14 +62,12 @@ def tangled_rows() -> list[tuple]:
     return list(enumerate(texts))
 
 
-@pytest.mark.parametrize("bucket_limit", [1, 12, 1000], ids=["all crowded", "some", "none"])
-def test_groups_are_exact_however_full_the_buckets(
-    spark, without_broadcasts, monkeypatch, bucket_limit
-):
+def test_groups_are_exact_with_all_some_or_no_buckets_full(spark, without_broadcasts, monkeypatch):
     monkeypatch.setattr(prefixes, "BATCH_BYTES", 10_000)
-    rows = tangled_rows()
-    found = near_duplicates(documents(spark, rows), bucket_limit=bucket_limit)
-    assert bag(found) == brute_force(rows)
+    docs = documents(spark, rows := tangled_rows())
+    searches = (partial(near_duplicates, docs, bucket_limit=limit) for limit in (1, 12, 1000))
+    for found in side_by_side(spark, *searches):
+        assert bag(found) == brute_force(rows)
 
 
 def test_other_widths_and_thresholds(spark):

@@ -1,9 +1,9 @@
 """Running this package's Arrow and NumPy code in the Python workers of a cluster."""
 
 import io
+import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from itertools import pairwise
 from pathlib import Path
 
@@ -22,20 +22,22 @@ CHUNK_BYTES = 2 << 20
 # Counted for every row, so that a chunk of empty texts is bounded too.
 ROW_BYTES = 64
 
+_shipping = threading.Lock()
+
 
-@cache
 def ship_package(spark: SparkSession) -> None:
     """Make the library importable on executors that do not have it installed."""
     package, context = Path(tripdepot.__file__).parent, spark.sparkContext
-    if not package.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{new_folder(spark)}/{ARCHIVE}"
-    files.write_bytes(spark, path, content.getvalue())
-    context.addPyFile(files.full_uri(spark, path))
+    with _shipping:
+        if not package.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
+            return
+        content = io.BytesIO()
+        with zipfile.ZipFile(content, "w") as archive:
+            for source in package.rglob("*.py"):
+                archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+        path = f"{new_folder(spark)}/{ARCHIVE}"
+        files.write_bytes(spark, path, content.getvalue())
+        context.addPyFile(files.full_uri(spark, path))
 
 
 def chunk_ranges(texts: pa.Array, chunk_bytes: int) -> Iterator[slice]:
