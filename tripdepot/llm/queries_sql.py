@@ -15,7 +15,7 @@ WITH RECURSIVE worded AS (
 ), shingles AS (
     SELECT DISTINCT doc_id, unnest(list_transform(
         range(1, greatest(len(words) - 4, 1) + 1),
-        place -> array_to_string(words[place:place + 4], ' '))) AS shingle
+        lambda place: array_to_string(words[place:place + 4], ' '))) AS shingle
     FROM worded WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(*) AS n_shingles FROM shingles GROUP BY doc_id
