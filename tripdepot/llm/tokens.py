@@ -18,7 +18,7 @@ from tripdepot.llm.workers import map_chunks
 PIECE = "doc_id long, piece int, start long, length long, ids binary"
 TOKEN = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
-_CHUNK_BYTES = 12 << 20
+_CHUNK_BYTES = 4 << 20
 _WORDS_PER_CALL = 256
 _SPACING_PROBE = " It's  one,\ttwo\r\n3 \v\f(café) "
 
@@ -104,6 +104,7 @@ def _pieces(
                 "ids": parts,
             }
         )
+        pa.default_memory_pool().release_unused()
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, max_length: int) -> DataFrame:
