@@ -171,7 +171,9 @@ def crm_check(warehouse: Warehouse, args: Namespace) -> int:
 
 def _database(args: Namespace) -> Database:
     properties = json.loads(args.properties.read_text()) if args.properties else {}
-    return Database(args.url, properties, args.max_connections, args.text_type, args.bulk_load)
+    return Database(
+        args.url, properties, args.max_connections, args.text_type, args.bulk_load, args.bulk_loads
+    )
 
 
 def _feed(spark: SparkSession, path: str) -> DataFrame:
@@ -211,6 +213,7 @@ def build_parser() -> argparse.ArgumentParser:
         command.add_argument("--max-connections", type=int, default=Database.connections)
         command.add_argument("--text-type", default=Database.text_type)
         command.add_argument("--bulk-load", default=Database.bulk_load, metavar="STATEMENT")
+        command.add_argument("--bulk-loads", type=int, default=Database.bulk_loads, metavar="N")
 
     command = add(load)
     command.add_argument("source", help="folder of monthly Parquet files")

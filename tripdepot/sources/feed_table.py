@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tripdepot.schema import CHANGED_ON, FEED, PICKUP, PICKUP_DATE
 from tripdepot.sources.table import Layout, Table
 
+# A day's versions are too few to split by pickup month, so pickups are found by their statistics.
 _BY_DAY = Layout(part="CAST(changed_at AS DATE)", time=PICKUP, dated="false", order=(PICKUP,))
 
 
