@@ -66,7 +66,4 @@ def _with_shortcut(double: str, cast: str) -> str:
     """
     is_whole_cents = f"abs({double}) < 1e9 AND rint({double} * 100) / 100 = {double}"
     shortcut = f"CAST(INTERVAL '1' SECOND * {double} AS {NUMBER.simpleString()})"
-    value = f"IF({is_whole_cents}, {shortcut}, {cast})"
-    # Spark generates a separate method for a repeated expression. Inlined, a row's twelve numbers
-    # make one method so large that the JIT compiler is slow to take it on, or never does.
-    return f"least({value}, {value})"
+    return f"IF({is_whole_cents}, {shortcut}, {cast})"
