@@ -13,7 +13,7 @@ from tripdepot.frames import from_rows
 from tripdepot.periods import Month, Period, months_of
 from tripdepot.plans.etl import requested_months, run_etl, serve_load_requests
 from tripdepot.plans.load import Mode, load_months
-from tripdepot.plans.repair import backfill_period, changes_since, load_changed, load_good_rows
+from tripdepot.plans.repair import backfill_period, load_changed, load_good_rows
 from tripdepot.schema import FARE, PICKUP, SOURCE_ROW, TAG, TAGGED_TRIP
 from tripdepot.sources.month_files import MonthFolder
 from tripdepot.sources.warehouse import Warehouse
@@ -243,5 +243,5 @@ def test_a_trip_that_another_file_still_holds_is_not_reported_as_removed(spark,
     stored = [trip(fare=1), trip(fare=2), trip(fare=3), trip(tag="22-02", fare=2)]
     before = table.create().append(frame(spark, stored))
     table.replace(["22-01"], frame(spark, [trip(fare=3), trip(fare=3), trip(fare=4)]))
-    changes = bag(changes_since(table, before), FARE, "change_kind")
+    changes = bag(table.changes_between(before, table.version()), FARE, "change_kind")
     assert changes == Counter([(1, "removed"), (4, "added")])
