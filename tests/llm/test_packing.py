@@ -77,6 +77,13 @@ def test_packing_is_nearly_perfect_and_ignores_the_order_of_rows(spark):
     assert bag(packed) == bag(pack(pieces.repartition(5), 4096, lane_pieces=4000))
 
 
+def test_a_much_repeated_row_is_dealt_over_all_lanes(spark):
+    packed = pack(spark.range(8000).selectExpr("10L AS length"), 100, lane_pieces=1000)
+    lanes = bag(packed.selectExpr("shiftright(sequence_id, 32) AS lane"), "lane")
+    assert lanes.total() == 8000 and max(lanes.values()) < 1200
+    assert max(bag(packed, "sequence_id", "offset").values()) == 1
+
+
 def test_an_empty_table_packs_and_an_oversized_piece_does_not(spark, no_docs):
     assert recipe.packing_manifest(no_docs).isEmpty()
     with pytest.raises(SPARK_ERRORS, match="from 1 to 10 tokens"):

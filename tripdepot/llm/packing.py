@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripdepot.llm.tables import store
+from tripdepot.llm.tables import store, with_hot_mark
 from tripdepot.llm.workers import ship_package
 
 _LANE_SHIFT = 32
@@ -80,14 +80,17 @@ def pack(
     """``pieces``, which have a ``length``, with their ``sequence_id`` and their ``offset`` there.
 
     No piece is cut and offsets leave no gaps. All other columns travel along, except earlier ones
-    of those two names. The result depends on the rows alone, not on their order or partitioning.
-    Repeated rows each get a place, and an empty table gives no rows.
+    of those two names. Repeated rows each get a place, and an empty table gives no rows. The result
+    does not depend on the order of the rows, unless one is repeated hundreds of times.
     """
     if open_bins < 1:
         raise ValueError("At least one bin must be open.")
     stored = store(pieces.drop("sequence_id", "offset"))
     lanes = max(1, math.ceil(stored.rows / lane_pieces))
     dealt = stored.frame.select(F.struct("*").alias("row"), "length", F.xxhash64("*").alias("draw"))
+    # Equal rows have equal hashes, so the copies of a frequent one are told apart by position.
+    draw = F.expr("IF(hot, xxhash64(monotonically_increasing_id()), draw)")
+    dealt = with_hot_mark(dealt, ["draw"], "hot").withColumn("draw", draw)
     dealt = dealt.withColumn("lane", F.pmod("draw", F.lit(lanes)))
     schema = f"row struct<{stored.frame.schema.toDDL()}>, sequence_id long, offset long"
     pack_lane = partial(_pack_lane, capacity, open_bins)

@@ -126,6 +126,12 @@ def lookup_few(
     return joined.unionByName(probed.where(~possible).drop(place, bits), allowMissingColumns=True)
 
 
+def with_hot_mark(rows: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
+    """``rows`` with a column ``name`` that says whether their key is among the most frequent."""
+    marked = _with_salt_count(rows, keys, _hot_keys(rows.groupBy(*keys).count(), keys), name)
+    return marked.withColumn(name, F.col(name) > 1)
+
+
 def _hot_keys(sizes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The hashes of the most frequent keys, each with the number of salts that it gets."""
     frequent = sizes.where(F.col("count") > ROWS_PER_SALT)
