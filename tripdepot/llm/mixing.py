@@ -10,6 +10,7 @@ next shorter. Ranks are counted in a grid, and only the cell at the end of a sam
 source with a third of all rows never meets in one task.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,7 +20,6 @@ from tripdepot.llm.tables import Stored, lookup, store, unused_name
 from tripdepot.llm.words import text_or_empty, words_of
 
 _BANDS_PER_DOUBLING = 4
-_RANK_CELLS = 4096
 _DRAW_BITS = 52
 _STRATUM = ["source", "band"]
 
@@ -74,10 +74,11 @@ def plan_mix(
             # Whole thousandths add up to the same sum in any order.
             F.round(1000 * liking).cast("long").alias("liking"),
         )
-    ).frame
-    sources = store(_source_targets(measured, weights, total_share, max_copies))
-    sized = lookup(measured, sources, ["source"], spread="row_key", sizes=sources.frame)
-    ranked = store(_ranked(sized, seed)).frame
+    )
+    sources = store(_source_targets(measured.frame, weights, total_share, max_copies))
+    sized = lookup(measured.frame, sources, ["source"], spread="row_key", sizes=sources.frame)
+    # One task sees a band's cells and one its last cell's rows. This many keeps both near the root.
+    ranked = store(_ranked(sized, seed, cells=math.isqrt(measured.rows))).frame
     marked = lookup(ranked, _last_ranks(ranked), _STRATUM, "left", spread="row_key")
     drawn = F.zeroifnull((F.col("rank") <= F.col("last_rank")).cast("int"))
     copies = F.when(F.col("size") > 0, F.col("certain") + drawn).otherwise(0).cast("int")
@@ -124,7 +125,7 @@ def _source_targets(
     return levels.withColumn("target", target).drop("weighted", "weight", "level")
 
 
-def _ranked(sized: DataFrame, seed: int) -> DataFrame:
+def _ranked(sized: DataFrame, seed: int, cells: int) -> DataFrame:
     """Documents with their certain copies, their chance of one more, and their Pareto rank."""
     rate = F.zeroifnull(F.try_divide("target", "source_size"))
     rest = rate - F.floor(rate)
@@ -140,7 +141,7 @@ def _ranked(sized: DataFrame, seed: int) -> DataFrame:
     )
     # The ratio of odds q is kept as q / (1 + q), which has the same order and lies from 0 to 1.
     rank = F.expr("draw * (1 - inclusion) / (draw * (1 - inclusion) + inclusion * (1 - draw))")
-    ranked = drawn.withColumns({"rank": rank, "cell": F.floor(rank * _RANK_CELLS)})
+    ranked = drawn.withColumns({"rank": rank, "cell": F.floor(rank * cells)})
     return ranked.drop("count", "liking", "mean_liking", "draw")
 
 
