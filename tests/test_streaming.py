@@ -170,7 +170,8 @@ def test_windows_account_for_every_trip_in_any_number_of_runs(spark, data_dirs,
     assert bag(streamed) == bag(roll_up(loaded_trips(spark, data)))
 
 
-def test_redeliveries_are_known_after_any_time(spark, feed, tmp_path):
+def test_redeliveries_are_known_after_any_time(spark, feed, tmp_path, monkeypatch):
+    monkeypatch.setattr("tripdepot.streaming.feed.BATCHES_PER_COMPACTION", 2)
     versions = FeedTable(spark, tmp_path / "versions")
     job = keep_first_deliveries(feed.stream, versions, feed.progress)
     old, new = version(1, None, "2001-01-01 10:00"), version(2, 7, "2037-01-01 10:00")
@@ -179,6 +180,7 @@ def test_redeliveries_are_known_after_any_time(spark, feed, tmp_path):
     feed.deliver(old, version(3, 7, "2001-01-01 11:00"))
     feed.run_twice(job)
     assert bag(versions.read(), "change_id") == Counter([1, 2, 3])
+    assert len(versions.paths()) == 2
 
 
 def test_a_late_version_beats_the_starting_record_but_not_a_newer_version(spark, feed, tmp_path):

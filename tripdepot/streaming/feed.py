@@ -14,23 +14,29 @@ from tripdepot.scratch import written_out
 from tripdepot.sources.crm_table import CrmTable
 from tripdepot.sources.feed_table import FeedTable
 from tripdepot.sources.rollup_table import RollupTable
+from tripdepot.sources.run_log import RUN
+from tripdepot.sources.table import Table
 from tripdepot.sources.upkeep import compact
 from tripdepot.streaming.inbox import Batch, for_each_batch
 
-# Each batch adds folders, so the recent ones are merged after this many batches.
+# Each batch adds folders, so the small ones are merged after this many batches.
 BATCHES_PER_COMPACTION = 50
 
 _STALE_DAYS = "stale_days"
 
 
+def _compact_now_and_then(table: Table, batch: Batch) -> None:
+    if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
+        compact(table)
+
+
 def keep_first_deliveries(feed: DataFrame, table: FeedTable, progress: str) -> DataStreamWriter:
     """Append each version of the feed to ``table`` once, however late it or its copies come."""
     table.create()
 
     def add(batch: Batch) -> None:
         table.add(batch.rows)
-        if (batch.number + 1) % BATCHES_PER_COMPACTION == 0:
-            compact(table)
+        _compact_now_and_then(table, batch)
 
     return for_each_batch(feed, progress, add)
 
@@ -42,11 +48,15 @@ def keep_crm_current(feed: DataFrame, crm: CrmSync, progress: str) -> DataStream
     version that arrives late changes nothing.
     """
     crm.table.create()
+    set_aside = crm.without_id.create()
 
     def upsert(batch: Batch) -> None:
         if batch.is_in(crm.table):
             return
-        crm.without_id.record(batch.name, without_id(batch.rows))
+        if not batch.is_in(set_aside):
+            rows = without_id(batch.rows).withColumn(RUN, F.lit(batch.stream_id))
+            set_aside.append(rows, batch.receipt)
+            _compact_now_and_then(set_aside, batch)
         with written_out(current_versions(batch.rows)) as versions:
             crm.table.upsert(versions, batch.name, newer_only=True, notes=batch.receipt)
 
