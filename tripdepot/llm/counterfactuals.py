@@ -28,7 +28,8 @@ IDENTITY_TERMS = (
     ("young", "elderly"),
 )
 
-_SENTENCE = re.compile(r"[^.!?\n]+")
+# A sentence that runs on is taken in stretches, since it is copied for every swap.
+_SENTENCE = re.compile(r"[^.!?\n]{1,1000}\w{0,100}")
 _PAIRS_PER_STEP = 256
 _PAIR_COUNT = (-1, -1)
 

@@ -8,7 +8,7 @@ sorted for this, and one row per node comes back.
 Equal metadata is ordered by a hash of id and text, so a source or a group of copies with a third of
 all rows is cut like any other. A null text has no bytes. Null, NaN and infinite metadata count as
 lowest. Null ids are placed like others. Repeated rows share a shard and get a slot each. A shard
-stays empty only if there are too few documents to fill it, and an empty table gives no rows.
+can stay empty if documents are few or one is larger than a shard. An empty table gives no rows.
 """
 
 import math
@@ -189,7 +189,7 @@ class ShardPlan:
         """
         name = unused_name(self._docs, "shard")
         rows = self._sharded(self._docs.select(F.struct("*").alias("row"), *self._point))
-        ordered = rows.repartition(self.shard_count, "shard").sortWithinPartitions(
+        ordered = rows.repartitionById(self.shard_count, "shard").sortWithinPartitions(
             "shard", "tie", "doc_id", "text_crc32"
         )
         ordered.select("row.*", F.col("shard").alias(name)).write.partitionBy(name).parquet(path)

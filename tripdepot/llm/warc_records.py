@@ -29,8 +29,8 @@ def encode_record(fields: Mapping[str, str], block: bytes, gzip_level: int | Non
     """
     lines = [VERSION]
     for name, value in fields.items():
-        if not _FIELD_NAME.fullmatch(name):
-            raise ValueError(f"{name!r} cannot be the name of a WARC field.")
+        if not _FIELD_NAME.fullmatch(name) or name.lower() == "content-length":
+            raise ValueError(f"{name!r} cannot be given as a WARC field.")
         lines.append(f"{name}: {_CONTROL.sub(lambda found: quote(found[0]), value)}")
     head = "\r\n".join([*lines, f"Content-Length: {len(block)}", "", ""])
     record = b"".join([head.encode(), block, b"\r\n\r\n"])
