@@ -17,6 +17,7 @@ def fit_logistic(
     labels: np.ndarray,
     importance: np.ndarray,
     quadratic: Sequence[Mapping[int, float]],
+    prior: Mapping[int, float],
     lasso: float,
     ridge: float,
     sweeps: int = 100,
@@ -24,8 +25,8 @@ def fit_logistic(
     """Weights, none negative, and the bias that minimise the penalised log loss.
 
     ``columns`` lists for each usable feature the rows that have it, and ``importance`` weighs the
-    rows. The penalty is ``lasso * sum(w) + (ridge * ww + wQw) / 2``, where ``quadratic`` holds the
-    sparse rows of Q, one for every weight.
+    rows. The penalty is ``lasso * sum(w) + (ridge * |w - prior|² + wQw) / 2``, where ``quadratic``
+    holds the sparse rows of Q, one for every weight.
     """
     weights, bias, logits = np.zeros(len(quadratic)), 0.0, np.zeros(len(labels))
 
@@ -43,7 +44,7 @@ def fit_logistic(
         for feature, rows in columns.items():
             coupled = quadratic[feature]
             pull = sum(weights[other] * value for other, value in coupled.items())
-            slope = lasso + ridge * weights[feature] + pull
+            slope = lasso + ridge * (weights[feature] - prior[feature]) + pull
             step = max(newton_step(rows, slope, ridge + coupled.get(feature, 0)), -weights[feature])
             weights[feature] += step
             logits[rows] += step

@@ -5,7 +5,9 @@ labelled sentence with an identity term is paired with versions that name other
 pays for the squared difference of their logits.
 
 The model is a logistic regression on words and stems. No weight is negative, so harmless text
-around an insult cannot dilute it, however long the document is.
+around an insult cannot dilute it, however long the document is. Insults come in company, and a fit
+that shrinks towards zero would credit only a few of them. So each weight is shrunk towards a value
+that grows with the feature's own evidence, and a text with only the lesser insults is caught too.
 """
 
 from collections.abc import Iterator, Sequence
@@ -28,6 +30,8 @@ from tripdepot.llm.workers import map_chunks, text_function
 
 # The likelihood-ratio statistic that chance exceeds once in two hundred times.
 MIN_EVIDENCE = 7.9
+# The weight expected of a feature whose evidence is overwhelming.
+_FULL_PRIOR = 1.5
 _LASSO, _RIDGE = 0.05, 0.3
 
 
@@ -63,7 +67,8 @@ class ToxicityModel:
         sampled = dict(sample.groupBy("label").count().collect())
         if len(sampled) < 2:
             return cls(pa.array([], pa.string()), np.zeros(0), np.inf if 1 in sampled else -np.inf)
-        terms, features = _telling_features(sample, sampled, max_features)
+        terms, evidence = _telling_features(sample, sampled, max_features)
+        features = list(evidence)
         schema = "label int, place int, bits binary"
         marks = map_chunks(sample, partial(_mark, terms, features), schema)
         marks = marks.toArrow().sort_by([("label", "ascending"), ("place", "ascending")])
@@ -81,7 +86,9 @@ class ToxicityModel:
             for row in swap_penalty(sample, terms, identity_terms)
         ]
         importance /= importance.mean()
-        return cls(terms, *fit_logistic(columns, classes, importance, quadratic, _LASSO, _RIDGE))
+        prior = {key: _FULL_PRIOR * (1 - MIN_EVIDENCE / value) for key, value in evidence.items()}
+        weights, bias = fit_logistic(columns, classes, importance, quadratic, prior, _LASSO, _RIDGE)
+        return cls(terms, weights, bias)
 
     def score(self, text: Column | str) -> Column:
         """The chance that each whole text is toxic. Null and empty texts score lowest."""
@@ -127,8 +134,8 @@ def _log_likelihood(toxic: Column, harmless: Column) -> Column:
 
 def _telling_features(
     sample: DataFrame, sampled: dict[int, int], limit: int
-) -> tuple[pa.Array, list[int]]:
-    """The features most clearly more common in toxic texts, best first, and their terms."""
+) -> tuple[pa.Array, dict[int, float]]:
+    """The terms and the evidence of the features that lean most clearly to toxic, best first."""
     schema = "term string, level long, toxic long, harmless long"
     counts = map_chunks(sample, _count_features, schema)
     toxic, harmless = F.sum("toxic"), F.sum("harmless")
@@ -141,7 +148,7 @@ def _telling_features(
     telling = counts.groupBy("term", "level").agg(leaning).where(F.col("evidence") >= MIN_EVIDENCE)
     best = telling.orderBy(F.desc("evidence"), "term", "level").limit(limit).collect()
     numbers = {term: number for number, term in enumerate(sorted({row.term for row in best}))}
-    features = [numbers[row.term] * len(COUNT_LEVELS) + row.level for row in best]
+    features = {numbers[row.term] * len(COUNT_LEVELS) + row.level: row.evidence for row in best}
     return pa.array(list(numbers), pa.string()), features
 
 
