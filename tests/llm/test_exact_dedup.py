@@ -60,6 +60,28 @@ def test_members_repeat_the_history_and_nonmembers_group_apart(spark, tmp_path):
     )
 
 
+def test_a_history_grows_and_keeps_its_winners(spark, tmp_path):
+    earlier = [(n, f"text {n}") for n in range(2500)] + [(None, "no id"), (-1, None)]
+    history = History.build(documents(spark, earlier), str(tmp_path / "first"))
+    batch = documents(spark, [(3000, "text 7"), (3001, "new"), (3002, "new"), (3003, "no id")])
+    grown = history.extended(batch, str(tmp_path / "second"))
+    assert bag(grown.index.entries().select(F.lower(F.hex("digest")), "winner_id")) == Counter(
+        (hashlib.sha256((text or "").encode()).hexdigest(), doc_id)
+        for doc_id, text in [*earlier, (3002, "new")]
+    )
+    later = documents(spark, [(4000, "text 7"), (4001, "new"), (4002, ""), (4003, "newer")])
+    found = bag(exact_duplicates(later, grown), "doc_id", "keep_id")
+    assert found == Counter([(4000, 7), (4001, 3002), (4002, -1), (4003, 4003)])
+
+
+def test_growing_a_history_reads_no_earlier_text(spark, no_docs, tmp_path):
+    earlier = documents(spark, [(1, "old")])
+    index = History.build(earlier, str(tmp_path / "first")).index
+    unreadable = earlier.withColumn("text", F.raise_error("read again").cast("string"))
+    grown = History(unreadable, index).extended(no_docs, str(tmp_path / "second"))
+    assert bag(grown.index.entries(), "winner_id") == {1: 1}
+
+
 def test_colliding_digests_drop_nothing(spark, monkeypatch):
     by_length = F.unhex(F.sha2(F.length("text").cast("string"), 256))
     monkeypatch.setattr(exact_dedup, "text_digest", lambda: by_length)

@@ -2,7 +2,8 @@
 
 Digests are dealt into small shards, so the index grows in rows and no task holds more than one
 shard at a time. A shard's row has its perfect hash and, slot by slot, the full digest and the id
-that locates the winning document. Rewrite the index to add to it.
+that locates the winning document. A perfect hash takes no new keys, so an index grows by writing
+its entries and the new ones to a new path.
 """
 
 import math
@@ -19,6 +20,7 @@ from tripdepot.llm.tables import Stored
 from tripdepot.llm.workers import ship_package
 
 DIGESTS_PER_SHARD = 1024
+_DIGEST_BYTES = 32
 _SHARD = "shard long, bits binary, level_sizes array<long>, digests binary, winners array<long>"
 
 
@@ -77,6 +79,12 @@ class DigestIndex:
         first = spark.read.parquet(path).select("shard_count").first()
         return cls(spark.read.schema(_SHARD).parquet(path), first[0] if first else 1)
 
+    def entries(self) -> DataFrame:
+        """Every ``digest`` of the index with its ``winner_id``."""
+        slots = self.shards.select("digests", F.posexplode("winners").alias("slot", "winner_id"))
+        digest = F.substring("digests", F.col("slot") * _DIGEST_BYTES + 1, _DIGEST_BYTES)
+        return slots.select(digest.alias("digest"), "winner_id")
+
     def find(self, probes: DataFrame) -> DataFrame:
         """``probes``, one per ``digest``, with whether it is a ``member`` and its ``winner_id``."""
         ship_package(probes.sparkSession)

@@ -46,6 +46,19 @@ class History:
         """Index ``documents`` at a new path. Of equal texts, the largest id wins."""
         return cls(documents, DigestIndex.write(_groups(_digested(documents), "digest"), path))
 
+    def extended(self, docs: DataFrame, path: str) -> Self:
+        """This history and ``docs``, indexed at a new path without reading earlier texts again.
+
+        A known text keeps its winner, and of a new one the largest id wins. The earlier index stays
+        as it is, so jobs that still use it are not disturbed.
+        """
+        known = self.index.entries().selectExpr("digest", "winner_id AS doc_id", "true AS known")
+        arrived = _digested(docs).selectExpr("digest", "doc_id", "false AS known")
+        winner = F.expr("if(bool_or(known), max(doc_id) FILTER (WHERE known), max(doc_id))")
+        groups = store(known.union(arrived).groupBy("digest").agg(winner.alias("last_id")))
+        documents = self.documents.select("doc_id", "text").union(docs.select("doc_id", "text"))
+        return type(self)(documents, DigestIndex.write(groups, path))
+
 
 def exact_duplicates(docs: DataFrame, history: History | None = None) -> DataFrame:
     """Per row: ``doc_id``, ``keep_id``, ``group_size``, ``kept`` and the text's ``digest``.
