@@ -14,7 +14,8 @@ from tests.faults import lost_on_first_attempt
 from tripdepot.errors import SPARK_ERRORS
 from tripdepot.frames import from_rows
 from tripdepot.llm.warc import archive_pages, read_warc
-from tripdepot.llm.warc_records import DamagedArchive, encode_record, read_records
+from tripdepot.llm.warc_index import index_archives
+from tripdepot.llm.warc_records import DamagedArchive, encode_record, read_records, record_offsets
 
 PAGE = "page_id long, url string, html string"
 NESTED = "\r\n\r\nWARC/1.1\r\nWARC-Type: response\r\nContent-Length: 0\r\n\r\n\r\n\r\n"
@@ -109,6 +110,48 @@ def test_archives_of_other_writers_are_read(spark, tmp_path):
     assert bag(found) == {("metadata", "one two", b"hi"): 5}
 
 
+def test_archives_of_other_writers_are_split_once_indexed(spark, tmp_path, configure):
+    blocks = [random.Random(n).randbytes(40 * n) + NESTED.encode() for n in range(30)]
+    for name, level in (("plain.warc", None), ("members.warc.gz", 6)):
+        (tmp_path / name).write_bytes(b"".join(encode_record({}, block, level) for block in blocks))
+    configure("spark.sql.files.maxPartitionBytes", 8000)
+
+    def tasks_per_file() -> set[int]:
+        records = read_warc(spark, str(tmp_path)).selectExpr("*", "spark_partition_id() AS task")
+        rows = records.collect()
+        assert Counter(bytes(row.payload) for row in rows) == Counter(blocks * 2)
+        return set(Counter(file for file, _ in {(row.file, row.task) for row in rows}).values())
+
+    assert tasks_per_file() == {1}
+    assert bag(index_archives(spark, str(tmp_path)), "records", "problem") == {(30, None): 2}
+    assert tasks_per_file() == {3}
+    assert index_archives(spark, str(tmp_path)).isEmpty()
+
+
+def test_archives_that_cannot_be_indexed_are_reported(spark, tmp_path):
+    record = encode_record({}, b"x" * 100, None)
+    (tmp_path / "good.warc").write_bytes(record)
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record * 2))
+    # Cut off on purpose.
+    (tmp_path / "short.warc").write_bytes(record + record[:60])
+    assert bag(index_archives(spark, str(tmp_path)), "records", "problem") == {
+        (1, None): 1,
+        (None, "Several records share a gzip member."): 1,
+        (None, "The file ends inside a record's block."): 1,
+    }
+    assert [file.name for file in tmp_path.glob("*.idx")] == ["good.warc.idx"]
+
+
+@settings(deadline=None, database=None)
+@given(st.lists(st.integers(0, 9000), max_size=6), st.booleans())
+def test_found_offsets_lead_back_to_every_block(lengths, compressed):
+    blocks = [random.Random(length).randbytes(length) for length in lengths]
+    content = b"".join(encode_record({}, block, 1 if compressed else None) for block in blocks)
+    offsets = list(record_offsets(io.BufferedReader(io.BytesIO(content)), compressed))
+    found = read_records(io.BytesIO(content), compressed, lambda _: True, offsets=offsets)
+    assert [block for _, block in found] == blocks
+
+
 def test_an_empty_table_leaves_a_folder_without_records(spark, tmp_path):
     archive_pages(pages(spark, []), folder := str(tmp_path / "none"))
     assert read_warc(spark, folder).isEmpty()

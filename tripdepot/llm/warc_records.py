@@ -46,16 +46,20 @@ def split_block(fields: Fields, block: bytes) -> tuple[bytes | None, bytes]:
 
 
 class _Inflating(io.RawIOBase):
-    """Consecutive gzip members, inflated no further than they are read."""
+    """Consecutive gzip members, inflated no further than they are read.
 
-    def __init__(self, source: BinaryIO):
+    With ``one_member`` the stream ends after the first, and leaves ``source`` at the next.
+    """
+
+    def __init__(self, source: BinaryIO, one_member: bool = False):
         self._source, self._member, self._input = source, None, b""
+        self._one_member, self._ended = one_member, False
 
     def readable(self) -> bool:
         return True
 
     def readinto(self, buffer) -> int:
-        while True:
+        while not self._ended:
             self._input = self._input or self._source.read(_INPUT_BYTES)
             exhausted = not self._input
             if exhausted and self._member is None:
@@ -64,11 +68,15 @@ class _Inflating(io.RawIOBase):
             content = member.decompress(self._input, len(buffer))
             self._input = member.unused_data if member.eof else member.unconsumed_tail
             self._member = None if member.eof else member
+            if member.eof and self._one_member:
+                self._source.seek(-len(self._input), io.SEEK_CUR)
+                self._ended = True
             if content:
                 buffer[: len(content)] = content
                 return len(content)
             if exhausted and not member.eof:
                 raise DamagedArchive("The file ends inside a gzip member.")
+        return 0
 
 
 def _read_fields(stream: BinaryIO) -> Fields | None:
@@ -110,6 +118,19 @@ def _skip(stream: BinaryIO, length: int) -> None:
         length -= len(_read_exactly(stream, min(length, _SKIP_BYTES)))
 
 
+def record_offsets(source: io.BufferedReader, compressed: bool) -> Iterator[int]:
+    """Where each record starts. If compressed, each must be a gzip member of its own."""
+    while source.peek(1):
+        start, stream = source.tell(), source
+        if compressed:
+            stream = io.BufferedReader(_Inflating(source, one_member=True), _HEAD_BUFFER)
+        if fields := _read_fields(stream):
+            _skip(stream, int(fields["content-length"]))
+            if compressed and _read_fields(stream):
+                raise DamagedArchive("Several records share a gzip member.")
+            yield start
+
+
 def read_records(
     source: BinaryIO,
     compressed: bool,

@@ -5,7 +5,7 @@ Executors open files through PyArrow, so paths may be local, ``hdfs://``, ``s3:/
 Beside each archive the writer puts a ``.idx`` file with the offsets of its records, as
 little-endian 64-bit integers. Such an archive is split by bytes. Any other is read by a single
 task, because a payload may itself hold WARC records, which makes it unsafe to search for a record's
-start.
+start. ``warc_index.index_archives`` adds the offsets to the archives of other writers.
 
 Options for reading: ``partitionBytes``; ``payloads``, false to read headers only; and ``pushdown``,
 which is best left to ``read_warc``. For writing: ``compression``, ``gzip`` or ``none``, and
@@ -58,10 +58,12 @@ RECORD = pa.schema(
     }
 )
 INDEX_SUFFIX = ".idx"
+OFFSET = np.dtype("<i8")
+READ_BUFFER = 256 << 10
 _REQUIRED = ("record_type", "record_id", "date")
 _KEYS = {column: name.lower() for column, name in FIELD_COLUMNS.items()}
 _KEYS["content_length"] = "content-length"
-_BATCH_ROWS, _BATCH_BYTES, _READ_BUFFER = 4096, 8 << 20, 256 << 10
+_BATCH_ROWS, _BATCH_BYTES = 4096, 8 << 20
 
 _COMPARISONS = {
     api.EqualTo: operator.eq,
@@ -76,10 +78,22 @@ _COMPARISONS = {
 }
 
 
-def _locate(path: str) -> tuple[fs.FileSystem, str]:
+def locate(path: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
 
 
+def list_archives(location: str) -> Iterator[tuple[str, int, bool]]:
+    """The path and size of each archive in a file or folder, and whether it has an index."""
+    system, root = locate(location)
+    found = system.get_file_info([root, root + INDEX_SUFFIX])
+    if not found[0].is_file:
+        found = system.get_file_info(fs.FileSelector(root, recursive=True))
+    sizes = {entry.path: entry.size for entry in found if entry.is_file}
+    for path, size in sorted(sizes.items()):
+        if size and path.endswith((".warc", ".warc.gz")):
+            yield path, size, path + INDEX_SUFFIX in sizes
+
+
 def _header_test(condition: api.Filter) -> Callable[[Fields], bool] | None:
     """A test of header fields that passes just the records that ``condition`` does, if any can."""
     negated = isinstance(condition, api.Not)
@@ -122,17 +136,10 @@ class WarcReader(api.DataSourceReader):
         return [condition for condition in filters if not _header_test(condition)]
 
     def _splits(self) -> Iterator[Split]:
-        system, root = _locate(self._path)
-        found = system.get_file_info([root, root + INDEX_SUFFIX])
-        if not found[0].is_file:
-            found = system.get_file_info(fs.FileSelector(root, recursive=True))
-        sizes = {entry.path: entry.size for entry in found if entry.is_file}
-        for path, size in sorted(sizes.items()):
-            if size and path.endswith((".warc", ".warc.gz")):
-                indexed = path + INDEX_SUFFIX in sizes
-                step = self._partition_bytes if indexed else size
-                for start in range(0, size, step):
-                    yield Split(path, start, min(start + step, size), indexed)
+        for path, size, indexed in list_archives(self._path):
+            step = self._partition_bytes if indexed else size
+            for start in range(0, size, step):
+                yield Split(path, start, min(start + step, size), indexed)
 
     def partitions(self) -> list[api.InputPartition]:
         """Large files are cut and small ones put together, to about ``partitionBytes`` each."""
@@ -154,13 +161,13 @@ class WarcReader(api.DataSourceReader):
             offsets = None
             if split.indexed:
                 with system.open_input_file(split.path + INDEX_SUFFIX) as index:
-                    listed = np.frombuffer(index.read(), "<i8")
+                    listed = np.frombuffer(index.read(), OFFSET)
                 # The last split takes all that remain, so that a shortened file is noticed.
                 before_stop = (listed < split.stop) | (split.stop == file.size())
                 offsets = listed[(listed >= split.start) & before_stop].tolist()
             try:
                 yield from read_records(
-                    io.BufferedReader(file, _READ_BUFFER),
+                    io.BufferedReader(file, READ_BUFFER),
                     split.path.endswith(".gz"),
                     lambda fields: all(test(fields) for test in tests),
                     self._with_blocks,
@@ -170,7 +177,7 @@ class WarcReader(api.DataSourceReader):
                 raise DamagedArchive(f"{split.path}: {error}") from error
 
     def read(self, partition: api.InputPartition) -> Iterator[pa.RecordBatch]:
-        system, _ = _locate(self._path)
+        system, _ = locate(self._path)
         rows, size = [], 0
         for split in partition.value:
             for fields, block in self._records(system, split):
@@ -218,30 +225,30 @@ class WarcWriter(api.DataSourceArrowWriter):
             yield encode_record(filled, block, self._level)
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Written:
-        system, folder = _locate(self._path)
+        system, folder = locate(self._path)
         system.create_dir(folder)
         records, paths = chain.from_iterable(map(self._encoded, iterator)), []
         for first in records:
             path, offsets = f"{folder}/part-{uuid.uuid4().hex}{self._suffix}", [0]
-            with system.open_output_stream(_temporary(path), None, _READ_BUFFER) as archive:
+            with system.open_output_stream(_temporary(path), None, READ_BUFFER) as archive:
                 for record in chain([first], records):
                     archive.write(record)
                     offsets.append(offsets[-1] + len(record))
                     if offsets[-1] >= self._file_bytes:
                         break
             with system.open_output_stream(_temporary(path + INDEX_SUFFIX), None) as index:
-                index.write(np.array(offsets[:-1], "<i8").tobytes())
+                index.write(np.array(offsets[:-1], OFFSET).tobytes())
             paths += [path + INDEX_SUFFIX, path]
         return Written(paths)
 
     def commit(self, messages: list[Written]) -> None:
-        system, folder = _locate(self._path)
+        system, folder = locate(self._path)
         system.create_dir(folder)
         for path in chain.from_iterable(message.paths for message in messages):
             system.move(_temporary(path), path)
 
     def abort(self, messages: list[Written | None]) -> None:
-        system, _ = _locate(self._path)
+        system, _ = locate(self._path)
         for path in chain.from_iterable(message.paths for message in messages if message):
             system.delete_file(_temporary(path))
 
