@@ -11,11 +11,13 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.builders import bag
 from tests.llm.corpus import ODD_ROWS, documents, prose, words_in
 from tripdepot.frames import from_rows
 from tripdepot.llm import near_dedup, prefixes
+from tripdepot.llm.bitmaps import most_overlap, parity_bitmaps
 from tripdepot.llm.components import connected_components
 from tripdepot.llm.minhash import Banding, Similarity
 from tripdepot.llm.near_dedup import near_duplicates
@@ -75,22 +77,52 @@ def test_other_widths_and_thresholds(spark):
     assert bag(near_duplicates(documents(spark, rows), similarity)) == brute_force(rows, 90, 2)
 
 
-def test_hot_groups_and_passages_cost_few_comparisons_per_document(spark, monkeypatch):
-    draw, compared, confirmed = random.Random(1), [], near_dedup._confirmed
-    rows = [(n, edited(prose("hot", 150), 1, draw)) for n in range(500)]
-    rows += [(n, f"{prose(n, 40)} {prose('passage', 60)}") for n in range(500, 1000)]
-    rows += [(n, prose("copied")) for n in range(1000, 1500)]
+@pytest.fixture
+def compared(monkeypatch) -> list[int]:
+    """The number of pairs in each comparison of full texts."""
+    counts, confirmed = [], near_dedup._confirmed
 
     def counting(pairs, *others):
-        compared.append(pairs.rows)
+        counts.append(pairs.rows)
         return confirmed(pairs, *others)
 
     monkeypatch.setattr(near_dedup, "_confirmed", counting)
+    return counts
+
+
+def test_hot_groups_and_passages_cost_few_comparisons_per_document(spark, compared):
+    draw = random.Random(1)
+    rows = [(n, edited(prose("hot", 150), 1, draw)) for n in range(500)]
+    rows += [(n, f"{prose(n, 40)} {prose('passage', 60)}") for n in range(500, 1000)]
+    rows += [(n, prose("copied")) for n in range(1000, 1500)]
     sizes = bag(near_duplicates(documents(spark, rows)), "component_id")
     assert sizes == {0: 500, 1000: 500} | dict.fromkeys(range(500, 1000), 1)
     assert sum(compared) < 3 * len(rows)
 
 
+def test_variants_of_a_template_keep_their_few_links_without_comparing_all(spark, compared):
+    draw, template = random.Random(3), prose("template", 300)
+    texts = [edited(template, 8, draw) for _ in range(300)]
+    texts += [edited(text, 2, draw) for text in texts[:40]]
+    rows = list(enumerate(texts))
+    assert bag(near_duplicates(documents(spark, rows))) == brute_force(rows)
+    assert sum(compared) < 5 * len(rows)
+
+
+def test_bitmaps_never_understate_an_overlap_and_wide_ones_are_tight(spark):
+    rows = [*tangled_rows()[:40], (40, None), (41, "")]
+    docs = documents(spark, rows).withColumn("words", F.explode(F.lit([1, 512])))
+    own = parity_bitmaps(docs, Similarity())
+    pairs = own.join(own.toDF("other_id", "words", "other_size", "other_bitmap"), "words")
+    bound = most_overlap("n_shingles", "bitmap", "other_size", "other_bitmap")
+    found = pairs.select("doc_id", "other_id", "words", bound).collect()
+    sets = [shingles(text) for _, text in rows]
+    assert len(found) == 2 * len(rows) ** 2
+    for one, other, words, most in found:
+        slack = most - len(sets[one] & sets[other])
+        assert slack >= 0 and (words == 1 or slack <= 5)
+
+
 def test_odd_rows_and_an_empty_table(odd_docs, no_docs):
     assert bag(near_duplicates(odd_docs)) == brute_force(ODD_ROWS)
     assert near_duplicates(no_docs).isEmpty()

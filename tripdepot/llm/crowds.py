@@ -1,22 +1,28 @@
 """Exact candidate search among the documents of overfull MinHash buckets.
 
-A bucket fills up for two reasons, and neither may cost a comparison per pair.
+A bucket fills up for three reasons, and none may cost a comparison of texts per pair.
 
 Documents that only share a passage are told apart by prefix filtering. With all shingles ordered
 from rare to common, two linked documents must meet early in that order.
 
 Near copies do meet, but need only be connected. Each is compared with the most typical document at
-its shingles. After that, only documents left outside that one's component are paired up.
+its shingles, the pivot. After that, only documents left outside its component are searched further.
+
+Variants of one template also meet, though most are too far apart to be linked. Their parity bitmaps
+prove that inside the join, so such a pair is never shuffled and its texts are never fetched.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tripdepot.llm.bitmaps import bitmap_words, most_overlap, parity_bitmaps
 from tripdepot.llm.components import with_component
 from tripdepot.llm.minhash import Similarity
 from tripdepot.llm.prefixes import prefix_postings
 from tripdepot.llm.tables import Stored, lookup, store
 
+_BLOCK = ["pivot", "words"]
+
 
 def _most_typical(*fields: str) -> Column:
     """The fields of the group's document that has the fewest rarer shingles."""
@@ -31,7 +37,7 @@ class Crowd:
     """The shingles at which the documents in ``texts`` could first meet a linked one."""
 
     def __init__(self, texts: DataFrame, similarity: Similarity):
-        self._similarity = similarity
+        self._texts, self._similarity = texts, similarity
         prefixes = store(prefix_postings(texts, similarity)).frame
         pivot = _most_typical("n_shingles", "reach")
         groups = prefixes.groupBy("shingle").agg(
@@ -45,31 +51,63 @@ class Crowd:
         hopeful = similarity.reached(F.col("reach"), F.col("n_shingles"), F.col("smallest"))
         self._postings = store(postings.where(hopeful).drop("count", "smallest")).frame
 
-    def _possible(self, pairs: DataFrame) -> DataFrame:
-        overlap = F.least("reach", "other_reach")
-        possible = self._similarity.reached(overlap, F.col("n_shingles"), F.col("other_size"))
-        return pairs.where(possible).select("doc_id", "other_id")
+    def _possible(self, overlap: Column) -> Column:
+        return self._similarity.reached(overlap, F.col("n_shingles"), F.col("other_size"))
 
     def pairs_with_pivots(self) -> DataFrame:
         """Each document beside the most typical one at each of its shingles."""
-        return self._possible(self._postings)
+        within_reach = self._possible(F.least("reach", "other_reach"))
+        return self._postings.where(within_reach).select("doc_id", "other_id")
 
     def pairs_across(self, components: Stored) -> DataFrame:
         """Every pair that could be linked and is not yet in one of ``components``."""
+        unsettled = self._unsettled_blocks(components)
+        if not unsettled.rows:
+            return unsettled.frame.selectExpr("doc_id", "pivot AS other_id")
+        members = self._with_bitmaps(unsettled.frame)
+        outsiders = members.where("outside").selectExpr(
+            *_BLOCK,
+            "doc_id AS other_id",
+            "n_shingles AS other_size",
+            "reach AS other_reach",
+            "component_id AS other_component",
+            "bitmap AS other_bitmap",
+        )
+        # Few bytes can mean many comparisons here, so the rows are spread whatever their size.
+        spread = members.repartition(members.sparkSession.sparkContext.defaultParallelism, "doc_id")
+        sizes = unsettled.frame.groupBy(_BLOCK).count()
+        by_bitmaps = most_overlap("n_shingles", "bitmap", "other_size", "other_bitmap")
+        return (
+            lookup(spread, store(outsiders), _BLOCK, spread="doc_id", sizes=sizes)
+            .where("NOT outside OR component_id < other_component")
+            .where(self._possible(F.least("reach", "other_reach")))
+            .where(self._possible(by_bitmaps))
+            .select("doc_id", "other_id")
+        )
+
+    def _unsettled_blocks(self, components: Stored) -> Stored:
+        """The documents at shingles where components meet, and whether outside the pivot's.
+
+        Shingles with the same pivot form one block, so a pair does not meet at each of them anew.
+        """
         postings = self._postings.select("shingle", "doc_id", "n_shingles", "reach")
         labelled = store(with_component(postings, components)).frame
+        pivot = _most_typical("component_id")
         groups = labelled.groupBy("shingle").agg(
             F.count("*").alias("count"),
-            _most_typical("component_id")["component_id"].alias("main"),
+            pivot["doc_id"].alias("pivot"),
+            pivot["component_id"].alias("main"),
+            bitmap_words(F.avg("n_shingles")).alias("words"),
             (F.min("component_id") < F.max("component_id")).alias("mixed"),
         )
-        members = store(_by_shingle(labelled, store(groups.where("mixed")))).frame
-        outsiders = members.where("component_id != main").selectExpr(
-            "shingle",
-            "doc_id AS other_id",
-            "n_shingles AS other_size",
-            "reach AS other_reach",
-            "component_id AS other_component",
+        outside = (F.col("component_id") != F.col("main")).alias("outside")
+        return store(
+            _by_shingle(labelled, store(groups.where("mixed")))
+            .groupBy(*_BLOCK, "doc_id", "n_shingles", "component_id", outside)
+            .agg(F.max("reach").alias("reach"))
         )
-        pairs = lookup(members.drop("count"), store(outsiders), ["shingle"], spread="doc_id")
-        return self._possible(pairs.where("component_id != other_component"))
+
+    def _with_bitmaps(self, members: DataFrame) -> DataFrame:
+        wanted = store(members.select("doc_id", "words").distinct())
+        bitmaps = parity_bitmaps(lookup(self._texts, wanted, ["doc_id"]), self._similarity)
+        return lookup(members, store(bitmaps), ["doc_id", "n_shingles", "words"])
