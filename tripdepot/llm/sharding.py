@@ -28,8 +28,6 @@ ROW_OVERHEAD = 16
 _COORDINATE_BITS, _TIE_BITS = 16, 46
 _NO_CUT = 1 << (_COORDINATE_BITS + _TIE_BITS)
 _BINS = 4096
-# Slots are numbered in two to the power of this many runs per shard.
-_RUN_BITS = 6
 
 
 @dataclass
@@ -136,7 +134,8 @@ class ShardPlan:
             F.shiftrightunsigned(F.xxhash64("doc_id", F.crc32(text)), 64 - _TIE_BITS).alias("tie"),
             _positions(docs, dimensions).alias("position"),
         ]
-        self._points = store(docs.select(self._point)).frame
+        points = store(docs.select(self._point))
+        self._points, self._rows = points.frame, points.rows
         values = [F.col("position")[axis] for axis in range(len(dimensions))]
         ranges = (F.struct(F.min(value), F.max(value)) for value in values)
         total, *self._ranges = self._points.agg(F.zeroifnull(F.sum("size")), *ranges).first()
@@ -171,7 +170,9 @@ class ShardPlan:
 
     def placement(self) -> DataFrame:
         """Per row: ``doc_id``, ``size``, ``text_crc32``, ``shard`` and its ``slot`` from 0."""
-        run = F.shiftright("tie", _TIE_BITS - _RUN_BITS)
+        # One task sees a shard's runs and one a run's rows. This many keeps both near the root.
+        run_bits = math.isqrt(self._rows // self.shard_count).bit_length()
+        run = F.shiftright("tie", _TIE_BITS - run_bits)
         placed = self._sharded(self._points).withColumn("run", run)
         by_run = Window.partitionBy("shard").orderBy("run")
         start = F.sum("count").over(by_run) - F.col("count")
