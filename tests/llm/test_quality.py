@@ -6,6 +6,8 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate, takewhile
 
+from pyspark.sql import functions as F
+
 from tests.builders import bag
 from tests.llm.corpus import LABEL, ODD_ROWS, documents, prose, words_in
 from tripdepot.frames import from_rows
@@ -72,6 +74,17 @@ def test_each_stratum_gets_the_cutoff_that_its_own_labels_certify(spark, without
     assert set(bag(judged.documents.where("NOT kept"), "doc_id")) == rejected
 
 
+def test_the_risk_holds_on_labels_that_calibration_never_saw(spark, data_dirs):
+    folder = data_dirs["sf0.1"]
+    docs, labels = (spark.read.parquet(f"{folder}/{n}.parquet") for n in ("documents", "labels"))
+    held_out = F.pmod(F.xxhash64("doc_id"), F.lit(3)) == 0
+    judged = judge_quality(docs, labels.where(~held_out)).documents.where("NOT base_failed")
+    unseen = judged.join(labels.where(held_out), "doc_id").toArrow().to_pandas()
+    good, bad = (unseen[unseen.quality == quality] for quality in (1, 0))
+    assert good.groupby("stratum").kept.mean().min() >= 0.9
+    assert bad.kept.mean() < 0.1
+
+
 def test_without_usable_labels_only_the_base_checks_reject(spark, odd_docs, no_docs):
     labels = from_rows(spark, [(7, None, 0), (None, 0, 0), (9, 0, 0), (9, 1, 0), (99, 1, 0)], LABEL)
     judged = judge_quality(odd_docs, labels).documents
