@@ -5,6 +5,8 @@ the last return the columns that they were given, extra ones included, and no st
 empty table. This module belongs to ``tripdepot.llm``.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tripdepot.llm import recipe
@@ -12,6 +14,7 @@ from tripdepot.llm.exact_dedup import drop_exact_duplicates
 from tripdepot.llm.language import LanguageModel, drop_rejected
 from tripdepot.llm.mixing import apply_mix
 from tripdepot.llm.near_dedup import drop_near_duplicates
+from tripdepot.llm.resuming import files_fingerprint, write_once
 from tripdepot.scratch import new_folder
 from tripdepot.sources.input_folder import read_input
 
@@ -55,8 +58,19 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table ``documents``, writing each result to the shared folder."""
-    docs, folder = read_input(spark, sf_dir, "documents"), new_folder(spark)
+    *_, packed = run_stages(spark, sf_dir, new_folder(spark)).values()
+    return packed
+
+
+def run_stages(spark: SparkSession, sf_dir: str, work_dir: str) -> dict[str, DataFrame]:
+    """Every stage's result by name, kept below ``work_dir`` beyond the end of the application.
+
+    A later call goes on after the last stage that finished, unless the input files have changed.
+    After a change to the stages themselves, name a new folder.
+    """
+    docs, results = read_input(spark, sf_dir, "documents"), {}
+    folder = f"{work_dir}/input-{files_fingerprint(docs)}"
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
-    return docs
+        compute = partial(stage, spark, docs, sf_dir)
+        docs = results[name] = write_once(spark, f"{folder}/{name}", compute)
+    return results
