@@ -26,6 +26,19 @@ def rows_scanned(frame: DataFrame) -> int:
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
 
 
+def groups_per_task(frame: DataFrame) -> float:
+    """Run a query that is not adaptive, and count its fullest aggregation's groups per task."""
+    frame.collect()
+    steps, most = [frame._jdf.queryExecution().executedPlan()], 0
+    for step in steps:
+        children = step.children()
+        steps.extend(children.apply(number) for number in range(children.size()))
+        if step.nodeName() == "HashAggregate":
+            groups = step.metrics().apply("numOutputRows").value()
+            most = max(most, groups / step.execute().getNumPartitions())
+    return most
+
+
 def largest_share(frame: DataFrame) -> float:
     """The share of the rows that the fullest partition holds."""
     sizes = [size for _, size in frame.groupBy(F.spark_partition_id()).count().collect()]

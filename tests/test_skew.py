@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import bag, frame, trip
-from tests.plans import largest_share, plan_of
-from tripdepot.operators import joins
+from tests.plans import groups_per_task, largest_share, plan_of
+from tripdepot.operators import duplicates, joins
 from tripdepot.operators.joins import full_join_few, join_groups
 from tripdepot.operators.numbering import number_rows
 from tripdepot.plans.transfer import dump_days
+from tripdepot.schema import PICKUP
 
 
 @pytest.fixture(autouse=True)
@@ -41,6 +42,35 @@ def test_a_day_with_a_third_of_all_trips_is_dumped_by_many_tasks(spark, tmp_path
     assert dump.read().count() == len(trips)
 
 
+def numbered_trips(spark, count: int, number: str = "id", partitions: int = 1):
+    """``count`` rows, equal where the SQL ``number`` is. It also serves as their ``vendorid``."""
+    rows = spark.range(0, count, 1, partitions).crossJoin(F.broadcast(frame(spark, [trip()])))
+    pickup = F.expr(f"{PICKUP} + ({number}) * INTERVAL 1 SECOND")
+    return rows.withColumns({"vendorid": F.expr(number), PICKUP: pickup}).drop("id")
+
+
+@pytest.mark.parametrize("count", [600, 2400])
+def test_a_task_holds_no_more_trips_as_the_table_grows(spark, monkeypatch, configure, count):
+    monkeypatch.setattr(duplicates, "TRIPS_PER_TASK", 200)
+    configure("spark.sql.adaptive.enabled", False)
+    trips = numbered_trips(spark, count + 1, f"id % {count}")
+    distinct, copies = duplicates.distinct_trips(trips), duplicates.count_copies(trips)
+    changes = duplicates.trip_changes(trips, numbered_trips(spark, count, "id + 1"))
+    for result in (distinct, copies, changes):
+        assert 0 < groups_per_task(result) <= 200
+        assert plan_of(result).count("hashpartitioning") == 1
+    assert bag(distinct, "vendorid") == dict.fromkeys(range(count), 1)
+    assert bag(copies, "copies") == {1: count - 1, 2: 1}
+    assert bag(changes, "vendorid", "change_kind") == {(0, "removed"): 1, (count, "added"): 1}
+
+
+def test_the_copies_of_one_trip_are_counted_by_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(duplicates, "TRIPS_PER_TASK", 200)
+    trips = numbered_trips(spark, 3000, "IF(id % 2 = 0, 0, id)", partitions=16)
+    assert largest_share(duplicates._spread_by_trip(trips)) < 0.2
+    assert bag(duplicates.count_copies(trips), "copies") == {1: 1500, 1500: 1}
+
+
 def test_the_broadcast_full_join_equals_the_shuffled_one(spark):
     rows = spark.range(0, 10).selectExpr("id", "id * 2 AS double")
     few = spark.range(8, 12).selectExpr("id", "id * 3 AS triple")

@@ -1,5 +1,7 @@
 """Trips that are held more than once, through repeated records, overlaps or double loads."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,10 +10,34 @@ from tripdepot.functions.identity import trip_id
 from tripdepot.operators.joins import join_groups
 from tripdepot.schema import CRM_TRIP, EXTERNAL_ID, PICKUP, TAG, TRIP
 
+# This many distinct trips take about 50 MB in a hash table.
+TRIPS_PER_TASK = 250_000
+# Rows are counted in this many buckets by pickup time. A much-copied trip makes its own stand out.
+_BUCKETS = 4096
+
+
+def _spread_by_trip(rows: DataFrame) -> DataFrame:
+    """``rows`` in tasks of about :data:`TRIPS_PER_TASK` trips at most, ready to be grouped by trip.
+
+    Nearly all trips are distinct, so grouping them where they are read would hold a whole input
+    split in memory and spare the shuffle nothing. Here they are shuffled first, and the grouping
+    reuses that shuffle. Only if one trip may have more copies than a task should get are they kept
+    apart by the partition they came from, at the price of a second shuffle.
+
+    The pickup times of ``rows`` are read at once, to count them.
+    """
+    buckets = rows.groupBy(F.pmod(F.xxhash64(PICKUP), _BUCKETS)).count()
+    total, largest = buckets.agg(F.sum("count"), F.max("count")).first()
+    if (total or 0) <= TRIPS_PER_TASK:
+        return rows
+    tasks = max(ceil(total / TRIPS_PER_TASK), rows.sparkSession.sparkContext.defaultParallelism)
+    salt = [F.spark_partition_id()] if largest - total / _BUCKETS > TRIPS_PER_TASK else []
+    return rows.repartition(tasks, *TRIP.names, *salt)
+
 
 def distinct_trips(trips: DataFrame) -> DataFrame:
     """Each trip once, without its tag."""
-    return trips.selectExpr(*TRIP.names).distinct()
+    return _spread_by_trip(trips.selectExpr(*TRIP.names)).distinct()
 
 
 def count_copies(trips: DataFrame) -> DataFrame:
@@ -20,7 +46,8 @@ def count_copies(trips: DataFrame) -> DataFrame:
     names = [tag for tag in distinct_files(trips, TAG) if tag is not None]
     tags = F.lit(names).cast("array<string>")
     first = F.element_at(tags, F.min(F.array_position(tags, F.col(TAG))).cast("int"))
-    return trips.groupBy(*TRIP.names).agg(first.alias(TAG), F.count("*").alias("copies"))
+    copies = _spread_by_trip(trips).groupBy(*TRIP.names)
+    return copies.agg(first.alias(TAG), F.count("*").alias("copies"))
 
 
 def with_stable_ids(trips: DataFrame) -> DataFrame:
@@ -37,7 +64,7 @@ def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
         after.selectExpr(*TRIP.names, "true")
     )
     kind = "CASE WHEN bool_and(is_after) THEN 'added' WHEN NOT bool_or(is_after) THEN 'removed' END"
-    changes = sides.groupBy(*TRIP.names).agg(F.expr(kind).alias("change_kind"))
+    changes = _spread_by_trip(sides).groupBy(*TRIP.names).agg(F.expr(kind).alias("change_kind"))
     return changes.where("change_kind IS NOT NULL").select(trip_id().alias(EXTERNAL_ID), "*")
 
 
