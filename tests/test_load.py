@@ -245,3 +245,36 @@ def test_a_trip_that_another_file_still_holds_is_not_reported_as_removed(spark,
     table.replace(["22-01"], frame(spark, [trip(fare=3), trip(fare=3), trip(fare=4)]))
     changes = bag(table.changes_between(before, table.version()), FARE, "change_kind")
     assert changes == Counter([(1, "removed"), (4, "added")])
+
+
+def test_finding_changes_hands_a_month_to_one_scan(spark, table, monkeypatch):
+    february = trip("2022-02-10 08:00", "22-02", fare=2)
+    before = table.create().append(frame(spark, [trip(fare=1), february]))
+    after = table.replace(["22-01"], frame(spark, [trip(fare=3)]))
+    scanned, scan = Counter(), table.scan
+
+    def counted_scan(folders):
+        scanned.update(folders)
+        return scan(folders)
+
+    monkeypatch.setattr(table, "scan", counted_scan)
+    changes = bag(table.changes_between(before, after), FARE, "change_kind")
+    assert changes == Counter([(1, "removed"), (3, "added")])
+    assert scanned == dict.fromkeys([*before.folders, *after.folders], 1)
+
+
+def test_changes_among_strays_repeats_and_nulls(spark, table):
+    first, last, february = "2022-01-01 00:00", "2022-01-31 23:59", "2022-02-10 08:00"
+    staying = [trip(february, "22-02", fare=1), trip(february, "22-02", fare=2)]
+    staying += [trip(first, None, fare=3), trip(last, "22-02", fare=4), trip(tag="22-03", fare=5)]
+    dropped = [trip(february, fare=1), trip(first, fare=3), trip(None, fare=6)]
+    dropped += 2 * [trip(first, fare=None)]
+    added = [trip(february, fare=2), trip(last, fare=4), trip(None, fare=7)]
+    added += 2 * [trip(last, fare=8)] + [trip("2022-02-28 10:00", "22-02", fare=9)]
+    empty = table.create().version()
+    before = table.append(frame(spark, staying + dropped))
+    after = table.replace(["22-01"], frame(spark, added))
+    changes = bag(table.changes_between(before, after), FARE, "change_kind")
+    assert changes == Counter([(None, "removed"), (8, "added"), (9, "added")])
+    assert bag(table.changes_between(empty, before), FARE) == Counter([1, 2, 3, 4, 5, None])
+    assert table.changes_between(after, after).isEmpty()

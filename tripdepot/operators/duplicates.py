@@ -55,15 +55,16 @@ def with_stable_ids(trips: DataFrame) -> DataFrame:
     return distinct_trips(trips).select(trip_id().alias(EXTERNAL_ID), "*")
 
 
-def trip_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+def trip_changes(before: DataFrame, after: DataFrame, both: DataFrame | None = None) -> DataFrame:
     """The trips that only one side holds, with their stable id and 'added' or 'removed'.
 
-    A trip that merely gains or loses copies has not changed.
+    A trip that merely gains or loses copies has not changed. Rows known to be on both sides can be
+    given once, as ``both``.
     """
-    sides = before.selectExpr(*TRIP.names, "false AS is_after").union(
-        after.selectExpr(*TRIP.names, "true")
-    )
-    kind = "CASE WHEN bool_and(is_after) THEN 'added' WHEN NOT bool_or(is_after) THEN 'removed' END"
+    sides = before.selectExpr(*TRIP.names, "-1 AS side").union(after.selectExpr(*TRIP.names, "1"))
+    if both is not None:
+        sides = sides.union(both.selectExpr(*TRIP.names, "0"))
+    kind = "CASE WHEN min(side) = 1 THEN 'added' WHEN max(side) = -1 THEN 'removed' END"
     changes = _spread_by_trip(sides).groupBy(*TRIP.names).agg(F.expr(kind).alias("change_kind"))
     return changes.where("change_kind IS NOT NULL").select(trip_id().alias(EXTERNAL_ID), "*")
 

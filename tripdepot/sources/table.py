@@ -99,6 +99,12 @@ class Version:
         return set(self.folders) ^ set(earlier.folders)
 
 
+def folder_month(folder: str) -> date | None:
+    """The first day of the month that a timed table's folder is for; None if it mixes months."""
+    month = _value_in(folder, "month")
+    return None if month == _NO_MONTH else date.fromisoformat(month)
+
+
 def _value_in(folder: str, column: str) -> str:
     return dict(level.split("=") for level in folder.split("/"))[column]
 

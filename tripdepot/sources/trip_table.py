@@ -1,5 +1,9 @@
 """The trip table, and copies of it that are laid out for one kind of read."""
 
+from calendar import monthrange
+from dataclasses import replace
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,7 +14,7 @@ from tripdepot.functions.tags import IN_OWN_MONTH
 from tripdepot.functions.times import month_of
 from tripdepot.operators.duplicates import trip_changes
 from tripdepot.schema import DISTANCE, LOCATION, PICKUP, PICKUP_DATE, TAG, TAGGED_TRIP
-from tripdepot.sources.table import Layout, Table, Version
+from tripdepot.sources.table import Layout, Table, Version, folder_month
 
 # The note in which a table that is derived from the trips names the version of them it reflects.
 TRIP_VERSION = "trip_version"
@@ -56,11 +60,32 @@ class TripTable(Table):
     def changes_between(self, earlier: Version, later: Version) -> DataFrame:
         """The trips that the table gained or lost between two versions, for those who hold copies.
 
-        Only the days of rewritten folders are compared, but under all tags: a trip that one file
-        drops is still there if another file holds it too.
+        The dropped folders are compared with the added ones. Their days are also read from the
+        folders that stayed: a trip that one file drops is still there if another file holds it too.
+        """
+        changed = later.folders_changed_since(earlier)
+        stayed = set(later.folders) - changed
+        days = self._days_to_compare(changed, stayed)
+
+        def read(folders: set[str], version: Version) -> DataFrame:
+            listed = [folder for folder in version.folders if folder in folders]
+            return self.read_days(days, replace(version, folders=listed))
+
+        return trip_changes(read(changed, earlier), read(changed, later), both=read(stayed, later))
+
+    def _days_to_compare(self, changed: set[str], stayed: set[str]) -> set[date]:
+        """Days that cover all trips in the ``changed`` folders.
+
+        Exact days only serve to read less of the folders that ``stayed``. A month that has no such
+        folder is therefore taken whole, by its folder's name and without reading its trips.
         """
-        days = distinct_days(self.read_folders(later.folders_changed_since(earlier)), PICKUP)
-        return trip_changes(self.read_days(days, earlier), self.read_days(days, later))
+        exact_months = {None, *map(folder_month, stayed)}
+        to_read = {folder for folder in changed if folder_month(folder) in exact_months}
+        days = distinct_days(self.read_folders(to_read), PICKUP)
+        for first in set(map(folder_month, changed - to_read)):
+            _, length = monthrange(first.year, first.month)
+            days.update(first.replace(day=day + 1) for day in range(length))
+        return days
 
 
 def followed_version(derived: Table) -> int | None:
