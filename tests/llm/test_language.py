@@ -5,8 +5,8 @@ import pyarrow as pa
 import pytest
 
 from tests.builders import bag
-from tests.llm.corpus import documents, prose
-from tripdepot.llm import ngrams
+from tests.llm.corpus import ODD_ROWS, documents, prose
+from tripdepot.llm import language, ngrams, queries
 from tripdepot.llm.language import LanguageModel, drop_rejected
 
 
@@ -64,3 +64,32 @@ def test_counts_depend_on_neither_neighbours_nor_blocks(monkeypatch):
     for part in ("features", "values"):
         joined = np.concatenate([getattr(one, part) for one in apart])
         assert np.array_equal(getattr(together, part), joined)
+
+
+def test_the_job_scores_each_text_once(spark, tmp_path, monkeypatch):
+    docs = documents(spark, [(n, prose(n)) for n in range(60)])
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    scored, text_function = spark.sparkContext.accumulator(0), language.text_function
+
+    def counting(text, function, *others):
+        def counted(texts):
+            scored.add(len(texts))
+            return function(texts)
+
+        return text_function(text, counted, *others)
+
+    monkeypatch.setattr(language, "text_function", counting)
+    assert len(queries.document_languages(spark, str(tmp_path)).collect()) == 60
+    assert scored.value == 60
+
+
+@pytest.mark.parametrize("wanted", ["true", "lang IS NULL", "doc_id BETWEEN 1 AND 5", "false"])
+def test_the_job_rejects_what_a_fully_fitted_model_does(spark, tmp_path, wanted):
+    rows = [(n, prose(n, n - 97)) for n in range(100, 160)]
+    rows += [(n, prose(n, n - 197, "dd"), None) for n in range(200, 240)]
+    docs = documents(spark, [*rows, *ODD_ROWS, (300, None)]).where(wanted)
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    held_out = queries._in_fold(1, 3)
+    verdict = LanguageModel.fit(docs.where(~held_out)).identify("text")
+    expected = docs.select("doc_id", held_out, verdict.lang, verdict.score, verdict.rejected)
+    assert bag(queries.document_languages(spark, str(tmp_path))) == bag(expected)
