@@ -1,5 +1,7 @@
 """Language identification on held-out texts of invented languages."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -93,3 +95,14 @@ def test_the_job_rejects_what_a_fully_fitted_model_does(spark, tmp_path, wanted)
     verdict = LanguageModel.fit(docs.where(~held_out)).identify("text")
     expected = docs.select("doc_id", held_out, verdict.lang, verdict.score, verdict.rejected)
     assert bag(queries.document_languages(spark, str(tmp_path))) == bag(expected)
+
+
+def test_counting_holds_few_copies_of_its_keys():
+    text = " ".join(100 * [prose(1, 500)])
+    texts, key_bytes = pa.array([text]), 3 * 4 * len(text)
+    ngrams.count_ngrams(pa.array(["The first call builds the table of letters."]))
+    tracemalloc.start()
+    ngrams.count_ngrams(texts)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < 3 * key_bytes

document_languages: count n-grams in place

Symptom: Counting letter n-grams took most of the Python time of language identification.
Evidence: Python used 102 of 137 CPU seconds a GB. A profile put most of it in hashing and np.unique, which made a new array for every step and copied all keys before sorting them.
Fix: The three kinds of n-gram are hashed into one array, which is sorted in place and counted by its runs. The counts are the same.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 263 -> 248 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 2.42 -> 1.82 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 1344 -> 861 s, shuffle 0.09 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 24.18 -> 18.22 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 195 -> 153 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.54 GB, longest task 6 -> 4 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -50,12 +50,26 @@ def _letters() -> np.ndarray:
 def _block_keys(points: np.ndarray, rows: np.ndarray) -> np.ndarray:
     """Row and feature of each letter alone, with the one before, and with both neighbours."""
     letters = _letters().take(points)
-    single = letters[1:-1] * _GOLDEN
-    pair = (single ^ (single >> 15) ^ letters[:-2]) * _GOLDEN
-    triple = (pair ^ (pair >> 15) ^ letters[2:]) * _GOLDEN
+    # Hashed in place, since allocating an array for every step costs more than the arithmetic.
+    keys = np.empty((3, len(rows)), np.uint32)
+    single, pair, triple = keys
+    np.multiply(letters[1:-1], _GOLDEN, out=single)
+    for shorter, neighbour, longer in ((single, letters[:-2], pair), (pair, letters[2:], triple)):
+        np.right_shift(shorter, 15, out=longer)
+        longer ^= shorter
+        longer ^= neighbour
+        longer *= _GOLDEN
+    keys >>= 32 - FEATURE_BITS
     # All bits are set where there is no letter, which sorts those keys to the end.
-    rows = rows | -(letters[1:-1] == 0).astype(np.uint32)
-    return np.concatenate([rows | (part >> (32 - FEATURE_BITS)) for part in (single, pair, triple)])
+    keys |= rows | -(letters[1:-1] == 0).astype(np.uint32)
+    return keys.ravel()
+
+
+def _count_keys(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct ``keys`` and their counts. Unlike ``np.unique``, this sorts them in place."""
+    keys.sort()
+    ends = np.append(np.flatnonzero(keys[1:] != keys[:-1]), len(keys) - 1)
+    return keys.take(ends), np.diff(ends, prepend=-1)
 
 
 def count_ngrams(texts: pa.Array) -> Vectors:
@@ -67,10 +81,7 @@ def count_ngrams(texts: pa.Array) -> Vectors:
     numbers = np.arange(len(strings) + 1, dtype=np.uint32) << FEATURE_BITS
     rows = np.repeat(numbers[:-1], [len(text) + 1 for text in strings])
     blocks = [
-        np.unique(
-            _block_keys(points[start : start + _BLOCK + 2], rows[start : start + _BLOCK]),
-            return_counts=True,
-        )
+        _count_keys(_block_keys(points[start : start + _BLOCK + 2], rows[start : start + _BLOCK]))
         for start in range(0, len(rows), _BLOCK)
     ]
     keys, counts = map(np.concatenate, zip(*blocks))
